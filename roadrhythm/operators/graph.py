@@ -1,0 +1,78 @@
+"""Graph searches as repeated joins. Every pass is stored, so plans stay short at any depth."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadrhythm.operators.joins import join_lookup
+from roadrhythm.scratch import Workspace, materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, root)`` for undirected ``links`` between ``left`` and ``right``.
+
+    The root is the least node of the component and has no row of its own. Alternating large-star
+    and small-star steps (Kiveris et al. 2014) flatten a chain in a logarithmic number of passes.
+    """
+    edges = links.where(F.col("left") != F.col("right")).select(
+        F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low")
+    )
+    with Workspace(links.sparkSession) as work:
+        edges = work.save(edges.distinct())
+        changed = True
+        while changed:
+            changed = False
+            for step in (_large_star, _small_star):
+                rewired = step(edges).groupBy("high", "low").agg(F.max("is_new").alias("is_new"))
+                edges, found = work.save_and_measure(rewired, new=F.count_if("is_new"))
+                changed |= found["new"] > 0
+        return materialize(edges.selectExpr("high AS node", "low AS root"))
+
+
+def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """``(node, cost, hops, previous)`` for every node that ``sources`` reach.
+
+    ``links`` has ``tail``, ``head`` and a positive ``length``; ``sources`` has ``node``. Among equally
+    cheap routes the one with the fewest hops wins, and then the least previous node. Each pass
+    extends only the routes that the last one improved (Bellman 1958).
+    """
+    start = sources.select(
+        "node",
+        F.lit(0.0).alias("cost"),
+        F.lit(0).alias("hops"),
+        F.lit(None).cast(sources.schema["node"].dataType).alias("previous"),
+        F.lit(True).alias("is_new"),
+    )
+    best = F.min(F.struct("cost", "hops", "previous", "is_new")).alias("best")
+    with Workspace(links.sparkSession) as work:
+        routes, found = work.save_and_measure(start, new=F.count_if("is_new"))
+        while found["new"]:
+            frontier = routes.where("is_new").selectExpr("node AS tail", "cost", "hops")
+            extended = join_lookup(links, frontier, ["tail"], ["head"]).selectExpr(
+                "head AS node",
+                "cost + length AS cost",
+                "hops + 1 AS hops",
+                "tail AS previous",
+                "true AS is_new",
+            )
+            offers = routes.withColumn("is_new", F.lit(False)).unionByName(extended)
+            improved = offers.groupBy("node").agg(best).select("node", "best.*")
+            routes, found = work.save_and_measure(improved, new=F.count_if("is_new"))
+        return materialize(routes.drop("is_new"))
+
+
+def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point every edge past its lower end, to that end's own least neighbour."""
+    ahead = join_lookup(edges, _least_neighbours(edges, "low"), ["low"], ["high"], "left")
+    return ahead.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS is_new")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node's lower neighbours to the least of them."""
+    ahead = join_lookup(edges, _least_neighbours(edges, "high"), ["high"], ["low"])
+    return ahead.selectExpr(
+        "if(low > least, low, high) AS high", "least AS low", "low > least AS is_new"
+    )

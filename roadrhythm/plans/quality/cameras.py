@@ -1,0 +1,98 @@
+"""The health of camera feeds, and of the gap filling that covers for them."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from roadrhythm.functions.clock import day_type, minute_of_day
+from roadrhythm.operators.series import centred_window
+from roadrhythm.plans.intersection.volumes import CAMERA, by_channel, fill_gaps
+from roadrhythm.schemas import COUNTERS
+
+REPORT_MINUTES = 5
+REPORTS_PER_DAY = 24 * 60 // REPORT_MINUTES
+LATE_AFTER = timedelta(hours=2)
+
+
+def daily_quality(log: DataFrame) -> DataFrame:
+    """Per camera and date: how complete the feed is, and how many rows show each kind of fault.
+
+    Rows without a camera or a time form groups of their own, so that every row is accounted for.
+    """
+    least, greatest = F.least(*COUNTERS), F.greatest(*COUNTERS)
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    intervals = F.count_distinct(F.floor(minute_of_day("ts") / REPORT_MINUTES))
+    return (
+        log.groupBy("camera_id", "ts", *COUNTERS)
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(F.col("loaded_at") - F.col("ts") > LATE_AFTER).alias("late"),
+        )
+        .groupBy("camera_id", F.to_date("ts").alias("date"))
+        .agg(
+            F.sum("copies").alias("log_rows"),
+            intervals.alias("intervals"),
+            (intervals / REPORTS_PER_DAY).alias("completeness"),
+            F.sum(F.col("copies") - 1).alias("repeated_rows"),
+            rows_where(F.expr(" OR ".join(f"{c} IS NULL" for c in COUNTERS))).alias("null_rows"),
+            rows_where(least < 0).alias("negative_rows"),
+            rows_where(least.isNull() | ((least == 0) & (greatest == 0))).alias("zero_rows"),
+            F.sum("late").alias("late_rows"),
+        )
+    )
+
+
+def outages(dense: DataFrame) -> DataFrame:
+    """Each run of slots in which a camera was silent while its intersection reported."""
+    by_time = Window.partitionBy(*CAMERA).orderBy("slot_start")
+    is_observed = F.col("source") == "observed"
+    marks = {
+        # The count of reports so far stands still during an outage, and so identifies it.
+        "reports_before": F.count_if(is_observed).over(by_time),
+        "is_last": F.lead("slot_start").over(by_time).isNull(),
+    }
+    return (
+        fill_gaps(dense)
+        .withColumns(marks)
+        .where(~is_observed)
+        .groupBy(*CAMERA, "reports_before")
+        .agg(
+            F.min("slot_start").alias("first_slot"),
+            F.max("slot_start").alias("last_slot"),
+            F.count("*").alias("slots"),
+            F.count_if(F.col("source") == "zero").alias("zero_filled"),
+            F.max("is_last").alias("ongoing"),
+        )
+        .drop("reports_before")
+    )
+
+
+def backtest_fills(dense: DataFrame) -> DataFrame:
+    """Per channel, the error of two fills when each observed value is predicted from the others.
+
+    One is the moving average; the other is the mean at the same clock time on similar days.
+    """
+    channel = [*CAMERA, "movement"]
+    volume = F.col("volume")
+
+    def mean_of_others(window: WindowSpec) -> Column:
+        return F.try_divide(F.sum(volume).over(window) - volume, F.count(volume).over(window) - 1)
+
+    similar = Window.partitionBy(*channel, day_type("slot_start"), minute_of_day("slot_start"))
+    return (
+        by_channel(dense)
+        .withColumn("moving", mean_of_others(centred_window(channel, "slot_start")))
+        .withColumn("profile", mean_of_others(similar))
+        .where("moving IS NOT NULL AND profile IS NOT NULL")
+        .groupBy(*channel)
+        .agg(
+            F.count("*").alias("tested"),
+            F.avg(volume).alias("mean_volume"),
+            F.avg(F.abs(volume - F.col("moving"))).alias("moving_error"),
+            F.avg(F.abs(volume - F.col("profile"))).alias("profile_error"),
+        )
+    )
