@@ -20,6 +20,7 @@ from roadrhythm.scratch import Workspace, materialize
 from roadrhythm.session import max_task_values
 
 MAX_BAND_POINTS = 10_000
+_SUMMARY_POINTS_PER_CENTRE = 8
 # Squared distances are rounded here when no tie rule applies, which only hides float noise.
 _NOISE_DECIMALS = 18
 
@@ -35,8 +36,8 @@ def fit_large_groups(
     """Add ``k``, ``period``, ``periods`` and ``distance`` to a point table.
 
     Each row carries its group's size in ``points`` and ``values``. The repeatable fit gives the
-    labels that a single task would. The seeded fit starts from the best fit of one band, which is
-    a uniform sample, and then iterates over all points.
+    labels that a single task would. The seeded fit starts from the best fit of a summary of the
+    points, and then iterates over the points themselves.
     """
     by_values = F.col("values") * 4 / max_task_values(points.sparkSession)
     bands = F.ceil(F.greatest(by_values, F.col("points") / MAX_BAND_POINTS))
@@ -47,7 +48,7 @@ def fit_large_groups(
     )
     with Workspace(points.sparkSession) as work:
         fit = _BandedFit(work, work.save(banded), keys, order, max(ks), repeatable)
-        centres, _ = fit.top_up(fit.earliest_points() if repeatable else fit.sample_fit(seed))
+        centres, _ = fit.top_up(fit.earliest_points() if repeatable else fit.summary_fit(seed))
         unsettled = True
         while unsettled:
             centres = fit.settle(centres)
@@ -131,11 +132,12 @@ class _BandedFit:
     ):
         self._work = work
         self._points = points
-        self._model = [*keys, "k", "bands"]
+        self._model = [*keys, "k", "points", "bands"]
         self._order = list(order)
         self._repeatable = repeatable
         self._decimals = COMPARE_DECIMALS if repeatable else _NOISE_DECIMALS
         self._later_centres = count(greatest_k)
+        self._summary_size = _SUMMARY_POINTS_PER_CENTRE * greatest_k
 
     def earliest_points(self) -> DataFrame:
         """One centre per model, on its first point."""
@@ -143,25 +145,22 @@ class _BandedFit:
         start = self._points.groupBy(*self._model).agg(F.lit(0).alias("centre"), earliest)
         return self._work.save(start)
 
-    def sample_fit(self, seed: int) -> DataFrame:
-        """The centres of the best fit of each model's first band."""
-        model = self._model
+    def summary_fit(self, seed: int) -> DataFrame:
+        """The best centres for a weighted summary of all points (Guha et al. 2003).
 
-        def fit_band(band: pa.Table) -> pa.Table:
-            matrix = numerics.to_matrix(band["vector"])
-            (labels,) = numerics.seeded_kmeans(matrix, [band["k"][0].as_py()], seed)
-            means = numerics.cluster_means(matrix, labels)
-            return (
-                band.select(model)
-                .slice(0, len(means))
-                .append_column("centre", pa.array(range(len(means)), pa.int32()))
-                .append_column("mean", numerics.to_vectors(means))
-            )
-
-        first_bands = self._points.groupBy(*model).agg(F.min("band").alias("band"))
-        sample = self._points.join(self._work.save(first_bands), [*model, "band"])
-        schema = f"{sample.select(model).schema.toDDL()}, centre int, mean array<double>"
-        return self._work.save(sample.groupBy(*model).applyInArrow(fit_band, schema))
+        Each band is reduced to a few dozen weighted points, and neighbouring bands' summaries are
+        reduced again until one is left. Unlike a sample, that misses no rare, distant point.
+        """
+        band_points = F.col("points") / F.col("bands")
+        fan_in = F.greatest(F.floor(band_points / self._summary_size), F.lit(2))
+        summary, bands_left = self._points.withColumn("weight", F.lit(1.0)), True
+        while bands_left:
+            reduced = self._reduce(summary, seed, self._summary_size, runs=1)
+            merged = reduced.withColumn("band", F.floor(F.col("band") / fan_in))
+            summary, found = self._work.save_and_measure(merged, last_band=F.max("band"))
+            bands_left = bool(found["last_band"])
+        centres = self._reduce(summary, seed, size=None, runs=numerics.RESTARTS)
+        return self._work.save(centres.select(*self._model, "centre", F.col("vector").alias("mean")))
 
     def top_up(self, centres: DataFrame) -> tuple[DataFrame, bool]:
         """While a model has under k centres, add its farthest point. Also tell if any was added."""
@@ -213,6 +212,28 @@ class _BandedFit:
         )
         return assigned.join(self._work.save(periods), centre).withColumn("distance", F.sqrt("gap"))
 
+    def _reduce(self, points: DataFrame, seed: int, size: int | None, runs: int) -> DataFrame:
+        """Replace each band's weighted points by the means of ``size`` clusters, or of k."""
+        cell = [*self._model, "band"]
+
+        def reduce_band(band: pa.Table) -> pa.Table:
+            matrix, weights = numerics.to_matrix(band["vector"]), band["weight"].to_numpy()
+            ks = [size or band["k"][0].as_py()]
+            (labels,) = numerics.seeded_kmeans(matrix, ks, seed, weights, runs)
+            members = np.eye(labels.max() + 1)[labels].T * weights
+            mass = members.sum(axis=1)
+            return (
+                band.select(cell)
+                .slice(0, len(mass))
+                .append_column("centre", pa.array(range(len(mass)), pa.int32()))
+                .append_column("weight", pa.array(mass))
+                .append_column("vector", numerics.to_vectors(members @ matrix / mass[:, None]))
+            )
+
+        schema = points.select(cell).schema.toDDL()
+        schema += ", centre int, weight double, vector array<double>"
+        return points.groupBy(*cell).applyInArrow(reduce_band, schema)
+
     def _assign(self, centres: DataFrame) -> DataFrame:
         """Add each point's nearest ``centre``, its squared ``gap`` and the count of ``centres``."""
         decimals = self._decimals

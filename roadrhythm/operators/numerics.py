@@ -12,6 +12,7 @@ from roadrhythm.functions.numbers import COMPARE_DECIMALS
 
 MAX_ITERATIONS = 300
 RESTARTS = 10
+_TRIES_PER_CENTRE = 3
 
 
 def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -61,17 +62,23 @@ def farthest_first_kmeans(points: np.ndarray, k: int) -> np.ndarray:
     return labels
 
 
-def seeded_kmeans(points: np.ndarray, ks: Collection[int], seed: int) -> list[np.ndarray]:
+def seeded_kmeans(
+    points: np.ndarray,
+    ks: Collection[int],
+    seed: int,
+    weights: np.ndarray | None = None,
+    runs: int = RESTARTS,
+) -> list[np.ndarray]:
     """For each k, the best of several k-means++ runs. Equal points stay together."""
-    distinct, inverse, weights = np.unique(points, axis=0, return_inverse=True, return_counts=True)
-    distinct = distinct - distinct.mean(axis=0)
+    distinct, inverse = np.unique(points, axis=0, return_inverse=True)
+    distinct, mass = distinct - distinct.mean(axis=0), np.bincount(inverse, weights).astype(float)
     labellings = []
     for k in ks:
         if k >= len(distinct):
             labellings.append(inverse)
         else:
-            starts = _plus_plus_starts(distinct, weights, k, np.random.default_rng(seed))
-            labellings.append(_best_lloyd_run(distinct, weights, starts)[inverse])
+            starts = _plus_plus_starts(distinct, mass, k, runs, np.random.default_rng(seed))
+            labellings.append(_best_lloyd_run(distinct, mass, starts)[inverse])
     return labellings
 
 
@@ -117,20 +124,20 @@ def _distances_per_run(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _plus_plus_starts(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+    points: np.ndarray, weights: np.ndarray, k: int, runs: int, random: np.random.Generator
 ) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii 2007) for all runs side by side."""
-    runs = np.arange(RESTARTS)
-    chosen = [random.choice(len(points), RESTARTS, p=weights / weights.sum())]
+    each_run = np.arange(runs)
+    chosen = [random.choice(len(points), runs, p=weights / weights.sum())]
     gaps = _distances_per_run(points, points[chosen[0], None])
     for _ in range(1, k):
         odds = (gaps * weights).cumsum(axis=2)
-        draws = random.random((RESTARTS, 3, 1)) * odds[:, :, -1:]
+        draws = random.random((runs, _TRIES_PER_CENTRE, 1)) * odds[:, :, -1:]
         candidates = (odds < draws).sum(axis=2)
         trials = np.minimum(gaps, _distances_per_run(points, points[candidates]))
         best = (trials @ weights).argmin(axis=1)
-        chosen.append(candidates[runs, best])
-        gaps = trials[runs, best, None]
+        chosen.append(candidates[each_run, best])
+        gaps = trials[each_run, best, None]
     return points[np.column_stack(chosen)]
 
 
@@ -151,6 +158,6 @@ def _best_lloyd_run(points: np.ndarray, weights: np.ndarray, centres: np.ndarray
         active = active[moved]
         if not len(active):
             break
-        members = (labels[active, None] == clusters) * weights.astype(float)
+        members = (labels[active, None] == clusters) * weights
         centres = members @ points / members.sum(axis=2, keepdims=True)
     return labels[np.isclose(costs, costs.min(), rtol=1e-9, atol=0).argmax()]

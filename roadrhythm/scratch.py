@@ -42,7 +42,7 @@ class Workspace(OwnFolder):
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def save_and_measure(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column
+        self, rows: DataFrame, /, partition_by: Sequence[str] = (), **measures: Column
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Like `save`, and also evaluate the named aggregates during the same pass."""
         observation = Observation()

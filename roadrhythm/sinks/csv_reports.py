@@ -11,6 +11,14 @@ from roadrhythm.functions.text import csv_line
 from roadrhythm.scratch import Workspace
 
 BYTE_ORDER_MARK = "\ufeff"
+# Options under which Spark's CSV writer passes finished lines through unchanged.
+_VERBATIM = {
+    "sep": "\n",
+    "comment": "\n",
+    "quote": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def as_fields(*columns: str) -> Column:
@@ -27,20 +35,15 @@ def write_csv_per_group(
     ``headers`` one row of names per group, and ``rows`` the values, which are numbers and times.
     A group without rows gets a file with just its header, which retires its earlier report.
     """
-    header_lines = headers.select(
-        key, F.posexplode(F.split(csv_line(F.col("fields")), "\n")).alias("header_line", "line")
-    )
-    value_lines = rows.select(key, *order, F.array_join("fields", ",", "").alias("line"))
-    lines = (
-        header_lines.unionByName(value_lines, allowMissingColumns=True)
-        .repartition(key)
-        .sortWithinPartitions(key, F.asc_nulls_last("header_line"), *order)
-        .select(key, "line")
-    )
-    # The lines are complete already, so the writer is left nothing to quote or trim.
-    _replacing(lines, key).csv(
-        path, sep="\n", quote="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    names = headers.select(key, F.lit(0).alias("part"), csv_line(F.col("fields")).alias("line"))
+    values = rows.select(key, F.lit(1).alias("part"), *order, _unquoted_line().alias("line"))
+    lines = names.unionByName(values, allowMissingColumns=True).repartition(key)
+    writer = _replacing(lines.sortWithinPartitions(key, "part", *order).select(key, "line"), key)
+    if headers.where(_unquoted_line().rlike("[\r\n]")).isEmpty():
+        writer.options(**_VERBATIM).csv(path)
+    else:
+        # The CSV writer would quote a line break a second time. These files end in .txt instead.
+        writer.text(path)
 
 
 def write_csv_per_date(
@@ -81,6 +84,10 @@ def write_spreadsheet_csv(rows: DataFrame, order: Sequence[str], folder: str, na
         filesystem.publish_file(spark, f"{draft}/{part}", f"{folder}/{name}")
 
 
+def _unquoted_line() -> Column:
+    return F.array_join("fields", ",", "")
+
+
 def _replacing(rows: DataFrame, key: str) -> DataFrameWriter:
     writer = rows.write.partitionBy(key).mode("overwrite")
     return writer.option("partitionOverwriteMode", "dynamic")
