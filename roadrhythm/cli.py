@@ -28,7 +28,7 @@ OPTIONS = {
     "intersection_ids": {"type": int, "nargs": "+", "help": "only these intersections"},
     "k": {"type": int, "help": "number of periods"},
     "k_stop": {"type": int, "help": "exclusive bound on the numbers of periods tried"},
-    "legacy_total": {"action": "store_true", "help": "omit the last camera's left turns from totals"},
+    "legacy_total": {"action": "store_true", "help": "total without the last camera's left turns"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "only these dates"},
     "start": {"type": time.fromisoformat, "help": "first clock time of the study"},
     "end": {"type": time.fromisoformat, "help": "last clock time of the study"},
@@ -69,7 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = list(inspect.signature(job).parameters.values())[1:]
         defaults = {"input_dir": None, "output_dir": None} | {p.name: p.default for p in parameters}
         for option, default in defaults.items():
-            command.add_argument(f"--{option.replace('_', '-')}", default=default, **OPTIONS[option])
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, default=default, **OPTIONS[option])
     return parser
 
 

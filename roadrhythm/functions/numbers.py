@@ -40,3 +40,13 @@ def stable_sum(value: Column, over: WindowSpec | None = None) -> Column:
     exact = F.sum(value.cast("decimal(38, 18)"))
     total = (exact if over is None else exact.over(over)).cast("double")
     return F.when(F.abs(total) >= 10.0**-COMPARE_DECIMALS, total).otherwise(0.0)
+
+
+def count_distinct_below(value: Column, bound: int) -> Column:
+    """Aggregate: how many of the ints from 0 up to a small ``bound`` occur.
+
+    A few 64-bit masks give the exact count without the extra shuffle of ``count_distinct``.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value % 64)
+    masks = (F.when(value.between(low, low + 63), bit).otherwise(0) for low in range(0, bound, 64))
+    return sum(F.bit_count(F.bit_or(mask)) for mask in masks).cast("bigint")

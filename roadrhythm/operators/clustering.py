@@ -34,9 +34,8 @@ WARD = "ward"
 # The usual reading of a mean silhouette (Kaufman and Rousseeuw 1990).
 STRUCTURE_THRESHOLDS = {"strong": 0.71, "reasonable": 0.51, "weak": 0.26}
 
-# A task's time and working memory also grow with the number of points and of measured pairs.
-MAX_TASK_POINTS = 200_000
-MAX_TASK_PAIRS = 30_000**2
+# A task's time and working memory grow with its points, however few coordinates each one has.
+MAX_TASK_POINTS = 100_000
 
 
 def kmeans_by_group(
@@ -58,14 +57,10 @@ def kmeans_by_group(
     all points; their mean estimates the group's score in linear time.
     """
     limit = max_task_values(points.sparkSession)
-    size = F.col("points")
-    measured = F.least(size, F.lit(probes)) if silhouettes else F.lit(0)
     large = (
         points.groupBy(*keys)
         .agg(F.count("*").alias("points"), F.sum(F.size("vector")).alias("values"))
-        .where(
-            (F.col("values") > limit) | (size > MAX_TASK_POINTS) | (size * measured > MAX_TASK_PAIRS)
-        )
+        .where((F.col("values") > limit) | (F.col("points") > MAX_TASK_POINTS))
     )
     method = REPEATABLE_KMEANS if repeatable else KMEANS
 

@@ -1,4 +1,4 @@
-"""Graph searches as repeated joins. Every pass is stored, so plans stay short at any depth."""
+"""Connected components by repeated joins. Every pass is stored, so plans stay short."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,38 +28,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(edges.selectExpr("high AS node", "low AS root"))
 
 
-def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(node, cost, hops, previous)`` for every node that ``sources`` reach.
-
-    ``links`` has ``tail``, ``head`` and a positive ``length``; ``sources`` has ``node``. Among equally
-    cheap routes the one with the fewest hops wins, and then the least previous node. Each pass
-    extends only the routes that the last one improved (Bellman 1958).
-    """
-    start = sources.select(
-        "node",
-        F.lit(0.0).alias("cost"),
-        F.lit(0).alias("hops"),
-        F.lit(None).cast(sources.schema["node"].dataType).alias("previous"),
-        F.lit(True).alias("is_new"),
-    )
-    best = F.min(F.struct("cost", "hops", "previous", "is_new")).alias("best")
-    with Workspace(links.sparkSession) as work:
-        routes, found = work.save_and_measure(start, new=F.count_if("is_new"))
-        while found["new"]:
-            frontier = routes.where("is_new").selectExpr("node AS tail", "cost", "hops")
-            extended = join_lookup(links, frontier, ["tail"], ["head"]).selectExpr(
-                "head AS node",
-                "cost + length AS cost",
-                "hops + 1 AS hops",
-                "tail AS previous",
-                "true AS is_new",
-            )
-            offers = routes.withColumn("is_new", F.lit(False)).unionByName(extended)
-            improved = offers.groupBy("node").agg(best).select("node", "best.*")
-            routes, found = work.save_and_measure(improved, new=F.count_if("is_new"))
-        return materialize(routes.drop("is_new"))
-
-
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from roadrhythm.scratch import materialize
 
 ROWS_PER_TASK = 50_000
-# Bounds the broadcast list of salted keys. Any key beyond it holds under 1/10,000 of the rows
-# and is joined unsalted.
-MAX_SALTED_KEYS = 10_000
+# Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows, so it
+# takes the ordinary route, with the same result.
+MAX_HOT_KEYS = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -20,47 +20,41 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """Join to a lookup of any size: Spark broadcasts a small one, and a large one is salted."""
-    if fits_broadcast(lookup):
-        return rows.join(lookup, list(on), how)
-    return salted_join(rows, lookup, on, spread_by, how, rows_per_task)
+def hot_keys(key_counts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The rows of ``key_counts`` whose ``count`` is too much for one task, ready to broadcast."""
+    heaviest = key_counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count"))
+    return F.broadcast(materialize(heaviest.limit(MAX_HOT_KEYS)))
 
 
-def salted_join(
+def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    *,
     rows_per_task: int = ROWS_PER_TASK,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left-sided join that spreads each hot key of ``rows`` over many tasks.
+    """An inner or left-sided join that never sends all of a hot key's ``rows`` to one task.
 
-    One pass over the key columns finds the keys with more than ``rows_per_task`` rows. Their rows
-    are split by a hash of ``spread_by``, and only their lookup rows are copied.
+    If either side is small, that needs no help. Otherwise a pass over the key columns counts the
+    keys, unless the caller has ``key_counts`` already. The rows of hot keys are then salted with a
+    hash of ``spread_by``, and only those keys' lookup rows are copied.
     """
+    if fits_broadcast(lookup) or fits_broadcast(rows):
+        return rows.join(lookup, list(on), how)
+    if key_counts is None:
+        key_counts = rows.groupBy(*on).count()
     # Comparing keys as structs lets rows with a null key be spread too, though they match nothing.
     key = F.struct(*on)
-    hot_keys = materialize(
-        rows.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"))
-        .limit(MAX_SALTED_KEYS)
-        .select(key.alias("hot_key"), "salts")
+    hot = hot_keys(key_counts.select(key.alias("hot_key"), "count"), rows_per_task).select(
+        "hot_key", F.ceil(F.col("count") / rows_per_task).alias("salts")
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key == F.col("hot_key"), "left")
-        return marked.fillna({"salts": 1}).withColumn("salt", salt).drop("hot_key", "salts")
+        marked = side.join(hot, key == F.col("hot_key"), "left").fillna({"salts": 1})
+        return marked.withColumn("salt", salt).drop("hot_key", "salts")
 
     split = salted(rows, F.pmod(F.xxhash64(*spread_by), F.col("salts")))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))

@@ -1,8 +1,8 @@
 """k-means and silhouettes for groups that are too large for one task.
 
-A group's points are hashed into *bands* of bounded size. A task only ever measures one band, against
-the group's centres or against another band, and Spark aggregates the rest. All large groups and
-all values of k advance together, so the number of jobs does not grow with them.
+A group's points are hashed into *bands* of bounded size. A task only ever measures one band,
+against the group's centres or against another band, and Spark aggregates the rest. All large groups
+and all values of k advance together, so the number of jobs does not grow with them.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,8 @@ from roadrhythm.scratch import Workspace, materialize
 from roadrhythm.session import max_task_values
 
 MAX_BAND_POINTS = 10_000
-_SUMMARY_POINTS_PER_CENTRE = 8
+# A band's summary has this many points for each of the k centres.
+_SUMMARY_FACTOR = 8
 # Squared distances are rounded here when no tie rule applies, which only hides float noise.
 _NOISE_DECIMALS = 18
 
@@ -77,11 +78,13 @@ def score_large_groups(
         F.pmod(F.xxhash64(*order), F.col("probe_bands")).alias("probe_band"),
         _each("bands").alias("band"),
     )
-    probed = sized.select(*model, "period", "vector", "band", _each("probe_bands").alias("probe_band"))
+    every_probe_band = _each("probe_bands").alias("probe_band")
+    probed = sized.select(*model, "period", "vector", "band", every_probe_band)
     probe = [*model, *order, "period"]
 
     def sum_distances(own: pa.Table, others: pa.Table) -> pa.Table:
-        periods, labels, sizes = np.unique(others["period"], return_inverse=True, return_counts=True)
+        periods, labels = np.unique(others["period"], return_inverse=True)
+        sizes = np.bincount(labels)
         sums = np.zeros(0)
         if own.num_rows and others.num_rows:
             matrices = numerics.to_matrix(own["vector"]), numerics.to_matrix(others["vector"])
@@ -137,7 +140,6 @@ class _BandedFit:
         self._repeatable = repeatable
         self._decimals = COMPARE_DECIMALS if repeatable else _NOISE_DECIMALS
         self._later_centres = count(greatest_k)
-        self._summary_size = _SUMMARY_POINTS_PER_CENTRE * greatest_k
 
     def earliest_points(self) -> DataFrame:
         """One centre per model, on its first point."""
@@ -152,15 +154,15 @@ class _BandedFit:
         reduced again until one is left. Unlike a sample, that misses no rare, distant point.
         """
         band_points = F.col("points") / F.col("bands")
-        fan_in = F.greatest(F.floor(band_points / self._summary_size), F.lit(2))
+        fan_in = F.greatest(F.floor(band_points / F.col("k") / _SUMMARY_FACTOR), F.lit(2))
         summary, bands_left = self._points.withColumn("weight", F.lit(1.0)), True
         while bands_left:
-            reduced = self._reduce(summary, seed, self._summary_size, runs=1)
+            reduced = self._reduce(summary, seed, factor=_SUMMARY_FACTOR, runs=1)
             merged = reduced.withColumn("band", F.floor(F.col("band") / fan_in))
             summary, found = self._work.save_and_measure(merged, last_band=F.max("band"))
             bands_left = bool(found["last_band"])
-        centres = self._reduce(summary, seed, size=None, runs=numerics.RESTARTS)
-        return self._work.save(centres.select(*self._model, "centre", F.col("vector").alias("mean")))
+        centres = self._reduce(summary, seed, factor=1, runs=numerics.RESTARTS)
+        return self._work.save(centres.selectExpr(*self._model, "centre", "vector AS mean"))
 
     def top_up(self, centres: DataFrame) -> tuple[DataFrame, bool]:
         """While a model has under k centres, add its farthest point. Also tell if any was added."""
@@ -205,20 +207,21 @@ class _BandedFit:
         centre = [*self._model, "centre"]
         assigned = self._work.save(self._assign(centres))
         in_model = Window.partitionBy(*self._model)
-        periods = assigned.groupBy(*centre).agg(F.min(F.struct(*self._order)).alias("first")).select(
+        openings = assigned.groupBy(*centre).agg(F.min(F.struct(*self._order)).alias("first"))
+        periods = openings.select(
             *centre,
             (F.row_number().over(in_model.orderBy("first")) - 1).alias("period"),
             F.count("*").over(in_model).cast("int").alias("periods"),
         )
         return assigned.join(self._work.save(periods), centre).withColumn("distance", F.sqrt("gap"))
 
-    def _reduce(self, points: DataFrame, seed: int, size: int | None, runs: int) -> DataFrame:
-        """Replace each band's weighted points by the means of ``size`` clusters, or of k."""
+    def _reduce(self, points: DataFrame, seed: int, factor: int, runs: int) -> DataFrame:
+        """Replace each band's weighted points by the means of ``factor`` times k clusters."""
         cell = [*self._model, "band"]
 
         def reduce_band(band: pa.Table) -> pa.Table:
             matrix, weights = numerics.to_matrix(band["vector"]), band["weight"].to_numpy()
-            ks = [size or band["k"][0].as_py()]
+            ks = [factor * band["k"][0].as_py()]
             (labels,) = numerics.seeded_kmeans(matrix, ks, seed, weights, runs)
             members = np.eye(labels.max() + 1)[labels].T * weights
             mass = members.sum(axis=1)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.numbers import share, stable_sum
+from roadrhythm.scratch import materialize
 
 MOVING_WINDOW_ROWS = 24
 
@@ -34,7 +35,9 @@ def minmax_scale(
     A constant group gives 0. With ``ranges`` from other rows the result is not clipped, and
     groups that have no range drop out.
     """
-    ranges = value_ranges(rows, keys, value) if ranges is None else ranges
+    if ranges is None:
+        # As a stored table, the ranges are broadcast if small and get a skew-split join if not.
+        ranges = materialize(value_ranges(rows, keys, value))
     scaled = share(F.col(value) - F.col("least"), F.col("greatest") - F.col("least"))
     ranged = rows.join(ranges, list(keys))
     return ranged.withColumn(f"scaled_{value}", scaled).drop("least", "greatest")

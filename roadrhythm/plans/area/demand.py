@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.numbers import ratio_if_positive
-from roadrhythm.plans.area.profiles import APPROACH, CELL
+from roadrhythm.plans.area.profiles import APPROACH, CELL, sum_by_hour
 
 
 def unusual_days(hourly: DataFrame) -> DataFrame:
-    """Rank each intersection's dates by how far their hours lie from the median of similar dates."""
+    """Rank each intersection's dates by how far they lie from the median of similar dates."""
     # A cell has one row per date, so its exact median is cheap.
     typical = F.median("volume").over(Window.partitionBy(*CELL))
     distance = F.sum(F.abs(F.col("volume") - F.col("typical")))
@@ -53,7 +53,7 @@ def weekly_drift(hourly: DataFrame) -> DataFrame:
     )
 
 
-def volume_rollup(hourly: DataFrame, members: DataFrame) -> DataFrame:
+def volume_rollup(readings: DataFrame, members: DataFrame) -> DataFrame:
     """Daily volume and busiest hour per member, per area and for the whole mapped network.
 
     A plain rollup would count a shared intersection twice in the network, so each intersection is
@@ -68,8 +68,8 @@ def volume_rollup(hourly: DataFrame, members: DataFrame) -> DataFrame:
     # Marking one hour of each intersection's date turns the distinct count into a sum.
     opens_date = F.col("hour") == F.min("hour").over(Window.partitionBy("member", "date"))
     return (
-        hourly.groupBy(F.col("intersection_id").alias("member"), "date", "hour")
-        .agg(F.sum("volume").alias("volume"))
+        sum_by_hour(readings, ["intersection_id"])
+        .withColumnRenamed("intersection_id", "member")
         .withColumn("opens_date", opens_date)
         .join(groups, "member")
         .groupBy(*group, "hour")

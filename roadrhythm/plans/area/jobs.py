@@ -11,6 +11,7 @@ from roadrhythm.plans.area.profiles import APPROACH, AREA, CELL
 from roadrhythm.plans.intersection import jobs as intersection_jobs
 from roadrhythm.plans.intersection.volumes import select_cameras
 from roadrhythm.scratch import materialize, output_folder
+from roadrhythm.session import run_together
 from roadrhythm.sinks.csv_reports import as_fields, write_csv_per_group, write_spreadsheet_csv
 from roadrhythm.sources.tables import read_table
 
@@ -27,11 +28,26 @@ def area_plan(
     choices = plan.select(*AREA, "method", "k", "score").distinct()
     folder = output_folder(spark, output_dir)
     slot = [*AREA, *SLOT]
-    write_spreadsheet_csv(plan.select(*slot, "period"), slot, folder, "area_plan.csv")
-    write_spreadsheet_csv(choices, AREA, folder, "area_models.csv")
+    run_together(
+        spark,
+        lambda: write_spreadsheet_csv(plan.select(*slot, "period"), slot, folder, "area_plan.csv"),
+        lambda: write_spreadsheet_csv(choices, AREA, folder, "area_models.csv"),
+    )
     return plan
 
 
+def area_period_profile(spark: SparkSession, input_dir: str, k_stop: int = K_STOP) -> DataFrame:
+    """The traffic on every approach in each period of the area plan, to time its signals by."""
+    channels = _channels(spark, input_dir)
+    plan = periods.best_plans(periods.slot_points(periods.feature_curves(channels)), k_stop)
+    return periods.period_volumes(channels, plan)
+
+
+def area_switch_schedule(spark: SparkSession, input_dir: str, k_stop: int = K_STOP) -> DataFrame:
+    """The area plan as the switching times that its members' controllers are programmed with."""
+    return periods.switch_schedule(periods.best_plans(_points(spark, input_dir), k_stop))
+
+
 def hourly_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
     """One volume per approach and hour, whether its detector reports hourly or more often."""
     hourly = _hourly(spark, input_dir)
@@ -144,7 +160,8 @@ def weekly_demand_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def area_volume_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily traffic and busiest hours by intersection, by area and for the mapped network."""
-    return demand.volume_rollup(_hourly(spark, input_dir), _members(spark, input_dir))
+    readings = read_table(spark, input_dir, "approach_volume")
+    return demand.volume_rollup(readings, _members(spark, input_dir))
 
 
 def _members(spark: SparkSession, input_dir: str) -> DataFrame:

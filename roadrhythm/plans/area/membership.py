@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from roadrhythm.functions.curves import CURVE_SLOTS, collect_in_order
 from roadrhythm.functions.numbers import stable_sum, sum_or_zero
-from roadrhythm.operators.graph import connected_components
+from roadrhythm.operators.components import connected_components
 from roadrhythm.operators.joins import join_lookup
+from roadrhythm.operators.labellings import rand_index
 from roadrhythm.operators.vectors import dot_product, vector_sum
 from roadrhythm.plans.area.profiles import APPROACH, AREA, attach_area, usable_readings
 from roadrhythm.scratch import materialize
@@ -89,32 +90,12 @@ def linked_groups(members: DataFrame) -> DataFrame:
 
 
 def plan_agreement(own_plans: DataFrame, area_plans: DataFrame, members: DataFrame) -> DataFrame:
-    """The Rand index (Rand 1971) between each member's own plan and each candidate area plan.
-
-    It follows from the sizes of the periods and of their overlaps, so half-hours are not paired.
-    """
-    comparison = [*AREA, "intersection_id", "day_type", "k"]
+    """The Rand index between each member's own half-hour plan and each candidate area plan."""
     own = own_plans.select("intersection_id", "day_type", "hour", F.col("period").alias("own"))
     shared = area_plans.select(*AREA, "k", "day_type", "hour", F.col("period").alias("shared"))
     matched = attach_area(own, members).join(shared, [*AREA, "day_type", "hour"])
-    splits = [[*comparison, *periods] for periods in ([], ["own"], ["shared"], ["own", "shared"])]
-    sizes = matched.groupingSets(splits, *comparison, "own", "shared").agg(F.count("*").alias("n"))
-
-    def pairs_within(condition: str) -> Column:
-        return F.sum(F.when(F.expr(condition), F.expr("n * (n - 1) div 2")))
-
-    pairs = pairs_within("own IS NULL AND shared IS NULL")
-    together_in_each = pairs_within("(own IS NULL) != (shared IS NULL)")
-    together_in_both = pairs_within("own IS NOT NULL AND shared IS NOT NULL")
-    return (
-        sizes.groupBy(*comparison)
-        .agg(
-            F.max("n").alias("half_hours"),
-            pairs.alias("pairs"),
-            (pairs - together_in_each + 2 * together_in_both).alias("agreeing"),
-        )
-        .withColumn("agreement", F.try_divide("agreeing", "pairs"))
-    )
+    compared = rand_index(matched, [*AREA, "intersection_id", "day_type", "k"], "own", "shared")
+    return compared.withColumnRenamed("items", "half_hours")
 
 
 def _varies(curve: str) -> Column:

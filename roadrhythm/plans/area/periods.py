@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrhythm.functions.curves import CURVE_SLOTS, collect_in_order
+from roadrhythm.functions.curves import CURVE_SLOTS, collect_in_order, curve_slot
+from roadrhythm.functions.numbers import share, stable_sum
 from roadrhythm.operators.clustering import (
     KMEANS,
     WARD,
@@ -15,6 +16,7 @@ from roadrhythm.operators.clustering import (
     model_scores,
 )
 from roadrhythm.operators.joins import join_lookup
+from roadrhythm.operators.labellings import clock_runs
 from roadrhythm.operators.pca import pca_by_group, score_points
 from roadrhythm.operators.vectors import dot_product, vector_sum
 from roadrhythm.plans.area.profiles import APPROACH, AREA, area_totals, channel_shares
@@ -57,7 +59,7 @@ def slot_points(features: DataFrame) -> DataFrame:
 
 
 def principal_components(features: DataFrame) -> DataFrame:
-    """One row per area and kept component, with its variance and its unit vector of ``loadings``."""
+    """One row per area and kept component, with its variance and unit vector of ``loadings``."""
     index, total = F.col("index"), F.col("total_variance")
     components = materialize(
         pca_by_group(features, AREA, KEPT_VARIANCE)
@@ -112,3 +114,28 @@ def best_plans(points: DataFrame, k_stop: int = K_STOP) -> DataFrame:
         .fillna({"period": 0, "method": "none", "k": 1})
         .select(*AREA, *SLOT, "period", "method", "k", "score")
     )
+
+
+def period_volumes(channels: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per area, period and channel: ``hours``, ``mean_volume`` and its ``share`` of the period."""
+    period = [*AREA, "period"]
+    volume = stable_sum(F.col("volume"))
+    sums = materialize(
+        channels.select(*AREA, *APPROACH, F.posexplode("volumes").alias("slot", "volume"))
+        .join(plan.select(*period, curve_slot().alias("slot")), [*AREA, "slot"])
+        .groupBy(*period, *APPROACH)
+        .agg(F.count("*").alias("hours"), volume.alias("volume"))
+    )
+    totals = sums.groupBy(*period).agg(volume.alias("total"))
+    return join_lookup(sums, totals, period, APPROACH).select(
+        *period,
+        *APPROACH,
+        "hours",
+        (F.col("volume") / F.col("hours")).alias("mean_volume"),
+        share(F.col("volume"), F.col("total")).alias("share"),
+    )
+
+
+def switch_schedule(plan: DataFrame) -> DataFrame:
+    """The plan's runs of one period within each day type."""
+    return clock_runs(plan.withColumn("start", F.col("hour") * 60), [*AREA, "day_type"], 60)

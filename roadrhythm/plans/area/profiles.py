@@ -4,6 +4,8 @@ An *approach* is one direction of one intersection, and the approaches of an are
 *channels*. An area's 72 *slots* are the hours of a weekday, a Saturday and a Sunday.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +28,23 @@ AREA = ("area_id",)
 
 
 def memberships(area_map: DataFrame) -> DataFrame:
-    """The distinct ``(area_id, intersection_id)`` pairs. An intersection may be in several areas."""
+    """The distinct ``(area_id, intersection_id)`` pairs. Areas may share an intersection."""
     complete = area_map.where("area_id IS NOT NULL AND intersection_id IS NOT NULL")
     return complete.select("area_id", "intersection_id").distinct()
 
 
 def attach_area(per_intersection: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``area_id``. Unmapped intersections drop out, and a shared one feeds each of its areas."""
+    """Add ``area_id``. Unmapped intersections drop out, and a shared one feeds all its areas."""
     return per_intersection.join(members, "intersection_id")
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The readings that say where and when they were taken. Directions are exact text."""
-    return readings.where("intersection_id IS NOT NULL AND direction IS NOT NULL AND ts IS NOT NULL")
+    return readings.where(" AND ".join(f"{key} IS NOT NULL" for key in (*APPROACH, "ts")))
 
 
-def sum_by_hour(readings: DataFrame) -> DataFrame:
-    """``volume`` and ``readings`` per approach and ``hour_start``, with its calendar parts.
+def sum_by_hour(readings: DataFrame, keys: Sequence[str] = APPROACH) -> DataFrame:
+    """``volume`` and ``readings`` per ``keys`` and ``hour_start``, with its calendar parts.
 
     This is the only shuffle of raw readings. Null volumes add 0; negative ones add as given.
     """
@@ -50,7 +52,7 @@ def sum_by_hour(readings: DataFrame) -> DataFrame:
     return (
         usable_readings(readings)
         .withColumn("hour_start", slot_start("ts", 60))
-        .groupBy(*APPROACH, start)
+        .groupBy(*keys, start)
         .agg(sum_or_zero("volume").alias("volume"), F.count("*").alias("readings"))
         .withColumns({"date": F.to_date(start), "hour": F.hour(start), "day_type": day_type(start)})
     )
@@ -64,7 +66,7 @@ def typical_hours(hourly: DataFrame) -> DataFrame:
 
 
 def intersection_curves(hourly: DataFrame) -> DataFrame:
-    """Per intersection, the ``curve`` of its typical days summed over directions; 0 where unseen."""
+    """Per intersection, the ``curve`` of its typical days over all directions; 0 where unseen."""
     return (
         typical_hours(hourly)
         .groupBy("intersection_id", curve_slot().alias("slot"))
@@ -83,7 +85,9 @@ def channel_curves(readings: DataFrame, members: DataFrame) -> DataFrame:
     An area that keeps growing gains rows, not width, so no later step needs it in one piece.
     """
     volumes = collect_curve(curve_slot(), F.col("mean_volume")).alias("volumes")
-    curves = typical_hours(sum_by_hour(readings)).groupBy(*APPROACH).agg(volumes)
+    # An approach has one row per calendar hour, so one shuffle can serve both aggregations.
+    hourly = sum_by_hour(readings).repartition(*APPROACH)
+    curves = typical_hours(hourly).groupBy(*APPROACH).agg(volumes)
     return materialize(attach_area(curves, members))
 
 

@@ -1,6 +1,14 @@
 WITH grid AS (
-    SELECT area_id, (slot // 24)::INTEGER AS day_type, (slot % 24)::INTEGER AS hour, intersection_id, direction
-    FROM (SELECT DISTINCT area_id, intersection_id, direction, unnest(range(72)) AS slot FROM typical_profile)
+    SELECT
+        area_id,
+        (slot // 24)::INTEGER AS day_type,
+        (slot % 24)::INTEGER AS hour,
+        intersection_id,
+        direction
+    FROM (
+        SELECT *, unnest(range(72)) AS slot
+        FROM (SELECT DISTINCT area_id, intersection_id, direction FROM typical_profile)
+    )
 ),
 cells AS (
     SELECT grid.*, coalesce(mean_volume, 0) AS mean_volume

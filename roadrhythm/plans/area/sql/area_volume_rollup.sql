@@ -1,5 +1,6 @@
 WITH levels AS (
-    SELECT 'intersection' AS level, area_id, intersection_id AS shown, intersection_id FROM area_pairs
+    SELECT 'intersection' AS level, area_id, intersection_id AS shown, intersection_id
+    FROM area_pairs
     UNION
     SELECT 'area', area_id, NULL, intersection_id FROM area_pairs
     UNION

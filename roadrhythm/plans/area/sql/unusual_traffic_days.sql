@@ -1,5 +1,7 @@
 WITH cells AS (
-    SELECT *, median(volume) OVER (PARTITION BY intersection_id, direction, day_type, hour) AS typical
+    SELECT
+        *,
+        median(volume) OVER (PARTITION BY intersection_id, direction, day_type, hour) AS typical
     FROM hourly_volumes
 ),
 days AS (

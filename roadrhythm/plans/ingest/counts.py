@@ -10,7 +10,6 @@ from roadrhythm.functions.counts import go_volume, left_volume
 from roadrhythm.functions.text import parse_integer
 from roadrhythm.plans.ingest.ledger import load_once
 from roadrhythm.schemas import COUNTERS, MISSING_COUNT_MARKS, TABLES, ddl
-from roadrhythm.scratch import Workspace
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources.deliveries import bind_fields
 
@@ -63,8 +62,8 @@ def load_lines(
 ) -> None:
     """Append new files' good lines to ``table`` and the others to the quarantine."""
 
-    def load(unseen: DataFrame, work: Workspace) -> None:
-        store.append(table, _sort_out(store, work.save(check(unseen))))
+    def load(unseen: DataFrame) -> None:
+        store.append_checked(table, QUARANTINE, check(unseen), F.col("status") == "ok")
 
     load_once(store, chunks, load)
 
@@ -91,9 +90,10 @@ def merge_into_current_log(store: Store, chunks: DataFrame) -> None:
     """Upsert new files' good lines. Only the dates that they touch are rewritten."""
     origin = {"logged_rows": F.lit(0), "delivered_rows": F.lit(1)}
 
-    def load(unseen: DataFrame, work: Workspace) -> None:
-        good = _sort_out(store, work.save(check_camera_lines(unseen)))
-        store.merge(CURRENT_LOG, winning_rows(good.withColumns(origin)), winning_rows)
+    def load(unseen: DataFrame) -> None:
+        lines = store.workspace.save(check_camera_lines(unseen)).withColumns(origin)
+        store.append(QUARANTINE, lines.where("status != 'ok'"))
+        store.merge(CURRENT_LOG, winning_rows(lines.where("status = 'ok'")), winning_rows)
 
     load_once(store, chunks, load)
 
@@ -126,14 +126,8 @@ def _check(
         .selectExpr(
             "file_name",
             "status",
+            "localtimestamp() AS loaded_at",
             "if(status = 'ok', NULL, line) AS line",
             *(f"if(status = 'ok', typed.{name}, NULL) AS {name}" for name in values),
         )
     )
-
-
-def _sort_out(store: Store, lines: DataFrame) -> DataFrame:
-    """Quarantine the faulty lines and return the rest, stamped with the load time."""
-    is_good = F.col("status") == "ok"
-    store.append(QUARANTINE, lines.where(~is_good))
-    return lines.where(is_good).withColumn("loaded_at", F.localtimestamp())

@@ -29,7 +29,7 @@ MONTHLY_PROFILE = Table(
     "monthly_profile",
     "intersection_id bigint, direction string, day_type int, hour int, month date, "
     "volume_sum bigint, days_seen bigint, last_loaded_at timestamp_ntz",
-    partition_by="month",
+    partition_by="concat(month, '_', day_type)",
 )
 
 # The store's notes: the dates of the applied deliveries, and the load time they are complete up to.
@@ -122,9 +122,10 @@ def _add_half_hours(rows: DataFrame) -> DataFrame:
     load_date = F.to_date("last_loaded_at")
     # The rest of a day that was applied in part is not one more delivery.
     same_delivery = F.min(load_date) == F.max(load_date)
+    deliveries = F.when(same_delivery, F.max("deliveries")).otherwise(F.sum("deliveries"))
     return rows.groupBy("camera_id", "slot_start").agg(
         *(F.sum(column).alias(column) for column in ("go_volume", "left_volume", "log_rows")),
-        F.when(same_delivery, F.max("deliveries")).otherwise(F.sum("deliveries")).alias("deliveries"),
+        deliveries.alias("deliveries"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
 

@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from roadrhythm.scratch import Workspace
 from roadrhythm.sinks.store import Store, Table
 
 LOADED_FILES = Table("loaded_files", "file_name string")
@@ -20,11 +19,11 @@ def record_files(store: Store, files: DataFrame) -> None:
     store.append(LOADED_FILES, files.select("file_name").distinct())
 
 
-def load_once(store: Store, files: DataFrame, load: Callable[[DataFrame, Workspace], None]) -> None:
-    """Call ``load`` on the unseen files, if any, and commit its writes together with their names."""
+def load_once(store: Store, files: DataFrame, load: Callable[[DataFrame], None]) -> None:
+    """Call ``load`` on the unseen files, if any, and commit its writes along with their names."""
     unseen = unseen_files(store, files)
     if store.find(LOADED_FILES.name) and unseen.isEmpty():
         return
-    with store.transaction() as work:
-        load(unseen, work)
+    with store.transaction():
+        load(unseen)
         record_files(store, unseen)

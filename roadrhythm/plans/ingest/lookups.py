@@ -14,7 +14,6 @@ from roadrhythm.plans.area.profiles import memberships
 from roadrhythm.plans.ingest.counts import QUARANTINE
 from roadrhythm.plans.ingest.ledger import load_once
 from roadrhythm.schemas import CSV_HEADERS
-from roadrhythm.scratch import Workspace
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources.deliveries import bind_fields
 
@@ -38,7 +37,8 @@ CHANGED_AREAS = Table("changed_areas", "area_id bigint")
 def merge_cameras(store: Store, master: DataFrame, chunks: DataFrame) -> None:
     """Leave each camera at one intersection. ``master`` seeds a store that is still empty."""
 
-    def load(unseen: DataFrame, work: Workspace) -> None:
+    def load(unseen: DataFrame) -> None:
+        work = store.workspace
         stored = store.read(CAMERAS) if store.find(CAMERAS.name) else _latest_entries(master)
         lines = work.save(_check_lines(unseen, "camera_master", ["intersection_id"]).drop("line"))
         is_good = F.col("status") == "ok"
@@ -54,13 +54,14 @@ def merge_cameras(store: Store, master: DataFrame, chunks: DataFrame) -> None:
 def merge_areas(store: Store, area_map: DataFrame, chunks: DataFrame) -> None:
     """Give each intersection the areas of its latest file. ``area_map`` seeds an empty store."""
 
-    def load(unseen: DataFrame, work: Workspace) -> None:
+    def load(unseen: DataFrame) -> None:
+        work = store.workspace
         seed = memberships(area_map).withColumn("file_name", F.lit(None).cast("string"))
         stored = store.read(AREAS) if store.find(AREAS.name) else seed
         lines = work.save(_check_lines(unseen, "area_map", ["intersection_id", "area_id"]))
         is_good, action = F.col("status") == "ok", F.col("action")
-        store.replace(AREA_CHANGES, _regroup(stored, lines.where(is_good).select(stored.columns)))
-        changes = store.read(AREA_CHANGES)
+        delivered = lines.where(is_good).select(stored.columns)
+        changes = store.replace(AREA_CHANGES, _regroup(stored, delivered))
         store.replace(AREAS, changes.where(action != "removed"))
         store.replace(CHANGED_AREAS, changes.where(action != "kept").select("area_id").distinct())
         store.append(QUARANTINE, lines.where(~is_good))
@@ -69,7 +70,7 @@ def merge_areas(store: Store, area_map: DataFrame, chunks: DataFrame) -> None:
 
 
 def _check_lines(chunks: DataFrame, feed: str, numeric: Sequence[str]) -> DataFrame:
-    """Each line with its two keys typed, and a ``status`` that is 'bad_key' if either is unusable."""
+    """Each line with its two keys typed. Its ``status`` is 'bad_key' if either is unusable."""
     keys = {
         key: parse_integer(F.col(key), MAX_ID_DIGITS, signed=False)
         if key in numeric

@@ -8,7 +8,7 @@ from roadrhythm.operators.joins import join_lookup
 from roadrhythm.plans.ingest.ledger import load_once
 from roadrhythm.plans.travel.study import FILE_ORDER, SECTION
 from roadrhythm.schemas import TABLES, ddl
-from roadrhythm.scratch import Workspace, materialize
+from roadrhythm.scratch import materialize
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources.workbooks import decode_workbooks, typed_passages, unusable_workbooks
 
@@ -22,8 +22,8 @@ FAULTY_PASSAGES = Table("quarantine", f"{_RAW}, verdict string")
 def load_workbooks(store: Store, workbooks: DataFrame) -> None:
     """Append new workbooks' passages, and quarantine the workbooks that have none."""
 
-    def load(unseen: DataFrame, work: Workspace) -> None:
-        decoded = work.save(decode_workbooks(unseen))
+    def load(unseen: DataFrame) -> None:
+        decoded = store.workspace.save(decode_workbooks(unseen))
         store.append(PASSAGES, typed_passages(decoded))
         store.append(UNUSABLE_WORKBOOKS, unusable_workbooks(decoded))
 
@@ -89,24 +89,21 @@ def judge_passages(passages: DataFrame) -> DataFrame:
     }
     checked = passages.withColumns(times).withColumn("fault", fault)
     record, place = ["vehicle_id", *SECTION, "arrived_raw"], F.struct(*FILE_ORDER)
-    repeated = materialize(
-        checked.where(F.col("fault").isNull())
-        .groupBy(*record)
-        .agg(F.min(place).alias("first_place"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    # Soundness is tested in the aggregate, as a filter would parse the stamps once per check.
+    first_place = F.min(F.when(F.col("fault").isNull(), place)).alias("first_place")
+    records = checked.groupBy(*record).agg(first_place, F.count("*").alias("count"))
+    repeated = materialize(records.where(F.col("count") > 1))
     verdict = F.coalesce("fault", F.when(place > F.col("first_place"), "repeat"), F.lit("ok"))
-    marked = join_lookup(checked, repeated, record, FILE_ORDER, "left")
+    marked = join_lookup(checked, repeated, record, FILE_ORDER, "left", key_counts=repeated)
     return marked.select(*passages.columns, *times, verdict.alias("verdict"))
 
 
 def split_passages(store: Store, judged: DataFrame) -> None:
     """Store the 'ok' passages with parsed times, and all others unchanged with their verdict."""
-    with store.transaction() as work:
-        judged = work.save(judged)
-        is_clean = F.col("verdict") == "ok"
-        store.replace(CLEAN_PASSAGES, judged.where(is_clean))
-        store.replace(FAULTY_PASSAGES, judged.where(~is_clean))
+    with store.transaction():
+        store.clear(CLEAN_PASSAGES)
+        store.clear(FAULTY_PASSAGES)
+        store.append_checked(CLEAN_PASSAGES, FAULTY_PASSAGES, judged, F.col("verdict") == "ok")
 
 
 def verdicts_by_file(store: Store) -> DataFrame:

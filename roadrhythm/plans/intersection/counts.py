@@ -21,6 +21,29 @@ def intersection_totals(log: DataFrame, cameras: DataFrame, minutes: int) -> Dat
     return volumes.groupBy(*SLOT).agg(total.alias("volume"))
 
 
+def coverage(log: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Per listed intersection: its sorted ``cameras``, its slots, and how much was observed."""
+    listed = cameras.groupBy("intersection_id").agg(
+        F.sort_array(F.collect_list("camera_id")).alias("cameras")
+    )
+    reported = (
+        attach_intersection(camera_volumes(log), cameras)
+        .groupBy("intersection_id")
+        .agg(
+            F.count_distinct("slot_start").alias("slots"),
+            F.min("slot_start").alias("first_slot"),
+            F.max("slot_start").alias("last_slot"),
+            F.count("*").alias("reports"),
+        )
+    )
+    return (
+        listed.join(reported, "intersection_id", "left")
+        .withColumn("observed_share", F.col("reports") / F.col("slots") / F.size("cameras"))
+        .fillna({"slots": 0})
+        .drop("reports")
+    )
+
+
 def classified_counts(log: DataFrame, cameras: DataFrame) -> DataFrame:
     """Vehicles per camera, day type, movement and vehicle class. Right turns stand apart."""
 

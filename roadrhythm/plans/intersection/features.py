@@ -33,7 +33,7 @@ def summarise_slots(filled: DataFrame) -> DataFrame:
     total = F.sum(go + left)
     slots = filled.groupBy(*SLOT).agg(
         (total / _COMMON_DENOMINATOR).alias("total"),
-        ((total - F.max_by(left, "camera_id")) / _COMMON_DENOMINATOR).alias("legacy_total"),
+        ((total - F.max_by(left, "camera_number")) / _COMMON_DENOMINATOR).alias("legacy_total"),
         (F.count_if(F.col("source") != "observed") * 2).alias("filled_channels"),
         _in_camera_order(F.array("go_volume", "left_volume")).alias("volumes"),
     )
@@ -67,11 +67,11 @@ def channel_features(filled: DataFrame) -> DataFrame:
 
 
 def slot_points(slots: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
-    """Add ``vector``: the channels' shares, then the total scaled within its group or ``ranges``."""
+    """Add ``vector``: the channels' shares, then the total scaled by its group or by ``ranges``."""
     shares = F.transform("volumes", lambda volume: volume / F.col("total"))
     scaled = minmax_scale(slots, GROUP, "total", ranges)
     return scaled.withColumn("vector", F.concat(shares, F.array("scaled_total")))
 
 
 def _in_camera_order(per_camera: Column) -> Column:
-    return F.flatten(collect_in_order(per_camera, "camera_id"))
+    return F.flatten(collect_in_order(per_camera, "camera_number"))

@@ -21,8 +21,8 @@ from roadrhythm.plans.intersection.features import GROUP
 from roadrhythm.plans.intersection.periods import DEFAULT_PERIODS
 from roadrhythm.plans.intersection.volumes import CAMERA, SLOT, read_camera_inputs
 from roadrhythm.scratch import materialize, output_folder
+from roadrhythm.session import run_together
 from roadrhythm.sinks.store import Store, Table
-from roadrhythm.sources.tables import read_table
 
 SLOT_PERIODS = Table(
     "slot_periods",
@@ -74,13 +74,16 @@ def movement_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def imputed_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every channel's volume in every slot, saying whether it was observed or filled in."""
-    channels = volumes.by_channel(_filled_volumes(spark, input_dir))
+    log, cameras = read_camera_inputs(spark, input_dir)
+    filled = volumes.fill_gaps(volumes.dense_volumes(log, cameras))
+    channels = volumes.by_channel(volumes.attach_camera_id(filled, cameras))
     return channels.select(*SLOT, "camera_id", "movement", "volume", "source")
 
 
 def slot_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each slot's traffic under the full and the legacy total, and whether each would plan it."""
-    return features.summarise_slots(_filled_volumes(spark, input_dir)).select(
+    filled = volumes.fill_gaps(volumes.dense_volumes(*read_camera_inputs(spark, input_dir)))
+    return features.summarise_slots(filled).select(
         *SLOT,
         "day_type",
         "total",
@@ -93,8 +96,11 @@ def slot_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def intersection_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """What the plan clusters on: each channel's share of a slot, and the slot's scaled total."""
-    shares = features.channel_features(materialize(_filled_volumes(spark, input_dir)))
-    return shares.select(*SLOT, "camera_id", "movement", "day_type", "total", "share", "scaled_total")
+    log, cameras = read_camera_inputs(spark, input_dir)
+    filled = materialize(volumes.fill_gaps(volumes.dense_volumes(log, cameras)))
+    return volumes.attach_camera_id(features.channel_features(filled), cameras).select(
+        *SLOT, "camera_id", "movement", "day_type", "total", "share", "scaled_total"
+    )
 
 
 def intersection_wide_volumes(
@@ -103,7 +109,7 @@ def intersection_wide_volumes(
     output_dir: str | None = None,
     intersection_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Export gap-filled volumes to ``volumes/``, one CSV per intersection and column per channel."""
+    """Export gap-filled volumes to ``volumes/``: a CSV per intersection, a column per channel."""
     log, cameras = read_camera_inputs(spark, input_dir, intersection_ids)
     slots = features.planning_slots(log, cameras)
     exports.write_wide_volumes(slots, cameras, f"{output_folder(spark, output_dir)}/volumes")
@@ -123,7 +129,7 @@ def intersection_slot_periods(
 
 
 def repeatable_slot_periods(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The period of every dated half-hour, from a start without randomness that anyone can audit."""
+    """The period of every dated half-hour, from an auditable start without randomness."""
     return periods.label_slots(_points(spark, input_dir), repeatable=True).drop("distance")
 
 
@@ -158,7 +164,7 @@ def intersection_period_count_sweep(
 
 
 def approx_plan_silhouette(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how clearly the repeatable periods separate, without comparing all pairs of slots."""
+    """Estimate how clearly the repeatable periods separate, without comparing all pairs."""
     return periods.estimate_separation(_points(spark, input_dir))
 
 
@@ -201,6 +207,17 @@ def plan_holdout_backtest(
     return holdout.apply_period_model(store, slots.where(is_test))
 
 
+def legacy_total_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much each repeatable plan changes on moving from the legacy total to the full one."""
+    filled = volumes.fill_gaps(volumes.dense_volumes(*read_camera_inputs(spark, input_dir)))
+    return periods.compare_totals(materialize(filled))
+
+
+def intersection_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each intersection's cameras, and how much observed history stands behind its plan."""
+    return counts.coverage(*read_camera_inputs(spark, input_dir))
+
+
 def turning_counts_by_class(spark: SparkSession, input_dir: str) -> DataFrame:
     """Classified turning counts per camera and day type, with right turns kept apart."""
     return counts.classified_counts(*read_camera_inputs(spark, input_dir))
@@ -211,10 +228,6 @@ def intersection_peak_hour(spark: SparkSession, input_dir: str) -> DataFrame:
     return counts.peak_hours(*read_camera_inputs(spark, input_dir))
 
 
-def _filled_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
-    return volumes.fill_gaps(volumes.dense_volumes(*read_camera_inputs(spark, input_dir)))
-
-
 def _points(spark: SparkSession, input_dir: str) -> DataFrame:
     return features.slot_points(features.planning_slots(*read_camera_inputs(spark, input_dir)))
 
@@ -234,6 +247,9 @@ def _plan_and_profile(
     plan = periods.vote_plan(labelled)
     rates = periods.period_rates(slots, labelled, cameras)
     folder = output_folder(spark, output_dir)
-    exports.write_plans(plan, cameras, f"{folder}/plan")
-    exports.write_period_profiles(rates, cameras, f"{folder}/period_profile")
+    run_together(
+        spark,
+        lambda: exports.write_plans(plan, cameras, f"{folder}/plan"),
+        lambda: exports.write_period_profiles(rates, cameras, f"{folder}/period_profile"),
+    )
     return plan, rates

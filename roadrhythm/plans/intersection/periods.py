@@ -15,8 +15,10 @@ from roadrhythm.operators.clustering import (
     model_scores,
     structure,
 )
-from roadrhythm.plans.intersection.features import GROUP, slot_points
-from roadrhythm.plans.intersection.volumes import SLOT, number_cameras
+from roadrhythm.operators.labellings import clock_runs, rand_index
+from roadrhythm.plans.intersection.features import GROUP, busy_slots, slot_points, summarise_slots
+from roadrhythm.plans.intersection.volumes import SLOT
+from roadrhythm.scratch import materialize
 
 DEFAULT_PERIODS = 4
 SEED = 10
@@ -71,7 +73,7 @@ def period_rates(slots: DataFrame, labelled: DataFrame, cameras: DataFrame) -> D
 
     Slots count under their own label, not the voted one, and the rate is a ratio of means.
     """
-    channels = number_cameras(cameras).select(
+    channels = cameras.select(
         "*", F.posexplode(F.lit(list(CHANNEL_MOVEMENTS))).alias("offset", "movement")
     )
     place = F.col("camera_number") * len(CHANNEL_MOVEMENTS) + F.col("offset")
@@ -121,21 +123,19 @@ def estimate_separation(points: DataFrame, probes: int = SILHOUETTE_PROBES) -> D
 
 
 def switch_schedule(plan: DataFrame) -> DataFrame:
-    """Merge adjacent half-hours of one period into runs. A hole in the plan ends a run."""
-    by_clock = Window.partitionBy(*GROUP).orderBy("start")
-    start, period = F.col("start"), F.col("period")
-    continues = (F.lag(start).over(by_clock) == start - SLOT_MINUTES) & (
-        F.lag(period).over(by_clock) == period
-    )
-    return (
-        plan.withColumn("start", F.col("hour") * 60 + F.col("minute"))
-        .withColumn("switches", F.when(continues, 0).otherwise(1))
-        .withColumn("run_no", F.sum("switches").over(by_clock).cast("int"))
-        .groupBy(*GROUP, "run_no")
-        .agg(
-            F.min(start).alias("start_minute"),
-            (F.max(start) + SLOT_MINUTES).alias("end_minute"),
-            F.min(period).alias("period"),
-            (F.sum("votes") / F.sum("dates")).alias("agreement"),
-        )
+    """The plan's runs of one period, with the share of their dated half-hours that voted for it."""
+    timed = plan.withColumn("start", F.col("hour") * 60 + F.col("minute"))
+    agreement = (F.sum("votes") / F.sum("dates")).alias("agreement")
+    return clock_runs(timed, GROUP, SLOT_MINUTES, agreement)
+
+
+def compare_totals(filled: DataFrame) -> DataFrame:
+    """Per group: the slots that each kind of total plans on, and how far the two plans agree."""
+    counts = summarise_slots(filled).groupBy(*GROUP).agg(
+        F.count_if(F.col("total") > 0).alias("slots"),
+        F.count_if(F.col("legacy_total") > 0).alias("legacy_slots"),
     )
+    full, legacy = (repeatable_plan(materialize(busy_slots(filled, old))) for old in (False, True))
+    both = full.join(legacy.selectExpr(*CLOCK_SLOT, "period AS legacy_period"), list(CLOCK_SLOT))
+    compared = rand_index(both, GROUP, "period", "legacy_period")
+    return counts.join(compared.select(*GROUP, "agreement"), list(GROUP), "left")

@@ -39,7 +39,7 @@ def refresh_plans(
     A plan depends only on the log, so doing this twice leaves the same table.
     """
     with store.transaction():
-        touched, partitions = store.stage(PLANS, touched)
+        partitions = PLANS.partitions_of(touched)
         own_cameras = cameras.join(touched, "intersection_id", "left_semi")
         replanned = repeatable_plan(planning_slots(restrict_log(log, own_cameras), own_cameras))
         untouched = store.read(PLANS, partitions).join(touched, "intersection_id", "left_anti")

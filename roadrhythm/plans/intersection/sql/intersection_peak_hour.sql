@@ -27,7 +27,8 @@ hours AS (
     WINDOW
         whole_day AS (PARTITION BY intersection_id, date),
         ahead AS (
-            PARTITION BY intersection_id, date ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+            PARTITION BY intersection_id, date
+            ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
         )
 )
 SELECT * EXCLUDE (top), CASE WHEN top > 0 THEN peak_volume / (4 * top) END AS peak_factor

@@ -11,7 +11,7 @@ WITH half_hours AS (
 SELECT
     intersection_id,
     day_type,
-    (row_number() OVER (PARTITION BY intersection_id, day_type ORDER BY min(start)))::INTEGER AS run_no,
+    row_number() OVER (PARTITION BY intersection_id, day_type ORDER BY min(start))::INT AS run_no,
     min(start) AS start_minute,
     max(start) + 30 AS end_minute,
     period,

@@ -5,7 +5,8 @@ starts AS (
     FROM slot_points
     GROUP BY ALL
     UNION ALL
-    SELECT intersection_id, day_type, list_append(centres, first(point ORDER BY gap DESC, slot_start))
+    SELECT
+        intersection_id, day_type, list_append(centres, first(point ORDER BY gap DESC, slot_start))
     FROM (
         SELECT *, list_min([round(list_distance(point, c) ** 2, 9) FOR c IN centres]) AS gap
         FROM starts
@@ -24,7 +25,9 @@ steps AS (
         WITH coordinates AS (
             SELECT
                 steps.*,
-                list_grade_up([round(list_distance(point, c) ** 2, 9) FOR c IN centres])[1] AS centre,
+                list_grade_up(
+                    [round(list_distance(point, c) ** 2, 9) FOR c IN centres]
+                )[1] AS centre,
                 slot_start,
                 generate_subscripts(point, 1) AS axis,
                 unnest(point) AS value
@@ -37,7 +40,9 @@ steps AS (
             GROUP BY ALL
         ),
         vectors AS (
-            SELECT * EXCLUDE (axis, value), list(value ORDER BY axis) AS mean FROM means GROUP BY ALL
+            SELECT * EXCLUDE (axis, value), list(value ORDER BY axis) AS mean
+            FROM means
+            GROUP BY ALL
         ),
         occupied AS (
             SELECT * EXCLUDE (centre, mean), map(list(centre), list(mean)) AS mean_of
@@ -67,7 +72,7 @@ SELECT
     slot_start,
     day_type,
     total,
-    (dense_rank() OVER (PARTITION BY intersection_id, day_type ORDER BY opened) - 1)::INTEGER AS period
+    dense_rank() OVER (PARTITION BY intersection_id, day_type ORDER BY opened)::INT - 1 AS period
 FROM (
     SELECT *, min(slot_start) OVER (PARTITION BY intersection_id, day_type, centre) AS opened
     FROM labelled

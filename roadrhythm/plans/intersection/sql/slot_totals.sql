@@ -1,7 +1,8 @@
 WITH channels AS (
     SELECT
         *,
-        movement = 'LEFT' AND camera_id = max(camera_id) OVER (PARTITION BY intersection_id) AS is_last
+        movement = 'LEFT'
+            AND camera_id = max(camera_id) OVER (PARTITION BY intersection_id) AS is_last
     FROM imputed_volumes
 )
 SELECT

@@ -11,41 +11,48 @@ from pyspark.sql import functions as F
 
 from roadrhythm.functions.clock import SLOT_MINUTES, slot_start
 from roadrhythm.functions.counts import CHANNEL_MOVEMENTS, go_volume, left_volume
-from roadrhythm.operators.joins import fits_broadcast, salted_join
+from roadrhythm.operators.joins import fits_broadcast
 from roadrhythm.operators.series import centred_window, impute_moving_average
-from roadrhythm.scratch import materialize
 from roadrhythm.sources.tables import read_table
 
 CAMERA = ("intersection_id", "camera_id")
+# The gap-free series name a camera by its number, which is cheaper to shuffle and sort than its id.
+SERIES = ("intersection_id", "camera_number")
 SLOT = ("intersection_id", "slot_start")
-_CAMERAS_PER_TASK = 64
 
 
 def read_camera_inputs(
     spark: SparkSession, input_dir: str, intersection_ids: Collection[int] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The log and the camera pairs of the chosen intersections, or of all."""
+    """The log and the cameras of the chosen intersections, or of all."""
     log = read_table(spark, input_dir, "camera_log")
     cameras = select_cameras(read_table(spark, input_dir, "camera_master"), intersection_ids)
-    return (log if intersection_ids is None else restrict_log(log, cameras)), cameras
+    if intersection_ids is None:
+        return log, cameras
+    (listed,) = cameras.agg(F.collect_set("intersection_id")).first()
+    if unknown := sorted(set(intersection_ids) - set(listed)):
+        raise ValueError(f"The register lists no camera at intersection(s) {unknown}")
+    return restrict_log(log, cameras), cameras
 
 
 def select_cameras(master: DataFrame, intersection_ids: Collection[int] | None = None) -> DataFrame:
-    """The distinct ``(intersection_id, camera_id)`` pairs of the chosen intersections, or of all."""
+    """The distinct ``(intersection_id, camera_id)`` pairs of the chosen intersections, or of all.
+
+    ``camera_number`` counts an intersection's cameras in id order, from 0 to ``last_number``.
+    """
     pairs = master.select(*CAMERA).where("intersection_id IS NOT NULL AND camera_id IS NOT NULL")
     if intersection_ids is not None:
         pairs = pairs.where(F.col("intersection_id").isin(list(intersection_ids)))
-    return pairs.distinct()
-
-
-def number_cameras(cameras: DataFrame) -> DataFrame:
-    """Add ``camera_number``, which counts an intersection's cameras from 0 in id order."""
-    by_id = Window.partitionBy("intersection_id").orderBy("camera_id")
-    return cameras.withColumn("camera_number", F.row_number().over(by_id) - 1)
+    intersection = Window.partitionBy("intersection_id")
+    return pairs.distinct().select(
+        *CAMERA,
+        (F.row_number().over(intersection.orderBy("camera_id")) - 1).alias("camera_number"),
+        (F.count("*").over(intersection) - 1).cast("int").alias("last_number"),
+    )
 
 
 def restrict_log(log: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Drop other cameras' rows at the scan, if the list is small enough to do it without a shuffle.
+    """Drop other cameras' rows at the scan, if the list is small enough to need no shuffle.
 
     A longer list is left to `attach_intersection`, which runs after the rows have been summed.
     """
@@ -81,32 +88,38 @@ def attach_intersection(per_camera: DataFrame, cameras: DataFrame) -> DataFrame:
     return per_camera.join(cameras, "camera_id")
 
 
-def observed_slots(volumes: DataFrame) -> DataFrame:
-    """Each intersection's slots."""
-    return volumes.select(*SLOT).distinct()
-
-
-def densify_cameras(volumes: DataFrame, cameras: DataFrame) -> DataFrame:
-    """One row for every listed camera in every slot of its intersection; null where it is silent."""
-    slots = observed_slots(volumes)
-    if fits_broadcast(cameras):
-        grid = slots.join(cameras, "intersection_id")
-    else:
-        grid = salted_join(
-            cameras, slots, ["intersection_id"], ["camera_id"], rows_per_task=_CAMERAS_PER_TASK
-        )
-    return grid.join(volumes, [*CAMERA, "slot_start"], "left")
+def attach_camera_id(series: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Add ``camera_id`` to rows that name their camera by number."""
+    return series.join(cameras.select(*SERIES, "camera_id"), list(SERIES))
 
 
 def dense_volumes(log: DataFrame, cameras: DataFrame) -> DataFrame:
-    """`densify_cameras` straight from the log, which is scanned once."""
-    volumes = attach_intersection(camera_volumes(log), cameras).drop("log_rows")
-    return densify_cameras(materialize(volumes), cameras)
+    """A row for every listed camera in every slot of its intersection, null where it is silent.
+
+    Each camera that reported also emits the missing numbers before it, and the last one those
+    after it. That takes one pass, where a grid of slots and cameras would need a self-join.
+    """
+    in_slot = Window.partitionBy(*SLOT).orderBy("camera_number")
+    own = F.col("camera_number")
+    first = F.lag(own, default=-1).over(in_slot) + 1
+    last = F.when(F.lead(own).over(in_slot).isNull(), F.col("last_number")).otherwise(own)
+    reported = F.col("number") == own
+    return (
+        attach_intersection(camera_volumes(log), cameras)
+        .withColumns({"first": first, "last": last})
+        .withColumn("number", F.explode(F.sequence("first", "last")))
+        .select(
+            *SLOT,
+            F.col("number").alias("camera_number"),
+            F.when(reported, F.col("go_volume")).alias("go_volume"),
+            F.when(reported, F.col("left_volume")).alias("left_volume"),
+        )
+    )
 
 
 def fill_gaps(dense: DataFrame) -> DataFrame:
     """Fill silent slots with the camera's moving average, or else 0, and name each ``source``."""
-    nearby = centred_window(CAMERA, "slot_start")
+    nearby = centred_window(SERIES, "slot_start")
     source = (
         F.when(F.col("go_volume").isNotNull(), "observed")
         .when(F.count("go_volume").over(nearby) > 0, "average")
@@ -114,7 +127,7 @@ def fill_gaps(dense: DataFrame) -> DataFrame:
     )
     return dense.select(
         *SLOT,
-        "camera_id",
+        "camera_number",
         impute_moving_average("go_volume", nearby).alias("go_volume"),
         impute_moving_average("left_volume", nearby).alias("left_volume"),
         source.alias("source"),

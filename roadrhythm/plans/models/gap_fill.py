@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from roadrhythm.functions.clock import day_type
 from roadrhythm.functions.numbers import ratio_if_positive
 from roadrhythm.operators.series import centred_window
-from roadrhythm.plans.intersection.volumes import CAMERA, SLOT, number_cameras
+from roadrhythm.plans.intersection.volumes import SERIES, SLOT
 from roadrhythm.sinks.store import Table
 
-CHANNEL = (*CAMERA, "movement")
+CHANNEL = (*SERIES, "movement")
 FILLS = Table(
     "gap_fills",
     "intersection_id bigint, slot_start timestamp_ntz, camera_id string, movement string, "
-    "moving_fill double, predicted double",
+    "predicted double",
 )
 
 # For testing, every camera loses one four-hour block in eleven, at other times than its neighbours.
@@ -26,50 +26,50 @@ BLOCK_HOURS = 4
 BLOCK_CYCLE = 11
 
 
-def hide_blocks(channels: DataFrame, cameras: DataFrame) -> DataFrame:
+def hide_blocks(channels: DataFrame) -> DataFrame:
     """Move the ``volume`` of the test blocks to ``actual``, so that they look like outages."""
     days = F.unix_date(F.to_date("slot_start"))
     block = days * (24 // BLOCK_HOURS) + F.floor(F.hour("slot_start") / BLOCK_HOURS)
     is_hidden = (F.col("camera_number") + block) % BLOCK_CYCLE == 0
     volume = F.col("volume")
-    split = {"actual": F.when(is_hidden, volume.cast("double")), "volume": F.when(~is_hidden, volume)}
-    return channels.join(number_cameras(cameras), list(CAMERA)).withColumns(split)
+    return channels.withColumns(
+        {"actual": F.when(is_hidden, volume.cast("double")), "volume": F.when(~is_hidden, volume)}
+    )
 
 
 def predict_gaps(channels: DataFrame) -> DataFrame:
     """The rows whose ``volume`` is null, with their ``moving_fill`` and the model's ``predicted``.
 
-    Every median is over one channel's own slots, so its size follows the calendar.
+    Where no other camera counts anything, the channel's usual volume in that hour stands in. Every
+    median is over one channel's own slots, so its size follows the calendar.
     """
     count = F.when(F.col("volume") >= 0, F.col("volume"))
     moving_fill = F.avg("volume").over(centred_window(CHANNEL, "slot_start"))
     # A whole number, so that the sums over cameras do not depend on row order.
     level = F.when(count.isNotNull(), F.ceil(F.avg(count).over(Window.partitionBy(*CHANNEL))))
+    activity = ratio_if_positive(_at_other_cameras(count), _at_other_cameras(F.col("level")))
 
-    def at_other_cameras(value: Column) -> Column:
-        known = F.sum(F.coalesce(value, F.lit(0)))
-        return known.over(Window.partitionBy(*SLOT)) - known.over(Window.partitionBy(*SLOT, "camera_id"))
-
-    activity = ratio_if_positive(at_other_cameras(count), at_other_cameras(F.col("level")))
-    from_neighbours = F.col("activity") * _usual(F.col("response"))
-    # Bounding that by the channel's own history keeps one miscounting neighbour from deciding.
-    usual = F.coalesce("usual_count", "moving_fill")
-    bounded = F.least(F.greatest("from_neighbours", usual / 2), usual * 2)
-    predicted = F.when(F.col("from_neighbours").isNotNull(), bounded).otherwise(usual)
+    # Similar days know the hour best but are few, so they get half of the say.
+    response = F.col("response")
+    in_hour = (_median(response, "hour", "day_type") + _median(response, "hour")) / 2
+    from_neighbours = F.col("activity") * F.coalesce(in_hour, _median(response))
+    usual = F.coalesce(_median(count, "hour", "day_type"), _median(count, "hour"), "moving_fill")
     return (
         channels.withColumns({"moving_fill": F.coalesce(moving_fill, F.lit(0.0)), "level": level})
-        .withColumn("activity", activity)
-        .withColumn("response", ratio_if_positive(count, F.col("activity")))
+        .withColumn("activity", F.nullif(activity, F.lit(0.0)))
+        .withColumn("response", count / F.col("activity"))
         .withColumns({"day_type": day_type("slot_start"), "hour": F.hour("slot_start")})
-        .repartition(*CHANNEL, "hour")
-        .withColumns({"from_neighbours": from_neighbours, "usual_count": _usual(count)})
+        .repartition(*CHANNEL)
+        .withColumn("predicted", F.greatest(F.coalesce(from_neighbours, usual), F.lit(0.0)))
         .where(F.col("volume").isNull())
-        .withColumn("predicted", F.greatest(predicted, F.lit(0.0)))
     )
 
 
-def _usual(value: Column) -> Column:
-    """The channel's median in this hour on similar days, or failing that on any day."""
-    any_day = Window.partitionBy(*CHANNEL, "hour")
-    similar_days = Window.partitionBy(*CHANNEL, "hour", "day_type")
-    return F.coalesce(F.median(value).over(similar_days), F.median(value).over(any_day))
+def _at_other_cameras(value: Column) -> Column:
+    known = F.sum(F.coalesce(value, F.lit(0)))
+    slot, own_camera = Window.partitionBy(*SLOT), Window.partitionBy(*SLOT, "camera_number")
+    return known.over(slot) - known.over(own_camera)
+
+
+def _median(value: Column, *also_by: str) -> Column:
+    return F.median(value).over(Window.partitionBy(*CHANNEL, *also_by))

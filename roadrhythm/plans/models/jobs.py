@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from roadrhythm.operators.series import latest_week_start
 from roadrhythm.plans.area.profiles import APPROACH, intersection_curves, sum_by_hour
-from roadrhythm.plans.intersection.volumes import SLOT, by_channel, dense_volumes, read_camera_inputs
+from roadrhythm.plans.intersection.volumes import (
+    SLOT,
+    attach_camera_id,
+    by_channel,
+    dense_volumes,
+    read_camera_inputs,
+)
 from roadrhythm.plans.models import demand_types, gap_fill, travel_time, volume_forecast
 from roadrhythm.plans.models.evaluation import report_errors
 from roadrhythm.plans.travel.network import timed_passages
@@ -15,12 +21,15 @@ from roadrhythm.sinks.store import Store
 from roadrhythm.sources.tables import read_table
 
 
-def learned_gap_fill(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store learned fills for camera outages. Returns their test on hidden blocks of known counts."""
+def learned_gap_fill(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store learned fills for camera outages, and test the same fit on hidden, known counts."""
     log, cameras = read_camera_inputs(spark, input_dir)
-    channels = gap_fill.hide_blocks(by_channel(dense_volumes(log, cameras)), cameras)
+    channels = gap_fill.hide_blocks(by_channel(dense_volumes(log, cameras)))
+    gaps = attach_camera_id(gap_fill.predict_gaps(channels), cameras)
     columns = [*SLOT, "camera_id", "movement", "actual", "moving_fill", "predicted"]
-    predictions = materialize(gap_fill.predict_gaps(channels).select(columns))
+    predictions = materialize(gaps.select(columns))
     is_hidden = F.col("actual").isNotNull()
     store = Store(spark, output_folder(spark, output_dir))
     with store.transaction():
@@ -70,7 +79,6 @@ def intersection_demand_types(
     store = Store(spark, output_folder(spark, output_dir))
     with store.transaction() as work:
         shapes = work.save(demand_types.demand_shapes(intersection_curves(hourly)))
-        store.replace(demand_types.TYPES, demand_types.assign_types(shapes))
-        types = store.read(demand_types.TYPES)
+        types = store.replace(demand_types.TYPES, demand_types.assign_types(shapes))
         store.replace(demand_types.TYPE_CURVES, demand_types.type_curves(shapes, types))
     return types

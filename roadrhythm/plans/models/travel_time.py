@@ -35,23 +35,21 @@ NETWORK_MEDIAN = "network_median"
 def train(store: Store, timed: DataFrame) -> None:
     """Learn the model from timed passages and store it."""
     by_hour, overall = Histogram(SECTION_HOUR, "travel_seconds"), Histogram((), "travel_seconds")
+    measures = by_hour.count().alias("passages"), by_hour.median().alias("hour_median")
+    slowdown = F.log(_factor(F.col("hour_median"), F.col("section_median"))) * F.col("passages")
+    congestion = F.exp(stable_sum(slowdown) / (F.sum("passages") + PRIOR_PASSAGES))
     with store.transaction() as work:
         counts = timed.groupBy(*SECTION_HOUR, "travel_seconds").agg(F.count("*").alias("rows"))
         counts = work.save(counts)
         store.notes[NETWORK_MEDIAN] = overall.medians(counts, "median").first()["median"] or 0.0
-        store.replace(SECTIONS, SECTION_TIMES.medians(counts, "section_median"))
-        hours = by_hour.of_counts(counts).groupBy(*SECTION_HOUR)
-        measures = by_hour.count().alias("passages"), by_hour.median().alias("hour_median")
-        store.replace(HOURS, hours.agg(*measures))
-
-        slowdown = F.log(_factor(F.col("hour_median"), F.col("section_median")))
-        mean_slowdown = stable_sum(slowdown * F.col("passages")) / (F.sum("passages") + PRIOR_PASSAGES)
-        slots = store.read(HOURS).join(store.read(SECTIONS), list(SECTION)).groupBy(*_SLOT)
-        store.replace(CONGESTION, slots.agg(F.exp(mean_slowdown).alias("congestion")))
+        sections = store.replace(SECTIONS, SECTION_TIMES.medians(counts, "section_median"))
+        hours = by_hour.of_counts(counts).groupBy(*SECTION_HOUR).agg(*measures)
+        slots = store.replace(HOURS, hours).join(sections, list(SECTION)).groupBy(*_SLOT)
+        store.replace(CONGESTION, slots.agg(congestion.alias("congestion")))
 
 
 def predict(store: Store, passages: DataFrame) -> DataFrame:
-    """Add ``baseline``, the section's median, and ``predicted``, from section, day type and hour."""
+    """Add ``baseline``, the section's median, and ``predicted`` for its day type and hour."""
     baseline = F.coalesce("section_median", F.lit(store.notes[NETWORK_MEDIAN]))
     prior = baseline * F.coalesce("congestion", F.lit(1.0))
     trust = F.col("passages") / (F.col("passages") + PRIOR_PASSAGES)

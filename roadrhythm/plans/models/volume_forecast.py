@@ -1,9 +1,9 @@
 """A seasonal forecast of each approach's hourly volume.
 
-An hour is forecast by its own mean without its highest and lowest date, which discounts a holiday or
-a detector fault. That is blended with the approach's size times its intersection's daily shape,
-which also covers hours that the approach has never reported. An approach with no history at all
-gets the network's median.
+An hour is forecast by its own mean without its highest and lowest date, which discounts a holiday
+or a detector fault. That is blended with the approach's size times its intersection's daily shape,
+which also covers hours that the approach has never reported. What an intersection's history lacks
+comes from the network, and an approach with no history is taken to be a small one.
 """
 
 from pyspark.sql import DataFrame
@@ -16,60 +16,70 @@ from roadrhythm.sinks.store import Store, Table
 
 # How many dates' worth of evidence the intersection's shape counts for.
 SHAPE_WEIGHT = 0.25
+# The quantile of the known approaches' levels that a new approach gets, and the note that holds it.
+NEWCOMER_QUANTILE = 0.25
+NEWCOMER_LEVEL = "newcomer_level"
 
 _SLOT = ("day_type", "hour")
 _SHAPE = ("intersection_id", *_SLOT)
 _SIZE = (*APPROACH, "day_type")
+_APPROACH = "intersection_id bigint, direction string"
 
 CELLS = Table(
     "approach_hours",
-    "intersection_id bigint, direction string, day_type int, hour int, dates bigint, "
-    "mean_volume double, trimmed_volume double",
+    f"{_APPROACH}, day_type int, hour int, dates bigint, mean_volume double, trimmed_volume double",
 )
-SHAPES = Table("intersection_shapes", "intersection_id bigint, day_type int, hour int, shape double")
-SIZES = Table("approach_sizes", "intersection_id bigint, direction string, day_type int, size double")
-NETWORK = Table("network_hours", "day_type int, hour int, network_volume double")
+LEVELS = Table("approach_levels", f"{_APPROACH}, level double")
+SIZES = Table("approach_sizes", f"{_APPROACH}, day_type int, size double")
+SHAPES = Table("daily_shapes", "intersection_id bigint, day_type int, hour int, shape double")
+NETWORK = Table("network_shape", "day_type int, hour int, network_shape double")
 
 
 def train(store: Store, hourly: DataFrame) -> None:
     """Learn the model from hourly volumes and store it."""
-    dates, trimmed = F.count("*"), F.col("trimmed_volume")
+    dates, volume = F.count("*"), stable_sum(F.col("trimmed_volume"))
     inner_sum = F.sum("volume") - F.min("volume") - F.max("volume")
     trimmed_mean = F.when(dates > 2, inner_sum / (dates - 2)).otherwise(F.avg("volume"))
+    own_hours = hourly.groupBy(*CELL).agg(
+        dates.alias("dates"),
+        F.avg("volume").alias("mean_volume"),
+        F.greatest(trimmed_mean, F.lit(0.0)).alias("trimmed_volume"),
+    )
+    level = (volume / F.count("*")).alias("level")
+    # Dividing by the approaches' own levels keeps a shape right where one of them is missing.
+    shape = share(volume, stable_sum(F.col("level")))
+    size = share(volume, stable_sum(F.col("shape"))).alias("size")
     with store.transaction():
-        own = hourly.groupBy(*CELL).agg(
-            dates.alias("dates"),
-            F.avg("volume").alias("mean_volume"),
-            F.greatest(trimmed_mean, F.lit(0.0)).alias("trimmed_volume"),
-        )
-        store.replace(CELLS, own)
-        cells = store.read(CELLS)
-
-        # Dividing by the approaches' own levels keeps the shape right where one of them is missing.
-        levels = cells.groupBy(*APPROACH).agg((stable_sum(trimmed) / F.count("*")).alias("level"))
-        shape = share(stable_sum(trimmed), stable_sum(F.col("level"))).alias("shape")
-        store.replace(SHAPES, cells.join(levels, list(APPROACH)).groupBy(*_SHAPE).agg(shape))
-
-        size = share(stable_sum(trimmed), stable_sum(F.col("shape"))).alias("size")
-        store.replace(SIZES, cells.join(store.read(SHAPES), list(_SHAPE)).groupBy(*_SIZE).agg(size))
-
-        whole = cells.select(*_SLOT, F.rint(trimmed).alias("volume"), F.col("dates").alias("rows"))
-        store.replace(NETWORK, Histogram(_SLOT, "volume").medians(whole, "network_volume"))
+        cells = store.replace(CELLS, own_hours)
+        levels = store.replace(LEVELS, cells.groupBy(*APPROACH).agg(level))
+        levelled = cells.join(levels, list(APPROACH))
+        shapes = store.replace(SHAPES, levelled.groupBy(*_SHAPE).agg(shape.alias("shape")))
+        store.replace(NETWORK, levelled.groupBy(*_SLOT).agg(shape.alias("network_shape")))
+        store.replace(SIZES, cells.join(shapes, list(_SHAPE)).groupBy(*_SIZE).agg(size))
+        store.notes[NEWCOMER_LEVEL] = _newcomer_level(levels)
 
 
 def forecast(store: Store, hours: DataFrame) -> DataFrame:
-    """Add ``baseline``, the plain training mean, and ``predicted`` to approach hours of any date."""
-    pooled, dates = F.col("size") * F.col("shape"), F.col("dates")
+    """Add ``baseline``, the plain training mean, and ``predicted`` to hours of any date."""
+    size = F.coalesce("size", "level", F.lit(store.notes[NEWCOMER_LEVEL]))
+    pooled, dates = size * F.coalesce("shape", "network_shape", F.lit(1.0)), F.col("dates")
     blended = (F.col("trimmed_volume") * dates + pooled * SHAPE_WEIGHT) / (dates + SHAPE_WEIGHT)
     return (
         hours.join(store.read(CELLS), list(CELL), "left")
         .join(store.read(SIZES), list(_SIZE), "left")
+        .join(store.read(LEVELS), list(APPROACH), "left")
         .join(store.read(SHAPES), list(_SHAPE), "left")
         # At most 72 rows.
         .join(F.broadcast(store.read(NETWORK)), list(_SLOT), "left")
         .select(
             *hours.columns,
             F.coalesce("mean_volume", F.lit(0.0)).alias("baseline"),
-            F.coalesce(blended, pooled, "network_volume", F.lit(0.0)).alias("predicted"),
+            F.coalesce(blended, pooled).alias("predicted"),
         )
     )
+
+
+def _newcomer_level(levels: DataFrame) -> float:
+    whole = Histogram((), "level")
+    counts = whole.of(levels.withColumn("level", F.rint("level")))
+    return counts.agg(whole.quantile(NEWCOMER_QUANTILE)).first()[0] or 0.0

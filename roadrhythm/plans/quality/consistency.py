@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def mismatches(facts: DataFrame, pairs: DataFrame, key: str, issues: tuple[str, str, str]) -> DataFrame:
+def mismatches(
+    facts: DataFrame, pairs: DataFrame, key: str, issues: tuple[str, str, str]
+) -> DataFrame:
     """``(issue, item, n)`` for the ids on which a feed and its lookup disagree.
 
     ``issues`` names the three cases: in the feed only, where n counts its rows; in the lookup only;
@@ -28,12 +30,10 @@ def mismatches(facts: DataFrame, pairs: DataFrame, key: str, issues: tuple[str,
     )
 
 
-def reconcile(camera_hours: DataFrame, approach_hours: DataFrame) -> DataFrame:
+def reconcile(camera_hours: DataFrame, detector_hours: DataFrame) -> DataFrame:
     """Per intersection and date, camera against detector counts in the hours that have both."""
-    cameras = camera_hours.selectExpr("intersection_id", "slot_start AS hour_start", "volume AS camera")
-    detectors = approach_hours.groupBy("intersection_id", "hour_start").agg(
-        F.sum("volume").alias("detector")
-    )
+    cameras = camera_hours.withColumnsRenamed({"slot_start": "hour_start", "volume": "camera"})
+    detectors = detector_hours.selectExpr("intersection_id", "hour_start", "volume AS detector")
     camera, detector = F.col("camera"), F.col("detector")
     is_shared = camera.isNotNull() & detector.isNotNull()
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.clock import day_type, minute_of_day
+from roadrhythm.functions.numbers import count_distinct_below
 from roadrhythm.operators.series import centred_window
-from roadrhythm.plans.intersection.volumes import CAMERA, by_channel, fill_gaps
+from roadrhythm.plans.intersection.volumes import SERIES, by_channel, fill_gaps
 from roadrhythm.schemas import COUNTERS
 
 REPORT_MINUTES = 5
@@ -20,35 +21,37 @@ def daily_quality(log: DataFrame) -> DataFrame:
 
     Rows without a camera or a time form groups of their own, so that every row is accounted for.
     """
-    least, greatest = F.least(*COUNTERS), F.greatest(*COUNTERS)
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
-    intervals = F.count_distinct(F.floor(minute_of_day("ts") / REPORT_MINUTES))
+    counters = F.col("counters")
+    least, greatest = F.array_min(counters), F.array_max(counters)
+    faults = {
+        "null_rows": F.expr(" OR ".join(f"{counter} IS NULL" for counter in COUNTERS)),
+        "negative_rows": least < 0,
+        "zero_rows": least.isNull() | ((least == 0) & (greatest == 0)),
+        "late_rows": F.col("loaded_at") - F.col("ts") > LATE_AFTER,
+    }
+    intervals = count_distinct_below(F.col("interval"), REPORTS_PER_DAY)
     return (
-        log.groupBy("camera_id", "ts", *COUNTERS)
+        log.withColumn("counters", F.array(*COUNTERS))
+        .groupBy("camera_id", "ts", counters)
         .agg(
             F.count("*").alias("copies"),
-            F.count_if(F.col("loaded_at") - F.col("ts") > LATE_AFTER).alias("late"),
+            *(F.count_if(applies).alias(name) for name, applies in faults.items()),
         )
+        .withColumn("interval", F.floor(minute_of_day("ts") / REPORT_MINUTES).cast("int"))
         .groupBy("camera_id", F.to_date("ts").alias("date"))
         .agg(
             F.sum("copies").alias("log_rows"),
             intervals.alias("intervals"),
             (intervals / REPORTS_PER_DAY).alias("completeness"),
             F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            rows_where(F.expr(" OR ".join(f"{c} IS NULL" for c in COUNTERS))).alias("null_rows"),
-            rows_where(least < 0).alias("negative_rows"),
-            rows_where(least.isNull() | ((least == 0) & (greatest == 0))).alias("zero_rows"),
-            F.sum("late").alias("late_rows"),
+            *(F.sum(name).alias(name) for name in faults),
         )
     )
 
 
 def outages(dense: DataFrame) -> DataFrame:
     """Each run of slots in which a camera was silent while its intersection reported."""
-    by_time = Window.partitionBy(*CAMERA).orderBy("slot_start")
+    by_time = Window.partitionBy(*SERIES).orderBy("slot_start")
     is_observed = F.col("source") == "observed"
     marks = {
         # The count of reports so far stands still during an outage, and so identifies it.
@@ -59,7 +62,7 @@ def outages(dense: DataFrame) -> DataFrame:
         fill_gaps(dense)
         .withColumns(marks)
         .where(~is_observed)
-        .groupBy(*CAMERA, "reports_before")
+        .groupBy(*SERIES, "reports_before")
         .agg(
             F.min("slot_start").alias("first_slot"),
             F.max("slot_start").alias("last_slot"),
@@ -76,7 +79,7 @@ def backtest_fills(dense: DataFrame) -> DataFrame:
 
     One is the moving average; the other is the mean at the same clock time on similar days.
     """
-    channel = [*CAMERA, "movement"]
+    channel = [*SERIES, "movement"]
     volume = F.col("volume")
 
     def mean_of_others(window: WindowSpec) -> Column:

@@ -4,24 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrhythm.plans.area.profiles import memberships, sum_by_hour
 from roadrhythm.plans.intersection.counts import intersection_totals
-from roadrhythm.plans.intersection.volumes import dense_volumes, read_camera_inputs
-from roadrhythm.plans.quality import cameras, consistency
+from roadrhythm.plans.intersection.volumes import (
+    CAMERA,
+    attach_camera_id,
+    dense_volumes,
+    read_camera_inputs,
+)
+from roadrhythm.plans.quality import consistency, feeds
 from roadrhythm.sources.tables import read_table
 
 
 def camera_daily_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each camera's daily feed health: completeness, repeats, bad counts and lateness."""
-    return cameras.daily_quality(read_table(spark, input_dir, "camera_log"))
+    return feeds.daily_quality(read_table(spark, input_dir, "camera_log"))
 
 
 def camera_outages(spark: SparkSession, input_dir: str) -> DataFrame:
     """When each camera was silent, and for how many slots the gap filling had nothing to go on."""
-    return cameras.outages(dense_volumes(*read_camera_inputs(spark, input_dir)))
+    log, cameras = read_camera_inputs(spark, input_dir)
+    outages = attach_camera_id(feeds.outages(dense_volumes(log, cameras)), cameras)
+    return outages.select(*CAMERA, "first_slot", "last_slot", "slots", "zero_filled", "ongoing")
 
 
 def imputation_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """How wrong the moving-average fill is per channel, beside a fill from similar days."""
-    return cameras.backtest_fills(dense_volumes(*read_camera_inputs(spark, input_dir)))
+    log, cameras = read_camera_inputs(spark, input_dir)
+    return attach_camera_id(feeds.backtest_fills(dense_volumes(log, cameras)), cameras).select(
+        *CAMERA, "movement", "tested", "mean_volume", "moving_error", "profile_error"
+    )
 
 
 def lookup_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -43,5 +53,5 @@ def lookup_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
 def camera_approach_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Camera counts against detector volumes at the same place, to find sensors that miscount."""
     camera_hours = intersection_totals(*read_camera_inputs(spark, input_dir), minutes=60)
-    approach_hours = sum_by_hour(read_table(spark, input_dir, "approach_volume"))
-    return consistency.reconcile(camera_hours, approach_hours)
+    readings = read_table(spark, input_dir, "approach_volume")
+    return consistency.reconcile(camera_hours, sum_by_hour(readings, ["intersection_id"]))

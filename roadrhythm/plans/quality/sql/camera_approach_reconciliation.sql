@@ -1,5 +1,6 @@
 WITH cameras AS (
-    SELECT intersection_id, ts::DATE AS date, hour(ts) AS hour, sum(go_volume + left_volume) AS camera
+    SELECT
+        intersection_id, ts::DATE AS date, hour(ts) AS hour, sum(go_volume + left_volume) AS camera
     FROM camera_counts
     JOIN camera_pairs USING (camera_id)
     GROUP BY ALL

@@ -10,7 +10,8 @@ silent AS (
     -- Along a run, the position among all slots and among the silent ones advance together.
     SELECT
         *,
-        position - row_number() OVER (PARTITION BY intersection_id, camera_id ORDER BY position) AS run
+        position
+            - row_number() OVER (PARTITION BY intersection_id, camera_id ORDER BY position) AS run
     FROM slots
     WHERE source <> 'observed'
 )

@@ -8,7 +8,8 @@ WITH predicted AS (
         ),
         alike AS (
             PARTITION BY
-                intersection_id, camera_id, movement, slot_start::TIME, greatest(isodow(slot_start), 5)
+                intersection_id, camera_id, movement,
+                slot_start::TIME, greatest(isodow(slot_start), 5)
             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
         )
 )

@@ -11,13 +11,15 @@ from roadrhythm.plans.travel import network, readers, report, study, trips
 from roadrhythm.plans.travel.study import (
     FILE_ORDER,
     REPORTED_STATUS,
+    SECTION,
     SECTION_DAY,
     STUDY_END,
     STUDY_START,
     Study,
 )
 from roadrhythm.scratch import Workspace, materialize, output_folder
-from roadrhythm.sinks.csv_reports import write_csv_per_date
+from roadrhythm.session import run_together
+from roadrhythm.sinks.csv_reports import write_csv_per_date, write_sorted_csv
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources import workbooks
 from roadrhythm.sources.tables import read_table
@@ -50,26 +52,35 @@ def travel_time_report(
     """
     scope = Study(start, end, status_codes, dates)
     spots, sections = _corridors(spark, input_dir)
+    files = workbooks.read_workbooks(spark, input_dir, files_dir)
     work = Workspace(spark)
-    decoded = work.save(workbooks.decode_workbooks(workbooks.read_workbooks(spark, input_dir, files_dir)))
+    decoded = work.save(workbooks.decode_workbooks(files))
     passages, seen = work.save_and_measure(
         study.study_passages(workbooks.typed_passages(decoded), scope), dates=F.collect_set("date")
     )
     firsts = work.save(study.first_per_vehicle(study.label_sections(passages, spots, sections)))
-    boxes = work.save(report.box_statistics(firsts))
-    summary = report.summarise_sections(firsts, study.corridor_days(passages, spots), sections)
-
+    days = study.corridor_days(passages, spots)
+    summary, boxes, counts = run_together(
+        spark,
+        lambda: work.save(report.summarise_sections(firsts, days, sections)),
+        lambda: work.save(report.box_statistics(firsts)),
+        lambda: work.save(report.daily_counts(study.filter_spots(passages, spots))),
+    )
+    outliers, unusable = report.outliers(firsts, boxes), workbooks.unusable_workbooks(decoded)
     folder = output_folder(spark, output_dir)
-    by_name = ["corridor_id", "from_spot", "to_spot"]
-    for name, rows, order in (
-        ("summary", summary, SUMMARY.sort_by),
-        ("daily_counts", report.daily_counts(study.filter_spots(passages, spots)), ["corridor_id"]),
-        ("box_statistics", boxes, by_name),
-        ("outliers", report.outliers(firsts, boxes), [*by_name, *FILE_ORDER]),
-    ):
-        write_csv_per_date(rows, dates or seen["dates"], order, f"{folder}/{name}")
-    unusable = workbooks.unusable_workbooks(decoded).orderBy("file_name")
-    unusable.write.csv(f"{folder}/unusable_workbooks", mode="overwrite", header=True, escape='"')
+
+    def publish(name: str, rows: DataFrame, *order: str) -> None:
+        path = f"{folder}/{name}"
+        write_csv_per_date(rows, dates or seen["dates"], ["corridor_id", *order], path)
+
+    run_together(
+        spark,
+        lambda: publish("summary", summary, "section_order"),
+        lambda: publish("daily_counts", counts),
+        lambda: publish("box_statistics", boxes, *SECTION),
+        lambda: publish("outliers", work.save(outliers), *SECTION, *FILE_ORDER),
+        lambda: write_sorted_csv(unusable, ["file_name"], f"{folder}/unusable_workbooks"),
+    )
     return summary
 
 
@@ -112,9 +123,8 @@ def daily_vehicle_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def first_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sample behind the statistics: one passage per vehicle, so that shuttles weigh no more."""
     section = joined_name(F.col("from_spot"), "-", F.col("to_spot")).alias("section")
-    return _firsts(spark, input_dir).select(
-        *SECTION_DAY, "vehicle_id", section, *FILE_ORDER, "arrived_at", "travel_seconds", "sightings"
-    )
+    own = [*FILE_ORDER, "arrived_at", "travel_seconds"]
+    return _firsts(spark, input_dir).select(*SECTION_DAY, "vehicle_id", section, *own, "sightings")
 
 
 def section_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -144,7 +154,7 @@ def section_time_of_day_profile(spark: SparkSession, input_dir: str) -> DataFram
 
 
 def worst_delay_sections(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The ten sections that lost the most vehicle time on each date: the candidates for retiming."""
+    """Each date's ten sections with the most lost vehicle time: the candidates for retiming."""
     return network.worst_delays(_timed(spark, input_dir))
 
 

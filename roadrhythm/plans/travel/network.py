@@ -7,9 +7,9 @@ from roadrhythm.functions.clock import day_type
 from roadrhythm.functions.curves import collect_curve, curve_slot, day_type_and_hour
 from roadrhythm.functions.numbers import stable_sum
 from roadrhythm.operators.clustering import KMEANS, cluster_small_groups
-from roadrhythm.operators.graph import shortest_paths
 from roadrhythm.operators.pca import pca_by_group, score_points
 from roadrhythm.operators.quantiles import Histogram
+from roadrhythm.operators.routes import shortest_paths
 from roadrhythm.plans.travel.study import SECTION, filter_status, with_arrival
 from roadrhythm.scratch import materialize
 
@@ -104,7 +104,7 @@ def estimate_quantiles(timed: DataFrame) -> DataFrame:
 
 
 def routes_from_hub(timed: DataFrame) -> DataFrame:
-    """The fastest route, by median section times, from the busiest reader to all that it reaches."""
+    """The fastest routes from the busiest reader, by median section times."""
     links = materialize(
         SECTION_TIMES.of(timed)
         .groupBy(F.col("from_spot").alias("tail"), F.col("to_spot").alias("head"))

@@ -21,7 +21,8 @@ def daily_sketches(passages: DataFrame) -> DataFrame:
     seen = with_arrival(passages.where("vehicle_id IS NOT NULL AND to_spot IS NOT NULL"))
     # The sketch would skip the empty text, which is an id like any other, so ids are hashed first.
     sketch = F.hll_sketch_agg(F.xxhash64("vehicle_id"), SKETCH_PRECISION)
-    return seen.groupBy("to_spot", "date").agg(F.count("*").alias("passages"), sketch.alias("sketch"))
+    days = seen.groupBy("to_spot", "date")
+    return days.agg(F.count("*").alias("passages"), sketch.alias("sketch"))
 
 
 def stored_sketches(store: Store, first: date = date.min, last: date = date.max) -> DataFrame:

@@ -18,7 +18,8 @@ def daily_counts(touching: DataFrame) -> DataFrame:
 
     Passages without an id add one more vehicle between them.
     """
-    per_vehicle = touching.groupBy(*CORRIDOR_DAY, "vehicle_id").agg(F.count("vehicle_id").alias("n"))
+    identified = F.count("vehicle_id").alias("n")
+    per_vehicle = touching.groupBy(*CORRIDOR_DAY, "vehicle_id").agg(identified)
     return per_vehicle.groupBy(*CORRIDOR_DAY).agg(
         F.sum("n").alias("passages"), F.count("*").alias("vehicles")
     )
@@ -43,7 +44,7 @@ def summarise_sections(firsts: DataFrame, days: DataFrame, sections: DataFrame)
     listed = sections.groupBy("corridor_id", *SECTION).agg(
         F.min("section_order").alias("section_order")
     )
-    expected = days.join(listed, "corridor_id")
+    expected = join_lookup(listed, days, ["corridor_id"], SECTION)
     summary = expected.join(measured, list(SECTION_DAY), "left")
     return summary.fillna(0, ["vehicles", "passages", "sum_seconds"])
 
@@ -54,6 +55,8 @@ def box_statistics(firsts: DataFrame, whisker: float = WHISKER) -> DataFrame:
     quartiles = {"q1": _TIMES.quantile(0.25, group), "q3": _TIMES.quantile(0.75, group)}
     value = F.col("travel_seconds")
     low_fence, high_fence = _fences(whisker)
+    lowest_inside = F.min(F.when(value >= low_fence, value))
+    highest_inside = F.max(F.when(value <= high_fence, value))
     return (
         _TIMES.of(firsts.where(value.isNotNull()))
         .withColumns(quartiles)
@@ -64,8 +67,8 @@ def box_statistics(firsts: DataFrame, whisker: float = WHISKER) -> DataFrame:
             F.min("q1").alias("q1"),
             _TIMES.median().alias("median"),
             F.min("q3").alias("q3"),
-            F.least(F.min(F.when(value >= low_fence, value)), F.min("q1")).alias("whisker_low"),
-            F.greatest(F.max(F.when(value <= high_fence, value)), F.min("q3")).alias("whisker_high"),
+            F.least(lowest_inside, F.min("q1")).alias("whisker_low"),
+            F.greatest(highest_inside, F.min("q3")).alias("whisker_high"),
         )
     )
 

@@ -12,7 +12,8 @@ SELECT
         WHEN strftime(arrival, '%Y%m%d%H%M%S') = arrived_raw AND year(arrival) > 0 THEN arrival
     END AS arrived_at,
     CASE
-        WHEN strftime(departure, '%Y%m%d%H%M%S') = departed_raw AND year(departure) > 0 THEN departure
+        WHEN strftime(departure, '%Y%m%d%H%M%S') = departed_raw AND year(departure) > 0
+            THEN departure
     END AS departed_at,
     arrived_at::DATE AS date,
     greatest(isodow(arrived_at) - 5, 0)::INTEGER AS day_type

@@ -35,7 +35,7 @@ class Study:
 
     def __post_init__(self):
         if self.start > self.end:
-            raise ValueError(f"The clock window ends at {self.end}, before it starts at {self.start}")
+            raise ValueError(f"The window ends at {self.end}, before it starts at {self.start}")
 
 
 def with_arrival(passages: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def filter_spots(passages: DataFrame, spots: DataFrame) -> DataFrame:
     This takes two equi-joins, since a join on "either end" would test every pair of rows.
     """
     listed = spots.select("corridor_id", "spot").distinct()
-    ends = passages.selectExpr("*", "stack(2, from_spot, NULL, to_spot, from_spot) AS (spot, before)")
+    both_ends = "stack(2, from_spot, NULL, to_spot, from_spot) AS (spot, before)"
+    ends = passages.selectExpr("*", both_ends)
     touching = join_lookup(ends, listed, ["spot"], _SPREAD)
     # A match on the second end is dropped where the first end has counted the passage already.
     earlier = listed.withColumnRenamed("spot", "before")
@@ -111,5 +112,8 @@ def first_per_vehicle(labelled: DataFrame) -> DataFrame:
     aggregate rather than a window, this reduces a much-used id before the shuffle.
     """
     first = F.min(F.struct(*FILE_ORDER, "arrived_at", "travel_seconds")).alias("first")
-    vehicles = labelled.groupBy(*SECTION_DAY, "vehicle_id").agg(first, F.count("*").alias("sightings"))
-    return vehicles.select(*SECTION_DAY, "vehicle_id", "first.*", "sightings")
+    return (
+        labelled.groupBy(*SECTION_DAY, "vehicle_id")
+        .agg(first, F.count("*").alias("sightings"))
+        .select(*SECTION_DAY, "vehicle_id", "first.*", "sightings")
+    )

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.clock import day_type, slot_start
-from roadrhythm.operators.joins import ROWS_PER_TASK
+from roadrhythm.operators.joins import ROWS_PER_TASK, hot_keys
 from roadrhythm.operators.quantiles import Histogram
 from roadrhythm.plans.travel.study import FILE_ORDER, SECTION, with_arrival
-from roadrhythm.scratch import Workspace, materialize
+from roadrhythm.scratch import materialize
 
 MAX_PAUSE = timedelta(seconds=1800)
 ROUTE = ("origin", "destination", "day_type")
@@ -25,17 +25,14 @@ def chain_trips(passages: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Data
     identified = passages.where(
         "vehicle_id IS NOT NULL AND from_spot IS NOT NULL AND to_spot IS NOT NULL"
     )
-    crowded, found = Workspace(passages.sparkSession).save_and_measure(
-        identified.groupBy("vehicle_id").count().where(F.col("count") > rows_per_task),
-        ids=F.count("*"),
-    )
-    if not found["ids"]:
-        return _chain(_hops(identified), ["vehicle_id"])
-    ordinary = _hops(identified.join(crowded, "vehicle_id", "left_anti"))
-    shared = _hops(identified.join(crowded, "vehicle_id", "left_semi"))
+    crowded = hot_keys(identified.groupBy("vehicle_id").count(), rows_per_task)
+    if crowded.isEmpty():
+        return _chain_whole_vehicles(identified)
+    ordinary = identified.join(crowded, "vehicle_id", "left_anti")
+    shared = _hops(with_arrival(identified.join(crowded, "vehicle_id", "left_semi")))
     by_minute = shared.withColumn("minute", slot_start("first_arrival", 1))
     pieces = materialize(_chain(by_minute, ["vehicle_id", "minute"]))
-    return _chain(ordinary, ["vehicle_id"]).unionByName(_stitch(pieces))
+    return _chain_whole_vehicles(ordinary).unionByName(_stitch(pieces))
 
 
 def route_matrix(trips: DataFrame) -> DataFrame:
@@ -71,12 +68,16 @@ def route_matrix(trips: DataFrame) -> DataFrame:
     )
 
 
+def _chain_whole_vehicles(passages: DataFrame) -> DataFrame:
+    """For ids known to be small, one shuffle and one sort serve every step."""
+    return _chain(_hops(with_arrival(passages).repartition("vehicle_id")), ["vehicle_id"])
+
+
 def _hops(passages: DataFrame) -> DataFrame:
-    """Each distinct passage as a one-hop trip. Of resent records, the first in file order counts."""
+    """Each distinct passage as a one-hop trip. Of resent records, the first on file counts."""
     seconds = F.min_by("travel_seconds", F.struct(*FILE_ORDER))
     return (
-        with_arrival(passages)
-        .groupBy("vehicle_id", "arrived_at", *SECTION)
+        passages.groupBy("vehicle_id", "arrived_at", *SECTION)
         .agg(F.when(seconds > 0, seconds).alias("trip_seconds"))
         .selectExpr(
             "vehicle_id",

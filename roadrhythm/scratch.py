@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from roadrhythm.filesystem import OwnFolder
+from roadrhythm.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="roadrhythm-"))
     return context.getCheckpointDir()

@@ -1,9 +1,14 @@
 """The Spark session that the command line uses, and the library's own settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step must then shuffle again.
@@ -25,6 +30,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def max_task_values(spark: SparkSession) -> int:
     """How many coordinates one NumPy task may hold. Larger groups are split over tasks."""
     return int(spark.conf.get(MAX_TASK_VALUES, str(DEFAULT_MAX_TASK_VALUES)))
@@ -33,6 +43,15 @@ def max_task_values(spark: SparkSession) -> int:
 def task_count(spark: SparkSession) -> int:
     """Partitions for steps that cost far more CPU than their bytes suggest.
 
-    Adaptive execution sizes tasks by bytes and would merge such steps into too few of them.
+    Adaptive execution sizes tasks by bytes and would merge such steps into too few of them. On
+    one machine, more tasks than cores would only add overhead.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

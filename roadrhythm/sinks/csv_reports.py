@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 
 from roadrhythm import filesystem
 from roadrhythm.functions.text import csv_line
-from roadrhythm.scratch import Workspace
+from roadrhythm.session import task_count
 
 BYTE_ORDER_MARK = "\ufeff"
-# Options under which Spark's CSV writer passes finished lines through unchanged.
-_VERBATIM = {
-    "sep": "\n",
-    "comment": "\n",
-    "quote": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_HEADED = {"header": True, "escape": '"', **_UNTRIMMED}
+# Under these options, Spark's CSV writer passes finished lines through unchanged.
+_VERBATIM = {"sep": "\n", "comment": "\n", "quote": "", **_UNTRIMMED}
 
 
 def as_fields(*columns: str) -> Column:
@@ -37,7 +34,8 @@ def write_csv_per_group(
     """
     names = headers.select(key, F.lit(0).alias("part"), csv_line(F.col("fields")).alias("line"))
     values = rows.select(key, F.lit(1).alias("part"), *order, _unquoted_line().alias("line"))
-    lines = names.unionByName(values, allowMissingColumns=True).repartition(key)
+    lines = names.unionByName(values, allowMissingColumns=True)
+    lines = lines.repartition(task_count(rows.sparkSession), key)
     writer = _replacing(lines.sortWithinPartitions(key, "part", *order).select(key, "line"), key)
     if headers.where(_unquoted_line().rlike("[\r\n]")).isEmpty():
         writer.options(**_VERBATIM).csv(path)
@@ -52,21 +50,20 @@ def write_csv_per_date(
     """Write ``<path>/date=<date>/`` for each of ``dates``, with just a header if it has no rows.
 
     A large date is written by many tasks, as files that are sorted when read in name order.
+    ``rows`` is read more than once, so keep it cheap.
     """
-    spark = rows.sparkSession
-    with Workspace(spark) as work:
-        rows, seen = work.save_and_measure(rows, dates=F.collect_set("date"))
-        _replacing(rows.orderBy("date", *order), "date").csv(
-            path,
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
-        if empty_dates := sorted(set(dates) - set(seen["dates"])):
-            names = F.lit(rows.drop("date").columns).alias("fields")
-            headers = spark.range(1).select(F.explode(F.lit(empty_dates)).alias("date"), names)
-            write_csv_per_group(headers, headers.limit(0), "date", (), path)
+    _replacing(rows.orderBy("date", *order), "date").options(**_HEADED).csv(path)
+    (written,) = rows.agg(F.collect_set("date")).first()
+    if empty_dates := sorted(set(dates) - set(written)):
+        names = F.lit(rows.drop("date").columns).alias("fields")
+        each_date = F.explode(F.lit(empty_dates)).alias("date")
+        headers = rows.sparkSession.range(1).select(each_date, names)
+        write_csv_per_group(headers, headers.limit(0), "date", (), path)
+
+
+def write_sorted_csv(rows: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write a list that describes the latest run, in place of the previous run's."""
+    rows.orderBy(*order).write.options(**_HEADED).csv(path, mode="overwrite")
 
 
 def write_spreadsheet_csv(rows: DataFrame, order: Sequence[str], folder: str, name: str) -> None:

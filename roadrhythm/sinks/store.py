@@ -26,6 +26,8 @@ from roadrhythm import filesystem
 from roadrhythm.scratch import Workspace
 
 _UNPARTITIONED = "all"
+# Up to this many partitions, a file from every task in each costs less than another shuffle.
+_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -41,12 +43,20 @@ class Table:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
 
+    def columns(self) -> StructType:
+        """The schema, parsed."""
+        return StructType.fromDDL(self.schema)
+
     def partition(self) -> Column:
         """The name of the partition that a row belongs to."""
         if self.partition_by is None:
             return F.lit(_UNPARTITIONED)
         return F.expr(self.partition_by).cast("string")
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that ``rows`` fall in."""
+        return sorted(name for (name,) in rows.select(self.partition()).distinct().collect())
+
 
 class Store:
     """A folder of tables, plus `notes` on the job's progress that are committed with them."""
@@ -85,10 +95,8 @@ class Store:
         """The table as it is now, or some partitions of it. Later writes do not affect the rows."""
         folders = self._folders(table)
         wanted = folders if partitions is None else partitions
-        paths = [f"{self.path}/{folder}" for name in wanted for folder in folders.get(name, [])]
-        if not paths:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        chosen = [folder for name in wanted for folder in folders.get(name, [])]
+        return self._read_folders(table, chosen)
 
     @contextmanager
     def transaction(self) -> Iterator[Workspace]:
@@ -106,26 +114,35 @@ class Store:
         finally:
             self._work = None
 
-    def stage(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Compute ``rows`` once and tell which of the table's partitions they fall in."""
-        staged, seen = self.workspace.save_and_measure(
-            rows, partitions=F.collect_set(table.partition())
-        )
-        return staged, sorted(seen["partitions"])
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, and return their stored copy."""
+        return self._add(table, rows, cluster=True)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows."""
-        self.replace(table, rows, partitions=())
+    def append_checked(
+        self, table: Table, quarantine: Table, rows: DataFrame, is_good: Column
+    ) -> None:
+        """In one pass, add the good rows to ``table`` and all others to ``quarantine``."""
+        fields = {field.name: field for field in (*table.columns(), *quarantine.columns())}
+        part = F.when(is_good, table.partition()).otherwise(quarantine.name)
+        written = self._write(table, rows, StructType(list(fields.values())), part, cluster=True)
+        faulty = written.pop(quarantine.name, None)
+        self._register(table, written)
+        self._register(quarantine, {_UNPARTITIONED: faulty} if faulty else {})
+
+    def clear(self, table: Table, partitions: Collection[str] | None = None) -> None:
+        """Take the named partitions, or all of them, out of the table."""
+        self._require_transaction()
+        folders = self._folders(table)
+        for name in list(folders if partitions is None else partitions):
+            folders.pop(name, None)
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
-    ) -> None:
-        """Put ``rows`` in place of the named partitions, or of the whole table."""
-        current = {} if partitions is None else self._folders(table)
-        folders = {name: kept for name, kept in current.items() if name not in partitions}
-        for name, folder in self._write(table, rows).items():
-            folders[name] = [*folders.get(name, []), folder]
-        self._state["tables"][table.name] = {"schema": table.schema, "folders": folders}
+    ) -> DataFrame:
+        """Put ``rows`` in place of the named partitions, or of all. Returns their stored copy."""
+        self.clear(table, partitions)
+        is_scattered = partitions is None or len(partitions) > _FILES_PER_TASK
+        return self._add(table, rows, cluster=is_scattered)
 
     def merge(
         self,
@@ -140,23 +157,24 @@ class Store:
         Pass ``partitions`` if they are already known.
         """
         if not self._folders(table):
-            self.replace(table, rows)
+            self.replace(table, rows, partitions)
             return self.partitions(table)
         if partitions is None:
-            rows, partitions = self.stage(table, rows)
+            touched = F.collect_set(table.partition())
+            rows, found = self.workspace.save_and_measure(rows, partitions=touched)
+            partitions = found["partitions"]
         stored = self.read(table, partitions)
         self.replace(table, combine(stored.unionByName(rows.select(stored.columns))), partitions)
-        return list(partitions)
+        return sorted(partitions)
 
     def superseded_folders(self) -> list[str]:
         """Folders left by earlier commits or stopped runs, for the owner's retention policy."""
-        unused = []
+        written, current = set(), set()
         for name, entry in self._state["tables"].items():
-            current = {folder for folders in entry["folders"].values() for folder in folders}
+            current.update(*entry["folders"].values())
             for write_id in filesystem.list_names(self.spark, f"{self.path}/{name}"):
-                written = self._written_partitions(f"{name}/{write_id}").values()
-                unused += [f"{self.path}/{folder}" for folder in written if folder not in current]
-        return unused
+                written.update(self._written_partitions(f"{name}/{write_id}").values())
+        return sorted(f"{self.path}/{folder}" for folder in written - current)
 
     def _require_transaction(self) -> None:
         if self._work is None:
@@ -165,13 +183,33 @@ class Store:
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._state["tables"].get(table.name, {}).get("folders", {})
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
+    def _add(self, table: Table, rows: DataFrame, cluster: bool) -> DataFrame:
+        written = self._write(table, rows, table.columns(), table.partition(), cluster)
+        self._register(table, written)
+        return self._read_folders(table, written.values())
+
+    def _register(self, table: Table, written: dict[str, str]) -> None:
+        folders = self._folders(table)
+        for name, folder in written.items():
+            folders.setdefault(name, []).append(folder)
+        self._state["tables"][table.name] = {"schema": table.schema, "folders": folders}
+
+    def _write(
+        self, table: Table, rows: DataFrame, columns: StructType, part: Column, cluster: bool
+    ) -> dict[str, str]:
+        """Write to a new folder. ``cluster`` first gathers each partition's rows into few files."""
         self._require_transaction()
         folder = f"{table.name}/{uuid4().hex}"
-        rows = rows.to(StructType.fromDDL(table.schema)).withColumn("part", table.partition())
+        rows = rows.withColumn("part", part).to(columns.add("part", "string"))
         if table.sort_by:
             rows = rows.orderBy("part", *table.sort_by)
-        elif table.partition_by:
+        elif table.partition_by and cluster:
             # Unlike a repartition, this spreads one large partition over many tasks.
             rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(f"{self.path}/{folder}")

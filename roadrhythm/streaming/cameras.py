@@ -39,7 +39,11 @@ def extend_stretches(store: Store, log: DataFrame) -> None:
         log.where(F.col("camera_id").isNotNull())
         .withColumn("bucket", slot_start("ts", SILENCE_MINUTES))
         .groupBy("camera_id", "bucket")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("log_rows"))
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("log_rows"),
+        )
         .drop("bucket"),
         first_date=F.to_date(F.min("first_ts")).cast("string"),
     )

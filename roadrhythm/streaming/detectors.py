@@ -22,7 +22,9 @@ from roadrhythm.streaming.runner import summing
 ALERT_FACTOR = 2
 
 _APPROACH = "intersection_id bigint, direction string"
-SEEN_READINGS = Table("seen_readings", f"{_APPROACH}, ts timestamp_ntz, volume bigint", "to_date(ts)")
+SEEN_READINGS = Table(
+    "seen_readings", f"{_APPROACH}, ts timestamp_ntz, volume bigint", "to_date(ts)"
+)
 AREA_HOURS = Table(
     "area_hourly_volumes",
     "area_id bigint, hour_start timestamp_ntz, readings bigint, volume bigint",
@@ -41,14 +43,14 @@ LIVE_FROM = "live_from"
 
 def add_area_hours(store: Store, readings: DataFrame, members: DataFrame) -> None:
     """Add to their areas the readings that neither this nor an earlier batch has brought before."""
-    identity = [*APPROACH, "ts", "volume"]
-    batch, dates = store.stage(SEEN_READINGS, usable_readings(readings).select(identity).distinct())
+    batch = usable_readings(readings).select(*APPROACH, "ts", "volume")
+    # These rows compress so well that their size on disk would invite a broadcast.
+    seen = store.read(SEEN_READINGS, SEEN_READINGS.partitions_of(batch)).hint("merge")
     # Unlike a join on column names, subtracting treats two null volumes as equal.
-    fresh = store.workspace.save(batch.subtract(store.read(SEEN_READINGS, dates)))
-    store.append(SEEN_READINGS, fresh)
+    fresh = store.append(SEEN_READINGS, batch.subtract(seen))
+    hours = attach_area(sum_by_hour(fresh, ["intersection_id"]), members)
     add_up = summing(["area_id", "hour_start"])
-    hours = attach_area(sum_by_hour(fresh), members)
-    store.merge(AREA_HOURS, add_up(hours.select("area_id", "hour_start", "readings", "volume")), add_up)
+    store.merge(AREA_HOURS, add_up(hours.select(AREA_HOURS.columns().names)), add_up)
 
 
 def learn_typical_volumes(store: Store, history: DataFrame) -> None:
@@ -69,7 +71,8 @@ def update_alerts(store: Store, readings: DataFrame) -> None:
     """Add a batch to its hours and judge their dates afresh, which also withdraws undone alerts."""
     dates = store.merge(LIVE_HOURS, sum_by_hour(readings), summing([*APPROACH, "hour_start"]))
     volume, typical = F.col("volume"), F.col("typical_volume")
-    kind = F.when(volume > typical * ALERT_FACTOR, "high").when(volume < typical / ALERT_FACTOR, "low")
+    is_high, is_low = volume > typical * ALERT_FACTOR, volume < typical / ALERT_FACTOR
+    kind = F.when(is_high, "high").when(is_low, "low")
     alerts = (
         store.read(LIVE_HOURS, dates)
         .withColumns({"day_type": day_type("hour_start"), "hour": F.hour("hour_start")})

@@ -69,14 +69,16 @@ def count_workbooks(store: Store, workbooks: DataFrame, spots: DataFrame) -> Non
     record_files(store, decoded.withColumnRenamed("src_file", "file_name"))
     store.append(UNUSABLE_WORKBOOKS, unusable_workbooks(decoded))
 
-    touching = filter_spots(study_passages(typed_passages(decoded)), spots)
-    touching, dates = store.stage(CORRIDOR_COUNTS, touching)
+    touching = work.save(filter_spots(study_passages(typed_passages(decoded)), spots))
+    dates = CORRIDOR_COUNTS.partitions_of(touching)
     vehicles = touching.select(*CORRIDOR_DAY, "vehicle_id")
-    newcomers = work.save(vehicles.subtract(store.read(SEEN_VEHICLES, dates)))
-    store.append(SEEN_VEHICLES, newcomers)
+    newcomers = store.append(SEEN_VEHICLES, vehicles.subtract(store.read(SEEN_VEHICLES, dates)))
     additions = (
         touching.groupBy(*CORRIDOR_DAY)
-        .agg(F.count("vehicle_id").alias("passages"), F.count_distinct("src_file").alias("workbooks"))
+        .agg(
+            F.count("vehicle_id").alias("passages"),
+            F.count_distinct("src_file").alias("workbooks"),
+        )
         .join(newcomers.groupBy(*CORRIDOR_DAY).count(), list(CORRIDOR_DAY), "left")
         .withColumn("vehicles", F.coalesce("count", F.lit(0)))
     )

@@ -35,8 +35,10 @@ def run_stream(
                 store.notes[LAST_BATCH] = batch_id
 
     writer = source.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress)
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    if poll_seconds:
+        query = writer.trigger(processingTime=f"{poll_seconds} seconds").start()
+    else:
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

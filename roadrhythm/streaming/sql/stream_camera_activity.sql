@@ -2,7 +2,8 @@ WITH marked AS (
     SELECT
         camera_id,
         ts,
-        ts >= lag(ts) OVER (PARTITION BY camera_id ORDER BY ts) + INTERVAL 30 MINUTE AS follows_silence
+        ts - lag(ts) OVER (PARTITION BY camera_id ORDER BY ts)
+            >= INTERVAL 30 MINUTE AS follows_silence
     FROM camera_counts
 ),
 numbered AS (

@@ -14,4 +14,7 @@ SELECT
     typical_volume,
     if(volume > typical_volume, 'high', 'low') AS kind
 FROM compared
-WHERE is_live AND typical_volume > 0 AND volume NOT BETWEEN typical_volume / 2 AND typical_volume * 2
+WHERE
+    is_live
+    AND typical_volume > 0
+    AND volume NOT BETWEEN typical_volume / 2 AND typical_volume * 2

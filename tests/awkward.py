@@ -75,7 +75,7 @@ def _camera_log(chance: random.Random) -> list[dict]:
     for day in DAYS:
         for camera, reports in (("a", 60), ("B", 30), ("é", 2), ("c", 25), ("a ", 2), (None, 2)):
             for _ in range(reports):
-                ts = day + timedelta(minutes=10 * chance.randrange(144), seconds=chance.choice([0, 299]))
+                ts = day + timedelta(seconds=600 * chance.randrange(144) + chance.choice([0, 299]))
                 counters = {name: chance.choice([0, 0, 0, 0, 1, 3, -1, None]) for name in COUNTERS}
                 rows.append(count_row(camera, ts, loaded_at=ts + _late(chance), **counters))
         rows += [count_row("steady", day + timedelta(hours=hour), 6, 2) for hour in (2, 8, 9)]
@@ -99,11 +99,13 @@ def _readings(chance: random.Random) -> list[tuple]:
         for approach in [*approaches, (None, "N"), (1, None)]:
             for _ in range(20):
                 ts = day + timedelta(minutes=15 * chance.randrange(8, 90))
-                rows.append((*approach, ts, chance.choice([None, -1, 0, 1, 2, 7, 30]), ts + _late(chance)))
+                volume = chance.choice([None, -1, 0, 1, 2, 7, 30])
+                rows.append((*approach, ts, volume, ts + _late(chance)))
         for hour in range(24):
             rows.append((3, "steady", day + timedelta(hours=hour), 5, day + timedelta(days=1)))
         rows.append((4, "dead", day, 0, day))
-    rows += [(5, "once", DAYS[0], 9, DAYS[0]), (1, "N", None, 4, DAYS[0]), (8, "new", DAYS[-1], 3, DAYS[-1])]
+    first, last = DAYS[0], DAYS[-1]
+    rows += [(5, "once", first, 9, first), (1, "N", None, 4, first), (8, "new", last, 3, last)]
     return rows + chance.sample(rows, 60)
 
 
@@ -182,7 +184,8 @@ def _deliveries(chance: random.Random) -> list[tuple]:
             records += [records[0], names, records[1][:-1], [*records[2], "extra"], [], records[3]]
             ending = "\r\n" if index % 2 else "\n"
             text = ending.join(line(fields, index == 2) for fields in [names, *records])
-            files.append((f"{feed}_{stem}.csv", feed, "\ufeff" * (index > 1) + text + ending * index))
+            content = "\ufeff" * (index > 1) + text + ending * index
+            files.append((f"{feed}_{stem}.csv", feed, content))
         files.append((f"{feed}_blank.csv", feed, ""))
         files.append((f"{feed}_header.csv", feed, ",".join(headers)))
     return files

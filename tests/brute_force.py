@@ -39,7 +39,8 @@ def silhouettes(points: np.ndarray, labels) -> tuple[np.ndarray, np.ndarray]:
         size = (labels == own).sum()
         within = row[labels == own].sum() / max(size - 1, 1)
         nearest.append(others)
-        scores.append((others - within) / max(others, within) if size > 1 and others + within else 0)
+        is_defined = size > 1 and others + within > 0
+        scores.append((others - within) / max(others, within) if is_defined else 0)
     return np.array(nearest), np.array(scores)
 
 
@@ -83,7 +84,7 @@ def least_spread(points: np.ndarray, k: int, tries: int = 40) -> float:
             centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
         labels = None
         while not np.array_equal(labels, labels := distances(points, centres).argmin(axis=1)):
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array([points[labels == own].mean(axis=0) for own in np.unique(labels)])
         best = min(best, sum(spread(points[labels == label]) for label in set(labels)))
     return best
 

@@ -23,7 +23,9 @@ def run_sql(folder: str, sql: str, filters: Mapping[str, str] | None = None) ->
         return connection.sql(sql).to_arrow_table()
 
 
-def expected_frame(folder: str, name: str, filters: Mapping[str, str] | None = None) -> pd.DataFrame:
+def expected_frame(
+    folder: str, name: str, filters: Mapping[str, str] | None = None
+) -> pd.DataFrame:
     """The result of one of the library's SQL files."""
     return run_sql(folder, check_sql(name), filters).to_pandas()
 

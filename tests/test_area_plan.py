@@ -2,6 +2,7 @@
 
 from collections import namedtuple
 from datetime import timedelta
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,7 @@ def areas(dataset) -> dict[int, Area]:
     solved = {}
     for area_id, cells in expected_frame(dataset, "area_features").groupby("area_id"):
         cells = cells.sort_values([*SLOT, "intersection_id", "direction"])
-        shares, volume = (cells[name].to_numpy().reshape(72, -1) for name in ("share", "volume_share"))
+        shares, volume = (cells[c].to_numpy().reshape(72, -1) for c in ("share", "volume_share"))
         *components, scores = brute_force.principal_components(np.c_[shares, volume[:, 0]] * 100)
         ks = range(3, min(9, brute_force.count_distinct(scores)) + 1)
         cuts = brute_force.ward(scores)
@@ -45,11 +46,20 @@ def candidates(areas, kmeans) -> dict[int, list[tuple]]:
     for area_id, area in areas.items():
         models = [("kmeans", k, list(kmeans[area_id, k].period)) for k in area.ward]
         models += [("ward", k, labels) for k, labels in area.ward.items()]
-        scored = [(m, k, brute_force.silhouettes(area.scores, y)[1].mean(), y) for m, k, y in models]
-        ranked[area_id] = sorted(scored, key=lambda model: (-round(model[2], 9), model[1], model[0]))
+        scored = [
+            (method, k, brute_force.silhouettes(area.scores, labels)[1].mean(), labels)
+            for method, k, labels in models
+        ]
+        ranked[area_id] = sorted(scored, key=lambda fit: (-round(fit[2], 9), fit[1], fit[0]))
     return ranked
 
 
+@pytest.fixture(scope="module")
+def plans(candidates) -> dict[int, np.ndarray]:
+    """Each area's 72 labels."""
+    return {key: np.array(best[0][-1] if best else [0] * 72) for key, best in candidates.items()}
+
+
 def test_components_match_the_covariance_matrix(spark, dataset, areas):
     rows = jobs.area_pca_components(spark, dataset).collect()
     assert len(rows) == sum(len(area.variances) for area in areas.values())
@@ -59,7 +69,8 @@ def test_components_match_the_covariance_matrix(spark, dataset, areas):
         expected = area.variances[index], shares[index], shares[: index + 1].sum()
         assert (row.variance, row.variance_share, row.cumulative_share) == pytest.approx(expected)
         direction = area.loadings[:, index]
-        np.testing.assert_allclose(row.loadings, direction * np.sign(direction @ row.loadings), atol=1e-8)
+        sign = np.sign(direction @ row.loadings)
+        np.testing.assert_allclose(row.loadings, direction * sign, atol=1e-8)
 
 
 def test_scores_match_up_to_the_sign_of_each_component(spark, dataset, areas):
@@ -68,7 +79,8 @@ def test_scores_match_up_to_the_sign_of_each_component(spark, dataset, areas):
     for area_id, own in rows.groupby("area_id"):
         scores, expected = np.stack(own.scores), areas[area_id].scores
         assert set(own.components) == {expected.shape[1]}
-        np.testing.assert_allclose(scores * np.sign((scores * expected).sum(axis=0)), expected, atol=1e-8)
+        signs = np.sign((scores * expected).sum(axis=0))
+        np.testing.assert_allclose(scores * signs, expected, atol=1e-8)
         np.testing.assert_allclose(own.norm, np.linalg.norm(expected, axis=1), atol=1e-8)
 
 
@@ -120,6 +132,28 @@ def test_the_plan_is_the_best_candidate_or_a_single_period(spark, dataset, candi
     assert_same_rows(jobs.area_plan(spark, dataset), expected)
 
 
+def test_the_schedule_lists_the_plans_runs(spark, dataset, plans):
+    expected = []
+    for area_id, labels in plans.items():
+        for day_type, day in enumerate(labels.reshape(3, 24)):
+            for number, (period, run) in enumerate(groupby(range(24), day.item), 1):
+                hours = list(run)
+                span = hours[0] * 60, hours[-1] * 60 + 60
+                expected.append((area_id, day_type, number, *span, period))
+    assert_same_rows(jobs.area_switch_schedule(spark, dataset), expected)
+
+
+def test_the_profile_averages_each_periods_hours(spark, dataset, plans):
+    cells = expected_frame(dataset, "area_features")
+    cells["period"] = [plans[c.area_id][c.day_type * 24 + c.hour] for c in cells.itertuples()]
+    channels = cells.groupby(["area_id", "period", "intersection_id", "direction"])
+    expected = channels.mean_volume.agg(["size", "mean"])
+    totals = expected.groupby(level=[0, 1])["mean"].transform("sum")
+    expected["share"] = (expected["mean"] / totals).where(totals != 0, 0)
+    rows = list(expected.reset_index().itertuples(index=False))
+    assert_same_rows(jobs.area_period_profile(spark, dataset), rows)
+
+
 def test_agreement_counts_pairs_of_half_hours(spark, dataset, areas):
     plans = expected_frame(dataset, "repeatable_intersection_plan")
     members = plans.merge(expected_frame(dataset, "area_pairs"))
@@ -150,7 +184,7 @@ def test_planted_periods_are_found_and_a_rerun_replaces_the_file(spark, tmp_path
     written = Path(out, "area_plan.csv").read_text(encoding="utf-8").splitlines()
     assert written == ["\ufeffarea_id,day_type,hour,period", *lines]
     models = pd.read_csv(Path(out, "area_models.csv"))
-    assert models[["area_id", "method", "k"]].values.tolist() == [[3, "kmeans", 5], [7, "kmeans", 5]]
+    assert models.drop(columns="score").values.tolist() == [[3, "kmeans", 5], [7, "kmeans", 5]]
     assert {path.name for path in Path(out).glob("[!.]*")} == {"area_plan.csv", "area_models.csv"}
 
 

@@ -22,9 +22,8 @@ from tests import brute_force
 from tests.compare import assert_same_rows, tuples
 
 # Points on a coarse grid, so that copies and exact ties are the rule.
-grid_points = st.lists(st.tuples(st.integers(0, 4), st.integers(0, 3)), min_size=1, max_size=14).map(
-    lambda pairs: np.array(pairs, dtype=float)
-)
+grid_point = st.tuples(st.integers(0, 4).map(float), st.integers(0, 3).map(float))
+grid_points = st.lists(grid_point, min_size=1, max_size=14).map(np.array)
 examples = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
 

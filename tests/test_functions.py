@@ -53,7 +53,8 @@ def test_timestamps_take_slashes_only_on_request(evaluate):
 
 
 def test_right_turns_count_as_go_and_missing_counters_as_zero(spark):
-    rows = spark.createDataFrame([[1] * 18, [1, None] + [1] * 16, [None] * 18], ddl(COUNTER_COLUMNS))
+    counters = [[1] * 18, [1, None] + [1] * 16, [None] * 18]
+    rows = spark.createDataFrame(counters, ddl(COUNTER_COLUMNS))
     flows = rows.select(counts.go_volume(), counts.left_volume()).collect()
     assert flows == [(12, 6), (11, 6), (0, 0)]
 
@@ -70,7 +71,8 @@ def test_anything_not_finite_becomes_zero(evaluate):
 
 
 def test_terms_that_cancel_sum_to_exactly_zero(evaluate):
-    assert evaluate(numbers.stable_sum, [0.1, 0.2, -0.3, 1 / 3, 1 / 3, 1 / 3, -1.0], "double") == [0]
+    terms = [0.1, 0.2, -0.3, 1 / 3, 1 / 3, 1 / 3, -1.0]
+    assert evaluate(numbers.stable_sum, terms, "double") == [0]
 
 
 def test_integers_are_plain_digits(evaluate):
@@ -80,7 +82,8 @@ def test_integers_are_plain_digits(evaluate):
 
 
 def test_csv_lines_split_as_pythons_csv_module_does(evaluate):
-    lines = ["a,b", ",", '"",""', '"a,b",c,', '"say ""hi""", x ', 'a"b,c', '"' + 'x""' * 9000 + '",1']
+    very_long = '"' + 'x""' * 9000 + '",1'
+    lines = ["a,b", ",", '"",""', '"a,b",c,', '"say ""hi""", x ', 'a"b,c', very_long]
     fields = evaluate(lambda v: F.transform(text.split_csv_line(v), text.unquote), lines)
     assert fields == list(csv.reader(lines))
 
@@ -94,4 +97,5 @@ def test_a_name_with_a_missing_part_is_null(evaluate):
 
 
 def test_curves_fill_the_slots_without_a_value(evaluate):
-    assert evaluate(lambda v: collect_curve(v, v * 10, -1, size=4), [2, 0], "int") == [[0, -1, 20, -1]]
+    curves = evaluate(lambda v: collect_curve(v, v * 10, -1, size=4), [2, 0], "int")
+    assert curves == [[0, -1, 20, -1]]

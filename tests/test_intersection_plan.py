@@ -2,6 +2,7 @@
 
 import statistics
 from datetime import timedelta
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -45,7 +46,8 @@ def planted_log(intersection: int) -> list[dict]:
     for step in range(3 * 48):
         ts = MONDAY + timedelta(minutes=30 * step)
         flow = [value + step % 2 for value in flows[regime(ts.hour)]]
-        rows += [count_row(f"{intersection}a", ts, *flow[:2]), count_row(f"{intersection}b", ts, *flow[2:])]
+        rows.append(count_row(f"{intersection}a", ts, *flow[:2]))
+        rows.append(count_row(f"{intersection}b", ts, *flow[2:]))
     return rows
 
 
@@ -132,6 +134,30 @@ def test_the_legacy_total_omits_the_last_cameras_left_turns(spark, tmp_path):
     assert tuples(profile) == [(1, 0, 0, *rate, 18.0, 1) for rate in rates]
 
 
+def test_the_legacy_impact_compares_the_two_plans_pair_by_pair(spark, dataset):
+    channels = expected_frame(dataset, "imputed_volumes").sort_values(["camera_id", "movement"])
+    volumes = channels.groupby(SLOT).volume.agg(list)
+    slots = expected_frame(dataset, "slot_totals").join(volumes, SLOT)
+
+    def plan(group: pd.DataFrame, total: str) -> pd.Series:
+        kept = group[group[total] > 1e-11]
+        if kept.empty:
+            return pd.Series([], dtype=float)
+        totals = kept[[total]].to_numpy()
+        scaled = (totals - totals.min()) / (np.ptp(totals) or 1)
+        labels = brute_force.farthest_first(np.c_[np.stack(kept.volume) / totals, scaled], 4)
+        return pd.Series(labels).groupby(kept.slot_start.dt.time.to_numpy()).agg(statistics.mode)
+
+    expected = []
+    for key, group in slots.sort_values(SLOT).groupby(GROUP):
+        full, legacy = plan(group, "total").align(plan(group, "legacy_total"), "inner")
+        pairs = combinations(zip(full, legacy), 2)
+        agrees = [(a[0] == b[0]) == (a[1] == b[1]) for a, b in pairs]
+        share = np.mean(agrees) if agrees else None
+        expected.append((*key, group.kept.sum(), group.legacy_kept.sum(), share))
+    assert_same_rows(jobs.legacy_total_impact(spark, dataset), expected)
+
+
 def test_a_tied_vote_goes_to_the_earliest_date(spark):
     rows = [(1, 0, MONDAY + timedelta(days=day), label) for day, label in enumerate([2, 1, 1, 2])]
     schema = "intersection_id bigint, day_type int, slot_start timestamp_ntz, period int"
@@ -158,7 +184,8 @@ def test_the_sweep_scores_every_possible_count_and_writes_the_best(spark, datase
         assert list(own.k) == list(range(2, most + 1))
         if most >= 4:
             four = own[own.k == 4].iloc[0]
-            assert four.score == pytest.approx(brute_force.silhouettes(matrix, group.period)[1].mean())
+            _, silhouettes = brute_force.silhouettes(matrix, group.period)
+            assert four.score == pytest.approx(silhouettes.mean())
             assert four.within_ss == pytest.approx((group.distance**2).sum())
             assert four.total_ss == pytest.approx(brute_force.spread(matrix))
             (best,) = own[own.chosen].k
@@ -167,7 +194,8 @@ def test_the_sweep_scores_every_possible_count_and_writes_the_best(spark, datase
             planned = [row for row in plan if int(row[0]) == day_type]
             assert sum(int(row[4]) for row in planned) == len(matrix)
             assert max(int(row[3]) for row in planned) < best
-    words = pd.cut(sweep.score, [-1, 0.26, 0.51, 0.71, 2], False, ["none", "weak", "reasonable", "strong"])
+    names = ["none", "weak", "reasonable", "strong"]
+    words = pd.cut(sweep.score, [-1, 0.26, 0.51, 0.71, 2], right=False, labels=names)
     assert list(sweep.structure) == list(words)
 
 
@@ -175,9 +203,9 @@ def test_the_silhouette_estimate_is_exact_for_short_histories(spark, dataset, po
     fitted = points.merge(expected_frame(dataset, "repeatable_slot_periods")[[*SLOT, "period"]])
     expected = []
     for key, group in fitted.groupby(GROUP):
-        count = group.period.nunique()
-        scores = brute_force.silhouettes(np.stack(group.point), group.period)[1] if count > 1 else None
-        expected.append((*key, len(group), count, None if scores is None else scores.mean()))
+        count, matrix = group.period.nunique(), np.stack(group.point)
+        score = brute_force.silhouettes(matrix, group.period)[1].mean() if count > 1 else None
+        expected.append((*key, len(group), count, score))
     assert_same_rows(jobs.approx_plan_silhouette(spark, dataset).drop("structure"), expected)
 
 
@@ -188,7 +216,8 @@ def test_a_refresh_reports_its_changes_and_equals_planning_afresh(spark, dataset
     before = expected_frame(dataset, plan, {"camera_log": f"loaded_at < '{last_day}'"})
     both = before.merge(expected_frame(dataset, plan), "outer", CLOCK)
     delivered = log[(log.loaded_at >= last_day) & log.ts.notna()]
-    new_rows = delivered.merge(expected_frame(dataset, "camera_pairs")).intersection_id.value_counts()
+    located = delivered.merge(expected_frame(dataset, "camera_pairs"))
+    new_rows = located.intersection_id.value_counts()
     expected = []
     for key, rows in both.groupby("intersection_id"):
         sizes = new_rows.get(key, 0), rows.period_x.count(), rows.period_y.count()
@@ -213,7 +242,7 @@ def test_the_holdout_week_is_labelled_by_the_earlier_weeks_model(spark, dataset,
         span = np.ptp(totals[trains])
         matrix[:, -1] = (totals - totals[trains].min()) / span if span else 0
         labels = brute_force.farthest_first(matrix[trains], 4)
-        means = np.array([matrix[trains][labels == p].mean(axis=0) for p in range(labels.max() + 1)])
+        means = np.array([matrix[trains][labels == own].mean(axis=0) for own in np.unique(labels)])
         nearest = (brute_force.distances(matrix[~trains], means) ** 2).round(9).argmin(axis=1)
         clocks = group.slot_start.dt.time.to_numpy()[trains]
         for slot, period in zip(group[~trains].itertuples(), nearest):

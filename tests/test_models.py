@@ -1,5 +1,7 @@
 """The models beat their baselines on held-out data, and never see that data."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,7 +16,7 @@ from tests.builders import at, passage, read_rows, write_tables
 from tests.compare import assert_same_rows, expected_frame, run_sql, tuples
 
 TEST_WEEK = at("2024-03-04")
-# Each model, the SQL for its test cases and baseline, and the part of the baseline's error it may keep.
+# Each model, the SQL for its test cases, and the part of the baseline's error that it may keep.
 MODELS = [
     (jobs.learned_gap_fill, "hidden_blocks", 0.6),
     (jobs.hourly_volume_forecast, "volume_baseline", 0.9),
@@ -31,7 +33,7 @@ def test_every_test_case_gets_its_baseline_and_a_usable_prediction(spark, awkwar
 
 
 @pytest.mark.parametrize(("job", "cases", "allowed"), MODELS)
-def test_the_model_beats_its_baseline_and_reports_both_errors(spark, sample, out, job, cases, allowed):
+def test_the_model_beats_its_baseline_and_reports_it(spark, sample, out, job, cases, allowed):
     result = job(spark, sample, out).toArrow()
     assert_same_rows(result.drop_columns("predicted"), run_sql(sample, check_sql(cases)))
     actual, baseline, predicted = (column.to_numpy() for column in result.columns[-3:])
@@ -40,6 +42,13 @@ def test_the_model_beats_its_baseline_and_reports_both_errors(spark, sample, out
     assert_same_rows(Store(spark, out).read(ERRORS), [(len(actual), *errors)])
 
 
+@pytest.mark.parametrize("job", [model[0] for model in MODELS])
+def test_the_model_is_no_worse_than_its_baseline_on_a_few_days(spark, job):
+    result = job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).toArrow()
+    actual, baseline, predicted = (column.to_numpy() for column in result.columns[-3:])
+    assert np.abs(predicted - actual).mean() <= np.abs(baseline - actual).mean()
+
+
 def test_hidden_counts_never_reach_a_fill_and_real_gaps_get_one(spark, sample, tmp_path, out):
     pairs = expected_frame(sample, "camera_pairs").drop_duplicates("camera_id")
     master, log = pairs.to_dict("records"), read_rows(sample, "camera_log")
@@ -70,7 +79,8 @@ def test_the_test_weeks_times_never_reach_a_prediction(spark, awkward, tmp_path)
     for row in rows:
         if (row["arrived_raw"] or "") >= "20240305" and (row["travel_seconds"] or 0) > 0:
             row |= {"travel_seconds": 777, "departed_raw": None, "vehicle_id": "other"}
-    altered = jobs.section_travel_time_model(spark, write_tables(tmp_path, probe_passage=rows[::-1]))
+    folder = write_tables(tmp_path, probe_passage=rows[::-1])
+    altered = jobs.section_travel_time_model(spark, folder)
     original = jobs.section_travel_time_model(spark, awkward)
     assert tuples(altered.drop("actual")) == tuples(original.drop("actual"))
 
@@ -94,7 +104,8 @@ def test_demand_types_are_a_settled_fit_of_the_shapes(spark, dataset, out, confi
     curves = curves[curves.sum(axis=1) > 0]
     shapes = curves.div(curves.sum(axis=1), axis=0).to_numpy()
 
-    types = jobs.intersection_demand_types(spark, dataset, out).orderBy("intersection_id").toPandas()
+    types = jobs.intersection_demand_types(spark, dataset, out).toPandas()
+    types = types.sort_values("intersection_id")
     assert list(types.intersection_id) == list(curves.index)
     np.testing.assert_allclose(types.curve_total, curves.sum(axis=1))
     brute_force.assert_kmeans_fit(shapes, types.demand_type, types.distance, 4)

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadrhythm.operators import series
-from roadrhythm.operators.graph import connected_components, shortest_paths
-from roadrhythm.operators.joins import fits_broadcast, salted_join
+from roadrhythm.operators import routes, series
+from roadrhythm.operators.components import connected_components
+from roadrhythm.operators.joins import fits_broadcast, join_lookup
 from roadrhythm.operators.quantiles import Histogram
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
@@ -18,15 +18,16 @@ from tests.compare import assert_same_rows, tuples
 def test_salting_changes_no_row(spark, no_broadcast, how):
     keys = ["hot"] * 200 + [None] * 100 + ["unlisted"] * 50 + ["cold"]
     rows = spark.createDataFrame(list(zip(keys, range(len(keys)))), "key string, id int")
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "key string, v int")
-    salted = salted_join(rows, lookup, ["key"], ["id"], how, rows_per_task=10)
+    entries = [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)]
+    lookup = spark.createDataFrame(entries, "key string, v int")
+    salted = join_lookup(rows, lookup, ["key"], ["id"], how, rows_per_task=10)
     assert_same_rows(salted, rows.join(lookup, "key", how))
 
 
 def test_salting_spreads_a_hot_key_over_all_tasks(spark, configure, no_broadcast):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows, lookup = (spark.range(size).withColumn("key", F.col("id") * 0) for size in (4000, 1))
-    joined = salted_join(rows, lookup.drop("id"), ["key"], ["id"], rows_per_task=50)
+    joined = join_lookup(rows, lookup.drop("id"), ["key"], ["id"], rows_per_task=50)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 1200
 
@@ -72,14 +73,23 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     assert tuples(roots) == expected
 
 
-def test_shortest_paths_break_ties_by_hops_and_then_by_previous_node(spark):
+@pytest.mark.parametrize("single_hops", [routes.SINGLE_HOP_PASSES, 1])
+def test_routes_break_ties_by_hops_and_then_by_previous_node(spark, monkeypatch, single_hops):
+    monkeypatch.setattr(routes, "SINGLE_HOP_PASSES", single_hops)
+    monkeypatch.setattr(routes, "LINKS_PER_BLOCK", 30)
     chance = random.Random(2)
     pairs = {(chance.randrange(40), chance.randrange(40)) for _ in range(110)}
     links = [(tail, head, chance.choice([0.5, 1.0, 1.5])) for tail, head in sorted(pairs)]
-    routes = shortest_paths(
+    found = routes.shortest_paths(
         spark.createDataFrame(links, "tail int, head int, length double"),
         spark.createDataFrame([(links[0][0],)], "node int"),
     )
     expected = brute_force.dijkstra(links, links[0][0])
     assert len(expected) > 20
-    assert_same_rows(routes, expected)
+    assert_same_rows(found, expected)
+
+
+def test_a_route_of_thousands_of_hops_is_followed_to_its_end(spark):
+    links = spark.range(5000).selectExpr("id AS tail", "id + 1 AS head", "0.5D AS length")
+    found = routes.shortest_paths(links, spark.range(1).toDF("node"))
+    assert tuples(found) == [(n, n / 2, n, n - 1 if n else None) for n in range(5001)]

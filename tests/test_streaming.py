@@ -91,8 +91,11 @@ def test_an_alert_is_raised_withdrawn_and_raised_again(spark, folder, deliver, o
         assert tuples(jobs.stream_volume_alerts(spark, folder, out), "volume", "kind") == alerts
 
 
-def test_workbook_counts_are_exact_across_batches(spark, awkward, folder, tmp_path, out, stop_at_commit):
-    write_tables(tmp_path, probe_passage=probe_workbook_ingest(spark, awkward).toArrow().to_pylist())
+def test_workbook_counts_are_exact_across_batches(
+    spark, awkward, folder, tmp_path, out, stop_at_commit
+):
+    decoded = probe_workbook_ingest(spark, awkward).toArrow().to_pylist()
+    write_tables(tmp_path, probe_passage=decoded)
     days = expected_frame(folder, "corridor_passages").groupby(["corridor_id", "date"])
     expected = [
         (*key, day.vehicle_id.count(), day.vehicle_id.nunique(dropna=False), day.src_file.nunique())

@@ -30,7 +30,8 @@ def morning(day: int, seconds: list[int]) -> list[dict]:
 
 
 def test_six_travel_times_by_hand(spark, tmp_path):
-    folder = write_tables(tmp_path, probe_passage=morning(0, [60, 70, 80, 90, 100, 800]), **CORRIDOR)
+    rows = morning(0, [60, 70, 80, 90, 100, 800])
+    folder = write_tables(tmp_path, probe_passage=rows, **CORRIDOR)
     place = (1, TEN.date())
     assert tuples(jobs.section_summary(spark, folder)) == [
         (*place, "A", "B", 1, 6, 6, 1200, 200, 85),
@@ -77,7 +78,8 @@ def test_a_report_rerun_replaces_its_dates_and_leaves_the_others(spark, tmp_path
     folder, files = write_tables(tmp_path, **CORRIDOR), tmp_path / "files"
     files.mkdir()
     with_outlier = [60, 61, 62, 63, 900]
-    (files / "a.xlsx").write_bytes(passage_workbook(morning(0, with_outlier) + morning(1, with_outlier)))
+    two_mornings = morning(0, with_outlier) + morning(1, with_outlier)
+    (files / "a.xlsx").write_bytes(passage_workbook(two_mornings))
     (files / "not one.xlsx").write_bytes(b"made-up bytes that are no workbook")
     jobs.travel_time_report(spark, folder, out, str(files))
     assert read_report(f"{out}/unusable_workbooks")[1:] == [["not one.xlsx", "unreadable"]]
@@ -123,7 +125,8 @@ def test_routes_match_dijkstra(spark, dataset):
 
 
 def test_estimated_quantiles_hold_their_rank(spark, dataset):
-    groups = expected_frame(dataset, "timed_passages").groupby([*SECTION, "day_type"]).travel_seconds
+    timed = expected_frame(dataset, "timed_passages")
+    groups = timed.groupby([*SECTION, "day_type"]).travel_seconds
     rows = jobs.approx_section_quantiles(spark, dataset).collect()
     assert len(rows) == groups.ngroups
     for row in rows:
