@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     if filesystem.exists(spark, f"{path}.parquet"):
         return _conform(spark.read.parquet(f"{path}.parquet"), name, f"{path}.parquet")
-    if name in CSV_HEADERS and filesystem.exists(spark, f"{path}.csv"):
+    if filesystem.exists(spark, f"{path}.csv"):
         return read_headed_csv(spark, f"{path}.csv", name)
     store = Store(spark, path)
     if table := store.find(name):
@@ -32,17 +32,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"{folder} has no table named {name}")
 
 
-def read_headed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
-    """Read a clean CSV export of a feed, binding its columns by header name.
+def read_headed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a clean CSV export of a table, under its feed's headers or else its own column names.
 
-    Column order, extra columns, CRLF and a byte-order mark do not matter. A missing column or an
-    unreadable value is an error; files that need a quarantine belong in the ingest jobs.
+    Column order, extra columns, CRLF and a byte-order mark do not matter, and an empty field is
+    null. A missing column or an unreadable value is an error; files that need a quarantine belong
+    in the ingest jobs.
     """
+    kinds = TABLES[name]
+    headers = CSV_HEADERS.get(name) or {column: column for column in kinds}
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    _require(text, CSV_HEADERS[feed], path)
-    optional = {c.upper(): c for c in OPTIONAL_COLUMNS if c in TABLES[feed]}
-    headers = {h: c for h, c in (CSV_HEADERS[feed] | optional).items() if h in text.columns}
-    return text.select([_typed(h, TABLES[feed][c]).alias(c) for h, c in headers.items()])
+    _require(text, headers, path)
+    for column in OPTIONAL_COLUMNS:
+        if column in kinds and column.upper() in text.columns:
+            headers = headers | {column.upper(): column}
+    typed = [_typed(header, kinds[column]).alias(column) for header, column in headers.items()]
+    return text.select(typed)
 
 
 def stream_table(
@@ -69,8 +74,8 @@ def _require(rows: DataFrame, columns: Iterable[str], path: str) -> None:
 
 def _conform(rows: DataFrame, name: str, path: str) -> DataFrame:
     _require(rows, (column for column in TABLES[name] if column not in OPTIONAL_COLUMNS), path)
-    present = {column: kind for column, kind in TABLES[name].items() if column in rows.columns}
-    return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in present.items()))
+    present = ((column, kind) for column, kind in TABLES[name].items() if column in rows.columns)
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in present))
 
 
 def _typed(header: str, kind: str) -> Column:

@@ -2,7 +2,11 @@
 
 import csv
 import heapq
+import html
+import io
 import re
+import zipfile
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import combinations
@@ -145,3 +149,25 @@ def parse_time(text: str | None, *patterns: str) -> datetime | None:
         if moment.strftime(pattern) == text:
             return moment
     return None
+
+
+def sheet_records(content: bytes, headers: list[str]) -> Iterator[tuple[int, list[str | None]]]:
+    """The rows under ``headers`` in a plainly written workbook, found by patterns in its XML."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    strings = re.findall("<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)
+    sheets = re.findall('<sheet name="(.*?)"', parts["xl/workbook.xml"])
+    xml = parts[f"xl/worksheets/sheet{sheets.index('RSE') + 1}.xml"] if "RSE" in sheets else ""
+    rows = defaultdict(dict)
+    for column, number, kind, body in re.findall(r'<c r="([A-Z]+)(\d+)"(.*?)>(.*?)</c>', xml):
+        text = re.sub("<.*?>", "", body)
+        if kind == ' t="s"':
+            text = re.sub("<.*?>", "", strings[int(text)])
+        rows[int(number)][column] = html.unescape(text) if kind else str(int(float(text)))
+    columns = {name: column for column, name in rows.pop(1, {}).items()}
+    if set(headers) <= set(columns):
+        for number, cells in rows.items():
+            if any(values := [cells.get(columns[name]) or None for name in headers]):
+                yield number, values

@@ -50,6 +50,11 @@ def test_plans_from_csv_equal_plans_from_parquet(spark, originals, exports, job)
     assert_same_rows(job(spark, exports), job(spark, originals))
 
 
+def test_a_table_without_a_feed_uses_its_own_column_names(spark, tmp_path):
+    write_csv(tmp_path / "corridor_spot.csv", [["spot", "corridor_id"], ["A", 1]])
+    assert tuples(read_table(spark, str(tmp_path), "corridor_spot")) == [(1, "A")]
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table named area_map"):
         read_table(spark, str(tmp_path), "area_map")
