@@ -13,16 +13,15 @@ def joined_name(first: Column, separator: str, second: Column) -> Column:
 
 
 def split_csv_line(line: Column) -> Column:
-    """The fields of one CSV line, still quoted. Commas inside quotes do not split."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The values in one CSV line. A quoted field may hold commas and doubled quotes."""
 
+    def unquote(field: Column) -> Column:
+        is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+        inside = F.substr(field, F.lit(2), F.length(field) - 2)
+        return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-def unquote(field: Column) -> Column:
-    """The value of one CSV field: outer quotes removed and doubled quotes halved."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))
 
 
 def csv_line(fields: Column) -> Column:

@@ -21,9 +21,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(key_counts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The rows of ``key_counts`` whose ``count`` is too much for one task, ready to broadcast."""
+    """The keys whose ``count`` is too much for one task. They are few enough to broadcast."""
     heaviest = key_counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count"))
-    return F.broadcast(materialize(heaviest.limit(MAX_HOT_KEYS)))
+    return materialize(heaviest.limit(MAX_HOT_KEYS))
 
 
 def join_lookup(
@@ -53,8 +53,8 @@ def join_lookup(
     )
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, key == F.col("hot_key"), "left").fillna({"salts": 1})
-        return marked.withColumn("salt", salt).drop("hot_key", "salts")
+        marked = side.join(F.broadcast(hot), key == F.col("hot_key"), "left")
+        return marked.fillna({"salts": 1}).withColumn("salt", salt).drop("hot_key", "salts")
 
     split = salted(rows, F.pmod(F.xxhash64(*spread_by), F.col("salts")))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))

@@ -20,6 +20,8 @@ from roadrhythm.scratch import Workspace, materialize
 from roadrhythm.session import max_task_values
 
 MAX_BAND_POINTS = 10_000
+# A band takes this part of a task's budget, which leaves room for a second band and for results.
+_BAND_SHARE = 0.25
 # A band's summary has this many points for each of the k centres.
 _SUMMARY_FACTOR = 8
 # Squared distances are rounded here when no tie rule applies, which only hides float noise.
@@ -40,7 +42,7 @@ def fit_large_groups(
     labels that a single task would. The seeded fit starts from the best fit of a summary of the
     points, and then iterates over the points themselves.
     """
-    by_values = F.col("values") * 4 / max_task_values(points.sparkSession)
+    by_values = F.col("values") / (max_task_values(points.sparkSession) * _BAND_SHARE)
     bands = F.ceil(F.greatest(by_values, F.col("points") / MAX_BAND_POINTS))
     banded = (
         points.withColumn("bands", F.least(bands, F.col("points")))
@@ -49,12 +51,9 @@ def fit_large_groups(
     )
     with Workspace(points.sparkSession) as work:
         fit = _BandedFit(work, work.save(banded), keys, order, max(ks), repeatable)
-        centres, _ = fit.top_up(fit.earliest_points() if repeatable else fit.summary_fit(seed))
-        unsettled = True
-        while unsettled:
-            centres = fit.settle(centres)
-            centres, unsettled = (centres, False) if repeatable else fit.top_up(centres)
-        return materialize(fit.label(centres))
+        start, _ = fit.top_up(fit.earliest_points() if repeatable else fit.summary_fit(seed))
+        centres = fit.settle(start)
+        return materialize(fit.label(centres if repeatable else fit.replace_emptied(centres)))
 
 
 def score_large_groups(
@@ -103,6 +102,7 @@ def score_large_groups(
     silhouette = F.when(between.isNotNull(), share(between - within, F.greatest(within, between)))
     scored = (
         probing.groupBy(*cell)
+        # Both sides stem from one table, and Spark needs their columns to be distinct.
         .cogroup(probed.toDF(*probed.columns).groupBy(*cell))
         .applyInArrow(sum_distances, schema)
         .groupBy(*probe, "other")
@@ -139,6 +139,7 @@ class _BandedFit:
         self._order = list(order)
         self._repeatable = repeatable
         self._decimals = COMPARE_DECIMALS if repeatable else _NOISE_DECIMALS
+        self._greatest_k = greatest_k
         self._later_centres = count(greatest_k)
 
     def earliest_points(self) -> DataFrame:
@@ -185,7 +186,7 @@ class _BandedFit:
         """Move the centres to their points' means until none moves.
 
         A centre without points stays where it is in the repeatable fit. Otherwise it is dropped,
-        for `top_up` to replace.
+        for `replace_emptied` to make up.
         """
         centre = [*self._model, "centre"]
         for _ in range(numerics.MAX_ITERATIONS):
@@ -202,6 +203,15 @@ class _BandedFit:
                 break
         return centres
 
+    def replace_emptied(self, centres: DataFrame) -> DataFrame:
+        """Give each model back the clusters that it lost while settling."""
+        for _ in range(self._greatest_k):
+            centres, is_refilled = self.top_up(centres)
+            if not is_refilled:
+                break
+            centres = self.settle(centres)
+        return centres
+
     def label(self, centres: DataFrame) -> DataFrame:
         """The points with their final clusters, numbered by first appearance."""
         centre = [*self._model, "centre"]

@@ -75,3 +75,9 @@ class Histogram:
 
     def _wide_sum(self) -> Column:
         return F.sum(F.col(self.value).cast("decimal(19, 0)") * F.col("rows"))
+
+
+def overall_quantile(counts: DataFrame, value: str, probability: float) -> float | None:
+    """One exact quantile of a table whose lines each stand for ``rows`` rows; none if empty."""
+    merged = counts.groupBy(value).agg(F.sum("rows").alias("rows"))
+    return merged.agg(F.percentile(value, probability, F.col("rows"))).first()[0]

@@ -1,5 +1,6 @@
 """The two count feeds: checking delivered lines, storing the good ones and merging corrections."""
 
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from roadrhythm.functions.clock import parse_timestamp
 from roadrhythm.functions.counts import go_volume, left_volume
 from roadrhythm.functions.text import parse_integer
 from roadrhythm.plans.ingest.ledger import load_once
-from roadrhythm.schemas import COUNTERS, MISSING_COUNT_MARKS, TABLES, ddl
+from roadrhythm.schemas import COUNTERS, CSV_HEADERS, MISSING_COUNT_MARKS, TABLES, ddl
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources.deliveries import bind_fields
 
@@ -28,33 +29,29 @@ CURRENT_LOG = Table(
 
 def check_camera_lines(chunks: DataFrame) -> DataFrame:
     """Each line with its ``status`` and, if that is 'ok', its typed camera, time and counters."""
-    values = {
-        "camera_id": F.col("camera_id"),
-        "ts": parse_timestamp(F.col("ts"), allow_slashes=True),
-        **{counter: parse_integer(F.col(counter), MAX_COUNT_DIGITS) for counter in COUNTERS},
-    }
+    fields = bind_fields(chunks, "camera_log")
+    parsed = fields.withColumn("ts", parse_timestamp(F.col("ts"), allow_slashes=True))
     faults = {
-        "bad_time": F.col("typed.ts").isNull(),
+        "bad_time": F.col("ts").isNull(),
         "no_camera": F.col("camera_id") == "",
-        "bad_count": F.greatest(*map(_is_bad_count, COUNTERS)),
+        "bad_count": _has_bad_count(*COUNTERS),
     }
-    return _check(bind_fields(chunks, "camera_log"), values, faults)
+    return _judge(parsed, "camera_log", faults)
 
 
 def check_approach_lines(chunks: DataFrame) -> DataFrame:
     """Each line with its ``status`` and, if that is 'ok', its typed approach, time and volume."""
-    values = {
-        "intersection_id": parse_integer(F.col("intersection_id"), MAX_COUNT_DIGITS),
-        "direction": F.col("direction"),
-        "ts": parse_timestamp(F.col("ts")),
-        "volume": parse_integer(F.col("volume"), MAX_COUNT_DIGITS),
-    }
+    parsed = (
+        bind_fields(chunks, "approach_volume")
+        .withColumn("ts", parse_timestamp(F.col("ts")))
+        .withColumn("intersection_id", parse_integer(F.col("intersection_id"), MAX_COUNT_DIGITS))
+    )
     faults = {
-        "bad_time": F.col("typed.ts").isNull(),
-        "bad_key": F.col("typed.intersection_id").isNull() | (F.col("direction") == ""),
-        "bad_count": _is_bad_count("volume"),
+        "bad_time": F.col("ts").isNull(),
+        "bad_key": F.col("intersection_id").isNull() | (F.col("direction") == ""),
+        "bad_count": _has_bad_count("volume"),
     }
-    return _check(bind_fields(chunks, "approach_volume"), values, faults)
+    return _judge(parsed, "approach_volume", faults)
 
 
 def load_lines(
@@ -110,24 +107,23 @@ def winning_rows(versions: DataFrame) -> DataFrame:
     )
 
 
-def _is_bad_count(column: str) -> Column:
-    return F.col(f"typed.{column}").isNull() & ~F.col(column).isin(*MISSING_COUNT_MARKS)
+def _has_bad_count(*columns: str) -> Column:
+    """One pattern tests all of a line's counts. No field can hold the newline that joins them."""
+    count = "|".join([rf"-?\d{{1,{MAX_COUNT_DIGITS}}}", *map(re.escape, MISSING_COUNT_MARKS)])
+    return ~F.concat_ws("\n", *columns, F.lit("")).rlike(rf"\A(?:(?:{count})\n)*+\z")
 
 
-def _check(
-    fields: DataFrame, values: Mapping[str, Column], faults: Mapping[str, Column]
-) -> DataFrame:
-    """Give each line the first fault that applies. ``faults`` see ``values`` as ``typed``."""
-    typed = F.struct(*(value.alias(name) for name, value in values.items()))
+def _judge(fields: DataFrame, feed: str, faults: Mapping[str, Column]) -> DataFrame:
+    """Give each line the first fault that applies. Good lines keep values, and bad ones text."""
     found = (F.when(applies, fault) for fault, applies in faults.items())
-    return (
-        fields.withColumn("typed", typed)
-        .withColumn("status", F.coalesce("fault", *found, F.lit("ok")))
-        .selectExpr(
-            "file_name",
-            "status",
-            "localtimestamp() AS loaded_at",
-            "if(status = 'ok', NULL, line) AS line",
-            *(f"if(status = 'ok', typed.{name}, NULL) AS {name}" for name in values),
-        )
+    values = (
+        f"if(status = 'ok', try_cast({column} AS {TABLES[feed][column]}), NULL) AS {column}"
+        for column in CSV_HEADERS[feed].values()
+    )
+    return fields.withColumn("status", F.coalesce("fault", *found, F.lit("ok"))).selectExpr(
+        "file_name",
+        "status",
+        "localtimestamp() AS loaded_at",
+        "if(status = 'ok', NULL, line) AS line",
+        *values,
     )

@@ -4,8 +4,8 @@ A *delivery* is all rows with the same ``loaded_at`` date. Its rows may be any n
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from roadrhythm.plans.area.profiles import CELL, usable_readings
 from roadrhythm.plans.intersection.volumes import camera_volumes
 from roadrhythm.scratch import Workspace
 from roadrhythm.sinks.store import Store, Table
+from roadrhythm.sources.tables import load_date, loaded_after
 
 HALF_HOURS = Table(
     "half_hour_volumes",
@@ -71,8 +72,9 @@ def apply_deliveries(
     ``summarise`` reduces all pending rows in one scan to the table's rows per ``delivery``. If the
     last run came before its day's loads were over, the rest of that day is pending.
     """
-    notes = store.notes
-    pending = rows.where(_is_pending(notes.get(APPLIED, []), notes.get(LOADED_THROUGH)))
+    applied = [date.fromisoformat(day) for day in store.notes.get(APPLIED, [])]
+    is_later = loaded_after(rows, store.notes.get(LOADED_THROUGH))
+    pending = rows.where(~load_date(rows).isin(applied) | is_later)
     with Workspace(store.spark) as work:
         changes, found = work.save_and_measure(
             summarise(pending).hint("rebalance", "delivery"),
@@ -93,22 +95,6 @@ def apply_deliveries(
                 notes[LOADED_THROUGH] = max(notes.get(LOADED_THROUGH, ""), complete_to)
 
 
-def _is_pending(applied: Collection[str], loaded_through: str | None) -> Column:
-    """Plain range tests on ``loaded_at``, one pair for each unbroken run of applied dates."""
-    days = {date.fromisoformat(day) for day in applied}
-    one_day = timedelta(days=1)
-    starts = sorted(day for day in days if day - one_day not in days)
-    ends = sorted(day + one_day for day in days if day + one_day not in days)
-    loaded_at, outside = F.col("loaded_at"), F.lit(True)
-    for start, end in zip(starts, ends):
-        outside &= (loaded_at < _moment(start)) | (loaded_at >= _moment(end))
-    return outside | (loaded_at > _moment(loaded_through))
-
-
-def _moment(value: date | str | None) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def _delivery() -> Column:
     return F.to_date("loaded_at").alias("delivery")
 
@@ -119,9 +105,9 @@ def _half_hours_per_delivery(log: DataFrame) -> DataFrame:
 
 
 def _add_half_hours(rows: DataFrame) -> DataFrame:
-    load_date = F.to_date("last_loaded_at")
+    delivery = F.to_date("last_loaded_at")
     # The rest of a day that was applied in part is not one more delivery.
-    same_delivery = F.min(load_date) == F.max(load_date)
+    same_delivery = F.min(delivery) == F.max(delivery)
     deliveries = F.when(same_delivery, F.max("deliveries")).otherwise(F.sum("deliveries"))
     return rows.groupBy("camera_id", "slot_start").agg(
         *(F.sum(column).alias(column) for column in ("go_volume", "left_volume", "log_rows")),

@@ -183,17 +183,7 @@ def intersection_plan_refresh(
     """
     log, cameras = read_camera_inputs(spark, input_dir)
     store = Store(spark, output_folder(spark, output_dir))
-    loaded_at = F.col("loaded_at")
-    latest = log.agg(F.max(loaded_at).cast("string")).first()[0]
-    if planned_through := store.notes.get(refresh.PLANNED_THROUGH):
-        is_new = loaded_at > F.lit(planned_through).cast("timestamp_ntz")
-    else:
-        is_new = loaded_at >= F.lit(latest).cast("date").cast("timestamp_ntz")
-        refresh.store_plans(store, log.where(~is_new), cameras)
-    before = store.read(refresh.PLANS)
-    touched = materialize(refresh.touched_intersections(log.where(is_new), cameras))
-    refresh.refresh_plans(store, log, cameras, touched, latest)
-    return refresh.compare_plans(before, store.read(refresh.PLANS), touched)
+    return refresh.apply_new_counts(store, log, cameras)
 
 
 def plan_holdout_backtest(

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from roadrhythm.plans.intersection.features import planning_slots
 from roadrhythm.plans.intersection.periods import CLOCK_SLOT, repeatable_plan
 from roadrhythm.plans.intersection.volumes import attach_intersection, restrict_log
+from roadrhythm.scratch import materialize
 from roadrhythm.sinks.store import Store, Table
+from roadrhythm.sources.tables import load_date, loaded_after
 
 PLANS = Table(
     "intersection_plan",
@@ -18,10 +20,25 @@ PLANS = Table(
 PLANNED_THROUGH = "planned_through"
 
 
-def store_plans(store: Store, log: DataFrame, cameras: DataFrame) -> None:
-    """Plan every intersection and make that the stored table."""
+def apply_new_counts(store: Store, log: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Plan again the intersections with counts since the last refresh, and say what changed.
+
+    An empty store is first filled from the rows before the log's latest load date. All new plans
+    are swapped in at once, and each depends only on the log, so a repeated run changes nothing.
+    """
+    (latest_load,) = log.agg(F.max("loaded_at").cast("string")).first()
+    if planned_through := store.notes.get(PLANNED_THROUGH):
+        is_new = loaded_after(log, planned_through)
+    else:
+        is_new = load_date(log) == F.lit(latest_load).cast("date")
+        with store.transaction():
+            store.replace(PLANS, repeatable_plan(planning_slots(log.where(~is_new), cameras)))
+    before = store.read(PLANS)
+    touched = materialize(touched_intersections(log.where(is_new), cameras))
     with store.transaction():
-        store.replace(PLANS, repeatable_plan(planning_slots(log, cameras)))
+        _replan(store, log, cameras, touched)
+        store.notes[PLANNED_THROUGH] = latest_load
+    return compare_plans(before, store.read(PLANS), touched)
 
 
 def touched_intersections(delivery: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -31,22 +48,6 @@ def touched_intersections(delivery: DataFrame, cameras: DataFrame) -> DataFrame:
     return per_pair.groupBy("intersection_id").agg(F.sum("count").alias("new_rows"))
 
 
-def refresh_plans(
-    store: Store, log: DataFrame, cameras: DataFrame, touched: DataFrame, latest_load: str | None
-) -> None:
-    """Plan the ``touched`` intersections from the whole ``log`` and swap them in, all at once.
-
-    A plan depends only on the log, so doing this twice leaves the same table.
-    """
-    with store.transaction():
-        partitions = PLANS.partitions_of(touched)
-        own_cameras = cameras.join(touched, "intersection_id", "left_semi")
-        replanned = repeatable_plan(planning_slots(restrict_log(log, own_cameras), own_cameras))
-        untouched = store.read(PLANS, partitions).join(touched, "intersection_id", "left_anti")
-        store.replace(PLANS, untouched.unionByName(replanned), partitions)
-        store.notes[PLANNED_THROUGH] = latest_load
-
-
 def compare_plans(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
     """Per intersection in either plan: what the refresh did, and how many half-hours changed."""
     old = before.select(*CLOCK_SLOT, F.col("period").alias("old"))
@@ -70,3 +71,11 @@ def compare_plans(before: DataFrame, after: DataFrame, touched: DataFrame) -> Da
         .fillna({"new_rows": 0})
         .select("intersection_id", action.alias("action"), *counts)
     )
+
+
+def _replan(store: Store, log: DataFrame, cameras: DataFrame, touched: DataFrame) -> None:
+    if partitions := PLANS.partitions_of(touched):
+        own_cameras = materialize(cameras.join(touched, "intersection_id", "left_semi"))
+        replanned = repeatable_plan(planning_slots(restrict_log(log, own_cameras), own_cameras))
+        untouched = store.read(PLANS, partitions).join(touched, "intersection_id", "left_anti")
+        store.replace(PLANS, untouched.unionByName(replanned), partitions)

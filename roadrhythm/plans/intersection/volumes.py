@@ -13,6 +13,7 @@ from roadrhythm.functions.clock import SLOT_MINUTES, slot_start
 from roadrhythm.functions.counts import CHANNEL_MOVEMENTS, go_volume, left_volume
 from roadrhythm.operators.joins import fits_broadcast
 from roadrhythm.operators.series import centred_window, impute_moving_average
+from roadrhythm.scratch import materialize
 from roadrhythm.sources.tables import read_table
 
 CAMERA = ("intersection_id", "camera_id")
@@ -29,6 +30,7 @@ def read_camera_inputs(
     cameras = select_cameras(read_table(spark, input_dir, "camera_master"), intersection_ids)
     if intersection_ids is None:
         return log, cameras
+    cameras = materialize(cameras)
     (listed,) = cameras.agg(F.collect_set("intersection_id")).first()
     if unknown := sorted(set(intersection_ids) - set(listed)):
         raise ValueError(f"The register lists no camera at intersection(s) {unknown}")

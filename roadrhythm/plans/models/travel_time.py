@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadrhythm.functions.numbers import stable_sum
 from roadrhythm.operators.joins import join_lookup
-from roadrhythm.operators.quantiles import Histogram
+from roadrhythm.operators.quantiles import Histogram, overall_quantile
 from roadrhythm.plans.travel.network import SECTION_HOUR, SECTION_TIMES
 from roadrhythm.plans.travel.study import FILE_ORDER, SECTION
 from roadrhythm.sinks.store import Store, Table
@@ -34,14 +34,14 @@ NETWORK_MEDIAN = "network_median"
 
 def train(store: Store, timed: DataFrame) -> None:
     """Learn the model from timed passages and store it."""
-    by_hour, overall = Histogram(SECTION_HOUR, "travel_seconds"), Histogram((), "travel_seconds")
+    by_hour = Histogram(SECTION_HOUR, "travel_seconds")
     measures = by_hour.count().alias("passages"), by_hour.median().alias("hour_median")
     slowdown = F.log(_factor(F.col("hour_median"), F.col("section_median"))) * F.col("passages")
     congestion = F.exp(stable_sum(slowdown) / (F.sum("passages") + PRIOR_PASSAGES))
     with store.transaction() as work:
         counts = timed.groupBy(*SECTION_HOUR, "travel_seconds").agg(F.count("*").alias("rows"))
         counts = work.save(counts)
-        store.notes[NETWORK_MEDIAN] = overall.medians(counts, "median").first()["median"] or 0.0
+        store.notes[NETWORK_MEDIAN] = overall_quantile(counts, "travel_seconds", 0.5) or 0.0
         sections = store.replace(SECTIONS, SECTION_TIMES.medians(counts, "section_median"))
         hours = by_hour.of_counts(counts).groupBy(*SECTION_HOUR).agg(*measures)
         slots = store.replace(HOURS, hours).join(sections, list(SECTION)).groupBy(*_SLOT)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.numbers import share, stable_sum
-from roadrhythm.operators.quantiles import Histogram
+from roadrhythm.operators.quantiles import overall_quantile
 from roadrhythm.plans.area.profiles import APPROACH, CELL
 from roadrhythm.sinks.store import Store, Table
 
@@ -56,7 +56,8 @@ def train(store: Store, hourly: DataFrame) -> None:
         shapes = store.replace(SHAPES, levelled.groupBy(*_SHAPE).agg(shape.alias("shape")))
         store.replace(NETWORK, levelled.groupBy(*_SLOT).agg(shape.alias("network_shape")))
         store.replace(SIZES, cells.join(shapes, list(_SHAPE)).groupBy(*_SIZE).agg(size))
-        store.notes[NEWCOMER_LEVEL] = _newcomer_level(levels)
+        whole = levels.selectExpr("rint(level) AS level", "1 AS rows")
+        store.notes[NEWCOMER_LEVEL] = overall_quantile(whole, "level", NEWCOMER_QUANTILE) or 0.0
 
 
 def forecast(store: Store, hours: DataFrame) -> DataFrame:
@@ -77,9 +78,3 @@ def forecast(store: Store, hours: DataFrame) -> DataFrame:
             F.coalesce(blended, pooled).alias("predicted"),
         )
     )
-
-
-def _newcomer_level(levels: DataFrame) -> float:
-    whole = Histogram((), "level")
-    counts = whole.of(levels.withColumn("level", F.rint("level")))
-    return counts.agg(whole.quantile(NEWCOMER_QUANTILE)).first()[0] or 0.0

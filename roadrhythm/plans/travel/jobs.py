@@ -7,32 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.text import joined_name
-from roadrhythm.plans.travel import network, readers, report, study, trips
+from roadrhythm.plans.travel import backfill, exports, network, readers, report, study, trips
 from roadrhythm.plans.travel.study import (
     FILE_ORDER,
     REPORTED_STATUS,
-    SECTION,
     SECTION_DAY,
     STUDY_END,
     STUDY_START,
     Study,
 )
 from roadrhythm.scratch import Workspace, materialize, output_folder
-from roadrhythm.session import run_together
-from roadrhythm.sinks.csv_reports import write_csv_per_date, write_sorted_csv
-from roadrhythm.sinks.store import Store, Table
+from roadrhythm.sinks.csv_reports import write_spreadsheet_csv
+from roadrhythm.sinks.store import Store
 from roadrhythm.sources import workbooks
 from roadrhythm.sources.tables import read_table
 
-SUMMARY = Table(
-    "section_summary",
-    "corridor_id bigint, date date, from_spot string, to_spot string, section_order bigint, "
-    "vehicles bigint, passages bigint, sum_seconds bigint, mean_seconds double, "
-    "median_seconds double",
-    partition_by="date",
-    sort_by=("corridor_id", "section_order"),
-)
-
 
 def travel_time_report(
     spark: SparkSession,
@@ -48,40 +37,18 @@ def travel_time_report(
 
     Writes ``summary/``, ``daily_counts/``, ``box_statistics/`` and ``outliers/`` as CSV by date,
     replacing this run's dates only. Workbooks that cannot be used are listed in
-    ``unusable_workbooks/`` and do not stop the job. Returns the summary.
+    ``unusable_workbooks.csv`` and do not stop the job. Returns the summary.
     """
     scope = Study(start, end, status_codes, dates)
     spots, sections = _corridors(spark, input_dir)
     files = workbooks.read_workbooks(spark, input_dir, files_dir)
-    work = Workspace(spark)
-    decoded = work.save(workbooks.decode_workbooks(files))
-    passages, seen = work.save_and_measure(
-        study.study_passages(workbooks.typed_passages(decoded), scope), dates=F.collect_set("date")
-    )
-    firsts = work.save(study.first_per_vehicle(study.label_sections(passages, spots, sections)))
-    days = study.corridor_days(passages, spots)
-    summary, boxes, counts = run_together(
-        spark,
-        lambda: work.save(report.summarise_sections(firsts, days, sections)),
-        lambda: work.save(report.box_statistics(firsts)),
-        lambda: work.save(report.daily_counts(study.filter_spots(passages, spots))),
-    )
-    outliers, unusable = report.outliers(firsts, boxes), workbooks.unusable_workbooks(decoded)
     folder = output_folder(spark, output_dir)
-
-    def publish(name: str, rows: DataFrame, *order: str) -> None:
-        path = f"{folder}/{name}"
-        write_csv_per_date(rows, dates or seen["dates"], ["corridor_id", *order], path)
-
-    run_together(
-        spark,
-        lambda: publish("summary", summary, "section_order"),
-        lambda: publish("daily_counts", counts),
-        lambda: publish("box_statistics", boxes, *SECTION),
-        lambda: publish("outliers", work.save(outliers), *SECTION, *FILE_ORDER),
-        lambda: write_sorted_csv(unusable, ["file_name"], f"{folder}/unusable_workbooks"),
-    )
-    return summary
+    with Workspace(spark) as work:
+        decoded = work.save(workbooks.decode_workbooks(files))
+        unusable = workbooks.unusable_workbooks(decoded)
+        write_spreadsheet_csv(unusable, ["file_name"], folder, "unusable_workbooks.csv")
+        passages = workbooks.typed_passages(decoded)
+        return exports.write_report(passages, spots, sections, scope, folder)
 
 
 def section_summary(
@@ -89,7 +56,7 @@ def section_summary(
     input_dir: str,
     output_dir: str | None = None,
     dates: Sequence[date] | None = None,
-    dates_per_commit: int = 31,
+    dates_per_commit: int = backfill.DATES_PER_COMMIT,
 ) -> DataFrame:
     """Backfill the morning summary of every listed section from the passage archive.
 
@@ -98,20 +65,9 @@ def section_summary(
     """
     spots, sections = _corridors(spark, input_dir)
     store = Store(spark, output_folder(spark, output_dir))
-    with Workspace(spark) as work:
-        passages, seen = work.save_and_measure(
-            _study_passages(spark, input_dir, Study(dates=dates)), dates=F.collect_set("date")
-        )
-        done = {date.fromisoformat(name) for name in store.partitions(SUMMARY)}
-        pending = sorted(set(seen["dates"]) - done if dates is None else set(dates))
-        for offset in range(0, len(pending), dates_per_commit):
-            batch = pending[offset : offset + dates_per_commit]
-            own = passages.where(F.col("date").isin(batch))
-            firsts = study.first_per_vehicle(study.label_sections(own, spots, sections))
-            summary = report.summarise_sections(firsts, study.corridor_days(own, spots), sections)
-            with store.transaction():
-                store.replace(SUMMARY, summary, [day.isoformat() for day in batch])
-    return store.read(SUMMARY)
+    archive = read_table(spark, input_dir, "probe_passage")
+    backfill.fill_summary(store, archive, spots, sections, dates, dates_per_commit)
+    return store.read(backfill.SUMMARY)
 
 
 def daily_vehicle_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -187,11 +143,14 @@ def origin_destination_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_reader_vehicles(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct vehicles per reader and date, with totals, and store the daily sketches."""
+    """Estimate distinct vehicles per reader and date, with totals over readers and dates.
+
+    The daily sketches are stored, and still count after their passages have left the archive.
+    """
     store = Store(spark, output_folder(spark, output_dir))
     with store.transaction():
         passages = read_table(spark, input_dir, "probe_passage")
-        store.replace(readers.SKETCHES, readers.daily_sketches(passages))
+        store.replace_touched(readers.SKETCHES, readers.daily_sketches(passages))
     return readers.estimate_vehicles(readers.stored_sketches(store))
 
 
@@ -200,8 +159,8 @@ def _corridors(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFram
     return spots, read_table(spark, input_dir, "corridor_section")
 
 
-def _study_passages(spark: SparkSession, input_dir: str, scope: Study = Study()) -> DataFrame:
-    return study.study_passages(read_table(spark, input_dir, "probe_passage"), scope)
+def _study_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    return study.study_passages(read_table(spark, input_dir, "probe_passage"))
 
 
 def _firsts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ def chain_trips(passages: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Data
     crowded = hot_keys(identified.groupBy("vehicle_id").count(), rows_per_task)
     if crowded.isEmpty():
         return _chain_whole_vehicles(identified)
-    ordinary = identified.join(crowded, "vehicle_id", "left_anti")
-    shared = _hops(with_arrival(identified.join(crowded, "vehicle_id", "left_semi")))
-    by_minute = shared.withColumn("minute", slot_start("first_arrival", 1))
+    ordinary = identified.join(F.broadcast(crowded), "vehicle_id", "left_anti")
+    shared = identified.join(F.broadcast(crowded), "vehicle_id", "left_semi")
+    by_minute = _hops(with_arrival(shared)).withColumn("minute", slot_start("first_arrival", 1))
     pieces = materialize(_chain(by_minute, ["vehicle_id", "minute"]))
     return _chain_whole_vehicles(ordinary).unionByName(_stitch(pieces))
 

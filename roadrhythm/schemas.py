@@ -50,6 +50,8 @@ TABLES: dict[str, dict[str, str]] = {
 
 # Load bookkeeping. The planning jobs run without these columns.
 OPTIONAL_COLUMNS = ("loaded_at", "etl_date")
+# A count table may be partitioned by the date of loaded_at, in a column of this name.
+LOAD_DATE = "load_date"
 
 # Headers of the four CSV feeds, and the columns they fill.
 CSV_HEADERS: dict[str, dict[str, str]] = {

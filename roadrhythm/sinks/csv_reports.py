@@ -61,11 +61,6 @@ def write_csv_per_date(
         write_csv_per_group(headers, headers.limit(0), "date", (), path)
 
 
-def write_sorted_csv(rows: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write a list that describes the latest run, in place of the previous run's."""
-    rows.orderBy(*order).write.options(**_HEADED).csv(path, mode="overwrite")
-
-
 def write_spreadsheet_csv(rows: DataFrame, order: Sequence[str], folder: str, name: str) -> None:
     """Write a summary as one file, marked so that spreadsheet programs read it as UTF-8.
 
@@ -74,9 +69,10 @@ def write_spreadsheet_csv(rows: DataFrame, order: Sequence[str], folder: str, na
     spark = rows.sparkSession
     first = rows.columns[0]
     ordered = rows.repartition(1).sortWithinPartitions(*order)
+    marked = ordered.withColumnRenamed(first, BYTE_ORDER_MARK + first)
     with filesystem.OwnFolder(spark, folder) as staging:
         draft = f"{staging.path}/draft"
-        ordered.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.csv(draft, header=True)
+        marked.write.options(**_HEADED).csv(draft)
         (part,) = (n for n in filesystem.list_names(spark, draft) if n.startswith("part-"))
         filesystem.publish_file(spark, f"{draft}/{part}", f"{folder}/{name}")
 

@@ -118,6 +118,14 @@ class Store:
         """Add rows, and return their stored copy."""
         return self._add(table, rows, cluster=True)
 
+    def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the distinct rows that the table lacks, and return them. Nulls compare equal."""
+        rows = rows.select(table.columns().names)
+        # Such tables compress so well that their size on disk would invite a broadcast.
+        seen = self.read(table, table.partitions_of(rows)).hint("merge")
+        is_same = [rows[column].eqNullSafe(seen[column]) for column in rows.columns]
+        return self.append(table, rows.distinct().join(seen, is_same, "left_anti"))
+
     def append_checked(
         self, table: Table, quarantine: Table, rows: DataFrame, is_good: Column
     ) -> None:
@@ -144,6 +152,12 @@ class Store:
         is_scattered = partitions is None or len(partitions) > _FILES_PER_TASK
         return self._add(table, rows, cluster=is_scattered)
 
+    def replace_touched(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` in place of just the partitions that they fall in."""
+        written = self._write(table, rows, table.columns(), table.partition(), cluster=True)
+        self.clear(table, written)
+        self._register(table, written)
+
     def merge(
         self,
         table: Table,

@@ -7,7 +7,7 @@ many tasks. `bind_fields` turns chunks into one row per line.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadrhythm.functions.text import split_csv_line, unquote
+from roadrhythm.functions.text import split_csv_line
 from roadrhythm.operators.joins import join_lookup
 from roadrhythm.schemas import CSV_HEADERS
 from roadrhythm.session import task_count
@@ -69,25 +69,19 @@ def bind_fields(chunks: DataFrame, feed: str) -> DataFrame:
     and the header differ in their number of fields, and otherwise null. Nothing is trimmed.
     """
     headers = CSV_HEADERS[feed]
-    names = F.transform(split_csv_line(F.regexp_replace("header", r"\A\ufeff|\r\z", "")), unquote)
+    names = split_csv_line(F.regexp_replace("header", r"\A\ufeff|\r\z", ""))
     places = F.transform(F.lit(list(headers)), lambda name: F.array_position("names", name) - 1)
     raw = F.col("raw")
     line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    fault = (
-        F.when(F.array_contains("places", -1), "missing_column")
-        .when(F.size("fields") != F.col("width"), "bad_shape")
-    )
-    picked = {
-        column: F.get("fields", F.col("places")[index].cast("int"))
-        for index, column in enumerate(headers.values())
-    }
+    lacks_column, is_misshapen = F.array_contains("places", -1), F.size("fields") != F.col("width")
+    fields = (f"get(fields, places[{i}]) AS {column}" for i, column in enumerate(headers.values()))
     return (
-        chunks.select("file_name", "lines", names.alias("names"))
-        .select("file_name", "lines", places.alias("places"), F.size("names").alias("width"))
+        chunks.withColumn("names", names)
+        .withColumns({"places": places.cast("array<int>"), "width": F.size("names")})
         .select("file_name", "places", "width", F.explode("lines").alias("raw"))
         .where(~raw.isin("", "\r"))
         .withColumn("line", line)
         .withColumn("fields", split_csv_line(F.col("line")))
-        .withColumns({"fault": fault, **picked})
-        .select("file_name", "line", "fault", *(unquote(F.col(c)).alias(c) for c in picked))
+        .withColumn("fault", F.when(lacks_column, "missing_column").when(is_misshapen, "bad_shape"))
+        .selectExpr("file_name", "line", "fault", *fields)
     )

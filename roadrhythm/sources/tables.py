@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrhythm import filesystem
-from roadrhythm.schemas import CSV_HEADERS, MISSING_COUNT_MARKS, OPTIONAL_COLUMNS, TABLES, ddl
+from roadrhythm.schemas import (
+    CSV_HEADERS,
+    LOAD_DATE,
+    MISSING_COUNT_MARKS,
+    OPTIONAL_COLUMNS,
+    TABLES,
+    ddl,
+)
 from roadrhythm.sinks.store import Store
 
 
@@ -67,6 +74,20 @@ def stream_table(
     return reader.parquet(path)
 
 
+def load_date(rows: DataFrame) -> Column:
+    """The date of ``loaded_at``, from the table's partition column if it has one.
+
+    Spark cannot skip Parquet data by a zoneless timestamp, but it does skip partitions.
+    """
+    return F.col(LOAD_DATE) if LOAD_DATE in rows.columns else F.to_date("loaded_at")
+
+
+def loaded_after(rows: DataFrame, moment: str | None) -> Column:
+    """Whether a row was loaded after ``moment``, in a form that skips earlier partitions."""
+    bound = F.lit(moment).cast("timestamp_ntz")
+    return (load_date(rows) >= F.to_date(bound)) & (F.col("loaded_at") > bound)
+
+
 def _require(rows: DataFrame, columns: Iterable[str], path: str) -> None:
     if missing := [column for column in columns if column not in rows.columns]:
         raise MissingColumnError(f"{path} lacks the column(s) {', '.join(missing)}")
@@ -74,8 +95,9 @@ def _require(rows: DataFrame, columns: Iterable[str], path: str) -> None:
 
 def _conform(rows: DataFrame, name: str, path: str) -> DataFrame:
     _require(rows, (column for column in TABLES[name] if column not in OPTIONAL_COLUMNS), path)
-    present = ((column, kind) for column, kind in TABLES[name].items() if column in rows.columns)
-    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in present))
+    kinds = TABLES[name] | {LOAD_DATE: "date"}
+    present = (column for column in kinds if column in rows.columns)
+    return rows.selectExpr(*(f"CAST({column} AS {kinds[column]}) {column}" for column in present))
 
 
 def _typed(header: str, kind: str) -> Column:

@@ -43,11 +43,7 @@ LIVE_FROM = "live_from"
 
 def add_area_hours(store: Store, readings: DataFrame, members: DataFrame) -> None:
     """Add to their areas the readings that neither this nor an earlier batch has brought before."""
-    batch = usable_readings(readings).select(*APPROACH, "ts", "volume")
-    # These rows compress so well that their size on disk would invite a broadcast.
-    seen = store.read(SEEN_READINGS, SEEN_READINGS.partitions_of(batch)).hint("merge")
-    # Unlike a join on column names, subtracting treats two null volumes as equal.
-    fresh = store.append(SEEN_READINGS, batch.subtract(seen))
+    fresh = store.append_unseen(SEEN_READINGS, usable_readings(readings))
     hours = attach_area(sum_by_hour(fresh, ["intersection_id"]), members)
     add_up = summing(["area_id", "hour_start"])
     store.merge(AREA_HOURS, add_up(hours.select(AREA_HOURS.columns().names)), add_up)

@@ -70,9 +70,7 @@ def count_workbooks(store: Store, workbooks: DataFrame, spots: DataFrame) -> Non
     store.append(UNUSABLE_WORKBOOKS, unusable_workbooks(decoded))
 
     touching = work.save(filter_spots(study_passages(typed_passages(decoded)), spots))
-    dates = CORRIDOR_COUNTS.partitions_of(touching)
-    vehicles = touching.select(*CORRIDOR_DAY, "vehicle_id")
-    newcomers = store.append(SEEN_VEHICLES, vehicles.subtract(store.read(SEEN_VEHICLES, dates)))
+    newcomers = store.append_unseen(SEEN_VEHICLES, touching)
     additions = (
         touching.groupBy(*CORRIDOR_DAY)
         .agg(
@@ -82,7 +80,7 @@ def count_workbooks(store: Store, workbooks: DataFrame, spots: DataFrame) -> Non
         .join(newcomers.groupBy(*CORRIDOR_DAY).count(), list(CORRIDOR_DAY), "left")
         .withColumn("vehicles", F.coalesce("count", F.lit(0)))
     )
-    store.merge(CORRIDOR_COUNTS, additions, summing(CORRIDOR_DAY), dates)
+    store.merge(CORRIDOR_COUNTS, additions, summing(CORRIDOR_DAY))
 
 
 def _add_windows(rows: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def test_integers_are_plain_digits(evaluate):
 def test_csv_lines_split_as_pythons_csv_module_does(evaluate):
     very_long = '"' + 'x""' * 9000 + '",1'
     lines = ["a,b", ",", '"",""', '"a,b",c,', '"say ""hi""", x ', 'a"b,c', very_long]
-    fields = evaluate(lambda v: F.transform(text.split_csv_line(v), text.unquote), lines)
+    fields = evaluate(text.split_csv_line, lines)
     assert fields == list(csv.reader(lines))
 
 

@@ -119,6 +119,22 @@ def test_a_rerun_replaces_only_the_chosen_intersections(spark, planted, out):
     assert {row[3] for row in read_report(f"{out}/plan/intersection_id=2")[1:]} == {"0", "1"}
 
 
+def test_an_intersection_that_is_not_registered_is_refused(spark, planted):
+    with pytest.raises(ValueError, match=r"no camera at intersection\(s\) \[3\]"):
+        jobs.intersection_plan(spark, planted, intersection_ids=[2, 3])
+
+
+def test_a_stopped_refresh_leaves_the_old_plans_whole(spark, awkward, out, stop_at_commit):
+    plan = check_sql("repeatable_intersection_plan")
+    with stop_at_commit(2):
+        jobs.intersection_plan_refresh(spark, awkward, out)
+    earlier = run_sql(awkward, plan, {"camera_log": "loaded_at < '2024-03-12'"})
+    assert_same_rows(Store(spark, out).read(refresh.PLANS), earlier)
+    actions = tuples(jobs.intersection_plan_refresh(spark, awkward, out), "action")
+    assert set(actions) == {("created",), ("kept",), ("removed",), ("replaced",)}
+    assert_same_rows(Store(spark, out).read(refresh.PLANS), run_sql(awkward, plan))
+
+
 def test_fewer_than_two_periods_are_refused(spark):
     with pytest.raises(ValueError, match="at least 2"):
         jobs.intersection_plan(spark, "unread", k=1)

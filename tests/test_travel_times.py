@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from roadrhythm.plans.ingest.jobs import probe_workbook_ingest
-from roadrhythm.plans.travel import jobs, readers, trips
+from roadrhythm.plans.travel import backfill, jobs, readers, trips
 from roadrhythm.plans.travel.study import Study
 from roadrhythm.sinks.store import Store
 from roadrhythm.sources.tables import read_table
@@ -82,7 +82,8 @@ def test_a_report_rerun_replaces_its_dates_and_leaves_the_others(spark, tmp_path
     (files / "a.xlsx").write_bytes(passage_workbook(two_mornings))
     (files / "not one.xlsx").write_bytes(b"made-up bytes that are no workbook")
     jobs.travel_time_report(spark, folder, out, str(files))
-    assert read_report(f"{out}/unusable_workbooks")[1:] == [["not one.xlsx", "unreadable"]]
+    unusable = Path(out, "unusable_workbooks.csv").read_text(encoding="utf-8-sig")
+    assert unusable.splitlines() == ["file_name,reason", "not one.xlsx,unreadable"]
     summary = read_report(f"{out}/summary/date=2024-03-04")
     assert [row[1:3] for row in summary[1:]] == [["B", "C"], ["A", "B"]]
 
@@ -108,7 +109,7 @@ def test_a_stopped_backfill_resumes_and_a_date_can_be_redone(spark, tmp_path, ou
         jobs.section_summary(spark, archive(10), out, dates_per_commit=1)
     assert sums(jobs.section_summary(spark, archive(20), out)) == [10, 20, 20]
     assert sums(jobs.section_summary(spark, archive(30), out, [date(2024, 3, 5)])) == [10, 30, 20]
-    stored = Store(spark, out).read(jobs.SUMMARY, ["2024-03-05"])
+    stored = Store(spark, out).read(backfill.SUMMARY, ["2024-03-05"])
     assert [row.section_order for row in stored.collect()] == [0, 1]
 
 
@@ -159,6 +160,13 @@ def test_vehicle_estimates_are_close_for_any_range_of_dates(spark, dataset, out)
     assert_close(readers.estimate_vehicles(stored), passages[passages.date.between(first, last)])
 
 
+def test_sketches_outlive_their_passages_and_are_not_added_twice(spark, tmp_path, out):
+    for days in ([0, 1], [1, 2]):
+        rows = [row for day in days for row in morning(day, [60] * (day + 1))]
+        totals = jobs.approx_reader_vehicles(spark, write_tables(tmp_path, probe_passage=rows), out)
+    assert tuples(totals)[0] == (None, None, 6, 3)
+
+
 def test_congestion_periods_are_a_settled_fit_of_the_slowdowns(spark, dataset):
     profile = expected_frame(dataset, "section_time_of_day_profile").groupby(SECTION)
     curves = {}
