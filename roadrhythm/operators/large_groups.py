@@ -33,8 +33,8 @@ def fit_large_groups(
     keys: Sequence[str],
     order: Sequence[str],
     ks: Sequence[int],
-    repeatable: bool,
-    seed: int,
+    repeatable: bool = False,
+    seed: int = 0,
 ) -> DataFrame:
     """Add ``k``, ``period``, ``periods`` and ``distance`` to a point table.
 

@@ -13,6 +13,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sensor rows compress to a few bytes each, so a small file is already a lot of work.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM would interpret a generated method longer than this instead of compiling it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows plan building severalfold.

@@ -1,9 +1,17 @@
 """What the folder readers share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 
 def source_file_name() -> Column:
     """The name of the file that a row was read from, without Spark's percent-encoding."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every arriving file once, at most ``files_per_batch`` at a time."""
+    # By default, Spark ignores a file whose modification time is a week behind the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

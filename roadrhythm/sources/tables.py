@@ -16,6 +16,7 @@ from roadrhythm.schemas import (
     ddl,
 )
 from roadrhythm.sinks.store import Store
+from roadrhythm.sources.files import file_stream
 
 
 class MissingColumnError(ValueError):
@@ -66,12 +67,9 @@ def stream_table(
         raise FileNotFoundError(f"{folder} has no {name}.parquet to stream from")
     if not filesystem.is_folder(spark, path):
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
         path = f"{literal_folder}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, ddl(TABLES[name]), files_per_batch).parquet(path)
 
 
 def load_date(rows: DataFrame) -> Column:

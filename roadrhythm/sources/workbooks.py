@@ -11,7 +11,7 @@ from roadrhythm.functions.clock import parse_compact_stamp
 from roadrhythm.functions.text import parse_integer
 from roadrhythm.schemas import PASSAGE_HEADERS, PASSAGE_SHEET
 from roadrhythm.session import task_count
-from roadrhythm.sources.files import source_file_name
+from roadrhythm.sources.files import file_stream, source_file_name
 from roadrhythm.sources.tables import read_table, stream_table
 from roadrhythm.sources.xlsx import UnusableWorkbook, read_columns
 
@@ -45,10 +45,8 @@ def stream_workbooks(
     """`read_workbooks` as a stream of arriving files."""
     if not files_dir:
         return stream_table(spark, input_dir, "probe_workbook", files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(files_dir, pathGlobFilter=_XLSX_FILES)
+    reader = file_stream(spark, _BINARY_FILE, files_per_batch)
+    files = reader.load(files_dir, format="binaryFile", pathGlobFilter=_XLSX_FILES)
     return files.select(source_file_name().alias("file_name"), "content")
 
 

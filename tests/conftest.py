@@ -20,6 +20,7 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # This zone skips 02:00 to 03:00 on 2024-03-10, which the test data covers.
         "spark.sql.session.timeZone": "America/New_York",

@@ -13,9 +13,10 @@ def test_options_are_typed_and_default_to_the_jobs_own_values():
     assert (options.start, options.end, options.status_codes) == (time(9, 30), time(11), (1305,))
 
 
-def test_the_help_lists_every_job():
+def test_the_help_and_the_manual_list_every_job():
     overview = cli.build_parser().format_help()
-    assert all(name in overview for name in cli.all_jobs())
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert all(name in overview and f"`{name}`" in manual for name in cli.all_jobs())
 
 
 def test_a_job_with_files_of_its_own_gets_the_output_folder(spark, awkward, out):

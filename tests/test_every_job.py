@@ -1,5 +1,9 @@
 """What holds for all jobs: they agree with their SQL, and they cope with empty input."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from roadrhythm.cli import all_jobs
@@ -9,35 +13,59 @@ from tests.builders import write_tables
 from tests.compare import assert_same_rows, run_sql
 
 JOBS = all_jobs()
+JOBS_WITH_SQL = sorted(JOBS.keys() & sql_files())
 # These take another route when a lookup is too large to broadcast.
-JOBS_WITH_SALTED_JOINS = [
+JOBS_WITH_LOOKUPS = [
     "imputed_volumes",
     "area_features",
     "area_member_fit",
     "linked_area_groups",
     "daily_vehicle_counts",
+    "section_summary",
     "section_outliers",
     "probe_passage_validation",
 ]
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+def run_selected(spark, request) -> Callable[[str, Iterable[str]], dict[str, Future]]:
+    """Run the jobs that this session tests on a folder, several at a time since each is tiny."""
+    calls = (getattr(item, "callspec", None) for item in request.session.items)
+    selected = {call.params.get("name") for call in calls if call}
+
+    def run(folder: str, names: Iterable[str]) -> dict[str, Future]:
+        def result_of(name: str) -> pa.Table:
+            return JOBS[name](spark, folder).toArrow()
+
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(result_of, name) for name in names if name in selected}
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def results(run_selected, dataset) -> dict[str, Future]:
+    return run_selected(dataset, JOBS_WITH_SQL)
+
+
+@pytest.fixture(scope="module")
+def empty_results(run_selected, tmp_path_factory) -> dict[str, Future]:
+    empty = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+    return run_selected(empty, JOBS)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in sql_files()])
-def test_job_agrees_with_its_sql(spark, dataset, name):
+@pytest.mark.parametrize("name", JOBS_WITH_SQL)
+def test_job_agrees_with_its_sql(dataset, results, name):
     expected = run_sql(dataset, check_sql(name))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, dataset), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_SALTED_JOINS)
+@pytest.mark.parametrize("name", JOBS_WITH_LOOKUPS)
 def test_job_needs_no_broadcast_of_its_lookups(spark, awkward, no_broadcast, name):
     assert_same_rows(JOBS[name](spark, awkward), run_sql(awkward, check_sql(name)))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_input_gives_an_empty_result(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+def test_empty_input_gives_an_empty_result(empty_results, name):
+    assert empty_results[name].result().num_rows == 0

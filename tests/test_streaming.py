@@ -1,6 +1,9 @@
 """Streams end with the batch result, whatever the batches, their order and the stops."""
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,7 +11,7 @@ from roadrhythm.plans.ingest.jobs import probe_workbook_ingest
 from roadrhythm.plans.ingest.passages import UNUSABLE_WORKBOOKS
 from roadrhythm.sinks.store import Store
 from roadrhythm.sql_checks import check_sql
-from roadrhythm.streaming import jobs
+from roadrhythm.streaming import cameras, jobs
 from roadrhythm.streaming.runner import LAST_BATCH
 from tests.builders import at, count_row, read_rows, write_file, write_tables
 from tests.compare import assert_same_rows, expected_frame, run_sql, tuples
@@ -66,6 +69,30 @@ def test_a_batch_replayed_after_its_commit_is_skipped(spark, folder, deliver, ou
     assert tuples(jobs.stream_movement_volumes(spark, folder, out), "go_volume") == [(5,)]
 
 
+def test_a_polling_stream_picks_up_new_files_however_old(spark, folder, deliver, tmp_path, out):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while Store(spark, out).notes.get(LAST_BATCH, -1) < number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    rows = [count_row("a", at("2024-03-04 08:00"), 5)]
+    old = tmp_path / "old.parquet"
+    write_file(old, "camera_log", rows)
+    os.utime(old, (10**9, 10**9))
+    deliver("camera_log", rows)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_movement_volumes, spark, folder, out, poll_seconds=1)
+        try:
+            wait_for_batch(0)
+            old.rename(tmp_path / "camera_log.parquet" / old.name)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(Store(spark, out).read(cameras.VOLUMES), "go_volume") == [(10,)]
+
+
 def test_tables_without_their_stream_progress_are_refused(spark, awkward, out):
     store = Store(spark, out)
     with store.transaction():
