@@ -1,9 +1,10 @@
 """Gap filling, scaling and date ranges for many time series at once."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.numbers import share, stable_sum
@@ -12,14 +13,42 @@ from roadrhythm.scratch import materialize
 MOVING_WINDOW_ROWS = 24
 
 
-def centred_window(keys: Sequence[str], order: str, rows: int = MOVING_WINDOW_ROWS) -> WindowSpec:
-    """``rows`` neighbours by position, not by clock. An even window reaches one further back."""
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(-(rows // 2), (rows - 1) // 2)
+@dataclass(frozen=True)
+class MovingWindow:
+    """The ``rows`` neighbours of each row in a series of whole numbers, by position and not clock.
 
+    An even window reaches one row further back than forward. Spark adds up a sliding frame afresh
+    for every row, so each result here is the difference of two running totals instead.
+    """
+
+    keys: Sequence[str]
+    order: str
+    rows: int = MOVING_WINDOW_ROWS
+
+    def sum(self, value: str) -> Column:
+        """The sum of the window's values."""
+        return self._within(F.sum(value))
+
+    def count(self, value: str) -> Column:
+        """How many of the window's values are not null."""
+        return self._within(F.count(value))
+
+    def mean_or_zero(self, value: str) -> Column:
+        """The mean of the window's values, or 0 if it has none."""
+        return F.coalesce(F.try_divide(self.sum(value), self.count(value)), F.lit(0.0))
+
+    def impute(self, value: str) -> Column:
+        """The value, or in a gap the mean of those observed around it. Fills never feed fills."""
+        return F.coalesce(F.col(value).cast("double"), self.mean_or_zero(value))
+
+    def _within(self, aggregate: Column) -> Column:
+        def total_through(offset: int) -> Column:
+            series = Window.partitionBy(*self.keys).orderBy(self.order)
+            so_far = series.rowsBetween(Window.unboundedPreceding, offset)
+            return F.coalesce(aggregate.over(so_far), F.lit(0))
 
-def impute_moving_average(value: str, window: WindowSpec) -> Column:
-    """The value, else the mean of those observed in its window, else 0. Fills never feed fills."""
-    return F.coalesce(F.col(value).cast("double"), F.avg(value).over(window), F.lit(0.0))
+        ahead = (self.rows - 1) // 2
+        return total_through(ahead) - total_through(ahead - self.rows)
 
 
 def value_ranges(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from roadrhythm.functions.clock import SLOT_MINUTES, slot_start
 from roadrhythm.functions.counts import CHANNEL_MOVEMENTS, go_volume, left_volume
 from roadrhythm.operators.joins import fits_broadcast
-from roadrhythm.operators.series import centred_window, impute_moving_average
+from roadrhythm.operators.series import MovingWindow
 from roadrhythm.scratch import materialize
 from roadrhythm.sources.tables import read_table
 
@@ -121,17 +121,17 @@ def dense_volumes(log: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def fill_gaps(dense: DataFrame) -> DataFrame:
     """Fill silent slots with the camera's moving average, or else 0, and name each ``source``."""
-    nearby = centred_window(SERIES, "slot_start")
+    nearby = MovingWindow(SERIES, "slot_start")
     source = (
         F.when(F.col("go_volume").isNotNull(), "observed")
-        .when(F.count("go_volume").over(nearby) > 0, "average")
+        .when(nearby.count("go_volume") > 0, "average")
         .otherwise("zero")
     )
     return dense.select(
         *SLOT,
         "camera_number",
-        impute_moving_average("go_volume", nearby).alias("go_volume"),
-        impute_moving_average("left_volume", nearby).alias("left_volume"),
+        nearby.impute("go_volume").alias("go_volume"),
+        nearby.impute("left_volume").alias("left_volume"),
         source.alias("source"),
     )
 

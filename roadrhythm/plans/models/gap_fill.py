@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadrhythm.functions.clock import day_type
 from roadrhythm.functions.numbers import ratio_if_positive
-from roadrhythm.operators.series import centred_window
+from roadrhythm.operators.series import MovingWindow
 from roadrhythm.plans.intersection.volumes import SERIES, SLOT
 from roadrhythm.sinks.store import Table
 
@@ -44,7 +44,7 @@ def predict_gaps(channels: DataFrame) -> DataFrame:
     median is over one channel's own slots, so its size follows the calendar.
     """
     count = F.when(F.col("volume") >= 0, F.col("volume"))
-    moving_fill = F.avg("volume").over(centred_window(CHANNEL, "slot_start"))
+    moving_fill = MovingWindow(CHANNEL, "slot_start").mean_or_zero("volume")
     # A whole number, so that the sums over cameras do not depend on row order.
     level = F.when(count.isNotNull(), F.ceil(F.avg(count).over(Window.partitionBy(*CHANNEL))))
     activity = ratio_if_positive(_at_other_cameras(count), _at_other_cameras(F.col("level")))
@@ -55,7 +55,7 @@ def predict_gaps(channels: DataFrame) -> DataFrame:
     from_neighbours = F.col("activity") * F.coalesce(in_hour, _median(response))
     usual = F.coalesce(_median(count, "hour", "day_type"), _median(count, "hour"), "moving_fill")
     return (
-        channels.withColumns({"moving_fill": F.coalesce(moving_fill, F.lit(0.0)), "level": level})
+        channels.withColumns({"moving_fill": moving_fill, "level": level})
         .withColumn("activity", F.nullif(activity, F.lit(0.0)))
         .withColumn("response", count / F.col("activity"))
         .withColumns({"day_type": day_type("slot_start"), "hour": F.hour("slot_start")})

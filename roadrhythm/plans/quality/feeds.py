@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.clock import day_type, minute_of_day
 from roadrhythm.functions.numbers import count_distinct_below
-from roadrhythm.operators.series import centred_window
+from roadrhythm.operators.series import MovingWindow
 from roadrhythm.plans.intersection.volumes import SERIES, by_channel, fill_gaps
 from roadrhythm.schemas import COUNTERS
 
@@ -82,14 +82,16 @@ def backtest_fills(dense: DataFrame) -> DataFrame:
     channel = [*SERIES, "movement"]
     volume = F.col("volume")
 
-    def mean_of_others(window: WindowSpec) -> Column:
-        return F.try_divide(F.sum(volume).over(window) - volume, F.count(volume).over(window) - 1)
+    def mean_of_others(total: Column, count: Column) -> Column:
+        return F.try_divide(total - volume, count - 1)
 
+    nearby = MovingWindow(channel, "slot_start")
     similar = Window.partitionBy(*channel, day_type("slot_start"), minute_of_day("slot_start"))
+    profile = mean_of_others(F.sum(volume).over(similar), F.count(volume).over(similar))
     return (
         by_channel(dense)
-        .withColumn("moving", mean_of_others(centred_window(channel, "slot_start")))
-        .withColumn("profile", mean_of_others(similar))
+        .withColumn("moving", mean_of_others(nearby.sum("volume"), nearby.count("volume")))
+        .withColumn("profile", profile)
         .where("moving IS NOT NULL AND profile IS NOT NULL")
         .groupBy(*channel)
         .agg(

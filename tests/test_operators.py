@@ -53,7 +53,7 @@ def test_histogram_statistics_are_exact(spark):
 def test_moving_average_reaches_twelve_back_and_eleven_forward(spark):
     rows = [("gaps", i, None if i in (0, 15, 29) else i) for i in range(30)] + [("silent", 0, None)]
     filled = spark.createDataFrame(rows, "key string, i int, v int").withColumn(
-        "filled", series.impute_moving_average("v", series.centred_window(["key"], "i"))
+        "filled", series.MovingWindow(["key"], "i").impute("v")
     )
     fills = [("gaps", 0, 6.0), ("gaps", 15, 333 / 23), ("gaps", 29, 22.5), ("silent", 0, 0.0)]
     assert tuples(filled.where("NOT v <=> filled"), "key", "i", "filled") == fills
