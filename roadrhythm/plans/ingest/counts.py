@@ -36,7 +36,7 @@ def check_camera_lines(chunks: DataFrame) -> DataFrame:
         "no_camera": F.col("camera_id") == "",
         "bad_count": _has_bad_count(*COUNTERS),
     }
-    return _judge(parsed, "camera_log", faults)
+    return _with_status(parsed, "camera_log", faults)
 
 
 def check_approach_lines(chunks: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def check_approach_lines(chunks: DataFrame) -> DataFrame:
         "bad_key": F.col("intersection_id").isNull() | (F.col("direction") == ""),
         "bad_count": _has_bad_count("volume"),
     }
-    return _judge(parsed, "approach_volume", faults)
+    return _with_status(parsed, "approach_volume", faults)
 
 
 def load_lines(
@@ -113,7 +113,7 @@ def _has_bad_count(*columns: str) -> Column:
     return ~F.concat_ws("\n", *columns, F.lit("")).rlike(rf"\A(?:(?:{count})\n)*+\z")
 
 
-def _judge(fields: DataFrame, feed: str, faults: Mapping[str, Column]) -> DataFrame:
+def _with_status(fields: DataFrame, feed: str, faults: Mapping[str, Column]) -> DataFrame:
     """Give each line the first fault that applies. Good lines keep values, and bad ones text."""
     found = (F.when(applies, fault) for fault, applies in faults.items())
     values = (

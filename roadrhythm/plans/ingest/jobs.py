@@ -68,8 +68,8 @@ def probe_passage_validation(
 ) -> DataFrame:
     """Split the passage archive into clean rows and a quarantine. Returns each file's verdicts."""
     store = Store(spark, output_folder(spark, output_dir))
-    judged = passages.judge_passages(read_table(spark, input_dir, "probe_passage"))
-    passages.split_passages(store, judged)
+    verdicts = passages.check_passages(read_table(spark, input_dir, "probe_passage"))
+    passages.split_passages(store, verdicts)
     return passages.verdicts_by_file(store)
 
 

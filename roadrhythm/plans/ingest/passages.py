@@ -68,7 +68,7 @@ def audit_workbooks(workbooks: DataFrame) -> DataFrame:
     )
 
 
-def judge_passages(passages: DataFrame) -> DataFrame:
+def check_passages(passages: DataFrame) -> DataFrame:
     """Add the parsed times and a ``verdict``: the first fault found, else 'repeat', else 'ok'.
 
     A repeat is a sound row with the vehicle, section and arrival of an earlier sound row. Only the
@@ -98,19 +98,19 @@ def judge_passages(passages: DataFrame) -> DataFrame:
     return marked.select(*passages.columns, *times, verdict.alias("verdict"))
 
 
-def split_passages(store: Store, judged: DataFrame) -> None:
+def split_passages(store: Store, verdicts: DataFrame) -> None:
     """Store the 'ok' passages with parsed times, and all others unchanged with their verdict."""
     with store.transaction():
         store.clear(CLEAN_PASSAGES)
         store.clear(FAULTY_PASSAGES)
-        store.append_checked(CLEAN_PASSAGES, FAULTY_PASSAGES, judged, F.col("verdict") == "ok")
+        store.append_checked(CLEAN_PASSAGES, FAULTY_PASSAGES, verdicts, F.col("verdict") == "ok")
 
 
 def verdicts_by_file(store: Store) -> DataFrame:
     """How many ``passages`` of each file got each verdict, and the ``first_row`` to look at."""
     clean = store.read(CLEAN_PASSAGES).select(*FILE_ORDER, F.lit("ok").alias("verdict"))
-    judged = clean.unionByName(store.read(FAULTY_PASSAGES).select(clean.columns))
-    return judged.groupBy("src_file", "verdict").agg(
+    verdicts = clean.unionByName(store.read(FAULTY_PASSAGES).select(clean.columns))
+    return verdicts.groupBy("src_file", "verdict").agg(
         F.count("*").alias("passages"), F.min("src_row").alias("first_row")
     )
 

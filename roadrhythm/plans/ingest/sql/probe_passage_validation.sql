@@ -11,7 +11,7 @@ WITH checked AS (
         END AS fault
     FROM parsed_passages
 ),
-judged AS (
+verdicts AS (
     SELECT *, coalesce(fault, if(row_number() OVER copies > 1, 'repeat', 'ok')) AS verdict
     FROM checked
     WINDOW copies AS (
@@ -19,5 +19,5 @@ judged AS (
     )
 )
 SELECT src_file, verdict, count(*) AS passages, min(src_row) AS first_row
-FROM judged
+FROM verdicts
 GROUP BY ALL

@@ -100,7 +100,7 @@ def unlisted_sections(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def status_code_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Travel times under each processing code, to judge the effect of reporting on only one."""
+    """Travel times under each processing code, to see the effect of reporting on only one."""
     return network.compare_status_codes(read_table(spark, input_dir, "probe_passage"))
 
 

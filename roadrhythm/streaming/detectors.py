@@ -64,7 +64,7 @@ def is_live(store: Store) -> Column:
 
 
 def update_alerts(store: Store, readings: DataFrame) -> None:
-    """Add a batch to its hours and judge their dates afresh, which also withdraws undone alerts."""
+    """Add a batch to its hours and check their dates afresh, which also withdraws undone alerts."""
     dates = store.merge(LIVE_HOURS, sum_by_hour(readings), summing([*APPROACH, "hour_start"]))
     volume, typical = F.col("volume"), F.col("typical_volume")
     is_high, is_low = volume > typical * ALERT_FACTOR, volume < typical / ALERT_FACTOR
