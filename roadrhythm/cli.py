@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, time
@@ -77,6 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. One that has no files of its own writes its result to a new Parquet folder."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("roadrhythm").setLevel(logging.INFO)
     job = options.pop("job")
     writes_itself = "output_dir" in inspect.signature(job).parameters
     result_dir = None if writes_itself else options.pop("output_dir")

@@ -61,6 +61,9 @@ def publish_file(spark: SparkSession, source: str, target: str) -> None:
     """Rename a finished file into place, taking over from an earlier edition in one step."""
     _, source_location = _locate(spark, source)
     system, target_location = _locate(spark, target)
+    if not system.exists(target_location) and system.rename(source_location, target_location):
+        return
+    # Only Hadoop's second file interface can rename onto an existing file.
     rename_option = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename_option, 1)
     options[0] = rename_option.OVERWRITE

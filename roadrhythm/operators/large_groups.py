@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadrhythm.functions.numbers import COMPARE_DECIMALS, share
 from roadrhythm.operators import numerics
-from roadrhythm.operators.vectors import mean_vectors, squared_distance
+from roadrhythm.operators.vectors import dot_product, mean_vectors, squared_distance
 from roadrhythm.scratch import Workspace, materialize
 from roadrhythm.session import max_task_values
 
@@ -189,16 +189,17 @@ class _BandedFit:
         for `replace_emptied` to make up.
         """
         centre = [*self._model, "centre"]
-        for _ in range(numerics.MAX_ITERATIONS):
+        noise = F.greatest(dot_product("mean", "mean"), F.lit(1.0)) * 10.0**-_NOISE_DECIMALS
+        limit = numerics.REPEATABLE_ITERATIONS if self._repeatable else numerics.SEEDED_ITERATIONS
+        for _ in range(limit):
             means = mean_vectors(self._assign(centres), centre, "new_mean")
             moved = centres.join(means, centre, "left" if self._repeatable else "inner").select(
                 *centre,
                 F.coalesce("new_mean", "mean").alias("mean"),
-                squared_distance("new_mean", "mean").alias("step"),
+                (squared_distance("new_mean", "mean") > noise).alias("is_moving"),
             )
-            is_moving = F.col("step") > 10.0**-_NOISE_DECIMALS
-            moved, found = self._work.save_and_measure(moved, moving=F.count_if(is_moving))
-            centres = moved.drop("step")
+            moved, found = self._work.save_and_measure(moved, moving=F.count_if("is_moving"))
+            centres = moved.drop("is_moving")
             if not found["moving"]:
                 break
         return centres

@@ -10,7 +10,10 @@ import pyarrow as pa
 
 from roadrhythm.functions.numbers import COMPARE_DECIMALS
 
-MAX_ITERATIONS = 300
+# The repeatable fit stops here by definition. The seeded fit runs until it settles, and its bound
+# only guards against a cycle caused by float noise.
+REPEATABLE_ITERATIONS = 300
+SEEDED_ITERATIONS = 5_000
 RESTARTS = 10
 _TRIES_PER_CENTRE = 3
 
@@ -53,7 +56,7 @@ def farthest_first_kmeans(points: np.ndarray, k: int) -> np.ndarray:
             break
         centres = np.vstack([centres, points[gaps.argmax()]])
     labels = None
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(REPEATABLE_ITERATIONS):
         nearest = squared_distances(centres, points).round(COMPARE_DECIMALS).argmin(axis=0)
         if np.array_equal(nearest, labels):
             break
@@ -147,7 +150,7 @@ def _best_lloyd_run(points: np.ndarray, weights: np.ndarray, centres: np.ndarray
     labels = np.full((runs, len(points)), -1)
     costs, active = np.zeros(runs), np.arange(runs)
     clusters = np.arange(k)[:, None]
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(SEEDED_ITERATIONS):
         distances = _distances_per_run(points, centres)
         nearest, gaps = distances.argmin(axis=1), distances.min(axis=1)
         for run, empty in np.argwhere(~(nearest[:, None] == clusters).any(axis=2)):

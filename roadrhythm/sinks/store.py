@@ -11,6 +11,7 @@ A store has one writer at a time. It never deletes; see `Store.superseded_folder
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from roadrhythm import filesystem
 from roadrhythm.scratch import Workspace
 
+_log = logging.getLogger(__name__)
+
 _UNPARTITIONED = "all"
 # Up to this many partitions, a file from every task in each costs less than another shuffle.
 _FILES_PER_TASK = 8
@@ -113,6 +116,7 @@ class Store:
             raise
         finally:
             self._work = None
+        _log.info("Committed version %s of %s", self._state["version"], self.path)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return their stored copy."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrhythm import filesystem
+from roadrhythm.functions.clock import parse_compact_stamp
 from roadrhythm.schemas import (
     CSV_HEADERS,
     LOAD_DATE,
@@ -103,7 +104,8 @@ def _typed(header: str, kind: str) -> Column:
     if kind == "string":
         return text
     if kind == "timestamp_ntz":
-        value = F.replace(text, F.lit("/"), F.lit("-")).try_cast(kind)
+        dashed = F.replace(text, F.lit("/"), F.lit("-"))
+        value = F.coalesce(dashed.try_cast(kind), parse_compact_stamp(text))
     else:
         # Spreadsheet tools write a column of whole numbers as 12.0 once it has a gap.
         value = F.coalesce(text.try_cast(kind), F.regexp_replace(text, r"\.0+$", "").try_cast(kind))

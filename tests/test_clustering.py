@@ -104,6 +104,13 @@ def test_a_seeded_fit_across_tasks_is_settled_and_tight(spark, configure):
         assert (group.distance**2).sum() <= 1.1 * brute_force.least_spread(groups[key], 4) + 1e-9
 
 
+def test_a_fit_across_tasks_ends_on_huge_coordinates(spark, configure):
+    points = np.tile([[1e12 / 3, 0.1], [-1e12 / 7, 0.7]], (150, 1))
+    configure(MAX_TASK_VALUES, 400)
+    fitted = kmeans_by_group(point_table(spark, {"huge": points}), ["key"], ["i"], [3])
+    assert tuples(fitted, "i", "period", "periods") == [(i, i % 2, 2) for i in range(300)]
+
+
 @pytest.mark.parametrize("task_values", [10**6, 4000])
 def test_probes_estimate_the_mean_silhouette(spark, configure, task_values):
     configure(MAX_TASK_VALUES, task_values)

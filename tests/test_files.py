@@ -14,7 +14,7 @@ from roadrhythm.sinks.csv_reports import write_csv_per_group
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources.tables import MissingColumnError, read_table
 from roadrhythm.sources.xlsx import UnusableWorkbook, read_columns
-from tests.builders import RawCell, read_report, read_rows, workbook, write_csv, write_tables
+from tests.builders import RawCell, at, read_report, read_rows, workbook, write_csv, write_tables
 from tests.compare import assert_same_rows, tuples
 
 NUMBERS = Table("numbers", "id bigint", partition_by="id % 2")
@@ -74,6 +74,22 @@ def test_an_export_may_mark_gaps_but_not_hold_nonsense(spark, tmp_path):
         read_table(spark, str(tmp_path), "camera_master").collect()
 
 
+def test_an_export_may_write_its_times_in_any_common_way(spark, tmp_path):
+    forms = ["2024-03-10 02:30:00.0", "2024/03/10 02:30", "2024-03-10T02:30:00", "20240310023000"]
+    lines = [[form, 1, "N", 5] for form in forms]
+    write_csv(tmp_path / "approach_volume.csv", [list(CSV_HEADERS["approach_volume"]), *lines])
+    readings = read_table(spark, str(tmp_path), "approach_volume")
+    assert tuples(readings, "ts") == [(at("2024-03-10 02:30"),)] * len(forms)
+
+
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "area_map.csv").mkdir()
+    write_csv(tmp_path / "area_map.csv/1.csv", [["CRSRD_ID", "SA"], [1, 10]])
+    write_csv(tmp_path / "area_map.csv/2.csv", [["SA", "CRSRD_ID"], [20, 2]])
+    with pytest.raises(Exception, match="header does not conform"):
+        read_table(spark, str(tmp_path), "area_map").collect()
+
+
 def test_workbook_cells_read_as_the_text_a_person_sees():
     cells = {
         "<c><v>2.0240316090107E+13</v></c>": "20240316090107",
@@ -162,6 +178,11 @@ def test_a_workspace_lives_in_the_shared_folder_and_cleans_up_only_itself(spark)
     assert shared.exists() and not own.exists()
 
 
+def test_the_sessions_checkpoint_folder_is_used_when_it_names_one():
+    session = SimpleNamespace(sparkContext=None, conf={scratch.CHECKPOINT_SETTING: "hdfs:///work"})
+    assert scratch.shared_folder(session) == "hdfs:///work"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

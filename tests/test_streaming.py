@@ -93,6 +93,14 @@ def test_a_polling_stream_picks_up_new_files_however_old(spark, folder, deliver,
     assert tuples(Store(spark, out).read(cameras.VOLUMES), "go_volume") == [(10,)]
 
 
+def test_a_table_partitioned_by_load_date_streams_too(spark, folder, tmp_path, out):
+    for day in (4, 5):
+        path = tmp_path / f"camera_log.parquet/load_date=2024-03-0{day}/0.parquet"
+        write_file(path, "camera_log", [count_row("a", at("2024-03-04 08:00"), day)])
+        volumes = jobs.stream_movement_volumes(spark, folder, out)
+    assert tuples(volumes, "go_volume") == [(9,)]
+
+
 def test_tables_without_their_stream_progress_are_refused(spark, awkward, out):
     store = Store(spark, out)
     with store.transaction():
