@@ -26,6 +26,7 @@ OPTIONS = {
     "input_dir": {"required": True, "help": "folder of input tables"},
     "output_dir": {"help": "folder to write to; without it the job is a trial run"},
     "files_dir": {"help": "folder of delivered files, instead of the input folder's table of them"},
+    "profile_dir": {"help": "stored typical days to plan from, instead of the readings"},
     "intersection_ids": {"type": int, "nargs": "+", "help": "only these intersections"},
     "k": {"type": int, "help": "number of periods"},
     "k_stop": {"type": int, "help": "exclusive bound on the numbers of periods tried"},
@@ -44,9 +45,7 @@ OPTIONS = {
 def stored_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Show or export one table, such as a quarantine, from the output folder of another job."""
     store = Store(spark, input_dir)
-    if found := store.find(table):
-        return store.read(found)
-    raise FileNotFoundError(f"{input_dir} has no table named {table}")
+    return store.read(store.require(table))
 
 
 def all_jobs() -> dict[str, Job]:

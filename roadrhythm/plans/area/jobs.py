@@ -8,23 +8,30 @@ from roadrhythm.operators.vectors import dot_product
 from roadrhythm.plans.area import demand, membership, periods, profiles
 from roadrhythm.plans.area.periods import K_STOP, SLOT
 from roadrhythm.plans.area.profiles import APPROACH, AREA, CELL
+from roadrhythm.plans.ingest import incremental
 from roadrhythm.plans.intersection import jobs as intersection_jobs
 from roadrhythm.plans.intersection.volumes import select_cameras
 from roadrhythm.scratch import materialize, output_folder
 from roadrhythm.session import run_together
 from roadrhythm.sinks.csv_reports import as_fields, write_csv_per_group, write_spreadsheet_csv
+from roadrhythm.sinks.store import Store
 from roadrhythm.sources.tables import read_table
 
 
 def area_plan(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, k_stop: int = K_STOP
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    k_stop: int = K_STOP,
+    profile_dir: str | None = None,
 ) -> DataFrame:
     """Plan one hourly schedule per area, choosing the method and number of periods that fit best.
 
-    Writes all plans to ``area_plan.csv`` and each area's choice to ``area_models.csv``.
+    Writes all plans to ``area_plan.csv`` and each area's choice to ``area_models.csv``. With
+    ``profile_dir``, the output of `typical_profile_incremental`, no reading is read again.
     """
     periods.period_counts(k_stop)
-    plan = materialize(periods.best_plans(_points(spark, input_dir), k_stop))
+    plan = materialize(periods.best_plans(_points(spark, input_dir, profile_dir), k_stop))
     choices = plan.select(*AREA, "method", "k", "score").distinct()
     folder = output_folder(spark, output_dir)
     slot = [*AREA, *SLOT]
@@ -172,10 +179,15 @@ def _hourly(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiles.sum_by_hour(read_table(spark, input_dir, "approach_volume"))
 
 
-def _channels(spark: SparkSession, input_dir: str) -> DataFrame:
-    readings = read_table(spark, input_dir, "approach_volume")
-    return profiles.channel_curves(readings, _members(spark, input_dir))
+def _channels(spark: SparkSession, input_dir: str, profile_dir: str | None = None) -> DataFrame:
+    if profile_dir is None:
+        typical = profiles.typical_by_approach(read_table(spark, input_dir, "approach_volume"))
+    else:
+        store = Store(spark, profile_dir)
+        store.require(incremental.MONTHLY_PROFILE.name)
+        typical = incremental.stored_profile(store)
+    return profiles.channel_curves(typical, _members(spark, input_dir))
 
 
-def _points(spark: SparkSession, input_dir: str) -> DataFrame:
-    return periods.slot_points(periods.feature_curves(_channels(spark, input_dir)))
+def _points(spark: SparkSession, input_dir: str, profile_dir: str | None = None) -> DataFrame:
+    return periods.slot_points(periods.feature_curves(_channels(spark, input_dir, profile_dir)))

@@ -79,16 +79,19 @@ def intersection_curves(hourly: DataFrame) -> DataFrame:
     )
 
 
-def channel_curves(readings: DataFrame, members: DataFrame) -> DataFrame:
+def typical_by_approach(readings: DataFrame) -> DataFrame:
+    """`typical_hours` straight from readings, partitioned as `channel_curves` needs it."""
+    # An approach has one row per calendar hour, so one shuffle can serve both aggregations.
+    return typical_hours(sum_by_hour(readings).repartition(*APPROACH))
+
+
+def channel_curves(typical: DataFrame, members: DataFrame) -> DataFrame:
     """One stored row per area and channel, with its 72 mean ``volumes``; null where unseen.
 
     An area that keeps growing gains rows, not width, so no later step needs it in one piece.
     """
     volumes = collect_curve(curve_slot(), F.col("mean_volume")).alias("volumes")
-    # An approach has one row per calendar hour, so one shuffle can serve both aggregations.
-    hourly = sum_by_hour(readings).repartition(*APPROACH)
-    curves = typical_hours(hourly).groupBy(*APPROACH).agg(volumes)
-    return materialize(attach_area(curves, members))
+    return materialize(attach_area(typical.groupBy(*APPROACH).agg(volumes), members))
 
 
 def area_totals(channels: DataFrame) -> DataFrame:

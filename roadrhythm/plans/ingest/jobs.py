@@ -78,7 +78,7 @@ def camera_log_upsert(
 ) -> DataFrame:
     """Merge new and corrected counts into the log, leaving one row per camera and time."""
     store = Store(spark, output_folder(spark, output_dir))
-    if not store.find(counts.CURRENT_LOG.name):
+    if not store.has(counts.CURRENT_LOG.name):
         counts.start_current_log(store, read_table(spark, input_dir, "camera_log"))
     counts.merge_into_current_log(store, read_deliveries(spark, input_dir, "camera_log", files_dir))
     logged, delivered = F.col("logged_rows"), F.col("delivered_rows")

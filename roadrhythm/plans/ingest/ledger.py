@@ -22,7 +22,7 @@ def record_files(store: Store, files: DataFrame) -> None:
 def load_once(store: Store, files: DataFrame, load: Callable[[DataFrame], None]) -> None:
     """Call ``load`` on the unseen files, if any, and commit its writes along with their names."""
     unseen = unseen_files(store, files)
-    if store.find(LOADED_FILES.name) and unseen.isEmpty():
+    if store.has(LOADED_FILES.name) and unseen.isEmpty():
         return
     with store.transaction():
         load(unseen)

@@ -39,7 +39,7 @@ def merge_cameras(store: Store, master: DataFrame, chunks: DataFrame) -> None:
 
     def load(unseen: DataFrame) -> None:
         work = store.workspace
-        stored = store.read(CAMERAS) if store.find(CAMERAS.name) else _latest_entries(master)
+        stored = store.read(CAMERAS) if store.has(CAMERAS.name) else _latest_entries(master)
         lines = work.save(_check_lines(unseen, "camera_master", ["intersection_id"]).drop("line"))
         is_good = F.col("status") == "ok"
         merged = work.save(_move_cameras(stored, lines.where(is_good).drop("status")))
@@ -57,7 +57,7 @@ def merge_areas(store: Store, area_map: DataFrame, chunks: DataFrame) -> None:
     def load(unseen: DataFrame) -> None:
         work = store.workspace
         seed = memberships(area_map).withColumn("file_name", F.lit(None).cast("string"))
-        stored = store.read(AREAS) if store.find(AREAS.name) else seed
+        stored = store.read(AREAS) if store.has(AREAS.name) else seed
         lines = work.save(_check_lines(unseen, "area_map", ["intersection_id", "area_id"]))
         is_good, action = F.col("status") == "ok", F.col("action")
         delivered = lines.where(is_good).select(stored.columns)

@@ -1,5 +1,7 @@
 """Entry points for the models. The output folder is a `Store` of parameters and ``errors``."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +55,17 @@ def hourly_volume_forecast(
     return predictions
 
 
+def coming_week_volumes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast every approach's hours in the seven days after the latest reading."""
+    hourly = materialize(sum_by_hour(read_table(spark, input_dir, "approach_volume")))
+    store = Store(spark, output_folder(spark, output_dir))
+    volume_forecast.train(store, hourly)
+    next_day = latest_week_start(hourly, "date") + timedelta(weeks=1)
+    return volume_forecast.forecast_week(store, next_day)
+
+
 def section_travel_time_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -6,9 +6,12 @@ which also covers hours that the approach has never reported. What an intersecti
 comes from the network, and an approach with no history is taken to be a small one.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadrhythm.functions.clock import day_type
 from roadrhythm.functions.numbers import share, stable_sum
 from roadrhythm.operators.quantiles import overall_quantile
 from roadrhythm.plans.area.profiles import APPROACH, CELL
@@ -78,3 +81,15 @@ def forecast(store: Store, hours: DataFrame) -> DataFrame:
             F.coalesce(blended, pooled).alias("predicted"),
         )
     )
+
+
+def forecast_week(store: Store, first_day: date) -> DataFrame:
+    """The forecast for every known approach in each of the 168 hours from ``first_day`` on."""
+    step = F.col("step")
+    hours = (
+        store.read(LEVELS)
+        .select(*APPROACH, F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1))).alias("step"))
+        .withColumn("date", F.date_add(F.lit(first_day), F.floor(step / 24).cast("int")))
+        .withColumns({"hour": step % 24, "day_type": day_type("date")})
+    )
+    return forecast(store, hours).select(*APPROACH, "date", "hour", "predicted")

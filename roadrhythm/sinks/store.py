@@ -85,10 +85,15 @@ class Store:
         self._require_transaction()
         return self._work
 
-    def find(self, name: str) -> Table | None:
-        """The table of that name, for reading, if it was ever written."""
-        entry = self._state["tables"].get(name)
-        return Table(name, entry["schema"]) if entry else None
+    def has(self, name: str) -> bool:
+        """Whether a table of that name was ever written."""
+        return name in self._state["tables"]
+
+    def require(self, name: str) -> Table:
+        """The table of that name, for reading. It must have been written."""
+        if not self.has(name):
+            raise FileNotFoundError(f"{self.path} has no table named {name}")
+        return Table(name, self._state["tables"][name]["schema"])
 
     def partitions(self, table: Table) -> list[str]:
         """The names of a table's current partitions."""

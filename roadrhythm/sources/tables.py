@@ -36,8 +36,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if filesystem.exists(spark, f"{path}.csv"):
         return read_headed_csv(spark, f"{path}.csv", name)
     store = Store(spark, path)
-    if table := store.find(name):
-        return _conform(store.read(table), name, path)
+    if store.has(name):
+        return _conform(store.read(store.require(name)), name, path)
     raise FileNotFoundError(f"{folder} has no table named {name}")
 
 

@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 
 from roadrhythm.plans.area import jobs
+from roadrhythm.plans.ingest.jobs import typical_profile_incremental
 from tests import brute_force
-from tests.builders import at, read_report, write_tables
+from tests.builders import at, read_report, read_rows, write_tables
 from tests.compare import assert_same_rows, expected_frame, tuples
 
 SLOT = ["day_type", "hour"]
@@ -188,6 +189,15 @@ def test_planted_periods_are_found_and_a_rerun_replaces_the_file(spark, tmp_path
     assert {path.name for path in Path(out).glob("[!.]*")} == {"area_plan.csv", "area_models.csv"}
 
 
+def test_the_stored_profile_gives_the_same_plan_without_the_readings(spark, awkward, tmp_path, out):
+    map_only = write_tables(tmp_path, area_map=read_rows(awkward, "area_map"))
+    with pytest.raises(FileNotFoundError, match="no table named monthly_profile"):
+        jobs.area_plan(spark, map_only, profile_dir=out)
+    typical_profile_incremental(spark, awkward, out)
+    from_profile = jobs.area_plan(spark, map_only, profile_dir=out)
+    assert_same_rows(from_profile, jobs.area_plan(spark, awkward))
+
+
 def test_a_bound_that_leaves_no_candidate_is_refused(spark):
     with pytest.raises(ValueError, match="must be above 3"):
         jobs.area_plan(spark, "unread", k_stop=3)

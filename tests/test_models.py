@@ -74,6 +74,17 @@ def test_the_test_weeks_volumes_never_reach_a_forecast(spark, awkward, tmp_path)
     assert tuples(altered.drop("actual")) == tuples(original.drop("actual"))
 
 
+def test_the_coming_week_gets_the_forecast_that_was_tested_on_it(spark, sample, tmp_path):
+    readings = read_rows(sample, "approach_volume")
+    history = [row for row in readings if row["ts"] and row["ts"] < TEST_WEEK]
+    coming = jobs.coming_week_volumes(spark, write_tables(tmp_path, approach_volume=history))
+    approaches = coming.groupBy("intersection_id", "direction").count()
+    assert set(tuples(approaches, "count")) == {(168,)}
+    tested = jobs.hourly_volume_forecast(spark, sample).join(approaches, approaches.columns[:2])
+    reported = coming.join(tested, coming.columns[:4], "left_semi")
+    assert_same_rows(reported, tested.select(coming.columns))
+
+
 def test_the_test_weeks_times_never_reach_a_prediction(spark, awkward, tmp_path):
     rows = read_rows(awkward, "probe_passage")
     for row in rows:
