@@ -19,6 +19,12 @@ class Ragged:
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def stack(cls, *parts: "Ragged") -> "Ragged":
+        """The rows of one or more parts, in order."""
+        sizes = np.concatenate([part.sizes for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(sizes))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -34,6 +40,12 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.sizes)
 
+    def take(self, rows: np.ndarray) -> "Ragged":
+        """The given rows, in the given order."""
+        starts = self.offsets[rows]
+        sizes = self.offsets[rows + 1] - starts
+        return Ragged(self.values[ranges(starts, sizes)], offsets_of(sizes))
+
     def tally(self) -> tuple["Ragged", np.ndarray]:
         """Each row's distinct values in ascending order, and how often each of them occurs."""
         ordered = Ragged(self.values.copy(), self.offsets)
@@ -92,6 +104,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Log-odds as probabilities, without overflow."""
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 def bounded_spans(sizes: np.ndarray, max_size: int, max_rows: int) -> Iterator[slice]:
     """Consecutive rows within both bounds. A row beyond ``max_size`` comes alone."""
     offsets, start = offsets_of(sizes), 0

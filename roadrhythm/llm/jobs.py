@@ -1,11 +1,25 @@
 """The corpus operators with their production settings, over the tables of an input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadrhythm.llm import language, line_dedup, mixing, packing, tokens
-from roadrhythm.llm.tables import read_documents
+from roadrhythm.llm import (
+    jaccard,
+    language,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    search,
+    templates,
+    tokens,
+    toxicity,
+)
+from roadrhythm.llm.tables import read_documents, read_pages, read_training_labels
 from roadrhythm.llm.training import is_held_out
 
+QUERY_SPACING = 50
+
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict the language of every document, learning from those that are not held out."""
@@ -29,7 +43,47 @@ def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
     return packing.pack_pieces(tokens.tokenize_pieces(docs, keep_ids=False))
 
 
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = templates.extract_main_text(read_pages(spark, input_dir))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Search the corpus with the whole text of every fiftieth document, and keep its ten best hits.
+
+    A document is in the corpus that it searches, so it is normally its own first hit.
+    """
+    docs = read_documents(spark, input_dir)
+    queries = docs.where(F.col("doc_id") % QUERY_SPACING == 0)
+    return search.search(search.build_index(docs), queries.selectExpr("doc_id AS query_id", "text"))
+
+
+def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document its class of near duplicates and its number of links."""
+    return jaccard.jaccard_join(read_documents(spark, input_dir))
+
+
+def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score the quality of every document, learning from the labels that are not held out."""
+    docs = read_documents(spark, input_dir)
+    network = quality.fit_quality(docs, read_training_labels(spark, input_dir, "quality"))
+    return _verdicts(docs, quality.quality_score(network), quality.THRESHOLD)
+
+
 def source_mix_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document its place in an even mix that thins the dominant sources."""
     docs = read_documents(spark, input_dir)
     return mixing.schedule_blocks(docs, mixing.tempered_weights(docs))
+
+
+def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score the toxicity of every document, learning from the labels that are not held out."""
+    docs = read_documents(spark, input_dir)
+    model = toxicity.fit_toxicity(docs, read_training_labels(spark, input_dir, "toxic"))
+    return _verdicts(docs, toxicity.toxicity_score(model), toxicity.THRESHOLD)
+
+
+def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

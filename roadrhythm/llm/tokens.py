@@ -1,5 +1,6 @@
 """Turn texts into token ids and cut them into pieces that fit a training sequence."""
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -17,11 +18,15 @@ from roadrhythm.llm.columns import whole_text
 
 SEQUENCE_TOKENS = 2048
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-MAX_REMEMBERED_WORDS = 1_000_000
 
-_SLICE_BYTES = 1 << 22
 _ID = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+# Words are pooled over this much text, and each distinct one is encoded once.
+_POOL_BYTES = 48 << 20
+_WORDS_PER_CALL = 1024
+_LATIN_LETTERS = "".join(chr(code) for code in range(256) if chr(code).isalpha())
+_STOPS = ".,;:!?"
+_PROBE = " It's a\ttest,  of\nÉlan... and (x2) STRAßE?! a.b 3.14, Σίσυφος 東京。 "
 
 
 def tokenize_pieces(
@@ -42,18 +47,19 @@ def tokenize_pieces(
     needs. It defaults to `DEFAULT_TOKENIZER` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    settings = json.loads(path.read_bytes()) | {"truncation": None, "padding": None}
+    definition, lean_definition = json.dumps(settings), json.dumps(_without_splitting(settings))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_str(definition.value))
+        encoder = _Encoder(Tokenizer.from_str(definition), Tokenizer.from_str(lean_definition))
         for batch in batches:
-            for span in text_spans(batch["text"], _SLICE_BYTES):
-                ids = encoder.encode(batch["text"][span])
-                pieces = _cut(batch["doc_id"][span], ids, max_tokens, end_id)
-                yield pieces if keep_ids else pieces.drop_columns("ids")
+            for pool in text_spans(batch["text"], _POOL_BYTES):
+                for span, ids in encoder.encode(batch["text"][pool]):
+                    pieces = _cut(batch["doc_id"][pool][span], ids, max_tokens, end_id)
+                    yield pieces if keep_ids else pieces.drop_columns("ids")
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(tokenize, _PIECES + ", ids array<int>" * keep_ids)
+    return texts.mapInArrow(tokenize, f"{_PIECES}, ids array<int>" if keep_ids else _PIECES)
 
 
 def _cut(doc_ids: pa.Array, ids: Ragged, max_tokens: int, end_id: int) -> pa.RecordBatch:
@@ -74,52 +80,67 @@ def _cut(doc_ids: pa.Array, ids: Ragged, max_tokens: int, end_id: int) -> pa.Rec
     )
 
 
+def _without_splitting(settings: dict) -> dict:
+    """A tokenizer's settings less the steps that do nothing to a lone lower-case word."""
+    steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    kept = {"type": "Sequence", "pretokenizers": [s for s in steps if s["type"] != "Split"]}
+    return settings | {"normalizer": None, "added_tokens": [], "pre_tokenizer": kept}
+
+
 class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it drops the white space between words.
+    """Gives the ids of whole texts, by a shortcut where the tokenizer allows it.
 
-    The ids are those of encoding each text whole, which is what any other tokenizer does here.
+    A tokenizer that lower-cases and splits at white space and punctuation treats a word alike
+    wherever it stands, so each distinct word is encoded once. Any tokenizer for which that changes
+    the ids of a probe text encodes every text whole instead.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        splitter = tokenizer.pre_tokenizer
-        parts = splitter.pre_tokenize_str(" a b\n\tc , . 1 2 ") if splitter else []
-        self._by_word = [part for part, _ in parts] == list("abc,.12")
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text."""
-        if not self._by_word:
-            encodings = (
-                self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts
-            )
-            rows = [np.array(encoding.ids, _ID) for encoding in encodings]
-            return Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        spelled, used = self._spell(words.dictionary), words.indices.to_numpy()
-        sizes = spelled.sizes[used]
-        ids = spelled.values[ranges(spelled.offsets[used], sizes)]
-        return Ragged(ids, offsets_of(sizes)[split.offsets.to_numpy()])
-
-    def _spell(self, distinct_words: pa.Array) -> Ragged:
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct_words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), 1024):
-            self._learn(new[start : start + 1024])
-        spellings = list(map(self._known.__getitem__, words))
-        sizes = np.fromiter(map(len, spellings), np.int64, len(words)) // _ID.itemsize
-        return Ragged(np.frombuffer(b"".join(spellings), _ID), offsets_of(sizes))
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
+    def __init__(self, tokenizer: Tokenizer, lean: Tokenizer):
+        self._tokenizer, self._lean = tokenizer, lean
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([_PROBE, *added])])
+        (_, expected), (_, found) = *self._whole(probe), *self._by_word(probe)
+        self._allows_shortcut = np.array_equal(found.values, expected.values)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        """The ids of the texts, a few texts at a time."""
+        return self._by_word(texts) if self._allows_shortcut else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        for span in text_spans(texts):
+            rows = [
+                np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, _ID)
+                for text in texts[span].to_pylist()
+            ]
+            yield span, Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
+
+    def _by_word(self, texts: pa.Array) -> Iterator[tuple[slice, Ragged]]:
+        spans = list(text_spans(texts))
+        splits = [pc.ascii_split_whitespace(texts[span]) for span in spans]
+        words = pa.chunked_array([split.flatten() for split in splits]).dictionary_encode().chunks
+        spellings = self._spell(words[0].dictionary)
+        for span, split, used in zip(spans, splits, words, strict=True):
+            ids = spellings.take(used.indices.to_numpy())
+            yield span, Ragged(ids.values, ids.offsets[split.offsets.to_numpy()])
+
+    def _spell(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words. Most are a plain stem and some stops, and share these."""
+        is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{_STOPS}]*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _STOPS)), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words)
+        stems, rests = stems.dictionary_encode(), rests.dictionary_encode()
+        parts = Ragged.stack(
+            *_encode_each(self._lean, stems.dictionary),
+            *_encode_each(self._tokenizer, rests.dictionary),
         )
-        ids = np.array(encoding.ids, _ID).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
-        spans = map(slice, edges[:-1].tolist(), edges[1:].tolist())
-        self._known.update(zip(words, map(ids.__getitem__, spans), strict=True))
+        pairs = np.column_stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)])
+        ids = parts.take(pairs.ravel())
+        return Ragged(ids.values, ids.offsets[::2])
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> Iterator[Ragged]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+        yield Ragged(np.array(encoding.ids, _ID), offsets)

@@ -3,6 +3,8 @@
 from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +65,15 @@ def labelled_sample(
         else:
             surplus.append(row)
     return texts.where(f"draw NOT IN ({', '.join(map(str, surplus))})") if surplus else texts
+
+
+def collect_sample(
+    docs: DataFrame, labels: DataFrame, bounds: SampleBounds
+) -> tuple[pa.Array, np.ndarray]:
+    """The texts and 0/1 labels of `labelled_sample` in memory, for a step-by-step optimiser."""
+    with Workspace(docs.sparkSession) as work:
+        rows = labelled_sample(work, docs, labels, bounds).toArrow().sort_by("draw")
+    marks = rows["label"].to_numpy()
+    if not np.isin(marks, (0, 1)).all():
+        raise ValueError("Labels must be 0 or 1")
+    return rows["text"].combine_chunks(), marks.astype(int)

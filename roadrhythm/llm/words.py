@@ -3,6 +3,8 @@
 A word is a run of letters, marks and digits of any script, in lower case.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +19,18 @@ _IS_WORD_BYTE = np.array([code > 127 or chr(code).isalnum() for code in range(25
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def hash_words(texts: pa.Array) -> Ragged:
+@dataclass(frozen=True)
+class Words(Ragged):
+    """The hashes of each text's words, with the first eight bytes of each word as ``heads``."""
+
+    heads: np.ndarray
+
+    def stems(self, size: int) -> np.ndarray:
+        """A hash of each word's first ``size`` bytes, which its inflected forms share."""
+        return (self.heads & _FIRST_BYTES[size]) * STEP
+
+
+def hash_words(texts: pa.Array) -> Words:
     """The words of each text, in order."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
     # The padding ends each text's last word, and lets any word be read eight bytes at a time.
@@ -26,14 +39,14 @@ def hash_words(texts: pa.Array) -> Ragged:
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     eights = np.ndarray(max(len(text.values) - 7, 0), "<u8", text.values, strides=(1,))
 
-    hashes = scramble(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
-    long = np.flatnonzero(lengths > 8)
+    heads = eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    hashes, long = scramble(heads), np.flatnonzero(lengths > 8)
     parts = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, parts), 8 * ranges(np.ones_like(parts), parts)
     tails = eights[starts[word] + skipped] & _FIRST_BYTES[np.minimum(lengths[word] - skipped, 8)]
     tails = scramble(tails + skipped.astype(np.uint64) * STEP)
     hashes[long] += Ragged(tails, offsets_of(parts)).sums()
-    return Ragged(hashes, np.searchsorted(starts, text.offsets))
+    return Words(hashes, np.searchsorted(starts, text.offsets), heads)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
