@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, time
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,16 +49,21 @@ def stored_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     return store.read(store.require(table))
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of every ``jobs`` module, by name."""
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of some ``jobs`` modules, by name."""
     return {
         name: job
-        for module in (intersection, area, travel, ingest, quality, models, streaming)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
+def all_jobs() -> dict[str, Job]:
+    """Every traffic job, by name."""
+    return jobs_of(intersection, area, travel, ingest, quality, models, streaming)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose commands and help texts come from the jobs themselves."""
     parser = argparse.ArgumentParser(prog="roadrhythm", description="Road-traffic jobs on Spark.")
