@@ -31,6 +31,7 @@ _STEP = np.uint32(0x9E3779B1)
 # How many n-grams' rows of a table are held at once.
 _GATHER_ROWS = 1 << 15
 _FIT_TASKS = 8
+_KERNEL_STEP = 2.0**-19
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,13 @@ class _Landmarks:
         return cls(row_of_gram, holders, _unit_scale(np.array([len(row) for row in grams])))
 
     def kernel(self, texts: pa.Array) -> np.ndarray:
-        """The kernel of each text with each landmark."""
+        """The kernel of each text with each landmark, in whole steps so that sums are exact."""
         shared = np.zeros((len(texts), len(self.scales)))
         for span in text_spans(texts):
             for counts, grams in zip(shared[span], present_grams(texts[span]), strict=True):
                 for held in self._presence(self.row_of_gram[grams]):
                     counts += held.sum(axis=0, dtype=np.uint16) * _unit_scale(len(grams))
-        return shared * self.scales
+        return np.rint(shared * self.scales / _KERNEL_STEP) * _KERNEL_STEP
 
     def gram_weights(self, coefficients: np.ndarray) -> np.ndarray:
         """Multiply the landmarks into their coefficients, so that scoring needs no kernel matrix."""
