@@ -56,6 +56,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style)\s*=|\bhidden", re.IGNORECASE)
+_SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/\Z""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -155,7 +156,7 @@ class _Tree:
             self.add_text(" ")
         elif tag == "hr":
             self.end_block()
-        if tag in _VOID or tag not in _BLOCKS and attributes.endswith(('"/', "'/", " /")):
+        if tag in _VOID or tag not in _BLOCKS and _SELF_CLOSING.search(attributes):
             return
         name, part = _describe(tag, attributes)
         if tag in _BLOCKS and not self._skipped:

@@ -27,6 +27,7 @@ MIN_SUPPORT = 0.2
 MIN_PAGES = 3
 # The search for the article goes down into an element that has this share of its parent's weight.
 _DOMINANCE = 0.5
+_RUNNING_TEXT = PROSE | {""}
 _SLICE_BYTES = 4 << 20
 _MEASURES = ("pages", "occurrences", "vector", "chars")
 
@@ -92,9 +93,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
             for rows in (batch[span] for span in text_spans(batch["html"], _SLICE_BYTES)):
                 hosts = rows["host"].to_pylist()
                 row_of_host = {host: row for row, host in enumerate(hosts)}
-                known = {h: _Template.of(rows["classes"][row]) for h, row in row_of_host.items()}
+                known = {h: Template.of(rows["classes"][row]) for h, row in row_of_host.items()}
                 texts = [
-                    _main_text(parse_page(source), known[host])
+                    main_text(parse_page(source), known[host])
                     for host, source in zip(hosts, rows["html"].to_pylist(), strict=True)
                 ]
                 yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts))
@@ -124,14 +125,14 @@ def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
-class _Template:
+class Template:
     """Each frequent token's class, numbered from the outermost, and its mean amount of content."""
 
     class_of: dict[int, int]
     mean_chars: dict[int, float]
 
     @classmethod
-    def of(cls, classes: pa.ListScalar) -> "_Template":
+    def of(cls, classes: pa.ListScalar) -> "Template":
         """Unpack a host's row of `deduce_templates`; null gives an empty template."""
         members = [(n, member) for n, some in enumerate(classes.as_py() or []) for member in some]
         return cls(
@@ -157,7 +158,8 @@ class _Template:
         return matched
 
 
-def _main_text(nodes: list[Node], template: _Template) -> str:
+def main_text(nodes: list[Node], template: Template) -> str:
+    """The text in the slots of a page's article, one block per line."""
     matched = template.match(nodes)
     pairs = list(zip(nodes, matched, strict=True))
     fixed = subtree_totals(nodes, [node.chars * (known and not node.tag) for node, known in pairs])
@@ -168,7 +170,7 @@ def _main_text(nodes: list[Node], template: _Template) -> str:
     marked = [index for index, node in enumerate(nodes) if node.tag == "article" and node.chars]
     if fixed[0] and max(weights[index] for index in marked or [0]) < 1:
         # Nothing varies, so what looks like a template is one article in many copies.
-        return _main_text(nodes, _Template({}, {}))
+        return main_text(nodes, Template({}, {}))
 
     article = _find_article(nodes, weights, max(marked, key=weights.__getitem__, default=0))
     inside = [False] * len(nodes)
@@ -184,13 +186,17 @@ def _main_text(nodes: list[Node], template: _Template) -> str:
 def _find_article(nodes: list[Node], weights: list[float], marked: int) -> int:
     """The element ``marked`` as an article, unless it is a mere teaser; else the dominant box.
 
-    A box is not entered if it is one of a series, or stands beside running text.
+    A list of like records, such as comments, weighs as one record. A box is not entered if it is
+    one of a series, or stands beside running text.
     """
     if marked and (weights[marked] >= weights[0] / 4 or _headline(nodes, marked) > marked):
         return marked
-    children = defaultdict(list)
-    for index in range(1, len(nodes)):
-        if weights[index] >= 1:
+    children, weights = defaultdict(list), list(weights)
+    for index in range(len(nodes) - 1, 0, -1):
+        kinds = {nodes[child].token for child in children[index]}
+        if len(kinds) == 1 and nodes[children[index][0]].tag not in _RUNNING_TEXT:
+            weights[index] = max(weights[child] for child in children[index])
+        if nodes[index].chars and weights[index] >= 1:
             children[nodes[index].parent].append(index)
     article = 0
     while children[article]:
