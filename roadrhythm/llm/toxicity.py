@@ -1,7 +1,7 @@
 """Toxicity by logistic regression over hashed word n-grams and skip-grams.
 
 It is trained by FTRL-proximal (McMahan et al. 2013). Every coordinate has its own learning rate,
-and the L1 penalty holds nearly all weights at exactly 0, so the model is a few kilobytes.
+and the L1 penalty holds nearly all weights at exactly 0, so the model takes only kilobytes.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ SAMPLE = SampleBounds(rows=8_000, text_bytes=24 << 20)
 # Words pair up with the next one (a bigram) and with the two after that (skip-grams).
 PAIR_DISTANCES = (1, 2, 3)
 # Single words also count by their first bytes, so that an unseen inflection is recognised.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 _SCREEN_BITS = 20
 
@@ -33,16 +33,15 @@ class Ftrl:
     """The optimiser's settings.
 
     A feature gets a coordinate if ``min_texts`` texts of the sample hold it, and toxic texts are
-    more than ``min_lift`` times as likely to hold it as clean ones.
+    likelier to hold it than clean ones. No amount of clean text can thus outweigh an insult.
     """
 
-    alpha: float = 1.0
+    alpha: float = 0.15
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 2.0
     l2: float = 0.1
     epochs: int = 6
     min_texts: int = 2
-    min_lift: float = 4.0
 
 
 @dataclass(frozen=True)
@@ -103,7 +102,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Ftrl) -> ToxicityModel:
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), bias=-10.0)
     vocabulary, examples = _coordinates(texts, settings.min_texts)
     # The last coordinate is the bias, which every example has and the L1 penalty spares.
-    values = np.append(np.log(_lift(examples, labels, len(vocabulary)) / settings.min_lift), 1.0)
+    values = np.append(np.log(_lift(examples, labels, len(vocabulary))), 1.0)
     l1 = np.append(np.full(len(vocabulary), settings.l1), 0.0)
     rows = [np.append(row[values[row] > 0], len(vocabulary)) for row in examples]
     pull, squares = np.zeros(len(values)), np.zeros(len(values))
