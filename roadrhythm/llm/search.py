@@ -62,7 +62,7 @@ def build_index(docs: DataFrame) -> SearchIndex:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for span in text_spans(batch["text"], _REORDER_BYTES):
-                yield from _index_blocks(batch["doc_id"][span].to_numpy(), batch["text"][span])
+                yield from index_blocks(batch["doc_id"][span].to_numpy(), batch["text"][span])
 
     work = Workspace(docs.sparkSession)
     blocks, corpus = work.save_and_measure(
@@ -121,7 +121,7 @@ def _term_counts(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return terms, Ragged(counts, terms.offsets)
 
 
-def _index_blocks(doc_ids: np.ndarray, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+def index_blocks(doc_ids: np.ndarray, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     """Invert some documents into blocks.
 
     Sorting by commonest word and length gives blocks of similar documents, whose maxima are tight.
@@ -161,7 +161,8 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     return np.frombuffer(data[1:], f"u{data[0]}")
 
 
-def _read_blocks(batch: pa.RecordBatch) -> Iterator[Block]:
+def read_blocks(batch: pa.RecordBatch) -> Iterator[Block]:
+    """The stored rows of `index_blocks` as arrays."""
     for row in batch.to_struct_array():
         yield Block(
             doc_ids=np.frombuffer(row["doc_ids"].as_py(), np.int64),
@@ -222,7 +223,7 @@ def _search_shards(blocks: DataFrame, batch: Broadcast, bm25: Bm25, k: int) -> D
         query_ids, *queries = batch.value
         shard = ShardSearch(Queries(*queries), bm25, k)
         for rows in batches:
-            for block in _read_blocks(rows):
+            for block in read_blocks(rows):
                 shard.visit(block)
         is_hit = shard.scores > 0
         hits = pa.StructArray.from_arrays(
