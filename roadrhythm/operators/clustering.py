@@ -15,6 +15,7 @@ MLlib fits one model per DataFrame, which would mean one job for each of thousan
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.numbers import COMPARE_DECIMALS
-from roadrhythm.operators import numerics
+from roadrhythm.operators import kmeans, numerics
 from roadrhythm.operators.large_groups import fit_large_groups, score_large_groups
 from roadrhythm.scratch import materialize
 from roadrhythm.session import max_task_values, task_count
@@ -36,6 +37,13 @@ STRUCTURE_THRESHOLDS = {"strong": 0.71, "reasonable": 0.51, "weak": 0.26}
 
 # A task's time and working memory grow with its points, however few coordinates each one has.
 MAX_TASK_POINTS = 100_000
+# The most distances that one task measures for a group's silhouettes: a few seconds' work.
+MAX_TASK_PAIRS = 200_000_000
+
+
+def group_size(width: Column) -> list[Column]:
+    """Aggregates: a group's ``points``, and its ``values`` if each has ``width`` coordinates."""
+    return [F.count("*").alias("points"), F.sum(width).alias("values")]
 
 
 def kmeans_by_group(
@@ -48,35 +56,47 @@ def kmeans_by_group(
     seed: int = 0,
     silhouettes: bool = False,
     probes: int | None = None,
+    carry: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Euclidean k-means for groups of any size. ``points`` is read twice, so keep it cheap.
+    """Euclidean k-means for groups of any size, ordered by one whole number or timestamp.
 
-    Groups are measured first. Each one that fits in a task is fitted there, and any other is
-    fitted across the cluster. The start is seeded k-means++, or farthest-first if ``repeatable``.
-    With ``probes``, only about that many points per group get a silhouette, each measured against
-    all points; their mean estimates the group's score in linear time.
+    Each group that fits in a task is fitted there and any other across the cluster, with the same
+    result. Unless the caller has their `group_size` in ``sizes``, ``points`` is read twice. The
+    start is seeded k-means++, or farthest-first if ``repeatable``. With ``probes``, only about that
+    many points per group get a silhouette, each measured against all points; their mean estimates
+    the group's score in linear time. The columns in ``carry`` are passed through.
     """
-    limit = max_task_values(points.sparkSession)
-    large = (
-        points.groupBy(*keys)
-        .agg(F.count("*").alias("points"), F.sum(F.size("vector")).alias("values"))
-        .where((F.col("values") > limit) | (F.col("points") > MAX_TASK_POINTS))
-    )
-    method = REPEATABLE_KMEANS if repeatable else KMEANS
-
-    def fit_in_tasks(groups: DataFrame) -> DataFrame:
-        return cluster_small_groups(
-            groups, keys, order, [method], ks, seed=seed, silhouettes=silhouettes, probes=probes
-        )
-
-    if large.isEmpty():
-        return fit_in_tasks(points)
-    large = materialize(large)
-    spread = fit_large_groups(points.join(large, list(keys)), keys, order, ks, repeatable, seed)
+    (place,) = order
+    if sizes is None:
+        sizes = points.groupBy(*keys).agg(*group_size(F.size("vector")))
+    count = F.col("points")
+    is_large = (F.col("values") > max_task_values(points.sparkSession)) | (count > MAX_TASK_POINTS)
+    is_slow = F.lit(silhouettes) & (count * F.least(count, F.lit(probes)) > MAX_TASK_PAIRS)
+    apart = sizes.where(is_large | is_slow).select(*keys, "points", "values")
+    name = REPEATABLE_KMEANS if repeatable else KMEANS
+
+    def fit_in_tasks(groups: DataFrame, carry: Sequence[str], **options) -> DataFrame:
+        options |= {"seed": seed, "carry": carry}
+        return cluster_small_groups(groups, keys, order, [name], ks, **options)
+
+    if apart.isEmpty():
+        return fit_in_tasks(points, carry, silhouettes=silhouettes, probes=probes)
+    apart = materialize(apart.withColumn("group", F.monotonically_increasing_id()))
+    ordinary = points.join(apart, list(keys), "left_anti")
+    ordinary = fit_in_tasks(ordinary, carry, silhouettes=silhouettes, probes=probes)
+
+    as_number = F.arrow_udf(lambda places: places.cast(pa.int64()), "bigint")
+    carried = [*carry, "vector", "points", "values", "group", "place"]
+    others = points.join(apart, list(keys)).withColumn("place", as_number(place))
+    fits = [fit_in_tasks(others.where(~is_large), carried).drop("method")]
+    if not apart.where(is_large).isEmpty():
+        large = others.where(is_large).select(*keys, *order, *carried)
+        fits.append(fit_large_groups(large, ks, kmeans.Method(None if repeatable else seed)))
+    spread = reduce(DataFrame.unionByName, fits)
     if silhouettes:
-        spread = score_large_groups(spread, keys, order, probes)
-    small = fit_in_tasks(points.join(large, list(keys), "left_anti"))
-    return small.unionByName(spread.withColumn("method", F.lit(method)).select(small.columns))
+        spread = score_large_groups(materialize(spread), probes)
+    return ordinary.unionByName(spread.withColumn("method", F.lit(name)).select(ordinary.columns))
 
 
 def cluster_small_groups(
@@ -89,23 +109,26 @@ def cluster_small_groups(
     seed: int = 0,
     silhouettes: bool = False,
     probes: int | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Fit each method at each k, with one group per call. Groups must have a known size bound."""
     if unknown := set(methods) - {KMEANS, REPEATABLE_KMEANS, WARD}:
         raise ValueError(f"Unknown clustering method(s): {', '.join(sorted(unknown))}")
-    identity = [*keys, *order]
+    kept = [*keys, *order, *carry]
 
     def fit(group: pa.Table) -> pa.Table:
         group = group.sort_by([(column, "ascending") for column in order])
         matrix = numerics.to_matrix(group["vector"])
-        fitted = _fit_models(matrix, methods, ks, seed, silhouettes, probes)
+        places = group[order[0]].cast(pa.int64()).to_numpy() if len(order) == 1 else None
+        fitted = fit_models(matrix, methods, ks, seed, silhouettes, probes, places)
         point_of_row = np.arange(len(fitted["period"])) % len(matrix)
-        return pa.table({**{name: group[name].take(point_of_row) for name in identity}, **fitted})
+        return pa.table({**{name: group[name].take(point_of_row) for name in kept}, **fitted})
 
-    schema = points.select(identity).schema.toDDL()
+    schema = points.select(kept).schema.toDDL()
     schema += ", method string, k int, period int, periods int, distance double"
     schema += ", nearest_other double, silhouette double" if silhouettes else ""
-    groups = points.select(*identity, "vector").repartition(task_count(points.sparkSession), *keys)
+    needed = points.select(*dict.fromkeys([*kept, "vector"]))
+    groups = needed.repartition(task_count(points.sparkSession), *keys)
     return groups.groupBy(*keys).applyInArrow(fit, schema)
 
 
@@ -118,11 +141,15 @@ def model_scores(fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def model_rank() -> Column:
+    """Least for the best model: the highest ``score``, then the smaller k, then k-means."""
+    shortfall = F.coalesce(-F.round("score", COMPARE_DECIMALS), F.lit(float("inf")))
+    return F.struct(shortfall, "k", F.col("method") == WARD)
+
+
 def mark_best_model(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``chosen``: each group's highest score. Ties go to the smaller k, then to k-means."""
-    ranking = Window.partitionBy(*keys).orderBy(
-        F.round("score", COMPARE_DECIMALS).desc(), "k", F.col("method") == WARD
-    )
+    """Add ``chosen``, which marks each group's best model."""
+    ranking = Window.partitionBy(*keys).orderBy(model_rank())
     return scores.withColumn("chosen", F.row_number().over(ranking) == 1)
 
 
@@ -138,18 +165,20 @@ def structure(score: Column) -> Column:
     return F.coalesce(*words, F.lit("none"))
 
 
-def _fit_models(
+def fit_models(
     points: np.ndarray,
     methods: Sequence[str],
     ks: Sequence[int],
     seed: int,
     silhouettes: bool,
-    probes: int | None,
+    probes: int | None = None,
+    places: np.ndarray | None = None,
 ) -> dict[str, np.ndarray | pa.Array]:
-    """The output columns for one group, model after model."""
+    """The output columns for one group, model after model. Places default to positions."""
+    places = np.arange(len(points)) if places is None else places
     fitters = {
-        KMEANS: lambda: numerics.seeded_kmeans(points, ks, seed),
-        REPEATABLE_KMEANS: lambda: [numerics.farthest_first_kmeans(points, k) for k in ks],
+        KMEANS: lambda: kmeans.label_points(points, ks, kmeans.Method(seed), places),
+        REPEATABLE_KMEANS: lambda: kmeans.label_points(points, ks, kmeans.Method(None), places),
         WARD: lambda: numerics.ward_cuts(points, ks),
     }
     fits = [numerics.by_first_appearance(labels) for name in methods for labels in fitters[name]()]
@@ -163,10 +192,8 @@ def _fit_models(
         "distance": np.concatenate(distances),
     }
     if silhouettes:
-        # Even steps through the points, by cluster and then outwards, make a stratified sample.
-        count = min(probes or len(points), len(points))
-        steps = ((np.arange(count) + 0.5) * len(points) / count).astype(int)
-        columns |= _silhouettes(points, fits, np.lexsort((distances[0], fits[0]))[steps])
+        probed = np.flatnonzero(numerics.is_probe(places, len(points), probes))
+        columns |= _silhouettes(points, fits, probed)
     return columns
 
 

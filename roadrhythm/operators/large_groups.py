@@ -1,102 +1,98 @@
 """k-means and silhouettes for groups that are too large for one task.
 
-A group's points are hashed into *bands* of bounded size. A task only ever measures one band,
-against the group's centres or against another band, and Spark aggregates the rest. All large groups
-and all values of k advance together, so the number of jobs does not grow with them.
+The fit is the one of `kmeans`, so size decides only where it runs. The points stay where they were
+stored, and each step is one scan that returns a few sums for the fits of many groups at once.
 """
 
-from collections.abc import Sequence
-from itertools import count
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadrhythm.functions.numbers import COMPARE_DECIMALS, share
-from roadrhythm.operators import numerics
-from roadrhythm.operators.vectors import dot_product, mean_vectors, squared_distance
+from roadrhythm.functions.curves import collect_in_order
+from roadrhythm.functions.numbers import share
+from roadrhythm.operators import kmeans, numerics
+from roadrhythm.operators.joins import join_lookup
 from roadrhythm.scratch import Workspace, materialize
-from roadrhythm.session import max_task_values
+from roadrhythm.session import max_task_values, task_count
 
+# The centres of this many groups are held, and sent with each step, at a time.
+GROUPS_PER_PASS = 64
 MAX_BAND_POINTS = 10_000
 # A band takes this part of a task's budget, which leaves room for a second band and for results.
 _BAND_SHARE = 0.25
-# A band's summary has this many points for each of the k centres.
-_SUMMARY_FACTOR = 8
-# Squared distances are rounded here when no tie rule applies, which only hides float noise.
-_NOISE_DECIMALS = 18
-
-
-def fit_large_groups(
-    points: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    ks: Sequence[int],
-    repeatable: bool = False,
-    seed: int = 0,
-) -> DataFrame:
-    """Add ``k``, ``period``, ``periods`` and ``distance`` to a point table.
-
-    Each row carries its group's size in ``points`` and ``values``. The repeatable fit gives the
-    labels that a single task would. The seeded fit starts from the best fit of a summary of the
-    points, and then iterates over the points themselves.
-    """
-    by_values = F.col("values") / (max_task_values(points.sparkSession) * _BAND_SHARE)
-    bands = F.ceil(F.greatest(by_values, F.col("points") / MAX_BAND_POINTS))
-    banded = (
-        points.withColumn("bands", F.least(bands, F.col("points")))
-        .withColumn("band", F.pmod(F.xxhash64(*order), F.col("bands")))
-        .withColumn("k", F.explode(F.lit(list(ks))))
-    )
-    with Workspace(points.sparkSession) as work:
-        fit = _BandedFit(work, work.save(banded), keys, order, max(ks), repeatable)
-        start, _ = fit.top_up(fit.earliest_points() if repeatable else fit.summary_fit(seed))
-        centres = fit.settle(start)
-        return materialize(fit.label(centres if repeatable else fit.replace_emptied(centres)))
+_SUMS = pa.schema(
+    dict.fromkeys(["group", "place", "k", "other", "size"], pa.int64())
+    | {"distances": pa.float64()}
+)
 
 
-def score_large_groups(
-    fitted: DataFrame, keys: Sequence[str], order: Sequence[str], probes: int | None
-) -> DataFrame:
-    """Add ``nearest_other`` and ``silhouette`` to the result of `fit_large_groups`.
+def fit_large_groups(points: DataFrame, ks: Sequence[int], method: kmeans.Method) -> DataFrame:
+    """One row per point and ``k``, with ``period``, ``periods`` and ``distance``.
 
-    Each band of probes meets each band of points in a task that returns only one sum per probe and
-    cluster, so pairs of points never become rows. Without ``probes``, every point is a probe.
+    ``points`` has a ``group`` number, a ``place`` and a ``vector``, and keeps its other columns.
     """
-    model = [*keys, "k"]
-    cell = [*model, "probe_band", "band"]
+    spark = points.sparkSession
+    largest = F.greatest(F.array_max(F.transform("vector", lambda x: F.abs(x))), F.lit(1.0))
+    with Workspace(spark) as work:
+        points = work.save(points.repartitionByRange(task_count(spark), "group", "place"))
+        groups = sorted(points.groupBy("group").agg(F.sum(F.ceil(largest))).collect())
+        starts = range(0, len(groups), GROUPS_PER_PASS)
+        passes = (dict(groups[start : start + GROUPS_PER_PASS]) for start in starts)
+        assigned = (work.save(_Groups(points, some).fit(ks, method)) for some in passes)
+        return materialize(_number_periods(reduce(DataFrame.unionByName, assigned)))
+
+
+def score_large_groups(fitted: DataFrame, probes: int | None) -> DataFrame:
+    """Add ``nearest_other`` and ``silhouette`` to fitted points that know their group's size.
+
+    The points are hashed into *bands* of bounded size. Each band of probes meets each band of
+    points in a task that measures their distances once, for every k, and returns only one sum per
+    probe and cluster. Pairs never become rows. Without ``probes``, every point is a probe.
+    """
+    ks = sorted(k for (k,) in fitted.select("k").distinct().collect())
+    by_values = F.col("values") / (max_task_values(fitted.sparkSession) * _BAND_SHARE)
+    bands = F.least(F.ceil(F.greatest(by_values, F.col("points") / MAX_BAND_POINTS)), "points")
     fraction = F.least(F.lit(probes) / F.col("points"), F.lit(1.0))
-    sized = fitted.withColumn("probe_bands", F.ceil(F.col("bands") * fraction))
-    lottery = F.pmod(F.xxhash64(*order, F.lit("probe")), F.lit(2**32)) / 2**32
-    probing = sized.where(lottery < fraction).select(
-        *model,
-        *order,
-        "period",
-        "vector",
-        F.pmod(F.xxhash64(*order), F.col("probe_bands")).alias("probe_band"),
-        _each("bands").alias("band"),
+    labelled = materialize(
+        fitted.groupBy("group", "place", "points", bands.alias("bands"))
+        .agg(
+            F.first("vector").alias("vector"),
+            collect_in_order(F.col("period"), "k").alias("labels"),
+        )
+        .withColumn("probe_bands", F.ceil(F.col("bands") * fraction))
     )
-    every_probe_band = _each("probe_bands").alias("probe_band")
-    probed = sized.select(*model, "period", "vector", "band", every_probe_band)
-    probe = [*model, *order, "period"]
 
-    def sum_distances(own: pa.Table, others: pa.Table) -> pa.Table:
-        periods, labels = np.unique(others["period"], return_inverse=True)
-        sizes = np.bincount(labels)
-        sums = np.zeros(0)
-        if own.num_rows and others.num_rows:
-            matrices = numerics.to_matrix(own["vector"]), numerics.to_matrix(others["vector"])
-            (sums,) = numerics.distance_sums(*matrices, [labels])
-        return (
-            own.select(probe)
-            .take(np.repeat(np.arange(own.num_rows), len(periods)))
-            .append_column("other", pa.array(np.tile(periods, own.num_rows)))
-            .append_column("size", pa.array(np.tile(sizes, own.num_rows)))
-            .append_column("distances", pa.array(sums.ravel()))
-        )
+    @F.arrow_udf("boolean")
+    def is_probe(places: pa.Array, sizes: pa.Array) -> pa.Array:
+        return pa.array(numerics.is_probe(places.to_numpy(), sizes.to_numpy(), probes))
 
-    schema = f"{fitted.select(probe).schema.toDDL()}, other int, size bigint, distances double"
+    def sum_distances(own: pa.Table, others: pa.Table) -> pa.Table:
+        if not own.num_rows or not others.num_rows:
+            return _SUMS.empty_table()
+        labellings = numerics.to_matrix(others["labels"]).T
+        matrices = numerics.to_matrix(own["vector"]), numerics.to_matrix(others["vector"])
+        sums = np.hstack(numerics.distance_sums(*matrices, labellings))
+        clusters = [(k, *c) for k, row in zip(ks, labellings) for c in enumerate(np.bincount(row))]
+        probe = own.select(["group", "place"]).take(np.repeat(range(len(own)), len(clusters)))
+        described = np.tile(clusters, (len(own), 1)).T
+        return pa.table([*probe.columns, *described, sums.ravel()], schema=_SUMS)
+
+    cell = ["group", "probe_band", "band"]
+    probing = labelled.where(is_probe("place", "points")).select(
+        "group", "place", "vector", _own("probe_bands", "probe_band"), _each("bands", "band")
+    )
+    probed = labelled.select(
+        "group", "labels", "vector", _own("bands", "band"), _each("probe_bands", "probe_band")
+    )
+    probe = ["group", "place", "k"]
     is_own, size, distances = F.col("other") == F.col("period"), F.col("size"), F.col("distances")
     within, between = F.col("within"), F.col("nearest_other")
     silhouette = F.when(between.isNotNull(), share(between - within, F.greatest(within, between)))
@@ -104,9 +100,10 @@ def score_large_groups(
         probing.groupBy(*cell)
         # Both sides stem from one table, and Spark needs their columns to be distinct.
         .cogroup(probed.toDF(*probed.columns).groupBy(*cell))
-        .applyInArrow(sum_distances, schema)
+        .applyInArrow(sum_distances, from_arrow_schema(_SUMS))
         .groupBy(*probe, "other")
         .agg(F.sum(size).alias("size"), F.sum(distances).alias("distances"))
+        .join(fitted.select(*probe, "period"), probe)
         .groupBy(*probe)
         .agg(
             F.min(F.when(is_own, F.try_divide(distances, size - 1))).alias("within"),
@@ -117,156 +114,94 @@ def score_large_groups(
     return fitted.join(scored, probe, "left")
 
 
-def _each(how_many: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(how_many) - 1))
-
-
-class _BandedFit:
-    """The steps of Lloyd's iteration on a table of centres ``(*model, centre, mean)``."""
-
-    def __init__(
-        self,
-        work: Workspace,
-        points: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        greatest_k: int,
-        repeatable: bool,
-    ):
-        self._work = work
-        self._points = points
-        self._model = [*keys, "k", "points", "bands"]
-        self._order = list(order)
-        self._repeatable = repeatable
-        self._decimals = COMPARE_DECIMALS if repeatable else _NOISE_DECIMALS
-        self._greatest_k = greatest_k
-        self._later_centres = count(greatest_k)
-
-    def earliest_points(self) -> DataFrame:
-        """One centre per model, on its first point."""
-        earliest = F.min_by("vector", F.struct(*self._order)).alias("mean")
-        start = self._points.groupBy(*self._model).agg(F.lit(0).alias("centre"), earliest)
-        return self._work.save(start)
-
-    def summary_fit(self, seed: int) -> DataFrame:
-        """The best centres for a weighted summary of all points (Guha et al. 2003).
-
-        Each band is reduced to a few dozen weighted points, and neighbouring bands' summaries are
-        reduced again until one is left. Unlike a sample, that misses no rare, distant point.
-        """
-        band_points = F.col("points") / F.col("bands")
-        fan_in = F.greatest(F.floor(band_points / F.col("k") / _SUMMARY_FACTOR), F.lit(2))
-        summary, bands_left = self._points.withColumn("weight", F.lit(1.0)), True
-        while bands_left:
-            reduced = self._reduce(summary, seed, factor=_SUMMARY_FACTOR, runs=1)
-            merged = reduced.withColumn("band", F.floor(F.col("band") / fan_in))
-            summary, found = self._work.save_and_measure(merged, last_band=F.max("band"))
-            bands_left = bool(found["last_band"])
-        centres = self._reduce(summary, seed, factor=1, runs=numerics.RESTARTS)
-        return self._work.save(centres.selectExpr(*self._model, "centre", "vector AS mean"))
-
-    def top_up(self, centres: DataFrame) -> tuple[DataFrame, bool]:
-        """While a model has under k centres, add its farthest point. Also tell if any was added."""
-        gap = F.round("gap", self._decimals)
-        for added in count():
-            farthest = (
-                self._assign(centres)
-                .where((F.col("centres") < F.col("k")) & (gap > 0))
-                .groupBy(*self._model)
-                .agg(F.min_by("vector", F.struct(-gap, *self._order)).alias("mean"))
-                .withColumn("centre", F.lit(next(self._later_centres)))
-            )
-            farthest, found = self._work.save_and_measure(farthest, rows=F.count("*"))
-            if not found["rows"]:
-                break
-            centres = centres.unionByName(farthest)
-        return centres, added > 0
-
-    def settle(self, centres: DataFrame) -> DataFrame:
-        """Move the centres to their points' means until none moves.
-
-        A centre without points stays where it is in the repeatable fit. Otherwise it is dropped,
-        for `replace_emptied` to make up.
-        """
-        centre = [*self._model, "centre"]
-        noise = F.greatest(dot_product("mean", "mean"), F.lit(1.0)) * 10.0**-_NOISE_DECIMALS
-        limit = numerics.REPEATABLE_ITERATIONS if self._repeatable else numerics.SEEDED_ITERATIONS
-        for _ in range(limit):
-            means = mean_vectors(self._assign(centres), centre, "new_mean")
-            moved = centres.join(means, centre, "left" if self._repeatable else "inner").select(
-                *centre,
-                F.coalesce("new_mean", "mean").alias("mean"),
-                (squared_distance("new_mean", "mean") > noise).alias("is_moving"),
-            )
-            moved, found = self._work.save_and_measure(moved, moving=F.count_if("is_moving"))
-            centres = moved.drop("is_moving")
-            if not found["moving"]:
-                break
-        return centres
-
-    def replace_emptied(self, centres: DataFrame) -> DataFrame:
-        """Give each model back the clusters that it lost while settling."""
-        for _ in range(self._greatest_k):
-            centres, is_refilled = self.top_up(centres)
-            if not is_refilled:
-                break
-            centres = self.settle(centres)
-        return centres
-
-    def label(self, centres: DataFrame) -> DataFrame:
-        """The points with their final clusters, numbered by first appearance."""
-        centre = [*self._model, "centre"]
-        assigned = self._work.save(self._assign(centres))
-        in_model = Window.partitionBy(*self._model)
-        openings = assigned.groupBy(*centre).agg(F.min(F.struct(*self._order)).alias("first"))
-        periods = openings.select(
+def _own(how_many: str, name: str) -> Column:
+    return F.pmod(F.xxhash64("place"), F.col(how_many)).alias(name)
+
+
+def _each(how_many: str, name: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(how_many) - 1)).alias(name)
+
+
+def _number_periods(assigned: DataFrame) -> DataFrame:
+    """Turn each point's ``centre`` into a period, numbered by first appearance."""
+    centre = ["group", "k", "centre"]
+    in_model = Window.partitionBy("group", "k")
+    periods = (
+        assigned.groupBy(*centre)
+        .agg(F.min("place").alias("first"))
+        .select(
             *centre,
             (F.row_number().over(in_model.orderBy("first")) - 1).alias("period"),
             F.count("*").over(in_model).cast("int").alias("periods"),
         )
-        return assigned.join(self._work.save(periods), centre).withColumn("distance", F.sqrt("gap"))
-
-    def _reduce(self, points: DataFrame, seed: int, factor: int, runs: int) -> DataFrame:
-        """Replace each band's weighted points by the means of ``factor`` times k clusters."""
-        cell = [*self._model, "band"]
-
-        def reduce_band(band: pa.Table) -> pa.Table:
-            matrix, weights = numerics.to_matrix(band["vector"]), band["weight"].to_numpy()
-            ks = [factor * band["k"][0].as_py()]
-            (labels,) = numerics.seeded_kmeans(matrix, ks, seed, weights, runs)
-            members = np.eye(labels.max() + 1)[labels].T * weights
-            mass = members.sum(axis=1)
-            return (
-                band.select(cell)
-                .slice(0, len(mass))
-                .append_column("centre", pa.array(range(len(mass)), pa.int32()))
-                .append_column("weight", pa.array(mass))
-                .append_column("vector", numerics.to_vectors(members @ matrix / mass[:, None]))
-            )
-
-        schema = points.select(cell).schema.toDDL()
-        schema += ", centre int, weight double, vector array<double>"
-        return points.groupBy(*cell).applyInArrow(reduce_band, schema)
-
-    def _assign(self, centres: DataFrame) -> DataFrame:
-        """Add each point's nearest ``centre``, its squared ``gap`` and the count of ``centres``."""
-        decimals = self._decimals
-
-        def nearest(band: pa.Table, own: pa.Table) -> pa.Table:
-            own = own.sort_by("centre")
-            gaps = np.zeros((own.num_rows, 0))
-            if band.num_rows:
-                means, matrix = numerics.to_matrix(own["mean"]), numerics.to_matrix(band["vector"])
-                gaps = numerics.squared_distances(means, matrix)
-            choice = gaps.round(decimals).argmin(axis=0)
-            return (
-                band.append_column("centre", own["centre"].take(choice))
-                .append_column("gap", pa.array(gaps[choice, np.arange(band.num_rows)]))
-                .append_column("centres", pa.array(np.full(band.num_rows, own.num_rows)))
-            )
-
-        cell = [*self._model, "band"]
-        copies = centres.withColumn("band", _each("bands"))
-        schema = f"{self._points.schema.toDDL()}, centre int, gap double, centres bigint"
-        cells = self._points.groupBy(*cell).cogroup(copies.groupBy(*cell))
-        return cells.applyInArrow(nearest, schema)
+    )
+    return join_lookup(assigned, materialize(periods), centre, ["place"]).drop("centre")
+
+
+class _Groups:
+    """The stored points of some groups, given with the `kmeans.magnitude` of each."""
+
+    def __init__(self, points: DataFrame, magnitudes: Mapping[int, float]):
+        self._points = points.where(F.col("group").between(min(magnitudes), max(magnitudes)))
+        self._magnitudes = magnitudes
+
+    def fit(self, ks: Sequence[int], method: kmeans.Method) -> DataFrame:
+        """Run the groups' fits in step, and give each point its ``centre`` for each ``k``."""
+        fits = {group: method.fit(ks) for group in self._magnitudes}
+        answers, models = dict.fromkeys(fits), {}
+        while answers:
+            questions = {}
+            for group, answer in answers.items():
+                try:
+                    questions[group] = fits[group].send(answer)
+                except StopIteration as finished:
+                    models[group] = dict(zip(ks, finished.value))
+            answers = self._ask(questions) if questions else {}
+        return self._assign(models, method)
+
+    def _ask(self, questions: Mapping[int, kmeans.Question]) -> dict[int, Any]:
+        magnitudes = {group: self._magnitudes[group] for group in questions}
+
+        def merged(parts: Iterator[tuple[int, Any]]) -> dict[int, Any]:
+            answers = {}
+            for group, part in parts:
+                is_first = group not in answers
+                answers[group] = part if is_first else questions[group].merge(answers[group], part)
+            return answers
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = _blocks(batches, magnitudes)
+            answers = merged((group, questions[group].measure(block)) for group, _, block in blocks)
+            yield pa.record_batch({"answers": [pickle.dumps(answers)]})
+
+        needed = self._points.select("group", "place", "vector")
+        tasks = needed.mapInArrow(measure, "answers binary")
+        return merged(part for task in tasks.collect() for part in pickle.loads(task[0]).items())
+
+    def _assign(self, models: Mapping[int, Mapping], method: kmeans.Method) -> DataFrame:
+        magnitudes = self._magnitudes
+
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group, rows, block in _blocks(batches, magnitudes):
+                for k, centres in models[group].items():
+                    nearest = method.assign(block.points, centres)
+                    distances = np.linalg.norm(block.points - centres[nearest], axis=1)
+                    added = [np.full(len(rows), k, np.int32), nearest, distances]
+                    names = [*rows.column_names, "k", "centre", "distance"]
+                    yield pa.record_batch([*rows.columns, *added], names)
+
+        schema = f"{self._points.schema.toDDL()}, k int, centre bigint, distance double"
+        return self._points.mapInArrow(assign, schema)
+
+
+def _blocks(
+    batches: Iterator[pa.RecordBatch], magnitudes: Mapping[int, float]
+) -> Iterator[tuple[int, pa.RecordBatch, kmeans.Block]]:
+    """The blocks of the groups in ``magnitudes``, each with its group and its rows."""
+    for batch in batches:
+        for group in magnitudes.keys() & batch["group"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["group"], group)).sort_by("place")
+            points, places = numerics.to_matrix(rows["vector"]), rows["place"].to_numpy()
+            for block in kmeans.blocks_of(points, places, magnitudes[group]):
+                yield group, rows[: len(block.places)], block
+                rows = rows[len(block.places) :]

@@ -7,20 +7,32 @@ from collections.abc import Collection, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from roadrhythm.functions.numbers import COMPARE_DECIMALS
 
-# The repeatable fit stops here by definition. The seeded fit runs until it settles, and its bound
-# only guards against a cycle caused by float noise.
-REPEATABLE_ITERATIONS = 300
-SEEDED_ITERATIONS = 5_000
-RESTARTS = 10
-_TRIES_PER_CENTRE = 3
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly. The constants are those of the SplitMix64 finaliser."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
 
-def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+
+def draws_for(places: np.ndarray, lotteries: np.ndarray) -> np.ndarray:
+    """A number between 0 and 1 for each place in each numbered lottery, fixed by the two alone."""
+    bits = scramble(places.astype(np.uint64) ^ scramble(lotteries.astype(np.uint64) + 1))
+    return ((bits >> 12).view(np.int64) + 0.5) * 2.0**-52
+
+
+def is_probe(places: np.ndarray, group_size: np.ndarray | int, probes: int | None) -> np.ndarray:
+    """Draw about ``probes`` of a group's points; all if it has no more, or without a number."""
+    return draws_for(places, np.array([1 << 31])) * group_size < (probes or np.inf)
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix."""
-    values = vectors.combine_chunks().flatten().to_numpy()
+    values = pc.list_flatten(vectors).to_numpy()
     return values.reshape(len(vectors), len(values) // len(vectors))
 
 
@@ -43,46 +55,9 @@ def by_first_appearance(labels: np.ndarray) -> np.ndarray:
 
 
 def cluster_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The mean of each label that occurs, in label order."""
-    return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
-
-
-def farthest_first_kmeans(points: np.ndarray, k: int) -> np.ndarray:
-    """Lloyd's iteration from a start without randomness (Gonzalez 1985)."""
-    centres = points[:1].copy()
-    while len(centres) < k:
-        gaps = squared_distances(centres, points).min(axis=0).round(COMPARE_DECIMALS)
-        if not gaps.any():
-            break
-        centres = np.vstack([centres, points[gaps.argmax()]])
-    labels = None
-    for _ in range(REPEATABLE_ITERATIONS):
-        nearest = squared_distances(centres, points).round(COMPARE_DECIMALS).argmin(axis=0)
-        if np.array_equal(nearest, labels):
-            break
-        labels = nearest
-        centres[np.unique(labels)] = cluster_means(points, labels)
-    return labels
-
-
-def seeded_kmeans(
-    points: np.ndarray,
-    ks: Collection[int],
-    seed: int,
-    weights: np.ndarray | None = None,
-    runs: int = RESTARTS,
-) -> list[np.ndarray]:
-    """For each k, the best of several k-means++ runs. Equal points stay together."""
-    distinct, inverse = np.unique(points, axis=0, return_inverse=True)
-    distinct, mass = distinct - distinct.mean(axis=0), np.bincount(inverse, weights).astype(float)
-    labellings = []
-    for k in ks:
-        if k >= len(distinct):
-            labellings.append(inverse)
-        else:
-            starts = _plus_plus_starts(distinct, mass, k, runs, np.random.default_rng(seed))
-            labellings.append(_best_lloyd_run(distinct, mass, starts)[inverse])
-    return labellings
+    """The mean of each label, for labels that count from 0 without a gap."""
+    members = labels == np.arange(labels.max() + 1)[:, None]
+    return members @ points / members.sum(axis=1, keepdims=True)
 
 
 def ward_cuts(points: np.ndarray, ks: Collection[int]) -> list[np.ndarray]:
@@ -111,56 +86,10 @@ def distance_sums(
 ) -> list[np.ndarray]:
     """Per labelling, each probe's summed plain distance to the points of each label."""
     indicators = [np.eye(labels.max() + 1)[labels] for labels in labellings]
-    sums = [[] for _ in labellings]
+    sums = [[indicator[:0]] for indicator in indicators]
     step = max(1, 1_000_000 // len(points))
     for start in range(0, len(probes), step):
         distances = np.sqrt(squared_distances(probes[start : start + step], points))
         for pieces, indicator in zip(sums, indicators):
             pieces.append(distances @ indicator)
     return [np.vstack(pieces) for pieces in sums]
-
-
-def _distances_per_run(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances shaped (run, centre, point), by one matrix product."""
-    norms = np.einsum("ij,ij->i", points, points) + (centres**2).sum(axis=2, keepdims=True)
-    return np.maximum(norms - 2 * centres @ points.T, 0)
-
-
-def _plus_plus_starts(
-    points: np.ndarray, weights: np.ndarray, k: int, runs: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii 2007) for all runs side by side."""
-    each_run = np.arange(runs)
-    chosen = [random.choice(len(points), runs, p=weights / weights.sum())]
-    gaps = _distances_per_run(points, points[chosen[0], None])
-    for _ in range(1, k):
-        odds = (gaps * weights).cumsum(axis=2)
-        draws = random.random((runs, _TRIES_PER_CENTRE, 1)) * odds[:, :, -1:]
-        candidates = (odds < draws).sum(axis=2)
-        trials = np.minimum(gaps, _distances_per_run(points, points[candidates]))
-        best = (trials @ weights).argmin(axis=1)
-        chosen.append(candidates[each_run, best])
-        gaps = trials[each_run, best, None]
-    return points[np.column_stack(chosen)]
-
-
-def _best_lloyd_run(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Iterate every run until it settles, with no cluster empty, and keep the tightest."""
-    runs, k, _ = centres.shape
-    labels = np.full((runs, len(points)), -1)
-    costs, active = np.zeros(runs), np.arange(runs)
-    clusters = np.arange(k)[:, None]
-    for _ in range(SEEDED_ITERATIONS):
-        distances = _distances_per_run(points, centres)
-        nearest, gaps = distances.argmin(axis=1), distances.min(axis=1)
-        for run, empty in np.argwhere(~(nearest[:, None] == clusters).any(axis=2)):
-            can_leave = np.bincount(nearest[run])[nearest[run]] > 1
-            nearest[run, np.where(can_leave, gaps[run], -1).argmax()] = empty
-        moved = (nearest != labels[active]).any(axis=1)
-        labels[active], costs[active] = nearest, gaps @ weights
-        active = active[moved]
-        if not len(active):
-            break
-        members = (labels[active, None] == clusters) * weights
-        centres = members @ points / members.sum(axis=2, keepdims=True)
-    return labels[np.isclose(costs, costs.min(), rtol=1e-9, atol=0).argmax()]

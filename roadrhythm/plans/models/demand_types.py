@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrhythm.functions.curves import CURVE_SLOTS
-from roadrhythm.operators.large_groups import fit_large_groups
+from roadrhythm.operators.clustering import kmeans_by_group
 from roadrhythm.operators.vectors import mean_vectors
 from roadrhythm.sinks.store import Table
 
@@ -24,10 +23,9 @@ def demand_shapes(curves: DataFrame) -> DataFrame:
 
 
 def assign_types(shapes: DataFrame, k: int = DEMAND_TYPES) -> DataFrame:
-    """Cluster all shapes together, across tasks. Types are numbered by their least intersection."""
-    count = shapes.count()
-    sized = shapes.withColumns({"points": F.lit(count), "values": F.lit(count * CURVE_SLOTS)})
-    fitted = fit_large_groups(sized, keys=[], order=["intersection_id"], ks=[k])
+    """Cluster all shapes together. Types are numbered by their least intersection."""
+    network = shapes.withColumn("network", F.lit("all"))
+    fitted = kmeans_by_group(network, ["network"], ["intersection_id"], [k], carry=["curve_total"])
     return fitted.selectExpr("intersection_id", "curve_total", "period AS demand_type", "distance")
 
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadrhythm.functions.curves import CURVE_SLOTS
-from roadrhythm.operators import numerics
+from roadrhythm.operators import clustering, kmeans, large_groups, numerics
 from roadrhythm.operators.clustering import (
     KMEANS,
     WARD,
@@ -50,11 +50,26 @@ def test_ward_equals_trying_every_merge(points):
 @examples
 @given(grid_points, st.integers(1, 9))
 def test_seeded_kmeans_settles_with_no_empty_cluster(points, k):
-    labels = numerics.by_first_appearance(numerics.seeded_kmeans(points, [k], seed=0)[0])
+    labels = numerics.by_first_appearance(kmeans.label_points(points, [k], kmeans.Method(0))[0])
     gaps = np.linalg.norm(points - numerics.cluster_means(points, labels)[labels], axis=1)
     brute_force.assert_kmeans_fit(points, labels, gaps, k)
 
 
+@examples
+@given(grid_points, st.sampled_from([0, None]), st.integers(1, 5))
+def test_labels_depend_neither_on_the_blocks_nor_on_the_other_ks(points, seed, block_points):
+    _, expected, _ = kmeans.label_points(points / 3, [2, 4, 7], kmeans.Method(seed))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kmeans, "_BLOCK_POINTS", block_points)
+        assert list(kmeans.label_points(points / 3, [4], kmeans.Method(seed))[0]) == list(expected)
+
+
+def test_a_fit_that_does_not_settle_is_an_error(monkeypatch):
+    monkeypatch.setattr(kmeans, "SEEDED_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        kmeans.label_points(blobs(500, 2, seed=1, noise=9), [6], kmeans.Method(seed=0))
+
+
 def test_five_points_by_hand(spark):
     points = point_table(spark, {"line": np.array([[0.0], [1], [4], [5], [20]])})
     fitted = cluster_small_groups(points, ["key"], ["i"], [KMEANS, WARD], [2, 3], silhouettes=True)
@@ -93,11 +108,20 @@ def test_a_repeatable_fit_is_the_same_across_tasks_as_within_one(spark, configur
     assert_same_rows(fit(), within_one)
 
 
-def test_a_seeded_fit_across_tasks_is_settled_and_tight(spark, configure):
-    rare = np.vstack([np.zeros((400, 2)), [[5, 0], [0, 5], [5, 5]]])
-    groups = {"long": blobs(600, 3, seed=4), "rare values": rare, "small": blobs(20, 2, seed=5)}
+def test_a_seeded_fit_is_the_same_across_tasks_and_is_tight(spark, configure, monkeypatch):
+    groups = {
+        "long": blobs(600, 3, seed=4, noise=2.5),
+        "rare values": np.vstack([np.zeros((400, 2)), [[5, 0], [0, 5], [5, 5]]]),
+        "ties": np.random.default_rng(1).integers(4, size=(400, 2)) / 3,
+        "small": blobs(20, 2, seed=5),
+    }
+    points = point_table(spark, groups)
+    within_one = kmeans_by_group(points, ["key"], ["i"], [4]).toArrow()
     configure(MAX_TASK_VALUES, 700)
-    fitted = kmeans_by_group(point_table(spark, groups), ["key"], ["i"], [4]).toPandas()
+    monkeypatch.setattr(large_groups, "GROUPS_PER_PASS", 2)
+    across = kmeans_by_group(points, ["key"], ["i"], [4]).toArrow()
+    assert_same_rows(across, within_one)
+    fitted = across.to_pandas()
     assert len(fitted) == sum(map(len, groups.values()))
     for key, group in fitted.sort_values("i").groupby("key"):
         brute_force.assert_kmeans_fit(groups[key], group.period, group.distance, 4)
@@ -111,12 +135,19 @@ def test_a_fit_across_tasks_ends_on_huge_coordinates(spark, configure):
     assert tuples(fitted, "i", "period", "periods") == [(i, i % 2, 2) for i in range(300)]
 
 
-@pytest.mark.parametrize("task_values", [10**6, 4000])
-def test_probes_estimate_the_mean_silhouette(spark, configure, task_values):
-    configure(MAX_TASK_VALUES, task_values)
+def test_probes_estimate_the_mean_silhouette_alike_on_every_route(spark, configure, monkeypatch):
     points = blobs(2500, 3, seed=6)
     table = point_table(spark, {"long": points})
-    fitted = kmeans_by_group(table, ["key"], ["i"], [4], silhouettes=True, probes=300).toPandas()
+
+    def fit():
+        return kmeans_by_group(table, ["key"], ["i"], [4], silhouettes=True, probes=300).toArrow()
+
+    within_one = fit()
+    monkeypatch.setattr(clustering, "MAX_TASK_PAIRS", 1000)
+    assert_same_rows(fit(), within_one)
+    configure(MAX_TASK_VALUES, 4000)
+    assert_same_rows(fit(), within_one)
+    fitted = within_one.to_pandas()
     exact = brute_force.silhouettes(points, fitted.sort_values("i").period)[1].mean()
     assert 200 < fitted.silhouette.count() < 400
     assert fitted.silhouette.mean() == pytest.approx(exact, abs=0.02)
