@@ -2,7 +2,7 @@
 
 import heapq
 from collections import defaultdict
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +13,8 @@ from roadrhythm.scratch import Workspace, materialize
 
 SINGLE_HOP_PASSES = 24
 LINKS_PER_BLOCK = 200_000
+# After this many passes, their improvements are merged into one table.
+_PASSES_PER_MERGE = 12
 
 _RANKING = ("cost", "hops", "previous")
 
@@ -23,30 +25,37 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
     ``links`` has ``tail``, ``head`` and a positive ``length``; ``sources`` has ``node``. Among
     equally cheap routes the one with the fewest hops wins, and then the least previous node.
 
-    Each pass extends the routes that the last one improved (Bellman 1958), at first by one hop.
-    A search that outlasts `SINGLE_HOP_PASSES` is on long roads, where that would take a job per
-    link, so later passes follow routes as far as they go within blocks of neighbouring links.
+    Each pass extends the routes that the last one improved (Bellman 1958), at first by one hop, and
+    stores only its own improvements. A search that outlasts `SINGLE_HOP_PASSES` is on long roads,
+    where that would take a job per link, so later passes follow routes as far as they go within
+    blocks of connected links.
     """
     start = sources.select(
         "node",
         F.lit(0.0).alias("cost"),
         F.lit(0).alias("hops"),
         F.lit(None).cast(sources.schema["node"].dataType).alias("previous"),
-        F.lit(True).alias("is_new"),
     )
-    best = F.min(F.struct(*_RANKING, "is_new")).alias("best")
     with Workspace(links.sparkSession) as work:
-        routes, found = work.save_and_measure(start, new=F.count_if("is_new"))
-        extend, passes = partial(_one_hop, links), 0
+        frontier, found = work.save_and_measure(start, new=F.count("*"))
+        known, extend, passes = frontier, partial(_one_hop, links), 0
         while found["new"]:
             if passes == SINGLE_HOP_PASSES:
-                extend = partial(_across_blocks, work.save(_in_blocks(links)))
-            offers = extend(routes.where("is_new")).withColumn("is_new", F.lit(True))
-            known = routes.withColumn("is_new", F.lit(False))
-            improved = known.unionByName(offers).groupBy("node").agg(best).select("node", "best.*")
-            routes, found = work.save_and_measure(improved, new=F.count_if("is_new"))
-            passes += 1
-        return materialize(routes.drop("is_new"))
+                extend = partial(_across_blocks, work.save(_in_blocks(work, links)))
+            offers = extend(frontier)
+            rivals = known.join(offers, "node", "left_semi").withColumn("is_new", F.lit(False))
+            winners = _best(rivals.unionByName(offers.withColumn("is_new", F.lit(True))), "is_new")
+            improved = winners.where("is_new").drop("is_new")
+            frontier, found = work.save_and_measure(improved, new=F.count("*"))
+            known, passes = known.unionByName(frontier), passes + 1
+            if passes % _PASSES_PER_MERGE == 0:
+                known = work.save(_best(known))
+        return materialize(_best(known))
+
+
+def _best(routes: DataFrame, *last_resort: str) -> DataFrame:
+    best = F.min(F.struct(*_RANKING, *last_resort)).alias("best")
+    return routes.groupBy("node").agg(best).select("node", "best.*")
 
 
 def _one_hop(links: DataFrame, frontier: DataFrame) -> DataFrame:
@@ -56,12 +65,43 @@ def _one_hop(links: DataFrame, frontier: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(links: DataFrame) -> DataFrame:
-    """Blocks are ranges of ids, because nodes along a road tend to be numbered in order."""
-    ranges = links.repartitionByRange(links.count() // LINKS_PER_BLOCK + 1, "tail", "head")
+def _in_blocks(work: Workspace, links: DataFrame) -> DataFrame:
+    """Cut the links into blocks, in an order in which neighbours on the road lie together."""
+    blocks = links.count() // LINKS_PER_BLOCK + 1
+    if blocks == 1:
+        return links.select(F.lit(0).alias("block"), "tail", "head", "length")
+    placed = join_lookup(links, _addresses(work, links), ["tail"], ["head"], "left")
+    ranges = placed.repartitionByRange(blocks, "address", "tail", "head")
     return ranges.select(F.spark_partition_id().alias("block"), "tail", "head", "length")
 
 
+def _addresses(work: Workspace, links: DataFrame) -> DataFrame:
+    """Each ``tail``'s ``address``: the ever smaller neighbourhoods that it lies in.
+
+    At each level every node joins whichever of itself and its neighbours draws the least number,
+    which about halves a road. Neighbourhoods are then the nodes of the next level.
+    """
+    both_ways = "stack(2, tail, head, head, tail) AS (tail, head)"
+    edges, levels = links.selectExpr(both_ways), []
+    while not edges.isEmpty():
+        near = edges.select("tail", F.explode(F.array("tail", "head")).alias("near"))
+        leader = F.min_by("near", F.xxhash64("near", F.lit(len(levels)))).alias("leader")
+        levels.append(work.save(near.groupBy("tail").agg(leader)))
+        for _ in range(2):
+            led = join_lookup(edges, levels[-1], ["tail"], ["head"])
+            edges = led.selectExpr("head AS tail", "leader AS head")
+        edges = work.save(edges.where("tail != head").distinct())
+
+    def descend(above: DataFrame, level: DataFrame) -> DataFrame:
+        outer = above.selectExpr("tail AS leader", "address")
+        members = join_lookup(level, outer, ["leader"], ["tail"], "left")
+        address = F.array_append(F.coalesce("address", F.array()), F.xxhash64("leader"))
+        return work.save(members.select("tail", address.alias("address")))
+
+    top = levels.pop().select("tail", F.array(F.xxhash64("leader")).alias("address"))
+    return reduce(descend, reversed(levels), top)
+
+
 def _across_blocks(links: DataFrame, frontier: DataFrame) -> DataFrame:
     columns = [*_RANKING, "node"]
 

@@ -1,6 +1,7 @@
 """Joins, quantiles, series and graph searches against direct calculation."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from roadrhythm.operators import routes, series
 from roadrhythm.operators.components import connected_components
 from roadrhythm.operators.joins import fits_broadcast, join_lookup
 from roadrhythm.operators.quantiles import Histogram
+from roadrhythm.scratch import materialize
 from tests import brute_force
 from tests.compare import assert_same_rows, tuples
 
@@ -93,3 +95,18 @@ def test_a_route_of_thousands_of_hops_is_followed_to_its_end(spark):
     links = spark.range(5000).selectExpr("id AS tail", "id + 1 AS head", "0.5D AS length")
     found = routes.shortest_paths(links, spark.range(1).toDF("node"))
     assert tuples(found) == [(n, n / 2, n, n - 1 if n else None) for n in range(5001)]
+
+
+def test_a_long_road_with_shuffled_ids_takes_few_passes_over_its_blocks(spark, monkeypatch):
+    crossings = Mock(wraps=routes._across_blocks)
+    monkeypatch.setattr(routes, "_across_blocks", crossings)
+    monkeypatch.setattr(routes, "SINGLE_HOP_PASSES", 1)
+    monkeypatch.setattr(routes, "LINKS_PER_BLOCK", 300)
+    road = random.Random(4).sample(range(1000), 1000)
+    links = [(tail, head, 1.0) for tail, head in zip(road, road[1:])]
+    found = routes.shortest_paths(
+        materialize(spark.createDataFrame(links, "tail int, head int, length double")),
+        spark.createDataFrame([(road[0],)], "node int"),
+    )
+    assert_same_rows(found, brute_force.dijkstra(links, road[0]))
+    assert crossings.call_count < 25
