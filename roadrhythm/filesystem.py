@@ -44,6 +44,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, or of the first data file below a folder; nothing if it has none."""
+    while is_folder(spark, path):
+        names = [name for name in list_names(spark, path) if not name.startswith(("_", "."))]
+        if not names:
+            return b""
+        path = f"{path}/{names[0]}"
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
     system, draft = _locate(spark, f"{folder}/.{uuid4().hex}")

@@ -44,14 +44,13 @@ TABLES: dict[str, dict[str, str]] = {
         "from_spot": "string",
         "to_spot": "string",
     },
+    "holiday_calendar": {"date": "date"},
     "probe_workbook": {"file_name": "string", "content": "binary"},
     "csv_delivery": {"file_name": "string", "feed": "string", "content": "string"},
 }
 
 # Load bookkeeping. The planning jobs run without these columns.
 OPTIONAL_COLUMNS = ("loaded_at", "etl_date")
-# A count table may be partitioned by the date of loaded_at, in a column of this name.
-LOAD_DATE = "load_date"
 
 # Headers of the four CSV feeds, and the columns they fill.
 CSV_HEADERS: dict[str, dict[str, str]] = {
@@ -70,6 +69,11 @@ CSV_HEADERS: dict[str, dict[str, str]] = {
     "area_map": {"CRSRD_ID": "intersection_id", "SA": "area_id"},
 }
 
+# The headers that established tools expect in plan and profile files, in their order.
+CLASSIC_PLAN = {"day_type": "DAY", "hour": "HOUR", "minute": "MINUTE", "period": "TOD"}
+CLASSIC_PROFILE = {"period": "TOD", "mean_total": "TOTAL_TRF", "day_type": "DAY"}
+CLASSIC_AREA_PLAN = {"day_type": "DOW", "hour": "HOUR", "period": "TOD_PLAN", "area_id": "SA"}
+
 # What the CSV feeds write in place of a count they do not have.
 MISSING_COUNT_MARKS = ("", "N/A", "inf")
 

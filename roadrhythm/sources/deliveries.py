@@ -4,6 +4,8 @@ Both readers give *chunks* ``(file_name, header, lines)``, so that a very long f
 many tasks. `bind_fields` turns chunks into one row per line.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,19 +14,21 @@ from roadrhythm.operators.joins import join_lookup
 from roadrhythm.schemas import CSV_HEADERS
 from roadrhythm.session import task_count
 from roadrhythm.sources.files import source_file_name
-from roadrhythm.sources.tables import read_table
+from roadrhythm.sources.inbox import Inbox
+from roadrhythm.sources.tables import Input, read_table
 
 LINES_PER_CHUNK = 5_000
+_CSV_FILES = "*.[cC][sS][vV]"
 
 
-def read_deliveries(
-    spark: SparkSession, input_dir: str, feed: str, files_dir: str | None = None
-) -> DataFrame:
-    """A feed's files as chunks: those in ``files_dir``, or else the ``csv_delivery`` table's."""
+def find_deliveries(
+    spark: SparkSession, input_dir: Input, feed: str, files_dir: str | None = None
+) -> Inbox:
+    """A feed's files, which open as chunks: those in ``files_dir``, or else in ``csv_delivery``."""
     if files_dir:
-        return chunks_from_folder(spark, files_dir)
+        return Inbox.of_folder(spark, files_dir, _CSV_FILES, partial(chunks_from_files, spark))
     files = read_table(spark, input_dir, "csv_delivery")
-    return chunks_from_table(files.where(F.col("feed") == feed))
+    return Inbox.of_table(files.where(F.col("feed") == feed), chunks_from_table)
 
 
 def chunks_from_table(files: DataFrame) -> DataFrame:
@@ -41,9 +45,9 @@ def chunks_from_table(files: DataFrame) -> DataFrame:
     )
 
 
-def chunks_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut a folder's ``*.csv`` files into chunks without holding any file whole."""
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]").select(
+def chunks_from_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Cut CSV files into chunks without holding any file whole."""
+    lines = spark.read.text(paths, lineSep="\n").select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),

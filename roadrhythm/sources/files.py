@@ -1,10 +1,41 @@
 """What the folder readers share."""
 
-from pyspark.sql import Column, SparkSession
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 
+class MissingColumnError(ValueError):
+    """An input lacks a column that the job needs."""
+
+    def __init__(self, path: str, columns: Sequence[str]):
+        super().__init__(f"{path} lacks the column(s) {', '.join(columns)}")
+
+
+def literal_path(path: str) -> str:
+    """A path in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def list_files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
+    """The ``input_file``, ``file_name`` and ``version`` of the files below ``paths``, unopened."""
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.load(list(paths), format="binaryFile").select(
+        F.col("_metadata.file_path").alias("input_file"),
+        source_file_name().alias("file_name"),
+        F.concat_ws("@", "length", F.unix_millis("modificationTime")).alias("version"),
+    )
+
+
+def paths_of(files: DataFrame) -> list[str]:
+    """Some rows of `list_files` as paths for a reader."""
+    return sorted(literal_path(unquote(uri)) for (uri,) in files.select("input_file").collect())
+
+
 def source_file_name() -> Column:
     """The name of the file that a row was read from, without Spark's percent-encoding."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

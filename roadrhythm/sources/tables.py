@@ -1,113 +1,110 @@
-"""The tables of an input folder, read whole or as a stream."""
+"""The input tables, read whole, file by file or as a stream."""
 
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrhythm import filesystem
-from roadrhythm.functions.clock import parse_compact_stamp
-from roadrhythm.schemas import (
-    CSV_HEADERS,
-    LOAD_DATE,
-    MISSING_COUNT_MARKS,
-    OPTIONAL_COLUMNS,
-    TABLES,
-    ddl,
-)
+from roadrhythm.schemas import OPTIONAL_COLUMNS, TABLES, ddl
 from roadrhythm.sinks.store import Store
-from roadrhythm.sources.files import file_stream
+from roadrhythm.sources.files import MissingColumnError, file_stream, list_files, literal_path
+from roadrhythm.sources.headed_csv import read_headed_csv
 
 
-class MissingColumnError(ValueError):
-    """An input lacks a column that the job needs."""
+@dataclass(frozen=True)
+class Paths:
+    """A path of its own for some ``tables``. The others are looked for in ``folder``."""
 
+    tables: Mapping[str, str] = field(default_factory=dict)
+    folder: str | None = None
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table with its declared types.
+    def __str__(self) -> str:
+        return self.folder or "The input"
 
-    It may be ``<name>.parquet``, a headed ``<name>.csv`` (each a file or a folder of files), or
-    the output ``<name>/`` of an ingest job.
-    """
-    path = f"{folder}/{name}"
-    if filesystem.exists(spark, f"{path}.parquet"):
-        return _conform(spark.read.parquet(f"{path}.parquet"), name, f"{path}.parquet")
-    if filesystem.exists(spark, f"{path}.csv"):
-        return read_headed_csv(spark, f"{path}.csv", name)
-    store = Store(spark, path)
-    if store.has(name):
-        return _conform(store.read(store.require(name)), name, path)
-    raise FileNotFoundError(f"{folder} has no table named {name}")
-
-
-def read_headed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a clean CSV export of a table, under its feed's headers or else its own column names.
-
-    Column order, extra columns, CRLF and a byte-order mark do not matter, and an empty field is
-    null. A missing column or an unreadable value is an error; files that need a quarantine belong
-    in the ingest jobs.
-    """
-    kinds = TABLES[name]
-    headers = CSV_HEADERS.get(name) or {column: column for column in kinds}
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    _require(text, headers, path)
-    for column in OPTIONAL_COLUMNS:
-        if column in kinds and column.upper() in text.columns:
-            headers = headers | {column.upper(): column}
-    typed = [_typed(header, kinds[column]).alias(column) for header, column in headers.items()]
-    return text.select(typed)
+    def __post_init__(self):
+        if unknown := sorted(self.tables.keys() - TABLES.keys()):
+            raise ValueError(f"There is no input table named {', '.join(unknown)}")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream: the files it holds now and those added later."""
-    path = f"{folder}/{name}.parquet"
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"{folder} has no {name}.parquet to stream from")
-    if not filesystem.is_folder(spark, path):
-        # The file source takes folders and patterns only, so a lone file is named by a pattern.
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-        path = f"{literal_folder}/{{{name}.parquet}}"
-    return file_stream(spark, ddl(TABLES[name]), files_per_batch).parquet(path)
+# Where a job finds its tables: all in one folder under their own names, or as `Paths` says.
+Input = str | Paths
 
 
-def load_date(rows: DataFrame) -> Column:
-    """The date of ``loaded_at``, from the table's partition column if it has one.
+@dataclass(frozen=True)
+class TableFiles:
+    """The files of one input table. Those of a `Store` are ``final``: they never change."""
 
-    Spark cannot skip Parquet data by a zoneless timestamp, but it does skip partitions.
-    """
-    return F.col(LOAD_DATE) if LOAD_DATE in rows.columns else F.to_date("loaded_at")
+    spark: SparkSession
+    name: str
+    paths: Sequence[str]
+    is_csv: bool = False
+    final: bool = False
+
+    def listing(self) -> DataFrame:
+        """Each ``input_file`` and a ``version`` that changes when it does. No file is opened."""
+        files = list_files(self.spark, self.paths).select("input_file", "version")
+        return files.withColumn("version", F.lit("final")) if self.final else files
 
+    def read(self) -> DataFrame:
+        """All rows, with the table's declared types."""
+        return self.read_files(self.paths).drop("input_file")
 
-def loaded_after(rows: DataFrame, moment: str | None) -> Column:
-    """Whether a row was loaded after ``moment``, in a form that skips earlier partitions."""
-    bound = F.lit(moment).cast("timestamp_ntz")
-    return (load_date(rows) >= F.to_date(bound)) & (F.col("loaded_at") > bound)
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the files, each with its ``input_file``."""
+        kinds = TABLES[self.name]
+        if not paths:
+            return self.spark.createDataFrame([], f"{ddl(kinds)}, input_file string").limit(0)
+        if self.is_csv:
+            return read_headed_csv(self.spark, paths, self.name)
+        reader = self.spark.read.schema(ddl(kinds)) if self.final else self.spark.read
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        if missing := [c for c in kinds if c not in (*rows.columns, *OPTIONAL_COLUMNS)]:
+            raise MissingColumnError(paths[0], missing)
+        typed = (f"CAST({c} AS {kind}) {c}" for c, kind in kinds.items() if c in rows.columns)
+        return rows.selectExpr(*typed, "_metadata.file_path AS input_file")
 
 
-def _require(rows: DataFrame, columns: Iterable[str], path: str) -> None:
-    if missing := [column for column in columns if column not in rows.columns]:
-        raise MissingColumnError(f"{path} lacks the column(s) {', '.join(missing)}")
+def find_table(spark: SparkSession, source: Input, name: str) -> TableFiles:
+    """Locate a table: Parquet or headed CSV (a file or a folder), or the output of an ingest job.
 
+    In a folder these are ``<name>.parquet``, ``<name>.csv`` and ``<name>/``. A path of the table's
+    own may have any name.
+    """
+    for path in _candidates(source, name):
+        if not filesystem.exists(spark, path):
+            continue
+        is_folder = filesystem.is_folder(spark, path)
+        if is_folder and (store := Store(spark, path)).has(name):
+            return TableFiles(spark, name, store.paths(store.require(name)), final=True)
+        is_parquet = path.endswith(".parquet") or filesystem.first_bytes(spark, path, 4) == b"PAR1"
+        return TableFiles(spark, name, [literal_path(path)], is_csv=not is_parquet)
+    raise FileNotFoundError(f"{source} has no table named {name}")
+
+
+def read_table(spark: SparkSession, source: Input, name: str) -> DataFrame:
+    """Read one input table with its declared types."""
+    return find_table(spark, source, name).read()
 
-def _conform(rows: DataFrame, name: str, path: str) -> DataFrame:
-    _require(rows, (column for column in TABLES[name] if column not in OPTIONAL_COLUMNS), path)
-    kinds = TABLES[name] | {LOAD_DATE: "date"}
-    present = (column for column in kinds if column in rows.columns)
-    return rows.selectExpr(*(f"CAST({column} AS {kinds[column]}) {column}" for column in present))
+
+def stream_table(
+    spark: SparkSession, source: Input, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read a Parquet table as a stream: the files it holds now and those added later."""
+    path = next(iter(_candidates(source, name)), None)
+    if path is None or not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"{source} has no {name}.parquet to stream from")
+    if not filesystem.is_folder(spark, path):
+        # The file source takes folders and patterns only, so a lone file is named by a pattern.
+        folder, slash, file_name = literal_path(path).rpartition("/")
+        path = f"{folder}{slash}{{{file_name}}}"
+    return file_stream(spark, ddl(TABLES[name]), files_per_batch).parquet(path)
 
 
-def _typed(header: str, kind: str) -> Column:
-    text = F.col(header)
-    if kind == "string":
-        return text
-    if kind == "timestamp_ntz":
-        dashed = F.replace(text, F.lit("/"), F.lit("-"))
-        value = F.coalesce(dashed.try_cast(kind), parse_compact_stamp(text))
-    else:
-        # Spreadsheet tools write a column of whole numbers as 12.0 once it has a gap.
-        value = F.coalesce(text.try_cast(kind), F.regexp_replace(text, r"\.0+$", "").try_cast(kind))
-    complaint = F.raise_error(F.concat(F.lit(f"Column {header} holds an unreadable value: "), text))
-    return F.when(~text.isin(*MISSING_COUNT_MARKS), F.coalesce(value, complaint))
+def _candidates(source: Input, name: str) -> Iterable[str]:
+    paths = source if isinstance(source, Paths) else Paths(folder=source)
+    if name in paths.tables:
+        return [str(paths.tables[name])]
+    suffixes = (".parquet", ".csv", "") if paths.folder else ()
+    return [f"{paths.folder}/{name}{suffix}" for suffix in suffixes]

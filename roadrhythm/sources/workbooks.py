@@ -1,18 +1,21 @@
 """Roadside-reader workbooks, decoded in parallel with one file as the unit of work."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from roadrhythm import filesystem
 from roadrhythm.functions.clock import parse_compact_stamp
 from roadrhythm.functions.text import parse_integer
 from roadrhythm.schemas import PASSAGE_HEADERS, PASSAGE_SHEET
 from roadrhythm.session import task_count
-from roadrhythm.sources.files import file_stream, source_file_name
-from roadrhythm.sources.tables import read_table, stream_table
+from roadrhythm.sources.files import file_stream, literal_path, source_file_name
+from roadrhythm.sources.inbox import Inbox
+from roadrhythm.sources.tables import Input, read_table, stream_table
 from roadrhythm.sources.xlsx import UnusableWorkbook, read_columns
 
 _XLSX_FILES = "*.[xX][lL][sS][xX]"
@@ -28,17 +31,29 @@ _DECODED = pa.schema(
 )
 
 
-def read_workbooks(spark: SparkSession, input_dir: str, files_dir: str | None = None) -> DataFrame:
-    """``(file_name, content)`` of the XLSX files in ``files_dir``, or else of `probe_workbook`."""
+def read_workbooks(
+    spark: SparkSession, input_dir: Input, files_dir: str | None = None
+) -> DataFrame:
+    """``(file_name, content)`` of the workbooks in ``files_dir``, or else in `probe_workbook`.
+
+    ``files_dir`` may also be one workbook, under any name.
+    """
     if not files_dir:
         return read_table(spark, input_dir, "probe_workbook")
-    files = spark.read.load(files_dir, format="binaryFile", pathGlobFilter=_XLSX_FILES)
-    return files.select(source_file_name().alias("file_name"), "content")
+    pattern = _XLSX_FILES if filesystem.is_folder(spark, files_dir) else "*"
+    return _read_files(spark, [literal_path(files_dir)], pattern)
+
+
+def find_workbooks(spark: SparkSession, input_dir: Input, files_dir: str | None = None) -> Inbox:
+    """`read_workbooks` for a job that opens only some of the files."""
+    if not files_dir:
+        return Inbox.of_table(read_workbooks(spark, input_dir), lambda files: files)
+    return Inbox.of_folder(spark, files_dir, _XLSX_FILES, partial(_read_files, spark))
 
 
 def stream_workbooks(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     files_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
@@ -69,6 +84,11 @@ def decode_workbooks(workbooks: DataFrame, sheet: str = PASSAGE_SHEET) -> DataFr
     return spread.mapInArrow(decode, from_arrow_schema(_DECODED))
 
 
+def status_code() -> Column:
+    """A decoded row's processing code as a number."""
+    return parse_integer(F.col("status_code"), max_digits=19).try_cast("int")
+
+
 def typed_passages(decoded: DataFrame) -> DataFrame:
     """The passages of decoded workbooks, with the arrival, travel time and status code parsed."""
     return decoded.where(F.col("file_status") == "ok").select(
@@ -82,7 +102,7 @@ def typed_passages(decoded: DataFrame) -> DataFrame:
         "arrived_raw",
         parse_compact_stamp(F.col("arrived_raw")).alias("arrived_at"),
         parse_integer(F.col("travel_seconds"), max_digits=19).alias("travel_seconds"),
-        parse_integer(F.col("status_code"), max_digits=19).try_cast("int").alias("status_code"),
+        status_code().alias("status_code"),
     )
 
 
@@ -92,6 +112,11 @@ def unusable_workbooks(decoded: DataFrame) -> DataFrame:
     return unusable.selectExpr("src_file AS file_name", "file_status AS reason")
 
 
+def _read_files(spark: SparkSession, paths: list[str], pattern: str = "*") -> DataFrame:
+    files = spark.read.load(paths, format="binaryFile", pathGlobFilter=pattern)
+    return files.select(source_file_name().alias("file_name"), "content")
+
+
 def _decode_file(name: str, content: bytes, sheet: str) -> pa.Table:
     try:
         rows = read_columns(content, sheet, list(PASSAGE_HEADERS))
