@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrhythm.scratch import materialize
-
 ROWS_PER_TASK = 50_000
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows, so it
 # takes the ordinary route, with the same result.
@@ -23,7 +21,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def hot_keys(key_counts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The keys whose ``count`` is too much for one task. They are few enough to broadcast."""
     heaviest = key_counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count"))
-    return materialize(heaviest.limit(MAX_HOT_KEYS))
+    return key_counts.sparkSession.createDataFrame(heaviest.limit(MAX_HOT_KEYS).toArrow())
 
 
 def join_lookup(

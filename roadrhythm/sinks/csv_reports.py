@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadrhythm import filesystem
 from roadrhythm.functions.text import csv_line
+from roadrhythm.scratch import Workspace
 from roadrhythm.session import task_count
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -32,33 +33,58 @@ def write_csv_per_group(
     ``headers`` one row of names per group, and ``rows`` the values, which are numbers and times.
     A group without rows gets a file with just its header, which retires its earlier report.
     """
+    spark = rows.sparkSession
     names = headers.select(key, F.lit(0).alias("part"), csv_line(F.col("fields")).alias("line"))
     values = rows.select(key, F.lit(1).alias("part"), *order, _unquoted_line().alias("line"))
     lines = names.unionByName(values, allowMissingColumns=True)
-    lines = lines.repartition(task_count(rows.sparkSession), key)
-    writer = _replacing(lines.sortWithinPartitions(key, "part", *order).select(key, "line"), key)
-    if headers.where(_unquoted_line().rlike("[\r\n]")).isEmpty():
-        writer.options(**_VERBATIM).csv(path)
-    else:
-        # The CSV writer would quote a line break a second time. These files end in .txt instead.
-        writer.text(path)
 
+    def writer(is_wanted: Column) -> DataFrameWriter:
+        grouped = lines.where(is_wanted).repartition(task_count(spark), key)
+        ordered = grouped.sortWithinPartitions(key, "part", *order)
+        return _replacing(ordered.select(key, "line"), key)
 
-def write_csv_per_date(
-    rows: DataFrame, dates: Collection[date], order: Sequence[str], path: str
-) -> None:
-    """Write ``<path>/date=<date>/`` for each of ``dates``, with just a header if it has no rows.
+    # The CSV writer would quote a line break a second time, so such groups are written as text.
+    has_break = _unquoted_line().rlike("[\r\n]")
+    broken = [value for (value,) in headers.where(has_break).select(key).collect()]
+    writer(~F.col(key).isin(broken)).options(**_VERBATIM).csv(path)
+    if broken:
+        writer(F.col(key).isin(broken)).text(path)
+    for folder in (f"{path}/{key}={value}" for value in broken):
+        for name in filesystem.list_names(spark, folder):
+            if name.endswith(".txt"):
+                filesystem.publish_file(spark, f"{folder}/{name}", f"{folder}/{name[:-4]}.csv")
 
-    A large date is written by many tasks, as files that are sorted when read in name order.
-    ``rows`` is read more than once, so keep it cheap.
+
+def write_csv_per_key(rows: DataFrame, groups: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write ``<path>/<key>=<value>/`` for each row of ``groups``, whose one column is the key.
+
+    A large group is written by many tasks, as files that are sorted when read in name order, and
+    one without rows gets just a header. ``rows`` is read more than once, so keep it cheap.
     """
-    _replacing(rows.orderBy("date", *order), "date").options(**_HEADED).csv(path)
-    (written,) = rows.agg(F.collect_set("date")).first()
-    if empty_dates := sorted(set(dates) - set(written)):
-        names = F.lit(rows.drop("date").columns).alias("fields")
+    (key,) = groups.columns
+    _write_sorted(rows, key, order, path)
+    _retire(groups.join(rows.select(key).distinct(), key, "left_anti"), rows, path)
+
+
+def write_csv_per_date(
+    work: Workspace, rows: DataFrame, dates: Collection[date], order: Sequence[str], path: str
+) -> DataFrame:
+    """`write_csv_per_key` for some dates. Returns a copy of ``rows`` that is stored in ``work``."""
+    rows, found = work.save_and_measure(rows, dates=F.collect_set("date"))
+    _write_sorted(rows, "date", order, path)
+    if empty_dates := sorted(set(dates) - set(found["dates"])):
         each_date = F.explode(F.lit(empty_dates)).alias("date")
-        headers = rows.sparkSession.range(1).select(each_date, names)
-        write_csv_per_group(headers, headers.limit(0), "date", (), path)
+        _retire(rows.sparkSession.range(1).select(each_date), rows, path)
+    return rows
+
+
+def write_csv_list(rows: DataFrame, order: Sequence[str], path: str) -> None:
+    """Write a list of any length to ``<path>/run=latest/``, in place of the last run's list."""
+    latest = F.lit("latest").alias("run")
+    if rows.isEmpty():
+        _retire(rows.sparkSession.range(1).select(latest), rows, path)
+    else:
+        _write_sorted(rows.select("*", latest), "run", order, path)
 
 
 def write_spreadsheet_csv(rows: DataFrame, order: Sequence[str], folder: str, name: str) -> None:
@@ -77,6 +103,17 @@ def write_spreadsheet_csv(rows: DataFrame, order: Sequence[str], folder: str, na
         filesystem.publish_file(spark, f"{draft}/{part}", f"{folder}/{name}")
 
 
+def _write_sorted(rows: DataFrame, key: str, order: Sequence[str], path: str) -> None:
+    _replacing(rows.orderBy(key, *order), key).options(**_HEADED).csv(path)
+
+
+def _retire(groups: DataFrame, like: DataFrame, path: str) -> None:
+    """Give each of ``groups`` a file with just the header that the rows ``like`` would have."""
+    (key,) = groups.columns
+    headers = groups.withColumn("fields", F.lit(like.drop(key).columns))
+    write_csv_per_group(headers, headers.limit(0), key, (), path)
+
+
 def _unquoted_line() -> Column:
     return F.array_join("fields", ",", "")
 

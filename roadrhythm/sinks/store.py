@@ -12,11 +12,11 @@ A store has one writer at a time. It never deletes; see `Store.superseded_folder
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadrhythm import filesystem
+from roadrhythm.operators.joins import fits_broadcast
 from roadrhythm.scratch import Workspace
 
 _log = logging.getLogger(__name__)
@@ -31,6 +32,27 @@ _log = logging.getLogger(__name__)
 _UNPARTITIONED = "all"
 # Up to this many partitions, a file from every task in each costs less than another shuffle.
 _FILES_PER_TASK = 8
+# This many small folders of a partition are merged into one, and as many of those into a larger.
+_MERGE_FAN_IN = 16
+
+
+class Rollup(NamedTuple):
+    """How several rows of one key become one: SQL aggregates named after the other columns.
+
+    Merged rows that are not ``visible`` count as deleted.
+    """
+
+    keys: Sequence[str]
+    totals: Sequence[str]
+    visible: str = "true"
+
+    @classmethod
+    def summing(cls, keys: Sequence[str], *columns: str) -> "Rollup":
+        """The rule that adds up ``columns``."""
+        return cls(keys, [f"sum({column}) AS {column}" for column in columns])
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*map(F.expr, self.totals))
 
 
 @dataclass(frozen=True)
@@ -38,13 +60,15 @@ class Table:
     """A stored table.
 
     ``partition_by`` is a SQL expression with few values, such as a date or a hash bucket. An
-    update reads and rewrites only the partitions it touches.
+    update reads and rewrites only the partitions it touches. A table with a ``rollup`` is updated
+    by `Store.accumulate` without reading them at all.
     """
 
     name: str
     schema: str
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    rollup: Rollup | None = None
 
     def columns(self) -> StructType:
         """The schema, parsed."""
@@ -93,18 +117,26 @@ class Store:
         """The table of that name, for reading. It must have been written."""
         if not self.has(name):
             raise FileNotFoundError(f"{self.path} has no table named {name}")
-        return Table(name, self._state["tables"][name]["schema"])
+        entry = self._state["tables"][name]
+        return Table(name, entry["schema"], rollup=entry.get("rollup") and Rollup(*entry["rollup"]))
 
     def partitions(self, table: Table) -> list[str]:
         """The names of a table's current partitions."""
         return sorted(self._folders(table))
 
+    def paths(self, table: Table) -> list[str]:
+        """The folders that hold a table now. Their files never change."""
+        return [f"{self.path}/{name}" for some in self._folders(table).values() for name in some]
+
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some partitions of it. Later writes do not affect the rows."""
         folders = self._folders(table)
-        wanted = folders if partitions is None else partitions
-        chosen = [folder for name in wanted for folder in folders.get(name, [])]
-        return self._read_folders(table, chosen)
+        chosen = [folders.get(name, []) for name in (folders if partitions is None else partitions)]
+        rows = self._read_folders(table, [folder for some in chosen for folder in some])
+        if table.rollup is None:
+            return rows
+        is_merged = all(len(some) <= 1 for some in chosen)
+        return (rows if is_merged else table.rollup(rows)).where(table.rollup.visible)
 
     @contextmanager
     def transaction(self) -> Iterator[Workspace]:
@@ -127,13 +159,48 @@ class Store:
         """Add rows, and return their stored copy."""
         return self._add(table, rows, cluster=True)
 
-    def append_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the distinct rows that the table lacks, and return them. Nulls compare equal."""
-        rows = rows.select(table.columns().names)
+    def accumulate(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like `append`, for frequent small batches that hold each key of a rollup once.
+
+        Folders of like age are merged now and then, so a partition has few of them, and a row is
+        written again only each time the number of batches has grown `_MERGE_FAN_IN`-fold.
+        """
+        written = self._write(table, rows, table.columns(), table.partition(), cluster=True)
+        self._register(table, written)
+        batches = self._state.setdefault("batches", {}).setdefault(table.name, {})
+        folders, due = self._folders(table), []
+        for name in written:
+            batches[name] = count = batches.get(name, 0) + 1
+            newest = 1
+            while count % _MERGE_FAN_IN == 0:
+                count, newest = count // _MERGE_FAN_IN, newest + _MERGE_FAN_IN - 1
+            if newest > 1:
+                due += folders[name][-newest:]
+                del folders[name][-newest:]
+        if due:
+            parts = self._read_folders(table, due)
+            self.append(table, table.rollup(parts) if table.rollup else parts)
+        return self._read_folders(table, written.values())
+
+    def append_unseen(self, table: Table, rows: DataFrame, by: str) -> DataFrame:
+        """Add the distinct rows that the table lacks, and return them. Nulls compare equal.
+
+        ``by`` is a column of which a batch has few values, and no nulls. Stored rows with other
+        values are skipped by the scan, and for a small batch the rest are never shuffled.
+        """
+        rows = rows.select(table.columns().names).distinct()
+        if not self._folders(table):
+            return self.accumulate(table, rows)
+        rows, found = self.workspace.save_and_measure(
+            rows, partitions=F.collect_set(table.partition()), values=F.collect_set(by)
+        )
+        seen = self.read(table, found["partitions"]).where(F.col(by).isin(found["values"]))
+        rows, seen = rows.alias("new"), seen.alias("seen")
+        is_same = [F.expr(f"new.{column} <=> seen.{column}") for column in rows.columns]
+        if fits_broadcast(rows):
+            seen = seen.join(rows, is_same, "left_semi")
         # Such tables compress so well that their size on disk would invite a broadcast.
-        seen = self.read(table, table.partitions_of(rows)).hint("merge")
-        is_same = [rows[column].eqNullSafe(seen[column]) for column in rows.columns]
-        return self.append(table, rows.distinct().join(seen, is_same, "left_anti"))
+        return self.accumulate(table, rows.join(seen.hint("merge"), is_same, "left_anti"))
 
     def append_checked(
         self, table: Table, quarantine: Table, rows: DataFrame, is_good: Column
@@ -161,34 +228,28 @@ class Store:
         is_scattered = partitions is None or len(partitions) > _FILES_PER_TASK
         return self._add(table, rows, cluster=is_scattered)
 
-    def replace_touched(self, table: Table, rows: DataFrame) -> None:
-        """Put ``rows`` in place of just the partitions that they fall in."""
-        written = self._write(table, rows, table.columns(), table.partition(), cluster=True)
-        self.clear(table, written)
-        self._register(table, written)
-
     def merge(
         self,
         table: Table,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         partitions: Collection[str] | None = None,
-    ) -> list[str]:
-        """Upsert ``rows``, which hold each key once, and return the partitions they touched.
+        reduced: bool = True,
+    ) -> None:
+        """Upsert ``rows``, which hold each key once if they are ``reduced``.
 
         ``combine`` reduces the stored and new rows of those partitions to one row per key.
         Pass ``partitions`` if they are already known.
         """
         if not self._folders(table):
-            self.replace(table, rows, partitions)
-            return self.partitions(table)
+            self.replace(table, rows if reduced else combine(rows), partitions)
+            return
         if partitions is None:
             touched = F.collect_set(table.partition())
             rows, found = self.workspace.save_and_measure(rows, partitions=touched)
             partitions = found["partitions"]
         stored = self.read(table, partitions)
         self.replace(table, combine(stored.unionByName(rows.select(stored.columns))), partitions)
-        return sorted(partitions)
 
     def superseded_folders(self) -> list[str]:
         """Folders left by earlier commits or stopped runs, for the owner's retention policy."""
@@ -221,7 +282,8 @@ class Store:
         folders = self._folders(table)
         for name, folder in written.items():
             folders.setdefault(name, []).append(folder)
-        self._state["tables"][table.name] = {"schema": table.schema, "folders": folders}
+        entry = {"schema": table.schema, "rollup": table.rollup, "folders": folders}
+        self._state["tables"][table.name] = entry
 
     def _write(
         self, table: Table, rows: DataFrame, columns: StructType, part: Column, cluster: bool

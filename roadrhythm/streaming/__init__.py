@@ -2,5 +2,5 @@
 
 Sensor rows arrive days late and none may be dropped, so no watermark could ever release state held
 by the executors. The state therefore lives in the output tables: each micro-batch is aggregated and
-merged into the dates that it touches, and memory does not grow with the age of the stream.
+added to the dates that it touches, and memory does not grow with the age of the stream.
 """

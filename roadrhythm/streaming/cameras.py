@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from roadrhythm.functions.clock import slot_start
 from roadrhythm.plans.intersection.volumes import CAMERA, attach_intersection, camera_volumes
-from roadrhythm.sinks.store import Store, Table
-from roadrhythm.streaming.runner import summing
+from roadrhythm.sinks.store import Rollup, Store, Table
 
 SILENCE_MINUTES = 30
 
@@ -17,6 +16,7 @@ VOLUMES = Table(
     "intersection_id bigint, camera_id string, slot_start timestamp_ntz, go_volume bigint, "
     "left_volume bigint, log_rows bigint",
     partition_by="to_date(slot_start)",
+    rollup=Rollup.summing([*CAMERA, "slot_start"], "go_volume", "left_volume", "log_rows"),
 )
 # Filed under the last date on which a row could extend them, so that long-closed ones stay unread.
 STRETCHES = Table(
@@ -28,8 +28,7 @@ STRETCHES = Table(
 
 def add_volumes(store: Store, log: DataFrame, cameras: DataFrame) -> None:
     """Add a batch to the half-hours that it falls in."""
-    volumes = attach_intersection(camera_volumes(log), cameras)
-    store.merge(VOLUMES, volumes, summing([*CAMERA, "slot_start"]))
+    store.accumulate(VOLUMES, attach_intersection(camera_volumes(log), cameras))
 
 
 def extend_stretches(store: Store, log: DataFrame) -> None:

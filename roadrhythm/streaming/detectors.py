@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrhythm.functions.clock import day_type
 from roadrhythm.operators.series import latest_week_start
 from roadrhythm.plans.area.profiles import (
     APPROACH,
@@ -15,27 +14,43 @@ from roadrhythm.plans.area.profiles import (
     typical_hours,
     usable_readings,
 )
-from roadrhythm.sinks.store import Store, Table
-from roadrhythm.streaming.runner import summing
+from roadrhythm.sinks.store import Rollup, Store, Table
 
 # An hour is unusual at more than this many times, or under this fraction of, its typical volume.
 ALERT_FACTOR = 2
 
 _APPROACH = "intersection_id bigint, direction string"
+_HOUR = (*APPROACH, "hour_start")
+# Parquet scans skip data by a whole number but not by a zoneless timestamp, hence `hour_number`.
 SEEN_READINGS = Table(
-    "seen_readings", f"{_APPROACH}, ts timestamp_ntz, volume bigint", "to_date(ts)"
+    "seen_readings",
+    f"{_APPROACH}, ts timestamp_ntz, hour_number bigint, volume bigint",
+    partition_by="to_date(ts)",
 )
 AREA_HOURS = Table(
     "area_hourly_volumes",
     "area_id bigint, hour_start timestamp_ntz, readings bigint, volume bigint",
     partition_by="to_date(hour_start)",
+    rollup=Rollup.summing(["area_id", "hour_start"], "readings", "volume"),
 )
 TYPICAL = Table("typical_volumes", f"{_APPROACH}, day_type int, hour int, typical_volume double")
 LIVE_HOURS = Table(
-    "live_hours", f"{_APPROACH}, hour_start timestamp_ntz, volume bigint", "to_date(hour_start)"
+    "live_hours",
+    f"{_APPROACH}, hour_start timestamp_ntz, hour_number bigint, volume bigint, readings bigint",
+    partition_by="to_date(hour_start)",
+    rollup=Rollup.summing([*_HOUR, "hour_number"], "volume", "readings"),
 )
+# Of an hour's verdicts, the one that rests on the most readings holds. A null kind withdraws.
 ALERTS = Table(
-    "alerts", f"{LIVE_HOURS.schema}, typical_volume double, kind string", LIVE_HOURS.partition_by
+    "alerts",
+    f"{_APPROACH}, hour_start timestamp_ntz, volume bigint, typical_volume double, kind string, "
+    "readings bigint",
+    partition_by="to_date(hour_start)",
+    rollup=Rollup(
+        _HOUR,
+        [f"max_by({c}, readings) AS {c}" for c in ("volume", "typical_volume", "kind", "readings")],
+        visible="kind IS NOT NULL",
+    ),
 )
 # The note that holds the first date that is watched rather than learned from.
 LIVE_FROM = "live_from"
@@ -43,10 +58,10 @@ LIVE_FROM = "live_from"
 
 def add_area_hours(store: Store, readings: DataFrame, members: DataFrame) -> None:
     """Add to their areas the readings that neither this nor an earlier batch has brought before."""
-    fresh = store.append_unseen(SEEN_READINGS, usable_readings(readings))
+    numbered = usable_readings(readings).withColumn("hour_number", _hour_number("ts"))
+    fresh = store.append_unseen(SEEN_READINGS, numbered, by="hour_number")
     hours = attach_area(sum_by_hour(fresh, ["intersection_id"]), members)
-    add_up = summing(["area_id", "hour_start"])
-    store.merge(AREA_HOURS, add_up(hours.select(AREA_HOURS.columns().names)), add_up)
+    store.accumulate(AREA_HOURS, AREA_HOURS.rollup(hours))
 
 
 def learn_typical_volumes(store: Store, history: DataFrame) -> None:
@@ -64,16 +79,35 @@ def is_live(store: Store) -> Column:
 
 
 def update_alerts(store: Store, readings: DataFrame) -> None:
-    """Add a batch to its hours and check their dates afresh, which also withdraws undone alerts."""
-    dates = store.merge(LIVE_HOURS, sum_by_hour(readings), summing([*APPROACH, "hour_start"]))
-    volume, typical = F.col("volume"), F.col("typical_volume")
-    is_high, is_low = volume > typical * ALERT_FACTOR, volume < typical / ALERT_FACTOR
-    kind = F.when(is_high, "high").when(is_low, "low")
-    alerts = (
-        store.read(LIVE_HOURS, dates)
-        .withColumns({"day_type": day_type("hour_start"), "hour": F.hour("hour_start")})
-        .join(store.read(TYPICAL).where(typical > 0), list(CELL))
-        .withColumn("kind", kind)
-        .where(F.col("kind").isNotNull())
+    """Add a batch to its hours and judge just those afresh, which also withdraws undone alerts."""
+    added, found = store.workspace.save_and_measure(
+        sum_by_hour(readings).withColumn("hour_number", _hour_number("hour_start")),
+        dates=F.collect_set(LIVE_HOURS.partition()),
+        hours=F.collect_set("hour_number"),
     )
-    store.replace(ALERTS, alerts, dates)
+    stored = store.read(LIVE_HOURS, found["dates"]).where(F.col("hour_number").isin(found["hours"]))
+    touched = stored.join(added, list(_HOUR), "left_semi")
+    earlier = touched.selectExpr(*_HOUR, "volume AS earlier", "readings AS seen")
+    totals = {
+        "volume": F.col("volume") + F.zeroifnull("earlier"),
+        "readings": F.col("readings") + F.zeroifnull("seen"),
+    }
+    verdicts = (
+        added.join(earlier, list(_HOUR), "left")
+        .join(store.read(TYPICAL).where("typical_volume > 0"), list(CELL))
+        .withColumns(totals)
+        .withColumn("kind", _alert_kind("volume"))
+        .where(F.coalesce("kind", _alert_kind("earlier")).isNotNull())
+    )
+    store.accumulate(ALERTS, verdicts)
+    store.accumulate(LIVE_HOURS, added)
+
+
+def _alert_kind(column: str) -> Column:
+    volume, typical = F.col(column), F.col("typical_volume")
+    is_high, is_low = volume > typical * ALERT_FACTOR, volume < typical / ALERT_FACTOR
+    return F.when(is_high, "high").when(is_low, "low")
+
+
+def _hour_number(moment: str) -> Column:
+    return F.unix_date(F.to_date(moment)).cast("bigint") * 24 + F.hour(moment)

@@ -13,7 +13,7 @@ from roadrhythm.plans.travel.network import timed_passages
 from roadrhythm.plans.travel.study import study_passages
 from roadrhythm.scratch import output_folder
 from roadrhythm.sinks.store import Store
-from roadrhythm.sources.tables import read_table, stream_table
+from roadrhythm.sources.tables import Input, read_table, stream_table
 from roadrhythm.sources.workbooks import stream_workbooks
 from roadrhythm.streaming import cameras, detectors, passages
 from roadrhythm.streaming.runner import run_stream
@@ -21,7 +21,7 @@ from roadrhythm.streaming.runner import run_stream
 
 def stream_movement_volumes(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
@@ -36,7 +36,7 @@ def stream_movement_volumes(
 
 def stream_camera_activity(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
@@ -50,7 +50,7 @@ def stream_camera_activity(
 
 def stream_area_hourly_volumes(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
@@ -67,7 +67,7 @@ def stream_area_hourly_volumes(
 
 def stream_volume_alerts(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
@@ -82,12 +82,12 @@ def stream_volume_alerts(
     readings = stream_table(spark, input_dir, "approach_volume", files_per_batch)
     live = readings.where(detectors.is_live(store))
     run_stream(live, store, lambda batch: detectors.update_alerts(store, batch), poll_seconds)
-    return store.read(detectors.ALERTS)
+    return store.read(detectors.ALERTS).drop("readings")
 
 
 def stream_first_passages(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
@@ -108,7 +108,7 @@ def stream_first_passages(
 
 def stream_section_travel_times(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
@@ -123,7 +123,7 @@ def stream_section_travel_times(
 
 def stream_workbook_counts(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     files_dir: str | None = None,
     files_per_batch: int | None = None,

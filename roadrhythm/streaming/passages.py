@@ -8,14 +8,14 @@ from roadrhythm.plans.ingest.passages import UNUSABLE_WORKBOOKS
 from roadrhythm.plans.travel.study import (
     CORRIDOR_DAY,
     SECTION,
+    SECTION_DAY,
     filter_spots,
     first_per_vehicle,
     label_sections,
     study_passages,
 )
-from roadrhythm.sinks.store import Store, Table
+from roadrhythm.sinks.store import Rollup, Store, Table
 from roadrhythm.sources.workbooks import decode_workbooks, typed_passages, unusable_workbooks
-from roadrhythm.streaming.runner import summing
 
 WINDOW_LENGTH = "60 minutes"
 WINDOW_STEP = "30 minutes"
@@ -25,18 +25,36 @@ FIRST_PASSAGES = Table(
     "corridor_id bigint, date date, from_spot string, to_spot string, vehicle_id string, "
     "src_file string, src_row bigint, arrived_at timestamp_ntz, travel_seconds bigint",
     partition_by="date",
+    rollup=Rollup(
+        [*SECTION_DAY, "vehicle_id"],
+        [
+            f"min_by({column}, (src_file, src_row)) AS {column}"
+            for column in ("src_file", "src_row", "arrived_at", "travel_seconds")
+        ],
+    ),
 )
 SECTION_WINDOWS = Table(
     "section_travel_times",
     "from_spot string, to_spot string, window_start timestamp_ntz, passages bigint, "
     "sum_seconds double, mean_seconds double, min_seconds bigint, max_seconds bigint",
     partition_by="to_date(window_start)",
+    rollup=Rollup(
+        [*SECTION, "window_start"],
+        [
+            "sum(passages) AS passages",
+            "sum(sum_seconds) AS sum_seconds",
+            "sum(sum_seconds) / sum(passages) AS mean_seconds",
+            "min(min_seconds) AS min_seconds",
+            "max(max_seconds) AS max_seconds",
+        ],
+    ),
 )
 SEEN_VEHICLES = Table("seen_vehicles", "corridor_id bigint, date date, vehicle_id string", "date")
 CORRIDOR_COUNTS = Table(
     "corridor_counts",
     "corridor_id bigint, date date, passages bigint, vehicles bigint, workbooks bigint",
     partition_by="date",
+    rollup=Rollup.summing(CORRIDOR_DAY, "passages", "vehicles", "workbooks"),
 )
 
 
@@ -44,8 +62,7 @@ def keep_first_passages(
     store: Store, passages: DataFrame, spots: DataFrame, sections: DataFrame
 ) -> None:
     """Keep each vehicle's first passage in file order, even where it reaches the stream last."""
-    firsts = first_per_vehicle(label_sections(passages, spots, sections))
-    store.merge(FIRST_PASSAGES, firsts, first_per_vehicle)
+    store.accumulate(FIRST_PASSAGES, first_per_vehicle(label_sections(passages, spots, sections)))
 
 
 def add_section_windows(store: Store, timed: DataFrame) -> None:
@@ -59,7 +76,7 @@ def add_section_windows(store: Store, timed: DataFrame) -> None:
         seconds.alias("min_seconds"),
         seconds.alias("max_seconds"),
     )
-    store.merge(SECTION_WINDOWS, _add_windows(singles), _add_windows)
+    store.accumulate(SECTION_WINDOWS, SECTION_WINDOWS.rollup(singles))
 
 
 def count_workbooks(store: Store, workbooks: DataFrame, spots: DataFrame) -> None:
@@ -70,7 +87,7 @@ def count_workbooks(store: Store, workbooks: DataFrame, spots: DataFrame) -> Non
     store.append(UNUSABLE_WORKBOOKS, unusable_workbooks(decoded))
 
     touching = work.save(filter_spots(study_passages(typed_passages(decoded)), spots))
-    newcomers = store.append_unseen(SEEN_VEHICLES, touching)
+    newcomers = store.append_unseen(SEEN_VEHICLES, touching, by="date")
     additions = (
         touching.groupBy(*CORRIDOR_DAY)
         .agg(
@@ -80,14 +97,4 @@ def count_workbooks(store: Store, workbooks: DataFrame, spots: DataFrame) -> Non
         .join(newcomers.groupBy(*CORRIDOR_DAY).count(), list(CORRIDOR_DAY), "left")
         .withColumn("vehicles", F.coalesce("count", F.lit(0)))
     )
-    store.merge(CORRIDOR_COUNTS, additions, summing(CORRIDOR_DAY))
-
-
-def _add_windows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SECTION, "window_start").agg(
-        F.sum("passages").alias("passages"),
-        F.sum("sum_seconds").alias("sum_seconds"),
-        (F.sum("sum_seconds") / F.sum("passages")).alias("mean_seconds"),
-        F.min("min_seconds").alias("min_seconds"),
-        F.max("max_seconds").alias("max_seconds"),
-    )
+    store.accumulate(CORRIDOR_COUNTS, additions)

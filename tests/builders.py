@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 _SHEET_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -54,7 +55,7 @@ def read_rows(folder: str, table: str) -> list[dict]:
 def read_report(folder: Path | str) -> list[list[str]]:
     """The CSV files of one report folder in name order, with the header once."""
     lines = []
-    for path in sorted(Path(folder).glob("part-*")):
+    for path in sorted(Path(folder).glob("*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             lines += list(csv.reader(file))[bool(lines) :]
     return lines

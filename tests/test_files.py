@@ -11,8 +11,9 @@ from roadrhythm.plans.area.jobs import area_plan
 from roadrhythm.plans.intersection.jobs import intersection_plan
 from roadrhythm.schemas import CSV_HEADERS
 from roadrhythm.sinks.csv_reports import write_csv_per_group
-from roadrhythm.sinks.store import Store, Table
-from roadrhythm.sources.tables import MissingColumnError, read_table
+from roadrhythm.sinks.store import Rollup, Store, Table
+from roadrhythm.sources.files import MissingColumnError
+from roadrhythm.sources.tables import read_table
 from roadrhythm.sources.xlsx import UnusableWorkbook, read_columns
 from tests.builders import RawCell, at, read_report, read_rows, workbook, write_csv, write_tables
 from tests.compare import assert_same_rows, tuples
@@ -82,6 +83,27 @@ def test_an_export_may_write_its_times_in_any_common_way(spark, tmp_path):
     assert tuples(readings, "ts") == [(at("2024-03-10 02:30"),)] * len(forms)
 
 
+@pytest.mark.parametrize(
+    ("feed", "line", "column"),
+    [
+        ("approach_volume", "2024-03-04 08:00:00,1,N,1,204", "direction"),
+        ("approach_volume", '2024-03-04 08:00:00,1,N,"1,204"', "volume"),
+        ("approach_volume", "2024-03-04 08:00:00,1,N", "volume"),
+        ("approach_volume", "2024-03-04 08:00:00,1", "direction"),
+        ("approach_volume", "2024,1,N,5", "ts"),
+        ("approach_volume", "2024-03-04,1,N,5", "ts"),
+        ("approach_volume", "N/A,1,N,5", "ts"),
+        ("camera_master", "Gate 1,80,17", "camera_id"),
+        ("area_map", "1,2,98", "area_id"),
+    ],
+)
+def test_a_damaged_line_is_an_error_that_names_its_file(spark, tmp_path, feed, line, column):
+    # Each line is damaged on purpose.
+    (tmp_path / f"{feed}.csv").write_text(f"{','.join(CSV_HEADERS[feed])}\n{line}\n")
+    with pytest.raises(Exception, match=rf"(fields|unreadable value): .* in .*/{feed}\.csv"):
+        read_table(spark, str(tmp_path), feed).select(column).dropna().collect()
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "area_map.csv").mkdir()
     write_csv(tmp_path / "area_map.csv/1.csv", [["CRSRD_ID", "SA"], [1, 10]])
@@ -133,6 +155,7 @@ def test_group_files_quote_any_header_and_retire_emptied_groups(spark, out, mult
     write_csv_per_group(headers.where("id = 1"), rows.limit(0), "id", [], out)
     assert read_report(f"{out}/id=0") == [names, ["1"] * len(names)]
     assert read_report(f"{out}/id=1") == [names]
+    assert {path.suffix for path in Path(out).glob("*/part-*")} == {".csv"}
 
 
 def test_a_failed_transaction_leaves_tables_and_notes_as_they_were(spark, out):
@@ -159,6 +182,18 @@ def test_replacing_a_partition_spares_the_others_and_earlier_readers(spark, out)
     assert earlier.count() == 4
 
 
+def test_small_batches_merge_on_reading_and_leave_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr("roadrhythm.sinks.store._MERGE_FAN_IN", 3)
+    sums = Table("sums", "id bigint, n bigint", "id % 2", rollup=Rollup.summing(["id"], "n"))
+    for batch in range(10):
+        store = Store(spark, out)
+        with store.transaction():
+            store.accumulate(sums, spark.range(1 + (batch > 3)).withColumn("n", F.lit(batch)))
+    reopened = Store(spark, out)
+    assert tuples(reopened.read(reopened.require("sums"))) == [(0, 45), (1, 39)]
+    assert len(reopened.paths(sums)) == 4
+
+
 def test_a_second_writer_and_writes_outside_a_transaction_are_refused(spark, out):
     first, second = Store(spark, out), Store(spark, out)
     with first.transaction():

@@ -4,7 +4,10 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadrhythm.plans.ingest.jobs import probe_workbook_ingest
@@ -13,7 +16,7 @@ from roadrhythm.sinks.store import Store
 from roadrhythm.sql_checks import check_sql
 from roadrhythm.streaming import cameras, jobs
 from roadrhythm.streaming.runner import LAST_BATCH
-from tests.builders import at, count_row, read_rows, write_file, write_tables
+from tests.builders import at, count_row, passage, read_rows, write_file, write_tables
 from tests.compare import assert_same_rows, expected_frame, run_sql, tuples
 
 LOOKUPS = ("camera_master", "area_map", "corridor_spot", "corridor_section")
@@ -146,3 +149,27 @@ def test_workbook_counts_are_exact_across_batches(
         jobs.stream_workbook_counts(spark, folder, out, str(files), files_per_batch=2)
     assert_same_rows(jobs.stream_workbook_counts(spark, folder, out, str(files)), expected)
     assert Store(spark, out).read(UNUSABLE_WORKBOOKS).count() == 4
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "result_tables"),
+    [
+        (jobs.stream_movement_volumes, "camera_log", 1),
+        (jobs.stream_area_hourly_volumes, "approach_volume", 2),
+        (jobs.stream_volume_alerts, "approach_volume", 3),
+        (jobs.stream_section_travel_times, "probe_passage", 1),
+    ],
+)
+def test_a_day_in_24_batches_writes_each_row_about_once(
+    spark, folder, deliver, out, configure, job, table, result_tables
+):
+    configure("spark.sql.shuffle.partitions", 1)
+    for hour in range(24):
+        ts = at(f"2024-03-04 {hour:02}:00")
+        readings = [(3, "N", ts - timedelta(days=7), 10), (3, "N", ts, 100)]
+        rows = {"camera_log": [count_row("a", ts, 5)], "probe_passage": [passage(1, "", "A-B", ts)]}
+        deliver(table, rows.get(table, readings))
+    result = job(spark, folder, out, files_per_batch=1)
+    assert_same_rows(result, run_sql(folder, check_sql(job.__name__)))
+    written = sum(pq.read_metadata(path).num_rows for path in Path(out).rglob("*.parquet"))
+    assert result.count() >= 24 and written < 2 * result_tables * result.count()
