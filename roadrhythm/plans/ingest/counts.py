@@ -13,6 +13,7 @@ from roadrhythm.plans.ingest.ledger import load_once
 from roadrhythm.schemas import COUNTERS, CSV_HEADERS, MISSING_COUNT_MARKS, TABLES, ddl
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources.deliveries import bind_fields
+from roadrhythm.sources.inbox import Inbox
 
 MAX_COUNT_DIGITS = 15
 
@@ -55,14 +56,14 @@ def check_approach_lines(chunks: DataFrame) -> DataFrame:
 
 
 def load_lines(
-    store: Store, chunks: DataFrame, check: Callable[[DataFrame], DataFrame], table: Table
+    store: Store, inbox: Inbox, check: Callable[[DataFrame], DataFrame], table: Table
 ) -> None:
     """Append new files' good lines to ``table`` and the others to the quarantine."""
 
     def load(unseen: DataFrame) -> None:
         store.append_checked(table, QUARANTINE, check(unseen), F.col("status") == "ok")
 
-    load_once(store, chunks, load)
+    load_once(store, inbox, load)
 
 
 def all_lines(store: Store, table: Table) -> DataFrame:
@@ -83,7 +84,7 @@ def start_current_log(store: Store, log: DataFrame) -> None:
         store.replace(CURRENT_LOG, winning_rows(keyed))
 
 
-def merge_into_current_log(store: Store, chunks: DataFrame) -> None:
+def merge_into_current_log(store: Store, inbox: Inbox) -> None:
     """Upsert new files' good lines. Only the dates that they touch are rewritten."""
     origin = {"logged_rows": F.lit(0), "delivered_rows": F.lit(1)}
 
@@ -92,7 +93,7 @@ def merge_into_current_log(store: Store, chunks: DataFrame) -> None:
         store.append(QUARANTINE, lines.where("status != 'ok'"))
         store.merge(CURRENT_LOG, winning_rows(lines.where("status = 'ok'")), winning_rows)
 
-    load_once(store, chunks, load)
+    load_once(store, inbox, load)
 
 
 def winning_rows(versions: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Aggregates kept up to date from daily deliveries, without summing old rows again.
 
-A *delivery* is all rows with the same ``loaded_at`` date. Its rows may be any number of days late.
+A *delivery* is all rows with the same ``loaded_at`` date. Its rows may be any number of days late,
+and may come in any number of files, before or after a run.
 """
 
 from collections import defaultdict
@@ -13,15 +14,16 @@ from pyspark.sql import functions as F
 from roadrhythm.functions.clock import day_type
 from roadrhythm.functions.numbers import sum_or_zero
 from roadrhythm.plans.area.profiles import CELL, usable_readings
+from roadrhythm.plans.ingest.ledger import APPLIED_FILES, Backlog, delivery
 from roadrhythm.plans.intersection.volumes import camera_volumes
 from roadrhythm.scratch import Workspace
 from roadrhythm.sinks.store import Store, Table
-from roadrhythm.sources.tables import load_date, loaded_after
+from roadrhythm.sources.tables import TableFiles
 
 HALF_HOURS = Table(
     "half_hour_volumes",
     "camera_id string, slot_start timestamp_ntz, go_volume bigint, left_volume bigint, "
-    "log_rows bigint, deliveries bigint, last_loaded_at timestamp_ntz",
+    "log_rows bigint, deliveries bigint, last_loaded_at timestamp_ntz, load_dates array<date>",
     partition_by="to_date(slot_start)",
 )
 # Bit d of days_seen says that the hour has a row on day d of the month. That keeps the count of
@@ -33,19 +35,22 @@ MONTHLY_PROFILE = Table(
     partition_by="concat(month, '_', day_type)",
 )
 
-# The store's notes: the dates of the applied deliveries, and the load time they are complete up to.
+# The note that lists the dates of the applied deliveries.
 APPLIED = "applied_deliveries"
-LOADED_THROUGH = "loaded_through"
 
 
-def update_half_hours(store: Store, log: DataFrame) -> None:
+def update_half_hours(store: Store, log: TableFiles) -> None:
     """Add the log's new deliveries to the stored half-hour volumes."""
     apply_deliveries(store, HALF_HOURS, log, _half_hours_per_delivery, _add_half_hours)
 
 
-def update_profile(store: Store, readings: DataFrame) -> None:
+def update_profile(store: Store, readings: TableFiles) -> None:
     """Add new deliveries of readings to the stored typical days."""
-    apply_deliveries(store, MONTHLY_PROFILE, readings, _months_per_delivery, _add_months)
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return monthly_sums(rows, "input_file", delivery())
+
+    apply_deliveries(store, MONTHLY_PROFILE, readings, summarise, add_months)
 
 
 def stored_profile(store: Store) -> DataFrame:
@@ -63,60 +68,41 @@ def stored_profile(store: Store) -> DataFrame:
 def apply_deliveries(
     store: Store,
     table: Table,
-    rows: DataFrame,
+    source: TableFiles,
     summarise: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Merge each pending delivery, oldest first, in a commit that also records it as applied.
+    """Merge each pending delivery, oldest first, in a commit that also records its files.
 
-    ``summarise`` reduces all pending rows in one scan to the table's rows per ``delivery``. If the
-    last run came before its day's loads were over, the rest of that day is pending.
+    Only files with something left to apply are read. ``summarise`` reduces them in one scan to the
+    table's rows per ``input_file`` and ``delivery``. If applied files have been rewritten, the
+    table is built again, provided that every applied delivery is still there.
     """
-    applied = [date.fromisoformat(day) for day in store.notes.get(APPLIED, [])]
-    is_later = loaded_after(rows, store.notes.get(LOADED_THROUGH))
-    pending = rows.where(~load_date(rows).isin(applied) | is_later)
     with Workspace(store.spark) as work:
+        backlog = Backlog.of(store, source, work)
         changes, found = work.save_and_measure(
-            summarise(pending).hint("rebalance", "delivery"),
+            summarise(backlog.rows).hint("rebalance", "delivery"),
             partition_by=["delivery"],
             touched=F.collect_set(F.struct(F.col("delivery").cast("string"), table.partition())),
-            latest=F.max("last_loaded_at").cast("string"),
         )
         partitions = defaultdict(list)
-        for delivery, partition in found["touched"]:
-            partitions[delivery].append(partition)
-        for delivery in sorted(partitions):
-            own = changes.where(F.col("delivery") == date.fromisoformat(delivery))
-            complete_to = min(f"{delivery} 23:59:59.999999", found["latest"])
+        for day, partition in found["touched"]:
+            partitions[day].append(partition)
+        entries, days = work.save(backlog.entries(changes)), sorted(partitions)
+        if backlog.rewritten:
+            _start_over(store, table, days)
+        for day in days:
+            is_own = F.col("delivery") == date.fromisoformat(day)
             with store.transaction():
-                store.merge(table, own, combine, partitions[delivery])
-                notes = store.notes
-                notes[APPLIED] = sorted({*notes.get(APPLIED, []), delivery})
-                notes[LOADED_THROUGH] = max(notes.get(LOADED_THROUGH, ""), complete_to)
-
-
-def _delivery() -> Column:
-    return F.to_date("loaded_at").alias("delivery")
-
-
-def _half_hours_per_delivery(log: DataFrame) -> DataFrame:
-    extra = [F.lit(1).alias("deliveries"), F.max("loaded_at").alias("last_loaded_at")]
-    return camera_volumes(log, also_by=[_delivery()], extra=extra)
-
-
-def _add_half_hours(rows: DataFrame) -> DataFrame:
-    delivery = F.to_date("last_loaded_at")
-    # The rest of a day that was applied in part is not one more delivery.
-    same_delivery = F.min(delivery) == F.max(delivery)
-    deliveries = F.when(same_delivery, F.max("deliveries")).otherwise(F.sum("deliveries"))
-    return rows.groupBy("camera_id", "slot_start").agg(
-        *(F.sum(column).alias(column) for column in ("go_volume", "left_volume", "log_rows")),
-        deliveries.alias("deliveries"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    )
+                store.merge(table, changes.where(is_own), combine, partitions[day], reduced=False)
+                # Files without a usable row are entered with the last delivery.
+                is_due = F.coalesce(is_own, F.lit(day == days[-1]))
+                store.accumulate(APPLIED_FILES, entries.where(is_due))
+                store.notes[APPLIED] = sorted({*store.notes.get(APPLIED, []), day})
 
 
-def _months_per_delivery(readings: DataFrame) -> DataFrame:
+def monthly_sums(readings: DataFrame, *also_by: Column | str) -> DataFrame:
+    """Readings as rows of `MONTHLY_PROFILE`."""
     parts = {
         "day_type": day_type("ts"),
         "hour": F.hour("ts"),
@@ -125,12 +111,42 @@ def _months_per_delivery(readings: DataFrame) -> DataFrame:
         "days_seen": F.expr("shiftleft(1L, day(ts))"),
         "last_loaded_at": F.col("loaded_at"),
     }
-    return _add_months(usable_readings(readings).withColumns(parts), _delivery())
+    return add_months(usable_readings(readings).withColumns(parts), *also_by)
 
 
-def _add_months(rows: DataFrame, *also_by: Column) -> DataFrame:
+def add_months(rows: DataFrame, *also_by: Column | str) -> DataFrame:
+    """Reduce rows of `MONTHLY_PROFILE` to one per key."""
     return rows.groupBy(*CELL, "month", *also_by).agg(
         sum_or_zero("volume_sum").alias("volume_sum"),
         F.bit_or("days_seen").alias("days_seen"),
         F.max("last_loaded_at").alias("last_loaded_at"),
     )
+
+
+def _start_over(store: Store, table: Table, available: list[str]) -> None:
+    if gone := sorted(set(store.notes.get(APPLIED, [])) - set(available)):
+        raise ValueError(
+            f"Files applied to {store.path} were rewritten, and it cannot be built again without "
+            f"the deliveries of {', '.join(gone)}"
+        )
+    with store.transaction():
+        store.clear(table)
+        store.clear(APPLIED_FILES)
+        store.notes[APPLIED] = []
+
+
+def _half_hours_per_delivery(log: DataFrame) -> DataFrame:
+    extra = [F.lit(1).alias("deliveries"), F.max("loaded_at").alias("last_loaded_at")]
+    volumes = camera_volumes(log, also_by=[F.col("input_file"), delivery()], extra=extra)
+    return volumes.withColumn("load_dates", F.array("delivery"))
+
+
+def _add_half_hours(rows: DataFrame) -> DataFrame:
+    # The dates are kept because a further file of a delivery is not one more delivery.
+    load_dates = F.array_distinct(F.flatten(F.collect_set("load_dates")))
+    return rows.groupBy("camera_id", "slot_start").agg(
+        *(F.sum(column).alias(column) for column in ("go_volume", "left_volume", "log_rows")),
+        F.size(load_dates).alias("deliveries"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+        load_dates.alias("load_dates"),
+    )

@@ -11,18 +11,21 @@ from roadrhythm.functions.counts import go_volume, left_volume
 from roadrhythm.plans.ingest import counts, incremental, lookups, passages
 from roadrhythm.scratch import output_folder
 from roadrhythm.sinks.store import Store
-from roadrhythm.sources.deliveries import read_deliveries
-from roadrhythm.sources.tables import read_table
-from roadrhythm.sources.workbooks import read_workbooks
+from roadrhythm.sources.deliveries import find_deliveries
+from roadrhythm.sources.tables import Input, find_table, read_table
+from roadrhythm.sources.workbooks import find_workbooks, read_workbooks
 
 
 def camera_log_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Load camera-count CSV files, quarantining unusable lines. Returns each line's outcome."""
     store = Store(spark, output_folder(spark, output_dir))
-    chunks = read_deliveries(spark, input_dir, "camera_log", files_dir)
-    counts.load_lines(store, chunks, counts.check_camera_lines, counts.CAMERA_LOG)
+    inbox = find_deliveries(spark, input_dir, "camera_log", files_dir)
+    counts.load_lines(store, inbox, counts.check_camera_lines, counts.CAMERA_LOG)
     is_good = F.col("status") == "ok"
     return counts.all_lines(store, counts.CAMERA_LOG).select(
         "file_name",
@@ -35,36 +38,42 @@ def camera_log_ingest(
 
 
 def approach_volume_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Load approach-volume CSV files, quarantining unusable lines. Returns each line's outcome."""
     store = Store(spark, output_folder(spark, output_dir))
-    chunks = read_deliveries(spark, input_dir, "approach_volume", files_dir)
-    counts.load_lines(store, chunks, counts.check_approach_lines, counts.APPROACH_VOLUME)
+    inbox = find_deliveries(spark, input_dir, "approach_volume", files_dir)
+    counts.load_lines(store, inbox, counts.check_approach_lines, counts.APPROACH_VOLUME)
     lines = counts.all_lines(store, counts.APPROACH_VOLUME)
     return lines.select("file_name", "status", "intersection_id", "direction", "ts", "volume")
 
 
 def probe_workbook_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Decode reader workbooks into one passage table that remembers file and row order."""
     store = Store(spark, output_folder(spark, output_dir))
-    passages.load_workbooks(store, read_workbooks(spark, input_dir, files_dir))
+    passages.load_workbooks(store, find_workbooks(spark, input_dir, files_dir))
     stored = store.read(passages.PASSAGES)
     measures = ["travel_seconds", "status_code"]
     return stored.select(*stored.drop(*measures).columns, *measures)
 
 
 def probe_workbook_audit(
-    spark: SparkSession, input_dir: str, files_dir: str | None = None
+    spark: SparkSession, input_dir: Input, files_dir: str | None = None
 ) -> DataFrame:
     """Check workbooks before reporting on them: usable or not, times covered, and sent twice."""
     return passages.audit_workbooks(read_workbooks(spark, input_dir, files_dir))
 
 
 def probe_passage_validation(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Split the passage archive into clean rows and a quarantine. Returns each file's verdicts."""
     store = Store(spark, output_folder(spark, output_dir))
@@ -74,13 +83,16 @@ def probe_passage_validation(
 
 
 def camera_log_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Merge new and corrected counts into the log, leaving one row per camera and time."""
     store = Store(spark, output_folder(spark, output_dir))
     if not store.has(counts.CURRENT_LOG.name):
         counts.start_current_log(store, read_table(spark, input_dir, "camera_log"))
-    counts.merge_into_current_log(store, read_deliveries(spark, input_dir, "camera_log", files_dir))
+    counts.merge_into_current_log(store, find_deliveries(spark, input_dir, "camera_log", files_dir))
     logged, delivered = F.col("logged_rows"), F.col("delivered_rows")
     action = F.when(logged == 0, "inserted").when(delivered == 0, "kept").otherwise("updated")
     return store.read(counts.CURRENT_LOG).select(
@@ -94,38 +106,44 @@ def camera_log_upsert(
 
 
 def camera_master_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Apply register files to the camera lookup, storing no device secrets. Returns what moved."""
     store = Store(spark, output_folder(spark, output_dir))
-    chunks = read_deliveries(spark, input_dir, "camera_master", files_dir)
-    lookups.merge_cameras(store, read_table(spark, input_dir, "camera_master"), chunks)
+    inbox = find_deliveries(spark, input_dir, "camera_master", files_dir)
+    lookups.merge_cameras(store, read_table(spark, input_dir, "camera_master"), inbox)
     return store.read(lookups.CAMERA_CHANGES)
 
 
 def area_map_merge(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Apply membership files to the area lookup, and store which areas need planning again."""
     store = Store(spark, output_folder(spark, output_dir))
-    chunks = read_deliveries(spark, input_dir, "area_map", files_dir)
-    lookups.merge_areas(store, read_table(spark, input_dir, "area_map"), chunks)
+    inbox = find_deliveries(spark, input_dir, "area_map", files_dir)
+    lookups.merge_areas(store, read_table(spark, input_dir, "area_map"), inbox)
     return store.read(lookups.AREA_CHANGES)
 
 
 def movement_volumes_incremental(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Bring stored half-hour volumes up to date. A late row adds to its own old half-hour."""
     store = Store(spark, output_folder(spark, output_dir))
-    incremental.update_half_hours(store, read_table(spark, input_dir, "camera_log"))
-    return store.read(incremental.HALF_HOURS)
+    incremental.update_half_hours(store, find_table(spark, input_dir, "camera_log"))
+    return store.read(incremental.HALF_HOURS).drop("load_dates")
 
 
 def typical_profile_incremental(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Bring each approach's stored typical days up to date from the deliveries not yet applied."""
     store = Store(spark, output_folder(spark, output_dir))
-    incremental.update_profile(store, read_table(spark, input_dir, "approach_volume"))
+    incremental.update_profile(store, find_table(spark, input_dir, "approach_volume"))
     return incremental.stored_profile(store)

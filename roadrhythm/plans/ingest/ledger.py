@@ -1,29 +1,108 @@
-"""Remembering which files were loaded, so that loading one again adds nothing."""
+"""Remembering which files were taken in, so that none is missed, counted twice or opened again."""
 
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from roadrhythm.scratch import Workspace
 from roadrhythm.sinks.store import Store, Table
+from roadrhythm.sources.files import paths_of
+from roadrhythm.sources.inbox import Inbox
+from roadrhythm.sources.tables import TableFiles
+
+_log = logging.getLogger(__name__)
 
 LOADED_FILES = Table("loaded_files", "file_name string")
+# One row per file of an input table and delivery in it. With its last delivery, a file is complete.
+APPLIED_FILES = Table(
+    "applied_files", "input_file string, version string, delivery date, is_last boolean"
+)
+
 
+def delivery() -> Column:
+    """The delivery of a count row: the date on which it was loaded."""
+    return F.to_date("loaded_at").alias("delivery")
 
-def unseen_files(store: Store, files: DataFrame) -> DataFrame:
+
+def unseen_files(store: Store, files: DataFrame, ledger: Table = LOADED_FILES) -> DataFrame:
     """The rows of ``files`` whose ``file_name`` is not in the ledger yet."""
-    return files.join(store.read(LOADED_FILES), "file_name", "left_anti")
+    return files.join(store.read(ledger), "file_name", "left_anti")
 
 
-def record_files(store: Store, files: DataFrame) -> None:
+def record_files(store: Store, files: DataFrame, ledger: Table = LOADED_FILES) -> DataFrame:
     """Enter files in the ledger, as part of the transaction that stores their content."""
-    store.append(LOADED_FILES, files.select("file_name").distinct())
+    return store.accumulate(ledger, files.select("file_name").distinct())
+
 
+def open_unseen(store: Store, inbox: Inbox, ledger: Table = LOADED_FILES) -> DataFrame:
+    """Within a transaction, record the unseen files and open only those."""
+    return inbox.open(record_files(store, unseen_files(store, inbox.listing, ledger), ledger))
 
-def load_once(store: Store, files: DataFrame, load: Callable[[DataFrame], None]) -> None:
+
+def load_once(store: Store, inbox: Inbox, load: Callable[[DataFrame], object]) -> None:
     """Call ``load`` on the unseen files, if any, and commit its writes along with their names."""
-    unseen = unseen_files(store, files)
-    if store.has(LOADED_FILES.name) and unseen.isEmpty():
+    if store.has(LOADED_FILES.name) and unseen_files(store, inbox.listing).isEmpty():
         return
     with store.transaction():
-        load(unseen)
-        record_files(store, unseen)
+        load(open_unseen(store, inbox))
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """The ``files`` of a count table that a store has yet to finish, and their unapplied ``rows``.
+
+    If applied rows were ``rewritten``, in place or into other files, that is the whole table.
+    """
+
+    files: DataFrame
+    rows: DataFrame
+    rewritten: bool = False
+
+    @classmethod
+    def of(cls, store: Store, source: TableFiles, work: Workspace) -> "Backlog":
+        """Compare a table's listing with `APPLIED_FILES`. Complete files are not opened."""
+        listed = work.save(source.listing())
+        if not store.has(APPLIED_FILES.name):
+            return cls(listed, source.read_files(paths_of(listed)))
+        applied, same_file = store.read(APPLIED_FILES), ["input_file", "version"]
+        files = work.save(listed.join(applied.where("is_last"), same_file, "left_anti"))
+        outdated = work.save(applied.join(listed, same_file, "left_anti"))
+        if not outdated.isEmpty():
+            damaged = _damaged(source, files.join(outdated, "input_file", "left_semi"), work)
+            files = files.join(damaged, "input_file", "left_anti")
+            outdated = outdated.join(damaged, "input_file", "left_anti")
+            arrived = source.read_files(paths_of(files)).select(delivery()).distinct()
+            is_changed = not outdated.join(files, "input_file", "left_semi").isEmpty()
+            if is_changed or not outdated.join(arrived, "delivery", "left_semi").isEmpty():
+                return cls(listed, source.read_files(paths_of(listed)), rewritten=True)
+        begun = work.save(applied.join(files, "input_file", "left_semi"))
+        rows = source.read_files(paths_of(files)).withColumn("delivery", delivery())
+        unapplied = rows.join(begun, ["input_file", "delivery"], "left_anti")
+        return cls(files, unapplied.drop("delivery"))
+
+    def entries(self, found: DataFrame) -> DataFrame:
+        """Ledger rows for each ``(input_file, delivery)`` found, and for files without any."""
+        per_file = found.groupBy("input_file").agg(F.collect_set("delivery").alias("deliveries"))
+        pairs = self.files.join(per_file, "input_file", "left").withColumn(
+            "delivery", F.explode_outer("deliveries")
+        )
+        is_last = F.col("delivery").eqNullSafe(F.array_max("deliveries"))
+        return pairs.withColumn("is_last", is_last).drop("deliveries")
+
+
+def _damaged(source: TableFiles, changed: DataFrame, work: Workspace) -> DataFrame:
+    """The applied files that can no longer be read. What they once added still stands."""
+    paths = paths_of(changed)
+    if source.is_csv or not paths:
+        return changed.limit(0)
+    reader = source.spark.read.schema("loaded_at timestamp_ntz").option("ignoreCorruptFiles", True)
+    readable = reader.parquet(*paths).selectExpr("_metadata.file_path AS input_file").distinct()
+    damaged, found = work.save_and_measure(
+        changed.join(readable, "input_file", "left_anti"), example=F.min("input_file")
+    )
+    if found["example"]:
+        _log.warning("Applied files such as %s have no readable row any more", found["example"])
+    return damaged

@@ -16,6 +16,7 @@ from roadrhythm.plans.ingest.ledger import load_once
 from roadrhythm.schemas import CSV_HEADERS
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources.deliveries import bind_fields
+from roadrhythm.sources.inbox import Inbox
 
 MAX_ID_DIGITS = 18
 
@@ -31,10 +32,11 @@ AREAS = Table("area_map", "area_id bigint, intersection_id bigint, file_name str
 AREA_CHANGES = Table(
     "area_changes", "area_id bigint, intersection_id bigint, action string, file_name string"
 )
-CHANGED_AREAS = Table("changed_areas", "area_id bigint")
+# Every merge adds the areas whose members it changed, with the file that decided it.
+CHANGED_AREAS = Table("changed_areas", "area_id bigint, file_name string")
 
 
-def merge_cameras(store: Store, master: DataFrame, chunks: DataFrame) -> None:
+def merge_cameras(store: Store, master: DataFrame, inbox: Inbox) -> None:
     """Leave each camera at one intersection. ``master`` seeds a store that is still empty."""
 
     def load(unseen: DataFrame) -> None:
@@ -48,25 +50,26 @@ def merge_cameras(store: Store, master: DataFrame, chunks: DataFrame) -> None:
         store.replace(CAMERA_CHANGES, merged)
         store.append(REJECTED_CAMERA_LINES, rejects.agg(F.count("*").alias("lines")))
 
-    load_once(store, chunks, load)
+    load_once(store, inbox, load)
 
 
-def merge_areas(store: Store, area_map: DataFrame, chunks: DataFrame) -> None:
+def merge_areas(store: Store, area_map: DataFrame, inbox: Inbox) -> None:
     """Give each intersection the areas of its latest file. ``area_map`` seeds an empty store."""
-
-    def load(unseen: DataFrame) -> None:
-        work = store.workspace
-        seed = memberships(area_map).withColumn("file_name", F.lit(None).cast("string"))
-        stored = store.read(AREAS) if store.has(AREAS.name) else seed
-        lines = work.save(_check_lines(unseen, "area_map", ["intersection_id", "area_id"]))
-        is_good, action = F.col("status") == "ok", F.col("action")
-        delivered = lines.where(is_good).select(stored.columns)
-        changes = store.replace(AREA_CHANGES, _regroup(stored, delivered))
-        store.replace(AREAS, changes.where(action != "removed"))
-        store.replace(CHANGED_AREAS, changes.where(action != "kept").select("area_id").distinct())
-        store.append(QUARANTINE, lines.where(~is_good))
-
-    load_once(store, chunks, load)
+    load_once(store, inbox, lambda unseen: apply_area_files(store, area_map, unseen))
+
+
+def apply_area_files(store: Store, area_map: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The step of `merge_areas` inside its transaction. Returns its rows of `CHANGED_AREAS`."""
+    seed = memberships(area_map).withColumn("file_name", F.lit(None).cast("string"))
+    stored = store.read(AREAS) if store.has(AREAS.name) else seed
+    lines = store.workspace.save(_check_lines(chunks, "area_map", ["intersection_id", "area_id"]))
+    is_good, action = F.col("status") == "ok", F.col("action")
+    delivered = lines.where(is_good).select(stored.columns)
+    changes = store.replace(AREA_CHANGES, _regroup(stored, delivered))
+    store.replace(AREAS, changes.where(action != "removed"))
+    store.append(QUARANTINE, lines.where(~is_good))
+    changed = changes.where(action != "kept").select("area_id", "file_name").distinct()
+    return store.append(CHANGED_AREAS, changed)
 
 
 def _check_lines(chunks: DataFrame, feed: str, numeric: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from roadrhythm.plans.travel.study import FILE_ORDER, SECTION
 from roadrhythm.schemas import TABLES, ddl
 from roadrhythm.scratch import materialize
 from roadrhythm.sinks.store import Store, Table
+from roadrhythm.sources.inbox import Inbox
 from roadrhythm.sources.workbooks import decode_workbooks, typed_passages, unusable_workbooks
 
 _RAW = ddl(TABLES["probe_passage"])
@@ -19,7 +20,7 @@ CLEAN_PASSAGES = Table("probe_passage", f"{PASSAGES.schema}, departed_at timesta
 FAULTY_PASSAGES = Table("quarantine", f"{_RAW}, verdict string")
 
 
-def load_workbooks(store: Store, workbooks: DataFrame) -> None:
+def load_workbooks(store: Store, workbooks: Inbox) -> None:
     """Append new workbooks' passages, and quarantine the workbooks that have none."""
 
     def load(unseen: DataFrame) -> None:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadrhythm.plans.ingest.ledger import APPLIED_FILES, Backlog, delivery
 from roadrhythm.plans.intersection.features import planning_slots
 from roadrhythm.plans.intersection.periods import CLOCK_SLOT, repeatable_plan
 from roadrhythm.plans.intersection.volumes import attach_intersection, restrict_log
-from roadrhythm.scratch import materialize
+from roadrhythm.scratch import Workspace, materialize
 from roadrhythm.sinks.store import Store, Table
-from roadrhythm.sources.tables import load_date, loaded_after
+from roadrhythm.sources.tables import TableFiles
 
 PLANS = Table(
     "intersection_plan",
@@ -16,34 +17,41 @@ PLANS = Table(
     "votes bigint, agreement double",
     partition_by="pmod(xxhash64(intersection_id), 16)",
 )
-# The note that holds the latest load time behind the stored plans.
-PLANNED_THROUGH = "planned_through"
 
 
-def apply_new_counts(store: Store, log: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Plan again the intersections with counts since the last refresh, and say what changed.
+def apply_new_counts(store: Store, source: TableFiles, cameras: DataFrame) -> DataFrame:
+    """Plan again the intersections with counts in files not yet applied, and say what changed.
 
-    An empty store is first filled from the rows before the log's latest load date. All new plans
-    are swapped in at once, and each depends only on the log, so a repeated run changes nothing.
+    An empty store is first filled from the rows before the log's latest load date. If applied files
+    have been rewritten, every row is new. All new plans are swapped in at once, and each depends
+    only on the log, so a repeated run changes nothing.
     """
-    (latest_load,) = log.agg(F.max("loaded_at").cast("string")).first()
-    if planned_through := store.notes.get(PLANNED_THROUGH):
-        is_new = loaded_after(log, planned_through)
-    else:
-        is_new = load_date(log) == F.lit(latest_load).cast("date")
+    with Workspace(store.spark) as work:
+        backlog = Backlog.of(store, source, work)
+        log, new_rows = source.read(), backlog.rows
+        entries, found = work.save_and_measure(
+            backlog.entries(new_rows.select("input_file", delivery())),
+            latest=F.max("delivery").cast("string"),
+        )
+        if not store.has(APPLIED_FILES.name):
+            is_new = F.to_date("loaded_at") == F.lit(found["latest"]).cast("date")
+            earlier, new_rows = new_rows.where(~is_new), new_rows.where(is_new)
+            with store.transaction():
+                store.replace(PLANS, repeatable_plan(planning_slots(earlier, cameras)))
+        before = store.read(PLANS)
+        touched = materialize(touched_intersections(new_rows, cameras))
         with store.transaction():
-            store.replace(PLANS, repeatable_plan(planning_slots(log.where(~is_new), cameras)))
-    before = store.read(PLANS)
-    touched = materialize(touched_intersections(log.where(is_new), cameras))
-    with store.transaction():
-        _replan(store, log, cameras, touched)
-        store.notes[PLANNED_THROUGH] = latest_load
+            if backlog.rewritten:
+                store.clear(PLANS)
+                store.clear(APPLIED_FILES)
+            _replan(store, log, cameras, touched)
+            store.append(APPLIED_FILES, entries)
     return compare_plans(before, store.read(PLANS), touched)
 
 
-def touched_intersections(delivery: DataFrame, cameras: DataFrame) -> DataFrame:
-    """The intersections that a delivery has usable rows for, and how many: ``new_rows``."""
-    per_camera = delivery.where(F.col("ts").isNotNull()).groupBy("camera_id").count()
+def touched_intersections(rows: DataFrame, cameras: DataFrame) -> DataFrame:
+    """The intersections that some log rows are usable for, and how many: ``new_rows``."""
+    per_camera = rows.where(F.col("ts").isNotNull()).groupBy("camera_id").count()
     per_pair = attach_intersection(per_camera, cameras)
     return per_pair.groupBy("intersection_id").agg(F.sum("count").alias("new_rows"))
 
