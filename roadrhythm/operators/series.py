@@ -7,7 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadrhythm.functions.clock import slot_start
 from roadrhythm.functions.numbers import share, stable_sum
+from roadrhythm.operators.joins import hot_keys
 from roadrhythm.scratch import materialize
 
 MOVING_WINDOW_ROWS = 24
@@ -51,9 +53,38 @@ class MovingWindow:
         return total_through(ahead) - total_through(ahead - self.rows)
 
 
-def value_ranges(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``(*keys, least, greatest)`` of a column."""
-    return rows.groupBy(*keys).agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
+def running_sums(
+    rows: DataFrame, key: str, order: Sequence[str], rows_per_task: int, **measures: Column
+) -> DataFrame:
+    """Add the named running sums for each ``key``, in an ``order`` that starts with a timestamp.
+
+    A key with more than ``rows_per_task`` rows is summed minute by minute in parallel, and then
+    given the totals of the earlier minutes. ``rows`` is read more than once, so keep it cheap.
+    """
+
+    def within(part: DataFrame, *keys: str) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return part.withColumns({name: F.sum(m).over(so_far) for name, m in measures.items()})
+
+    crowded = hot_keys(rows.groupBy(key).count(), rows_per_task)
+    if crowded.isEmpty():
+        return within(rows, key)
+    ordinary = within(rows.join(F.broadcast(crowded), key, "left_anti"), key)
+    shared = rows.join(F.broadcast(crowded), key, "left_semi")
+    shared = shared.withColumn("minute", slot_start(order[0], 1))
+    earlier = Window.partitionBy(key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = shared.groupBy(key, "minute").agg(
+        *(F.sum(F.sum(m)).over(earlier).alias(f"earlier_{name}") for name, m in measures.items())
+    )
+    totals = {name: F.col(name) + F.zeroifnull(f"earlier_{name}") for name in measures}
+    stitched = within(shared, key, "minute").join(offsets, [key, "minute"]).withColumns(totals)
+    return ordinary.unionByName(stitched.select(ordinary.columns))
+
+
+def value_ranges(rows: DataFrame, keys: Sequence[str], value: str, *extra: Column) -> DataFrame:
+    """``(*keys, least, greatest)`` of a column, and any ``extra`` aggregates."""
+    ends = F.min(value).alias("least"), F.max(value).alias("greatest")
+    return rows.groupBy(*keys).agg(*ends, *extra)
 
 
 def minmax_scale(

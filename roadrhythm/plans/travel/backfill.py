@@ -1,12 +1,13 @@
 """The section summary of the whole archive, stored a batch of dates at a time."""
 
+import logging
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrhythm.plans.travel.report import summarise_sections
+from roadrhythm.plans.travel.report import summarise_sections, time_histogram
 from roadrhythm.plans.travel.study import (
     Study,
     corridor_days,
@@ -17,6 +18,8 @@ from roadrhythm.plans.travel.study import (
 from roadrhythm.scratch import Workspace
 from roadrhythm.sinks.store import Store, Table
 
+_log = logging.getLogger(__name__)
+
 DATES_PER_COMMIT = 31
 
 SUMMARY = Table(
@@ -27,6 +30,8 @@ SUMMARY = Table(
     partition_by="date",
     sort_by=("corridor_id", "section_order"),
 )
+# How many passages of each source file stand behind each stored date.
+SOURCES = Table("summarised_files", "date date, src_file string, passages bigint")
 
 
 def fill_summary(
@@ -37,18 +42,36 @@ def fill_summary(
     dates: Collection[date] | None = None,
     dates_per_commit: int = DATES_PER_COMMIT,
 ) -> None:
-    """Replace ``dates``, or else add every date that is missing. The archive is scanned once."""
-    wanted = study_passages(archive, Study(dates=dates))
-    if dates is None:
-        done = [date.fromisoformat(name) for name in store.partitions(SUMMARY)]
-        wanted = wanted.where(~F.col("date").isin(done))
+    """Replace ``dates``, or else every date with passages not yet counted, in one archive scan."""
     with Workspace(store.spark) as work:
-        wanted, found = work.save_and_measure(wanted, dates=F.collect_set("date"))
-        pending = sorted(set(dates or found["dates"]))
+        wanted, found = work.save_and_measure(
+            study_passages(archive, Study(dates=dates)), dates=F.collect_set("date")
+        )
+        sources = wanted.groupBy("date", "src_file").agg(F.count("*").alias("passages"))
+        if dates is None and store.has(SOURCES.name):
+            pending = _dates_with_new_passages(work.save(sources), store.read(SOURCES))
+        else:
+            pending = sorted(set(dates or found["dates"]))
         for offset in range(0, len(pending), dates_per_commit):
             batch = pending[offset : offset + dates_per_commit]
-            passages = wanted.where(F.col("date").between(batch[0], batch[-1]))
-            firsts = first_per_vehicle(label_sections(passages, spots, sections))
-            summary = summarise_sections(firsts, corridor_days(passages, spots), sections)
+            in_batch = F.col("date").isin(batch)
+            passages = wanted.where(in_batch)
+            times = time_histogram(first_per_vehicle(label_sections(passages, spots, sections)))
+            summary = summarise_sections(times, corridor_days(passages, spots), sections)
             with store.transaction():
                 store.replace(SUMMARY, summary, [day.isoformat() for day in batch])
+                others = store.read(SOURCES).where(~in_batch)
+                store.replace(SOURCES, others.unionByName(sources.where(in_batch)))
+
+
+def _dates_with_new_passages(present: DataFrame, counted: DataFrame) -> list[date]:
+    """A date whose earlier files have left the archive cannot be done again, and is reported."""
+
+    def dates_of(files: DataFrame) -> set[date]:
+        return set(files.agg(F.collect_set("date")).first()[0])
+
+    gained = dates_of(present.join(counted, present.columns, "left_anti"))
+    incomplete = dates_of(counted.join(present, ["date", "src_file"], "left_anti"))
+    for day in sorted(gained & incomplete):
+        _log.warning("Late passages of %s are not counted: its other files left the archive", day)
+    return sorted(gained - incomplete)

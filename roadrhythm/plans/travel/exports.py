@@ -1,40 +1,62 @@
 """The CSV files of the travel-time report."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadrhythm.functions.clock import parse_compact_stamp
 from roadrhythm.plans.travel import report, study
 from roadrhythm.plans.travel.study import FILE_ORDER, SECTION, Study
-from roadrhythm.scratch import Workspace, materialize
+from roadrhythm.scratch import Workspace
 from roadrhythm.session import run_together
-from roadrhythm.sinks.csv_reports import write_csv_per_date
+from roadrhythm.sinks.csv_reports import write_csv_list, write_csv_per_date
+from roadrhythm.sources import workbooks
+
+
+def study_workbooks(
+    work: Workspace, files: DataFrame, scope: Study, folder: str
+) -> tuple[DataFrame, Collection[date]]:
+    """Decode workbooks once and list the unusable ones. Returns the study's passages and dates."""
+    is_studied = study.in_time_window(scope) & workbooks.status_code().isin(*scope.status_codes)
+    decoded = workbooks.decode_workbooks(files).where(is_studied | (F.col("file_status") != "ok"))
+    arrival = parse_compact_stamp(F.col("arrived_raw"))
+    decoded, found = work.save_and_measure(decoded, dates=F.collect_set(F.to_date(arrival)))
+    unusable = workbooks.unusable_workbooks(decoded)
+    write_csv_list(unusable, ["file_name"], f"{folder}/unusable_workbooks")
+    studied = study.study_passages(workbooks.typed_passages(decoded), scope)
+    return studied, scope.dates or found["dates"]
 
 
 def write_report(
-    passages: DataFrame, spots: DataFrame, sections: DataFrame, scope: Study, folder: str
+    studied: DataFrame, spots: DataFrame, sections: DataFrame, dates: Collection[date], folder: str
 ) -> DataFrame:
-    """Write the report's four tables for the study's dates, and return the summary."""
-    with Workspace(passages.sparkSession) as work:
-        studied = study.study_passages(passages, scope)
-        studied, found = work.save_and_measure(studied, dates=F.collect_set("date"))
-        firsts = work.save(study.first_per_vehicle(study.label_sections(studied, spots, sections)))
-
-        def publish(name: str, rows: DataFrame, *order: str) -> DataFrame:
-            dates = scope.dates or found["dates"]
-            write_csv_per_date(rows, dates, ["corridor_id", *order], f"{folder}/{name}")
-            return rows
+    """Write the report's four tables for a study's passages and dates, and return the summary."""
+    spark = studied.sparkSession
+    with Workspace(spark) as work:
 
-        def write_summary() -> DataFrame:
-            rows = report.summarise_sections(firsts, study.corridor_days(studied, spots), sections)
-            return publish("summary", materialize(rows), "section_order")
+        def publish(name: str, rows: DataFrame, *order: str, keep: Workspace = work) -> DataFrame:
+            path = f"{folder}/{name}"
+            return write_csv_per_date(keep, rows, dates, ["corridor_id", *order], path)
 
         def write_counts() -> DataFrame:
-            rows = report.daily_counts(study.filter_spots(studied, spots))
-            return publish("daily_counts", work.save(rows))
+            return publish("daily_counts", report.daily_counts(study.filter_spots(studied, spots)))
+
+        def write_sections() -> DataFrame:
+            labelled = study.label_sections(studied, spots, sections)
+            firsts = work.save(study.first_per_vehicle(labelled))
+            times = work.save(report.time_histogram(firsts))
+
+            def write_summary() -> DataFrame:
+                days = study.corridor_days(studied, spots)
+                rows = report.summarise_sections(times, days, sections)
+                return publish("summary", rows, "section_order", keep=Workspace(spark))
+
+            def write_box_plot() -> DataFrame:
+                boxes = publish("box_statistics", report.box_statistics(times), *SECTION)
+                return publish("outliers", report.outliers(firsts, boxes), *SECTION, *FILE_ORDER)
 
-        def write_box_plot() -> DataFrame:
-            boxes = publish("box_statistics", work.save(report.box_statistics(firsts)), *SECTION)
-            rows = report.outliers(firsts, boxes)
-            return publish("outliers", work.save(rows), *SECTION, *FILE_ORDER)
+            return run_together(spark, write_summary, write_box_plot)[0]
 
-        return run_together(passages.sparkSession, write_summary, write_counts, write_box_plot)[0]
+        return run_together(spark, write_sections, write_counts)[0]

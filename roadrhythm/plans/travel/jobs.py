@@ -7,61 +7,99 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.text import joined_name
-from roadrhythm.plans.travel import backfill, exports, network, readers, report, study, trips
+from roadrhythm.operators.series import latest_week_start
+from roadrhythm.plans.travel import (
+    backfill,
+    exports,
+    network,
+    readers,
+    report,
+    retiming,
+    study,
+    trips,
+    workbook_study,
+)
 from roadrhythm.plans.travel.study import (
     FILE_ORDER,
     REPORTED_STATUS,
     SECTION_DAY,
     STUDY_END,
     STUDY_START,
+    Section,
     Study,
 )
 from roadrhythm.scratch import Workspace, materialize, output_folder
-from roadrhythm.sinks.csv_reports import write_spreadsheet_csv
 from roadrhythm.sinks.store import Store
 from roadrhythm.sources import workbooks
-from roadrhythm.sources.tables import read_table
+from roadrhythm.sources.tables import Input, read_table
 
 
 def travel_time_report(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     files_dir: str | None = None,
     dates: Sequence[date] | None = None,
     start: time = STUDY_START,
     end: time = STUDY_END,
     status_codes: Sequence[int] = (REPORTED_STATUS,),
+    spots: Sequence[str] | None = None,
+    sections: Sequence[Section] | None = None,
 ) -> DataFrame:
     """Turn reader workbooks into the travel-time report of every corridor, date and section.
 
     Writes ``summary/``, ``daily_counts/``, ``box_statistics/`` and ``outliers/`` as CSV by date,
     replacing this run's dates only. Workbooks that cannot be used are listed in
-    ``unusable_workbooks.csv`` and do not stop the job. Returns the summary.
+    ``unusable_workbooks/`` and do not stop the job. Returns the summary.
+
+    With ``sections``, and optionally ``spots``, these are the one corridor and no table lists any.
     """
     scope = Study(start, end, status_codes, dates)
-    spots, sections = _corridors(spark, input_dir)
+    if spots and not sections:
+        raise ValueError("Spots belong to a corridor, so name its sections too")
+    own = sections and study.own_corridor(spark, spots, sections)
+    corridors = own or _corridors(spark, input_dir)
     files = workbooks.read_workbooks(spark, input_dir, files_dir)
     folder = output_folder(spark, output_dir)
     with Workspace(spark) as work:
-        decoded = work.save(workbooks.decode_workbooks(files))
-        unusable = workbooks.unusable_workbooks(decoded)
-        write_spreadsheet_csv(unusable, ["file_name"], folder, "unusable_workbooks.csv")
-        passages = workbooks.typed_passages(decoded)
-        return exports.write_report(passages, spots, sections, scope, folder)
+        studied, days = exports.study_workbooks(work, files, scope, folder)
+        return exports.write_report(studied, *corridors, days, folder)
+
+
+def workbook_travel_study(
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
+    dates: Sequence[date] | None = None,
+    spots: Sequence[str] | None = None,
+    sections: Sequence[Section] | None = None,
+) -> DataFrame:
+    """Study the morning travel times of each workbook on its own, without corridor tables.
+
+    ``spots`` keeps the passages with either end among them. ``sections`` are reported in their
+    order, driven or not; without them, every driven section is. Writes the tables of
+    `travel_time_report` by workbook, and returns the summary with each day's counts.
+    """
+    files = workbooks.read_workbooks(spark, input_dir, files_dir)
+    folder = output_folder(spark, output_dir)
+    with Workspace(spark) as work:
+        studied, _ = exports.study_workbooks(work, files, Study(dates=dates), folder)
+        names = files.selectExpr("file_name AS src_file")
+        return workbook_study.write_studies(studied, names, spots, sections, folder)
 
 
 def section_summary(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     dates: Sequence[date] | None = None,
     dates_per_commit: int = backfill.DATES_PER_COMMIT,
 ) -> DataFrame:
     """Backfill the morning summary of every listed section from the passage archive.
 
-    Without ``dates``, it adds the dates that the stored table lacks, so a stopped backfill resumes.
-    With them, it replaces exactly those dates.
+    Without ``dates``, it does the dates that the stored table lacks or that have gained passages,
+    so a stopped backfill resumes and late rows count. With them, it replaces exactly those dates.
     """
     spots, sections = _corridors(spark, input_dir)
     store = Store(spark, output_folder(spark, output_dir))
@@ -70,103 +108,124 @@ def section_summary(
     return store.read(backfill.SUMMARY)
 
 
-def daily_vehicle_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_vehicle_counts(spark: SparkSession, input_dir: Input) -> DataFrame:
     """How many passages and vehicles touch each corridor in each date's study hour."""
     spots = read_table(spark, input_dir, "corridor_spot")
     return report.daily_counts(study.filter_spots(_study_passages(spark, input_dir), spots))
 
 
-def first_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+def first_passages(spark: SparkSession, input_dir: Input) -> DataFrame:
     """The sample behind the statistics: one passage per vehicle, so that shuttles weigh no more."""
     section = joined_name(F.col("from_spot"), "-", F.col("to_spot")).alias("section")
     own = [*FILE_ORDER, "arrived_at", "travel_seconds"]
     return _firsts(spark, input_dir).select(*SECTION_DAY, "vehicle_id", section, *own, "sightings")
 
 
-def section_box_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+def section_box_stats(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Quartiles, mean and whiskers of the travel times of every corridor, date and section."""
-    return report.box_statistics(_firsts(spark, input_dir))
+    return report.box_statistics(report.time_histogram(_firsts(spark, input_dir)))
 
 
-def section_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
+def section_outliers(spark: SparkSession, input_dir: Input) -> DataFrame:
     """The unusually fast and slow passages, which a box plot draws beyond its whiskers."""
     firsts = materialize(_firsts(spark, input_dir))
-    return report.outliers(firsts, materialize(report.box_statistics(firsts)))
+    boxes = materialize(report.box_statistics(report.time_histogram(firsts)))
+    return report.outliers(firsts, boxes)
 
 
-def unlisted_sections(spark: SparkSession, input_dir: str) -> DataFrame:
+def unlisted_sections(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Traffic that a corridor's report leaves out, such as a direction that nobody listed."""
     return report.unlisted_pairs(_study_passages(spark, input_dir), *_corridors(spark, input_dir))
 
 
-def status_code_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+def status_code_comparison(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Travel times under each processing code, to see the effect of reporting on only one."""
     return network.compare_status_codes(read_table(spark, input_dir, "probe_passage"))
 
 
-def section_time_of_day_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def section_time_of_day_profile(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Typical and worst-case travel time on every section, by day type and hour."""
     return network.time_of_day_profile(_timed(spark, input_dir))
 
 
-def worst_delay_sections(spark: SparkSession, input_dir: str) -> DataFrame:
+def worst_delay_sections(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Each date's ten sections with the most lost vehicle time: the candidates for retiming."""
     return network.worst_delays(_timed(spark, input_dir))
 
 
-def approx_section_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_section_quantiles(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Estimated quartiles and 95th percentile of every section over the whole archive."""
     return network.estimate_quantiles(_timed(spark, input_dir))
 
 
-def fastest_routes_from_hub(spark: SparkSession, input_dir: str) -> DataFrame:
+def fastest_routes_from_hub(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Typical driving time from the busiest reader to every reader that can be reached from it."""
     return network.routes_from_hub(_timed(spark, input_dir))
 
 
-def corridor_congestion_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+def corridor_congestion_periods(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Time-of-day periods for each corridor, drawn from its travel times instead of from counts."""
     sections = read_table(spark, input_dir, "corridor_section")
     return network.congestion_periods(section_time_of_day_profile(spark, input_dir), sections)
 
 
-def vehicle_trips(spark: SparkSession, input_dir: str) -> DataFrame:
+def vehicle_trips(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Each vehicle's passages, chained into trips through the network."""
     return trips.chain_trips(read_table(spark, input_dir, "probe_passage"))
 
 
-def origin_destination_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+def origin_destination_matrix(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Where trips start and end and how long they take, by day type."""
     return trips.route_matrix(vehicle_trips(spark, input_dir))
 
 
+def travel_time_before_after(
+    spark: SparkSession, input_dir: Input, change_date: date | None = None
+) -> DataFrame:
+    """Compare each section's morning times before and after a retiming, with a rank-sum test.
+
+    The change date defaults to the start of the latest seven days.
+    """
+    firsts = materialize(_firsts(spark, input_dir).select(*SECTION_DAY, "travel_seconds"))
+    return retiming.compare_before_after(firsts, change_date or latest_week_start(firsts, "date"))
+
+
+def corridor_through_times(spark: SparkSession, input_dir: Input) -> DataFrame:
+    """End-to-end times of the vehicles that drive a corridor's sections in sequence."""
+    sections = read_table(spark, input_dir, "corridor_section")
+    return retiming.through_times(read_table(spark, input_dir, "probe_passage"), sections)
+
+
+def shared_vehicle_ids(spark: SparkSession, input_dir: Input) -> DataFrame:
+    """The unit ids that are on the road several times at once, and so hide several vehicles."""
+    return trips.shared_ids(read_table(spark, input_dir, "probe_passage"))
+
+
 def approx_reader_vehicles(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate distinct vehicles per reader and date, with totals over readers and dates.
 
     The daily sketches are stored, and still count after their passages have left the archive.
     """
     store = Store(spark, output_folder(spark, output_dir))
-    with store.transaction():
-        passages = read_table(spark, input_dir, "probe_passage")
-        store.replace_touched(readers.SKETCHES, readers.daily_sketches(passages))
+    readers.update_sketches(store, read_table(spark, input_dir, "probe_passage"))
     return readers.estimate_vehicles(readers.stored_sketches(store))
 
 
-def _corridors(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+def _corridors(spark: SparkSession, input_dir: Input) -> tuple[DataFrame, DataFrame]:
     spots = read_table(spark, input_dir, "corridor_spot")
     return spots, read_table(spark, input_dir, "corridor_section")
 
 
-def _study_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+def _study_passages(spark: SparkSession, input_dir: Input) -> DataFrame:
     return study.study_passages(read_table(spark, input_dir, "probe_passage"))
 
 
-def _firsts(spark: SparkSession, input_dir: str) -> DataFrame:
+def _firsts(spark: SparkSession, input_dir: Input) -> DataFrame:
     passages = _study_passages(spark, input_dir)
     return study.first_per_vehicle(study.label_sections(passages, *_corridors(spark, input_dir)))
 
 
-def _timed(spark: SparkSession, input_dir: str) -> DataFrame:
+def _timed(spark: SparkSession, input_dir: Input) -> DataFrame:
     return network.timed_passages(read_table(spark, input_dir, "probe_passage"))

@@ -12,16 +12,33 @@ from roadrhythm.sinks.store import Store, Table
 SKETCH_PRECISION = 13
 
 SKETCHES = Table(
-    "reader_sketches", "to_spot string, date date, passages bigint, sketch binary", "date"
+    "reader_sketches",
+    "to_spot string, date date, src_file string, passages bigint, sketch binary",
+    partition_by="date",
 )
 
 
+def update_sketches(store: Store, passages: DataFrame) -> None:
+    """Store what each source file says about each date, in place of what it said before.
+
+    The sketches of other files stay, so a late row adds to its date even if the rest of that date
+    has left the archive.
+    """
+    with store.transaction() as work:
+        fresh, found = work.save_and_measure(
+            daily_sketches(passages), dates=F.collect_set(SKETCHES.partition())
+        )
+        files = fresh.select("src_file", "date").distinct()
+        others = store.read(SKETCHES, found["dates"]).join(files, files.columns, "left_anti")
+        store.replace(SKETCHES, others.unionByName(fresh), found["dates"])
+
+
 def daily_sketches(passages: DataFrame) -> DataFrame:
-    """Per reader and date: the exact ``passages`` and a ``sketch`` of the vehicle ids."""
+    """Per reader, date and source file: the exact ``passages`` and a ``sketch`` of the vehicles."""
     seen = with_arrival(passages.where("vehicle_id IS NOT NULL AND to_spot IS NOT NULL"))
     # The sketch would skip the empty text, which is an id like any other, so ids are hashed first.
     sketch = F.hll_sketch_agg(F.xxhash64("vehicle_id"), SKETCH_PRECISION)
-    days = seen.groupBy("to_spot", "date")
+    days = seen.groupBy("to_spot", "date", "src_file")
     return days.agg(F.count("*").alias("passages"), sketch.alias("sketch"))
 
 

@@ -25,31 +25,36 @@ def daily_counts(touching: DataFrame) -> DataFrame:
     )
 
 
-def summarise_sections(firsts: DataFrame, days: DataFrame, sections: DataFrame) -> DataFrame:
+def time_histogram(firsts: DataFrame) -> DataFrame:
+    """How often each travel time occurs on each section and date: the basis of all statistics."""
+    return _TIMES.of(firsts, F.count("vehicle_id").alias("identified"))
+
+
+def measure_sections(times: DataFrame) -> DataFrame:
+    """Counts and travel times of the sections that were driven."""
+    return times.groupBy(*SECTION_DAY).agg(
+        F.sum("rows").alias("vehicles"),
+        F.sum("identified").alias("passages"),
+        _TIMES.sum().alias("sum_seconds"),
+        _TIMES.mean().alias("mean_seconds"),
+        _TIMES.median().alias("median_seconds"),
+    )
+
+
+def summarise_sections(times: DataFrame, days: DataFrame, sections: DataFrame) -> DataFrame:
     """Counts and travel times for every listed section on each of its corridor's ``days``.
 
     A section that nobody drove is reported too, with zero counts and null averages.
     """
-    measured = (
-        _TIMES.of(firsts, F.count("vehicle_id").alias("identified"))
-        .groupBy(*SECTION_DAY)
-        .agg(
-            F.sum("rows").alias("vehicles"),
-            F.sum("identified").alias("passages"),
-            _TIMES.sum().alias("sum_seconds"),
-            _TIMES.mean().alias("mean_seconds"),
-            _TIMES.median().alias("median_seconds"),
-        )
-    )
     listed = sections.groupBy("corridor_id", *SECTION).agg(
         F.min("section_order").alias("section_order")
     )
     expected = join_lookup(listed, days, ["corridor_id"], SECTION)
-    summary = expected.join(measured, list(SECTION_DAY), "left")
+    summary = expected.join(measure_sections(times), list(SECTION_DAY), "left")
     return summary.fillna(0, ["vehicles", "passages", "sum_seconds"])
 
 
-def box_statistics(firsts: DataFrame, whisker: float = WHISKER) -> DataFrame:
+def box_statistics(times: DataFrame, whisker: float = WHISKER) -> DataFrame:
     """The numbers of a box plot. Whiskers reach the furthest values within the fences."""
     group = Window.partitionBy(*SECTION_DAY)
     quartiles = {"q1": _TIMES.quantile(0.25, group), "q3": _TIMES.quantile(0.75, group)}
@@ -58,7 +63,7 @@ def box_statistics(firsts: DataFrame, whisker: float = WHISKER) -> DataFrame:
     lowest_inside = F.min(F.when(value >= low_fence, value))
     highest_inside = F.max(F.when(value <= high_fence, value))
     return (
-        _TIMES.of(firsts.where(value.isNotNull()))
+        times.where(value.isNotNull())
         .withColumns(quartiles)
         .groupBy(*SECTION_DAY)
         .agg(

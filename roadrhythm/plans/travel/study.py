@@ -1,14 +1,18 @@
 """Choosing the passages that a corridor study rests on."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.clock import parse_compact_stamp
 from roadrhythm.operators.joins import join_lookup
+from roadrhythm.schemas import TABLES, ddl
+
+# A directed pair of readers.
+Section = tuple[str, str]
 
 SECTION = ("from_spot", "to_spot")
 CORRIDOR_DAY = ("corridor_id", "date")
@@ -38,6 +42,18 @@ class Study:
             raise ValueError(f"The window ends at {self.end}, before it starts at {self.start}")
 
 
+def own_corridor(
+    spark: SparkSession, spots: Sequence[str] | None, sections: Sequence[Section]
+) -> tuple[DataFrame, DataFrame]:
+    """The two corridor tables for one corridor, number 0. Spots default to the sections' ends."""
+    spots = spots or [spot for section in sections for spot in section]
+    listed = [(0, place, *section) for place, section in enumerate(sections)]
+    return (
+        spark.createDataFrame([(0, spot) for spot in spots], ddl(TABLES["corridor_spot"])),
+        spark.createDataFrame(listed, ddl(TABLES["corridor_section"])),
+    )
+
+
 def with_arrival(passages: DataFrame) -> DataFrame:
     """Keep the passages with a real arrival stamp, and add ``arrived_at`` and its ``date``."""
     parsed = passages.withColumn("arrived_at", parse_compact_stamp(F.col("arrived_raw")))
@@ -49,8 +65,8 @@ def filter_status(passages: DataFrame, codes: Collection[int] = (REPORTED_STATUS
     return passages.where(F.col("status_code").isin(list(codes)))
 
 
-def filter_time_window(passages: DataFrame, study: Study) -> DataFrame:
-    """Keep the passages that arrive in the study's clock window and on its dates.
+def in_time_window(study: Study) -> Column:
+    """Whether ``arrived_raw`` is in the study's clock window and on its dates.
 
     The stamp is tested as text, so the date range reaches the scan and only survivors are parsed.
     """
@@ -61,7 +77,12 @@ def filter_time_window(passages: DataFrame, study: Study) -> DataFrame:
         wanted &= F.substring(stamp, 1, 8).isin(days)
         if days:
             wanted &= stamp.between(days[0], f"{days[-1]}235959")
-    return with_arrival(passages.where(wanted))
+    return wanted
+
+
+def filter_time_window(passages: DataFrame, study: Study) -> DataFrame:
+    """Keep the passages that arrive in the study's clock window and on its dates."""
+    return with_arrival(passages.where(in_time_window(study)))
 
 
 def study_passages(passages: DataFrame, study: Study = Study()) -> DataFrame:

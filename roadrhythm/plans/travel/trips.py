@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadrhythm.functions.clock import day_type, slot_start
+from roadrhythm.functions.clock import day_type, parse_compact_stamp, slot_start
 from roadrhythm.operators.joins import ROWS_PER_TASK, hot_keys
 from roadrhythm.operators.quantiles import Histogram
+from roadrhythm.operators.series import running_sums
 from roadrhythm.plans.travel.study import FILE_ORDER, SECTION, with_arrival
 from roadrhythm.scratch import materialize
 
@@ -15,6 +16,11 @@ MAX_PAUSE = timedelta(seconds=1800)
 ROUTE = ("origin", "destination", "day_type")
 
 
+def identified(passages: DataFrame) -> DataFrame:
+    """The passages that name their vehicle and both of their readers."""
+    return passages.where(" AND ".join(f"{key} IS NOT NULL" for key in ("vehicle_id", *SECTION)))
+
+
 def chain_trips(passages: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per vehicle and ``trip_no``, with its ends, times, ``hops`` and ``trip_seconds``.
 
@@ -22,14 +28,12 @@ def chain_trips(passages: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Data
     hour of it. An id with more than ``rows_per_task`` passages, such as a default id that many
     units share, is chained minute by minute in parallel and then stitched, with the same result.
     """
-    identified = passages.where(
-        "vehicle_id IS NOT NULL AND from_spot IS NOT NULL AND to_spot IS NOT NULL"
-    )
-    crowded = hot_keys(identified.groupBy("vehicle_id").count(), rows_per_task)
+    passages = identified(passages)
+    crowded = hot_keys(passages.groupBy("vehicle_id").count(), rows_per_task)
     if crowded.isEmpty():
-        return _chain_whole_vehicles(identified)
-    ordinary = identified.join(F.broadcast(crowded), "vehicle_id", "left_anti")
-    shared = identified.join(F.broadcast(crowded), "vehicle_id", "left_semi")
+        return _chain_whole_vehicles(passages)
+    ordinary = passages.join(F.broadcast(crowded), "vehicle_id", "left_anti")
+    shared = passages.join(F.broadcast(crowded), "vehicle_id", "left_semi")
     by_minute = _hops(with_arrival(shared)).withColumn("minute", slot_start("first_arrival", 1))
     pieces = materialize(_chain(by_minute, ["vehicle_id", "minute"]))
     return _chain_whole_vehicles(ordinary).unionByName(_stitch(pieces))
@@ -68,6 +72,47 @@ def route_matrix(trips: DataFrame) -> DataFrame:
     )
 
 
+def shared_ids(passages: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The ids with two passages under way at once, their ``peak`` and how many are ``overlapping``.
+
+    A sweep over each id's departures and arrivals replaces comparing its passages in pairs.
+    """
+    times = {end: parse_compact_stamp(F.col(f"{end}_raw")) for end in ("departed", "arrived")}
+    instants = materialize(
+        identified(passages)
+        .select("vehicle_id", *SECTION, "departed_raw", "arrived_raw")
+        .distinct()
+        .withColumns(times)
+        .where("departed < arrived")
+        .selectExpr("vehicle_id", "stack(2, departed, 1, 0, arrived, 0, 1) (instant, starts, ends)")
+        .groupBy("vehicle_id", "instant")
+        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    )
+    so_far = {"ended": F.col("ends"), "under_way": F.col("starts") - F.col("ends")}
+    swept = materialize(running_sums(instants, "vehicle_id", ["instant"], rows_per_task, **so_far))
+    # A passage was alone if the road was empty both after n passages had ended and after n + 1.
+    lone = (
+        swept.where("under_way = starts")
+        .select("vehicle_id", "ended")
+        .distinct()
+        .selectExpr("vehicle_id", "explode(array(ended, ended + 1)) AS mark")
+        .groupBy("vehicle_id", "mark")
+        .count()
+        .groupBy("vehicle_id")
+        .agg(F.count_if(F.col("count") == 2).alias("alone"))
+    )
+    peaks = swept.groupBy("vehicle_id").agg(
+        F.sum("starts").alias("passages"),
+        F.max("under_way").alias("peak"),
+        F.min_by("instant", F.struct(-F.col("under_way"), "instant")).alias("peak_at"),
+    )
+    return (
+        peaks.where("peak > 1")
+        .join(lone, "vehicle_id")
+        .selectExpr("vehicle_id", "passages", "passages - alone AS overlapping", "peak", "peak_at")
+    )
+
+
 def _chain_whole_vehicles(passages: DataFrame) -> DataFrame:
     """For ids known to be small, one shuffle and one sort serve every step."""
     return _chain(_hops(with_arrival(passages).repartition("vehicle_id")), ["vehicle_id"])

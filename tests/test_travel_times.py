@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from roadrhythm.plans.ingest.jobs import probe_workbook_ingest
-from roadrhythm.plans.travel import backfill, jobs, readers, trips
+from roadrhythm.plans.travel import backfill, jobs, readers, retiming, trips
 from roadrhythm.plans.travel.study import Study
 from roadrhythm.sinks.store import Store
 from roadrhythm.sources.tables import read_table
@@ -82,8 +82,8 @@ def test_a_report_rerun_replaces_its_dates_and_leaves_the_others(spark, tmp_path
     (files / "a.xlsx").write_bytes(passage_workbook(two_mornings))
     (files / "not one.xlsx").write_bytes(b"made-up bytes that are no workbook")
     jobs.travel_time_report(spark, folder, out, str(files))
-    unusable = Path(out, "unusable_workbooks.csv").read_text(encoding="utf-8-sig")
-    assert unusable.splitlines() == ["file_name,reason", "not one.xlsx,unreadable"]
+    unusable = read_report(f"{out}/unusable_workbooks/run=latest")
+    assert unusable == [["file_name", "reason"], ["not one.xlsx", "unreadable"]]
     summary = read_report(f"{out}/summary/date=2024-03-04")
     assert [row[1:3] for row in summary[1:]] == [["B", "C"], ["A", "B"]]
 
@@ -184,3 +184,59 @@ def test_congestion_periods_are_a_settled_fit_of_the_slowdowns(spark, dataset):
         brute_force.assert_kmeans_fit(points, own.period, own.distance, 4)
         least += brute_force.least_spread(points, 4)
     assert (fitted.distance**2).sum() <= 1.02 * least
+
+
+def test_a_late_passage_adds_to_its_old_date_once(spark, tmp_path, caplog):
+    early = [passage(i, f"v{i}", f"A-{'BC'[i % 2]}", TEN) for i in range(4)]
+    late = [passage(0, "late", "A-B", TEN, src_file="next day.xlsx")]
+
+    def vehicles(rows: list[dict]) -> list[tuple]:
+        folder = write_tables(tmp_path, probe_passage=rows, **CORRIDOR)
+        return tuples(jobs.section_summary(spark, folder, f"{folder}/summary"), "vehicles")
+
+    assert vehicles(early) == [(0,), (2,)]
+    assert vehicles(late) == [(0,), (2,)] and "2024-03-04 are not counted" in caplog.text
+    assert vehicles(early + late) == vehicles(early + late) == [(0,), (3,)]
+
+    for rows in (early, late, late):
+        folder = write_tables(tmp_path, probe_passage=rows)
+        totals = jobs.approx_reader_vehicles(spark, folder, f"{folder}/sketches")
+    per_reader = tuples(totals.where("date IS NULL"), "to_spot", "passages", "vehicles")
+    assert per_reader == [(None, 5, 5), ("B", 3, 3), ("C", 2, 2)]
+
+
+def test_crowded_vehicle_ids_give_the_same_runs_and_overlaps(spark, awkward):
+    passages = read_table(spark, awkward, "probe_passage")
+    sections = read_table(spark, awkward, "corridor_section")
+    runs = retiming.through_times(passages, sections, rows_per_task=25)
+    assert_same_rows(runs, run_sql(awkward, check_sql("corridor_through_times")))
+    shared = trips.shared_ids(passages, rows_per_task=25)
+    assert_same_rows(shared, run_sql(awkward, check_sql("shared_vehicle_ids")))
+
+
+def test_each_workbook_is_studied_on_its_own(spark, dataset):
+    rows = probe_workbook_ingest(spark, dataset).toPandas().dropna(subset="arrived_at")
+    in_window = rows.arrived_at.dt.time.between(time(9, 30), time(10, 30))
+    rows = rows[in_window & (rows.status_code == 1305)]
+    rows = rows.dropna(subset=SECTION, how="all").sort_values("src_row")
+    expected = []
+    for key, day in rows.groupby(["src_file", rows.arrived_at.dt.date]):
+        totals = day.vehicle_id.count(), day.vehicle_id.nunique(dropna=False)
+        for section, firsts in day.drop_duplicates([*SECTION, "vehicle_id"]).groupby(SECTION):
+            times = firsts.travel_seconds.dropna()
+            averages = (times.mean(), times.median()) if len(times) else (None, None)
+            counts = len(firsts), firsts.vehicle_id.count(), int(times.sum())
+            expected.append((*key, *section, *totals, *counts, *averages))
+    assert_same_rows(jobs.workbook_travel_study(spark, dataset), expected)
+
+
+def test_a_workbook_study_reports_the_listed_sections_in_their_order(spark, tmp_path, out):
+    elsewhere = [passage(9, "far", "C-D", TEN), passage(9, "near", "X-A", TEN)]
+    rows = morning(0, [60, 61, 62, 63, 900]) + elsewhere
+    (tmp_path / "survey").write_bytes(passage_workbook(rows))
+    options = {"spots": ["A"], "sections": [("C", "D"), ("A", "B")]}
+    summary = jobs.workbook_travel_study(spark, "unread", out, f"{tmp_path}/survey", **options)
+    assert tuples(summary, "from_spot", "day_vehicles", "vehicles") == [("A", 6, 5), ("C", 6, 0)]
+    assert [row[1] for row in read_report(f"{out}/summary/src_file=survey")[1:]] == ["C", "A"]
+    for table in ("daily_counts", "box_statistics", "outliers"):
+        assert len(read_report(f"{out}/{table}/src_file=survey")) == 2
