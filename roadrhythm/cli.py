@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, time
 from types import ModuleType
 
@@ -18,13 +18,29 @@ from roadrhythm.plans.quality import jobs as quality
 from roadrhythm.plans.travel import jobs as travel
 from roadrhythm.session import build_session
 from roadrhythm.sinks.store import Store
+from roadrhythm.sources.tables import Input, Paths
 from roadrhythm.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
+
+def _pair(separator: str) -> Callable[[str], tuple[str, str]]:
+    def pair(text: str) -> tuple[str, str]:
+        left, right = text.split(separator, 1)
+        return left, right
+
+    return pair
+
+
 # How each job parameter is read from the command line.
 OPTIONS = {
-    "input_dir": {"required": True, "help": "folder of input tables"},
+    "input_dir": {"help": "folder of input tables"},
+    "input": {
+        "type": _pair("="),
+        "nargs": "+",
+        "metavar": "TABLE=PATH",
+        "help": "where a table is, if not in the input folder under its own name",
+    },
     "output_dir": {"help": "folder to write to; without it the job is a trial run"},
     "files_dir": {"help": "folder of delivered files, instead of the input folder's table of them"},
     "profile_dir": {"help": "stored typical days to plan from, instead of the readings"},
@@ -32,6 +48,11 @@ OPTIONS = {
     "k": {"type": int, "help": "number of periods"},
     "k_stop": {"type": int, "help": "exclusive bound on the numbers of periods tried"},
     "legacy_total": {"action": "store_true", "help": "total without the last camera's left turns"},
+    "day_types": {"type": int, "nargs": "+", "help": "0 weekday, 1 Saturday, 2 Sunday"},
+    "classic_headers": {"action": "store_true", "help": "headers such as DAY,HOUR,MINUTE,TOD"},
+    "spots": {"nargs": "+", "help": "readers of the study"},
+    "sections": {"type": _pair(":"), "nargs": "+", "metavar": "FROM:TO", "help": "what to report"},
+    "change_date": {"type": date.fromisoformat, "help": "first date after the retiming"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "help": "only these dates"},
     "start": {"type": time.fromisoformat, "help": "first clock time of the study"},
     "end": {"type": time.fromisoformat, "help": "last clock time of the study"},
@@ -64,31 +85,36 @@ def all_jobs() -> dict[str, Job]:
     return jobs_of(intersection, area, travel, ingest, quality, models, streaming)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser whose commands and help texts come from the jobs themselves."""
-    parser = argparse.ArgumentParser(prog="roadrhythm", description="Road-traffic jobs on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser whose commands and help texts come from ``jobs``, or else the traffic jobs."""
+    parser = argparse.ArgumentParser(prog="roadrhythm", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**all_jobs(), "stored_table": stored_table}.items():
+    for name, job in (jobs or {**all_jobs(), "stored_table": stored_table}).items():
         summary = job.__doc__.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.set_defaults(job=job)
-        parameters = list(inspect.signature(job).parameters.values())[1:]
-        defaults = {"input_dir": None, "output_dir": None} | {p.name: p.default for p in parameters}
+        _, source, *parameters = inspect.signature(job).parameters.values()
+        takes_paths = source.annotation == Input
+        command.add_argument("--input-dir", required=not takes_paths, **OPTIONS["input_dir"])
+        defaults = {"input": ()} if takes_paths else {}
+        defaults |= {"output_dir": None} | {p.name: p.default for p in parameters}
         for option, default in defaults.items():
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, default=default, **OPTIONS[option])
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. One that has no files of its own writes its result to a new Parquet folder."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("roadrhythm").setLevel(logging.INFO)
     job = options.pop("job")
     writes_itself = "output_dir" in inspect.signature(job).parameters
     result_dir = None if writes_itself else options.pop("output_dir")
     try:
+        if "input" in options:
+            options["input_dir"] = Paths(dict(options.pop("input")), options["input_dir"])
         result = job(build_session(f"roadrhythm {job.__name__}"), **options)
     except (ValueError, FileNotFoundError) as error:
         print(f"roadrhythm: {error}", file=sys.stderr)

@@ -4,6 +4,9 @@ Sensors stamp local time without a zone. Everything here stays in ``timestamp_nt
 not depend on the session's time zone or on its daylight-saving gaps.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +14,12 @@ DAY_TYPES = (0, 1, 2)
 SLOT_MINUTES = 30
 
 
-def day_type(moment: Column | str) -> Column:
-    """0 for Monday to Friday, 1 for Saturday, 2 for Sunday. There is no holiday calendar."""
-    return F.greatest(F.weekday(moment) - 4, F.lit(0))
+def day_type(moment: Column | str, holidays: Collection[date] = ()) -> Column:
+    """0 for Monday to Friday, 1 for Saturday, and 2 for Sunday and any of ``holidays``."""
+    by_weekday = F.greatest(F.weekday(moment) - 4, F.lit(0))
+    if not holidays:
+        return by_weekday
+    return F.when(F.to_date(moment).isin(list(holidays)), DAY_TYPES[-1]).otherwise(by_weekday)
 
 
 def slot_start(moment: Column | str, minutes: int = SLOT_MINUTES) -> Column:

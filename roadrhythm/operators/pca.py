@@ -5,7 +5,7 @@ features apart and a ``curve`` holding its value in each of the 72 typical hours
 points.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,31 +27,46 @@ def pca_by_group(curves: DataFrame, keys: Sequence[str], variance: float = 0.9)
     the ``total_variance``, and ``scores``, one array per hour. Hours that coincide get exactly
     equal scores. ``curves`` is read twice, so keep it cheap.
     """
+
+    def describe(variances: np.ndarray, scores: np.ndarray) -> pa.Table:
+        return pa.table(
+            {
+                "variances": numerics.to_vectors(variances[None, : scores.shape[1]]),
+                "total_variance": [variances.sum()],
+                "scores": pa.ListArray.from_arrays([0, len(scores)], numerics.to_vectors(scores)),
+            }
+        )
+
+    schema = "variances array<double>, total_variance double, scores array<array<double>>"
+    return apply_to_components(curves, keys, variance, describe, schema)
+
+
+def apply_to_components(
+    curves: DataFrame,
+    keys: Sequence[str],
+    variance: float,
+    use: Callable[[np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like `pca_by_group`, but ``use`` each group's variances and scores in the task that has them.
+
+    The result has the ``keys`` and the rows that ``use`` returns, whose ``schema`` is given.
+    """
     if not 0 < variance <= 1:
         raise ValueError("variance must be above 0 and at most 1")
 
     def decompose(group: pa.Table) -> pa.Table:
         _, spreads, directions = np.linalg.svd(_centred(group), full_matrices=False)
         variances = spreads**2 / (CURVE_SLOTS - 1)
-        total = variances.sum()
         explained_before = variances.cumsum() - variances
-        kept = (spreads > 0) & ((explained_before <= variance * total) | (variance == 1))
-        scores = _snap_equal_rows(_fix_signs(directions[kept]).T * spreads[kept])
-        return (
-            group.select(keys)
-            .slice(0, 1)
-            .append_column("variances", numerics.to_vectors(variances[None, kept]))
-            .append_column("total_variance", pa.array([total]))
-            .append_column(
-                "scores", pa.ListArray.from_arrays([0, len(scores)], numerics.to_vectors(scores))
-            )
-        )
+        kept = (spreads > 0) & ((explained_before <= variance * variances.sum()) | (variance == 1))
+        rows = use(variances, _snap_equal_rows(_fix_signs(directions[kept]).T * spreads[kept]))
+        named = group.select(keys).take(np.zeros(len(rows), int))
+        return pa.table([*named.columns, *rows.columns], [*keys, *rows.column_names])
 
-    schema = curves.select(*keys).schema.toDDL()
-    schema += ", variances array<double>, total_variance double, scores array<array<double>>"
     narrow = _condense(curves.select(*keys, "feature", "curve"), keys)
-    groups = narrow.repartition(task_count(curves.sparkSession), *keys)
-    return groups.groupBy(*keys).applyInArrow(decompose, schema)
+    groups = narrow.repartition(task_count(curves.sparkSession), *keys).groupBy(*keys)
+    return groups.applyInArrow(decompose, f"{curves.select(*keys).schema.toDDL()}, {schema}")
 
 
 def score_points(components: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,79 +3,140 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadrhythm.functions.clock import day_type
 from roadrhythm.operators.clustering import KMEANS, WARD
 from roadrhythm.operators.vectors import dot_product
-from roadrhythm.plans.area import demand, membership, periods, profiles
+from roadrhythm.plans.area import demand, exports, membership, periods, profiles, refresh
 from roadrhythm.plans.area.periods import K_STOP, SLOT
 from roadrhythm.plans.area.profiles import APPROACH, AREA, CELL
 from roadrhythm.plans.ingest import incremental
 from roadrhythm.plans.intersection import jobs as intersection_jobs
-from roadrhythm.plans.intersection.volumes import select_cameras
+from roadrhythm.plans.intersection.exports import write_fit
+from roadrhythm.plans.intersection.features import planning_slots
+from roadrhythm.plans.intersection.periods import DEFAULT_PERIODS, check_period_count, label_slots
+from roadrhythm.plans.intersection.volumes import read_camera_inputs, select_cameras
 from roadrhythm.scratch import materialize, output_folder
 from roadrhythm.session import run_together
-from roadrhythm.sinks.csv_reports import as_fields, write_csv_per_group, write_spreadsheet_csv
+from roadrhythm.sinks.csv_reports import as_fields, write_csv_per_group
 from roadrhythm.sinks.store import Store
-from roadrhythm.sources.tables import read_table
+from roadrhythm.sources.deliveries import find_deliveries
+from roadrhythm.sources.tables import Input, read_table
 
 
 def area_plan(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     k_stop: int = K_STOP,
     profile_dir: str | None = None,
+    classic_headers: bool = False,
 ) -> DataFrame:
     """Plan one hourly schedule per area, choosing the method and number of periods that fit best.
 
-    Writes all plans to ``area_plan.csv`` and each area's choice to ``area_models.csv``. With
+    Writes all plans to ``area_plan.csv`` and each area's choice to ``area_models/``. With
     ``profile_dir``, the output of `typical_profile_incremental`, no reading is read again.
     """
     periods.period_counts(k_stop)
-    plan = materialize(periods.best_plans(_points(spark, input_dir, profile_dir), k_stop))
-    choices = plan.select(*AREA, "method", "k", "score").distinct()
+    plan = materialize(periods.best_plans(_features(spark, input_dir, profile_dir), k_stop))
+    exports.write_area_plan(plan, output_folder(spark, output_dir), classic_headers)
+    return plan
+
+
+def holiday_aware_plan(
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    k: int = DEFAULT_PERIODS,
+    k_stop: int = K_STOP,
+    classic_headers: bool = False,
+) -> DataFrame:
+    """Plan intersections and areas with the dates of ``holiday_calendar`` counted as Sundays.
+
+    Writes the files of both plans, and returns both in one table, told apart by ``scope``. The
+    intersections get the repeatable fit. Gaps are still filled from the neighbouring half-hours.
+    """
+    check_period_count(k)
+    periods.period_counts(k_stop)
+    calendar = read_table(spark, input_dir, "holiday_calendar")
+    (holidays,) = calendar.agg(F.collect_set("date")).first()
     folder = output_folder(spark, output_dir)
-    slot = [*AREA, *SLOT]
-    run_together(
-        spark,
-        lambda: write_spreadsheet_csv(plan.select(*slot, "period"), slot, folder, "area_plan.csv"),
-        lambda: write_spreadsheet_csv(choices, AREA, folder, "area_models.csv"),
+
+    def plan_intersections() -> DataFrame:
+        log, cameras = read_camera_inputs(spark, input_dir)
+        slots = planning_slots(log, cameras)
+        slots = slots.withColumn("day_type", day_type("slot_start", holidays))
+        labelled = materialize(label_slots(slots, k, repeatable=True, carry=["volumes"]))
+        plan, _ = write_fit(labelled, cameras, folder, classic_headers)
+        return plan.selectExpr("*", "'intersection' AS scope", "intersection_id AS plan_id")
+
+    def plan_areas() -> DataFrame:
+        readings = read_table(spark, input_dir, "approach_volume")
+        typical = profiles.typical_by_approach(readings, holidays)
+        channels = profiles.channel_curves(typical, _members(spark, input_dir))
+        plan = materialize(periods.plans_with_totals(channels, k_stop))
+        exports.write_area_plan(plan, folder, classic_headers)
+        return plan.selectExpr("*", "'area' AS scope", "area_id AS plan_id", "0 AS minute")
+
+    intersections, areas = run_together(spark, plan_intersections, plan_areas)
+    both = intersections.unionByName(areas, allowMissingColumns=True)
+    measures = ["mean_total", "dates", "votes", "method", "k", "score"]
+    return both.select("scope", "plan_id", *SLOT, "minute", "period", *measures)
+
+
+def area_plan_refresh(
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    files_dir: str | None = None,
+) -> DataFrame:
+    """Take in delivered counts and membership changes, and plan again only the areas they touch.
+
+    The first run plans from the input tables before it applies any file. ``files_dir`` holds the
+    deliveries in the folders ``approach_volume/`` and ``area_map/``.
+    """
+    store, feeds = Store(spark, output_folder(spark, output_dir)), ("approach_volume", "area_map")
+    if not store.has(refresh.PLANS.name):
+        refresh.start_plans(store, *(read_table(spark, input_dir, feed) for feed in feeds))
+    inboxes = (
+        find_deliveries(spark, input_dir, feed, files_dir and f"{files_dir}/{feed}")
+        for feed in feeds
     )
-    return plan
+    return refresh.apply_new_files(store, *inboxes)
 
 
-def area_period_profile(spark: SparkSession, input_dir: str, k_stop: int = K_STOP) -> DataFrame:
+def area_period_profile(spark: SparkSession, input_dir: Input, k_stop: int = K_STOP) -> DataFrame:
     """The traffic on every approach in each period of the area plan, to time its signals by."""
     channels = _channels(spark, input_dir)
-    plan = periods.best_plans(periods.slot_points(periods.feature_curves(channels)), k_stop)
+    plan = periods.best_plans(periods.feature_curves(channels), k_stop)
     return periods.period_volumes(channels, plan)
 
 
-def area_switch_schedule(spark: SparkSession, input_dir: str, k_stop: int = K_STOP) -> DataFrame:
+def area_switch_schedule(spark: SparkSession, input_dir: Input, k_stop: int = K_STOP) -> DataFrame:
     """The area plan as the switching times that its members' controllers are programmed with."""
-    return periods.switch_schedule(periods.best_plans(_points(spark, input_dir), k_stop))
+    return periods.switch_schedule(periods.best_plans(_features(spark, input_dir), k_stop))
 
 
-def hourly_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
+def hourly_volumes(spark: SparkSession, input_dir: Input) -> DataFrame:
     """One volume per approach and hour, whether its detector reports hourly or more often."""
     hourly = _hourly(spark, input_dir)
     return hourly.select(*APPROACH, "date", "hour", "day_type", "volume", "readings")
 
 
-def typical_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def typical_profile(spark: SparkSession, input_dir: Input) -> DataFrame:
     """The typical weekday, Saturday and Sunday of every approach in every area."""
     typical = profiles.typical_hours(_hourly(spark, input_dir))
     in_areas = profiles.attach_area(typical, _members(spark, input_dir))
     return in_areas.select(*AREA, *CELL, "dates", "mean_volume")
 
 
-def area_features(spark: SparkSession, input_dir: str) -> DataFrame:
+def area_features(spark: SparkSession, input_dir: Input) -> DataFrame:
     """What the area plan clusters on: approach shares and the volume share in all 72 hours."""
     channels = _channels(spark, input_dir)
     return profiles.feature_grid(profiles.channel_shares(channels, profiles.area_totals(channels)))
 
 
 def area_wide_profile(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Export typical days to ``profile/``, one CSV per area and one column per approach."""
     channels = _channels(spark, input_dir)
@@ -89,12 +150,12 @@ def area_wide_profile(
     return slots.join(names, "area_id").select(*AREA, *SLOT, "channels", "volumes", "total")
 
 
-def area_pca_components(spark: SparkSession, input_dir: str) -> DataFrame:
+def area_pca_components(spark: SparkSession, input_dir: Input) -> DataFrame:
     """The few patterns in which an area's approaches move together, and what each explains."""
-    return periods.principal_components(periods.feature_curves(_channels(spark, input_dir)))
+    return periods.principal_components(_features(spark, input_dir))
 
 
-def area_pca_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def area_pca_scores(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Each hour's position along its area's principal components: the points that get clustered."""
     return _points(spark, input_dir).select(
         *AREA,
@@ -105,81 +166,80 @@ def area_pca_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def area_kmeans_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+def area_kmeans_periods(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Every area's k-means candidates, with each hour's distance from its period's mean."""
     fitted = periods.candidate_plans(_points(spark, input_dir), [KMEANS], silhouettes=False)
     return fitted.select(*AREA, "k", *SLOT, "period", "distance")
 
 
-def area_ward_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+def area_ward_periods(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Every area's Ward candidates. They are nested: each splits one period of the one before."""
     fitted = periods.candidate_plans(_points(spark, input_dir), [WARD], silhouettes=False)
     size = F.count("*").over(Window.partitionBy(*AREA, "k", "period"))
     return fitted.select(*AREA, "k", *SLOT, "period", size.alias("period_slots"))
 
 
-def area_slot_silhouettes(spark: SparkSession, input_dir: str) -> DataFrame:
+def area_slot_silhouettes(spark: SparkSession, input_dir: Input) -> DataFrame:
     """How well each hour sits in its period under every Ward candidate."""
     fitted = periods.candidate_plans(_points(spark, input_dir), [WARD])
     return fitted.select(*AREA, "k", *SLOT, "period", "nearest_other", "silhouette")
 
 
-def area_model_sweep(spark: SparkSession, input_dir: str, k_stop: int = K_STOP) -> DataFrame:
+def area_model_sweep(spark: SparkSession, input_dir: Input, k_stop: int = K_STOP) -> DataFrame:
     """The scores behind the area plan's choice: both methods at every number of periods."""
-    scores = periods.sweep_scores(periods.candidate_plans(_points(spark, input_dir), k_stop=k_stop))
-    return scores.select(*AREA, "method", "k", "score", "within_ss", "chosen")
+    return periods.sweep_scores(_features(spark, input_dir), k_stop)
 
 
-def area_members(spark: SparkSession, input_dir: str) -> DataFrame:
+def area_members(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Each area's intersections, and how much data stands behind its plan."""
     readings = read_table(spark, input_dir, "approach_volume")
     cameras = select_cameras(read_table(spark, input_dir, "camera_master"))
     return membership.describe_members(_members(spark, input_dir), readings, cameras)
 
 
-def area_member_fit(spark: SparkSession, input_dir: str) -> DataFrame:
+def area_member_fit(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Which intersections follow their area's rhythm, and which a shared plan would serve badly."""
     curves = profiles.intersection_curves(_hourly(spark, input_dir))
     return membership.member_fit(curves, _members(spark, input_dir))
 
 
-def linked_area_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def linked_area_groups(spark: SparkSession, input_dir: Input) -> DataFrame:
     """The sets of areas that share intersections, whose plans must therefore be coordinated."""
     return membership.linked_groups(_members(spark, input_dir))
 
 
-def intersection_area_plan_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+def intersection_area_plan_agreement(spark: SparkSession, input_dir: Input) -> DataFrame:
     """How far each Ward candidate of an area agrees with its members' own repeatable plans."""
     own_plans = intersection_jobs.repeatable_intersection_plan(spark, input_dir)
     area_plans = area_ward_periods(spark, input_dir)
     return membership.plan_agreement(own_plans, area_plans, _members(spark, input_dir))
 
 
-def unusual_traffic_days(spark: SparkSession, input_dir: str) -> DataFrame:
+def unusual_traffic_days(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Rank dates by their distance from a typical day, to find holidays and incidents."""
     return demand.unusual_days(_hourly(spark, input_dir))
 
 
-def weekly_demand_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+def weekly_demand_drift(spark: SparkSession, input_dir: Input) -> DataFrame:
     """How each intersection's traffic grew and shifted from week to week."""
     return demand.weekly_drift(_hourly(spark, input_dir))
 
 
-def area_volume_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+def area_volume_rollup(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Daily traffic and busiest hours by intersection, by area and for the mapped network."""
     readings = read_table(spark, input_dir, "approach_volume")
     return demand.volume_rollup(readings, _members(spark, input_dir))
 
 
-def _members(spark: SparkSession, input_dir: str) -> DataFrame:
+def _members(spark: SparkSession, input_dir: Input) -> DataFrame:
     return profiles.memberships(read_table(spark, input_dir, "area_map"))
 
 
-def _hourly(spark: SparkSession, input_dir: str) -> DataFrame:
+def _hourly(spark: SparkSession, input_dir: Input) -> DataFrame:
     return profiles.sum_by_hour(read_table(spark, input_dir, "approach_volume"))
 
 
-def _channels(spark: SparkSession, input_dir: str, profile_dir: str | None = None) -> DataFrame:
+def _channels(spark: SparkSession, input_dir: Input, profile_dir: str | None = None) -> DataFrame:
     if profile_dir is None:
         typical = profiles.typical_by_approach(read_table(spark, input_dir, "approach_volume"))
     else:
@@ -189,5 +249,9 @@ def _channels(spark: SparkSession, input_dir: str, profile_dir: str | None = Non
     return profiles.channel_curves(typical, _members(spark, input_dir))
 
 
-def _points(spark: SparkSession, input_dir: str, profile_dir: str | None = None) -> DataFrame:
-    return periods.slot_points(periods.feature_curves(_channels(spark, input_dir, profile_dir)))
+def _features(spark: SparkSession, input_dir: Input, profile_dir: str | None = None) -> DataFrame:
+    return periods.feature_curves(_channels(spark, input_dir, profile_dir))
+
+
+def _points(spark: SparkSession, input_dir: Input) -> DataFrame:
+    return periods.slot_points(_features(spark, input_dir))

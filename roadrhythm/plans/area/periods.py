@@ -2,22 +2,26 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from roadrhythm.functions.curves import CURVE_SLOTS, collect_in_order, curve_slot
+from roadrhythm.functions.curves import CURVE_SLOTS, collect_in_order, curve_slot, day_type_and_hour
 from roadrhythm.functions.numbers import share, stable_sum
+from roadrhythm.operators import numerics
 from roadrhythm.operators.clustering import (
     KMEANS,
     WARD,
     cluster_small_groups,
-    label_with_best,
+    fit_models,
     mark_best_model,
-    model_scores,
+    model_rank,
 )
 from roadrhythm.operators.joins import join_lookup
 from roadrhythm.operators.labellings import clock_runs
-from roadrhythm.operators.pca import pca_by_group, score_points
+from roadrhythm.operators.pca import apply_to_components, pca_by_group, score_points
 from roadrhythm.operators.vectors import dot_product, vector_sum
 from roadrhythm.plans.area.profiles import APPROACH, AREA, area_totals, channel_shares
 from roadrhythm.scratch import materialize
@@ -32,6 +36,16 @@ SEED = 23
 
 SLOT = ("day_type", "hour")
 
+_CANDIDATES = pa.schema(
+    {
+        "method": pa.string(),
+        "k": pa.int32(),
+        "periods": pa.list_(pa.int32()),
+        "score": pa.float64(),
+        "within_ss": pa.float64(),
+    }
+)
+
 
 def period_counts(k_stop: int = K_STOP) -> range:
     """The numbers of periods to try. ``k_stop`` itself is not one of them."""
@@ -40,9 +54,9 @@ def period_counts(k_stop: int = K_STOP) -> range:
     return range(K_MIN, k_stop)
 
 
-def feature_curves(channels: DataFrame) -> DataFrame:
+def feature_curves(channels: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """An area's features as a curve table: each channel's shares, then the volume shares."""
-    totals = area_totals(channels)
+    totals = area_totals(channels) if totals is None else totals
     shares = channel_shares(channels, totals).select(*AREA, *APPROACH, "shares")
     volume = totals.select(*AREA, F.col("volume_shares").alias("shares"))
     return shares.unionByName(volume, allowMissingColumns=True).select(
@@ -99,21 +113,49 @@ def candidate_plans(
     return fitted.where(F.col("periods") == F.col("k"))
 
 
-def sweep_scores(candidates: DataFrame) -> DataFrame:
+def sweep_models(features: DataFrame, k_stop: int = K_STOP) -> DataFrame:
+    """One row per area and candidate, with its 72 ``periods``, ``score`` and ``within_ss``.
+
+    An area's components and all its candidates come from one call. An area without candidates gets
+    a single period, the method 'none' and no score.
+    """
+    ks = period_counts(k_stop)
+
+    def sweep(_variances: np.ndarray, points: np.ndarray) -> pa.Table:
+        fitted = fit_models(points, (KMEANS, WARD), ks, SEED, silhouettes=True)
+        model = {name: np.array(rows).reshape(-1, CURVE_SLOTS) for name, rows in fitted.items()}
+        is_candidate = model["periods"][:, 0] == model["k"][:, 0]
+        if not is_candidate.any():
+            plain = {"method": "none", "k": 1, "periods": [0] * CURVE_SLOTS}
+            return pa.Table.from_pylist([plain], _CANDIDATES)
+        labels = [model["method"][:, 0], model["k"][:, 0], numerics.to_vectors(model["period"])]
+        measures = [model["silhouette"].mean(axis=1), (model["distance"] ** 2).sum(axis=1)]
+        return pa.table([*labels, *measures], schema=_CANDIDATES).filter(is_candidate)
+
+    schema = from_arrow_schema(_CANDIDATES).toDDL()
+    return apply_to_components(features, AREA, KEPT_VARIANCE, sweep, schema)
+
+
+def sweep_scores(features: DataFrame, k_stop: int = K_STOP) -> DataFrame:
     """Each candidate's mean silhouette and spread, with the area's best marked as ``chosen``."""
-    return mark_best_model(model_scores(candidates, AREA), AREA)
+    candidates = sweep_models(features, k_stop).where(F.col("score").isNotNull())
+    return mark_best_model(candidates.drop("periods"), AREA)
 
 
-def best_plans(points: DataFrame, k_stop: int = K_STOP) -> DataFrame:
+def best_plans(features: DataFrame, k_stop: int = K_STOP) -> DataFrame:
     """Every slot's period under its area's best candidate; one period if there is no candidate."""
-    points = materialize(points)
-    candidates = materialize(candidate_plans(points, k_stop=k_stop))
-    winners = label_with_best(candidates, sweep_scores(candidates), AREA)
-    return (
-        points.join(winners, [*AREA, *SLOT], "left")
-        .fillna({"period": 0, "method": "none", "k": 1})
-        .select(*AREA, *SLOT, "period", "method", "k", "score")
-    )
+    best = F.min_by(F.struct("periods", "method", "k", "score"), model_rank()).alias("best")
+    winners = sweep_models(features, k_stop).groupBy(*AREA).agg(best)
+    slots = winners.select(*AREA, "best.*", F.posexplode("best.periods").alias("slot", "period"))
+    return slots.select(*AREA, *day_type_and_hour(), "period", "method", "k", "score")
+
+
+def plans_with_totals(channels: DataFrame, k_stop: int = K_STOP) -> DataFrame:
+    """`best_plans` with each slot's ``mean_total``: the sum of its channels' mean volumes."""
+    totals = area_totals(channels)
+    plan = best_plans(feature_curves(channels, totals), k_stop)
+    mean_total = F.col("totals")[curve_slot()].alias("mean_total")
+    return plan.join(totals, "area_id").select(*plan.columns, mean_total)
 
 
 def period_volumes(channels: DataFrame, plan: DataFrame) -> DataFrame:

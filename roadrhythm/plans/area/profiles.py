@@ -4,7 +4,8 @@ An *approach* is one direction of one intersection, and the approaches of an are
 *channels*. An area's 72 *slots* are the hours of a weekday, a Saturday and a Sunday.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,10 +80,11 @@ def intersection_curves(hourly: DataFrame) -> DataFrame:
     )
 
 
-def typical_by_approach(readings: DataFrame) -> DataFrame:
+def typical_by_approach(readings: DataFrame, holidays: Collection[date] = ()) -> DataFrame:
     """`typical_hours` straight from readings, partitioned as `channel_curves` needs it."""
+    hourly = sum_by_hour(readings).withColumn("day_type", day_type("date", holidays))
     # An approach has one row per calendar hour, so one shuffle can serve both aggregations.
-    return typical_hours(sum_by_hour(readings).repartition(*APPROACH))
+    return typical_hours(hourly.repartition(*APPROACH))
 
 
 def channel_curves(typical: DataFrame, members: DataFrame) -> DataFrame:

@@ -5,23 +5,43 @@ from pyspark.sql import functions as F
 
 from roadrhythm.functions.curves import collect_in_order
 from roadrhythm.plans.intersection.features import GROUP, channel_names
+from roadrhythm.plans.intersection.periods import period_rates, vote_plan
+from roadrhythm.schemas import CLASSIC_PLAN, CLASSIC_PROFILE
+from roadrhythm.session import run_together
 from roadrhythm.sinks.csv_reports import as_fields, write_csv_per_group
 
 _KEY = "intersection_id"
 
 
-def write_plans(plan: DataFrame, cameras: DataFrame, path: str) -> None:
+def write_fit(
+    labelled: DataFrame, cameras: DataFrame, folder: str, classic_headers: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``plan/`` and ``period_profile/`` from one stored fit, and return the two tables."""
+    plan, rates = vote_plan(labelled), period_rates(labelled, cameras)
+    run_together(
+        labelled.sparkSession,
+        lambda: write_plans(plan, cameras, f"{folder}/plan", classic_headers),
+        lambda: write_period_profiles(rates, cameras, f"{folder}/period_profile", classic_headers),
+    )
+    return plan, rates
+
+
+def write_plans(plan: DataFrame, cameras: DataFrame, path: str, classic: bool = False) -> None:
     """One file for each intersection in ``cameras``, in day type and clock order."""
     clock = ["day_type", "hour", "minute"]
-    columns = [*clock, "period", "dates", "votes"]
-    headers = cameras.select(_KEY).distinct().withColumn("fields", F.lit(columns))
+    columns = list(CLASSIC_PLAN) if classic else [*clock, "period", "dates", "votes"]
+    names = list(CLASSIC_PLAN.values()) if classic else columns
+    headers = cameras.select(_KEY).distinct().withColumn("fields", F.lit(names))
     write_csv_per_group(headers, plan.withColumn("fields", as_fields(*columns)), _KEY, clock, path)
 
 
-def write_period_profiles(rates: DataFrame, cameras: DataFrame, path: str) -> None:
+def write_period_profiles(
+    rates: DataFrame, cameras: DataFrame, path: str, classic: bool = False
+) -> None:
     """One file per intersection: a row per day type and period, and a rate column per channel."""
     rate_names = F.transform("channels", lambda channel: F.concat(channel, F.lit("_RATE")))
-    names = F.concat(F.lit(["period"]), rate_names, F.lit(["mean_total", "day_type"]))
+    first, *last = CLASSIC_PROFILE.values() if classic else CLASSIC_PROFILE
+    names = F.concat(F.lit([first]), rate_names, F.lit(last))
     periods = rates.groupBy(*GROUP, "period").agg(
         collect_in_order(F.col("rate").cast("string"), "camera_id", "movement").alias("rates"),
         F.max("mean_total").alias("mean_total"),

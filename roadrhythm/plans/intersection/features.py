@@ -1,21 +1,31 @@
 """What a half-hour looks like to the clustering: how its traffic splits, and how heavy it is."""
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrhythm.functions.clock import day_type
+from roadrhythm.functions.clock import DAY_TYPES, day_type
 from roadrhythm.functions.counts import CHANNEL_MOVEMENTS
 from roadrhythm.functions.curves import collect_in_order
 from roadrhythm.functions.numbers import share
 from roadrhythm.functions.text import joined_name
 from roadrhythm.operators.series import MOVING_WINDOW_ROWS, minmax_scale
-from roadrhythm.plans.intersection.volumes import SLOT, by_channel, dense_volumes, fill_gaps
-from roadrhythm.scratch import materialize
+from roadrhythm.plans.intersection.volumes import (
+    SLOT,
+    add_silent_cameras,
+    attach_intersection,
+    by_channel,
+    camera_volumes,
+    fill_gaps,
+)
+from roadrhythm.scratch import Workspace, materialize
 
 # Each day type of an intersection is scaled and clustered on its own.
 GROUP = ("intersection_id", "day_type")
+# The half-hours of an intersection with up to this many cameras are worked on in one task.
+MAX_TASK_CAMERAS = 32
 
 # A filled volume is a mean of at most 24 whole numbers, and so a whole multiple of 1 / this.
 _COMMON_DENOMINATOR = float(math.lcm(*range(1, MOVING_WINDOW_ROWS + 1)))
@@ -48,8 +58,32 @@ def busy_slots(filled: DataFrame, legacy_total: bool = False) -> DataFrame:
 
 
 def planning_slots(log: DataFrame, cameras: DataFrame, legacy_total: bool = False) -> DataFrame:
-    """`busy_slots` straight from the log, stored because every later step reads them."""
-    return materialize(busy_slots(fill_gaps(dense_volumes(log, cameras)), legacy_total))
+    """`busy_slots` straight from the log, stored because every later step reads them.
+
+    For an ordinary intersection, one shuffle serves the steps by slot and those by camera. One with
+    very many cameras is shuffled for each step, which keeps it spread over tasks.
+    """
+    is_wide = F.col("last_number") >= MAX_TASK_CAMERAS
+    with Workspace(log.sparkSession) as work:
+        cameras, found = work.save_and_measure(cameras, wide=F.count_if(is_wide))
+        volumes = work.save(camera_volumes(log)) if found["wide"] else camera_volumes(log)
+
+        def slots_of(located: DataFrame) -> DataFrame:
+            return busy_slots(fill_gaps(add_silent_cameras(located)), legacy_total)
+
+        ordinary = attach_intersection(volumes, cameras.where(~is_wide))
+        slots = slots_of(ordinary.repartition("intersection_id"))
+        if found["wide"]:
+            wide = attach_intersection(volumes, cameras.where(is_wide))
+            slots = slots.unionByName(slots_of(wide))
+        return materialize(slots)
+
+
+def select_day_types(slots: DataFrame, day_types: Collection[int]) -> DataFrame:
+    """The slots of some day types. Each is planned on its own, so the choice changes no plan."""
+    if unknown := sorted(set(day_types) - set(DAY_TYPES)):
+        raise ValueError(f"Day types are {DAY_TYPES}, not {unknown}")
+    return slots.where(F.col("day_type").isin(list(day_types)))
 
 
 def channel_names(cameras: DataFrame) -> DataFrame:

@@ -20,11 +20,9 @@ PLAN = Table("plan", f"{_GROUP}, hour int, minute int, period int")
 def train_period_model(store: Store, slots: DataFrame) -> None:
     """Store the scaling ranges, period means and voted plan of the repeatable fit."""
     with store.transaction() as work:
-        ranges = store.replace(RANGES, value_ranges(slots, GROUP, "total"))
-        points = slot_points(slots, ranges)
-        labelled = work.save(label_slots(points, repeatable=True))
-        members = points.join(labelled.select(*SLOT, "period"), list(SLOT))
-        store.replace(MEANS, mean_vectors(members, [*GROUP, "period"], "mean"))
+        labelled = work.save(label_slots(slots, repeatable=True, carry=["vector"]))
+        store.replace(RANGES, value_ranges(slots, GROUP, "total"))
+        store.replace(MEANS, mean_vectors(labelled, [*GROUP, "period"], "mean"))
         store.replace(PLAN, vote_plan(labelled))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrhythm.functions.clock import day_type
+from roadrhythm.functions.clock import DAY_TYPES, day_type
 from roadrhythm.operators.clustering import label_with_best
 from roadrhythm.operators.series import latest_week_start
 from roadrhythm.plans.intersection import (
@@ -21,8 +21,8 @@ from roadrhythm.plans.intersection.features import GROUP
 from roadrhythm.plans.intersection.periods import DEFAULT_PERIODS
 from roadrhythm.plans.intersection.volumes import CAMERA, SLOT, read_camera_inputs
 from roadrhythm.scratch import materialize, output_folder
-from roadrhythm.session import run_together
 from roadrhythm.sinks.store import Store, Table
+from roadrhythm.sources.tables import Input, find_table, read_table
 
 SLOT_PERIODS = Table(
     "slot_periods",
@@ -33,38 +33,44 @@ SLOT_PERIODS = Table(
 
 def intersection_plan(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     intersection_ids: Sequence[int] | None = None,
     k: int = DEFAULT_PERIODS,
     legacy_total: bool = False,
+    day_types: Sequence[int] = DAY_TYPES,
+    classic_headers: bool = False,
 ) -> DataFrame:
     """Plan which of k periods runs in each half-hour of a weekday, Saturday and Sunday.
 
     Writes each chosen intersection's plan to ``plan/`` and, from the same fit, the traffic of its
     periods to ``period_profile/``. Other intersections' files are left alone.
     """
-    plan, _ = _plan_and_profile(spark, input_dir, output_dir, intersection_ids, k, legacy_total)
-    return plan
+    fit = _fit(spark, input_dir, intersection_ids, day_types, k, legacy_total)
+    plan, _ = exports.write_fit(*fit, output_folder(spark, output_dir), classic_headers)
+    return plan.drop("mean_total")
 
 
 def intersection_period_profile(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     intersection_ids: Sequence[int] | None = None,
     k: int = DEFAULT_PERIODS,
     legacy_total: bool = False,
+    day_types: Sequence[int] = DAY_TYPES,
+    classic_headers: bool = False,
 ) -> DataFrame:
     """Turning rates and vehicles per half-hour in each period, to time its signal phases by.
 
     This is the job of `intersection_plan`, with the same files, returning its second result.
     """
-    _, rates = _plan_and_profile(spark, input_dir, output_dir, intersection_ids, k, legacy_total)
+    fit = _fit(spark, input_dir, intersection_ids, day_types, k, legacy_total)
+    _, rates = exports.write_fit(*fit, output_folder(spark, output_dir), classic_headers)
     return rates.select(*GROUP, "period", "camera_id", "movement", "rate", "mean_total", "slots")
 
 
-def movement_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
+def movement_volumes(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Vehicles going straight or right, and turning left, per camera and half-hour."""
     log, cameras = read_camera_inputs(spark, input_dir)
     located = volumes.attach_intersection(volumes.camera_volumes(log), cameras)
@@ -72,7 +78,7 @@ def movement_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
     return dated.select(*CAMERA, "slot_start", "day_type", "go_volume", "left_volume", "log_rows")
 
 
-def imputed_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
+def imputed_volumes(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Every channel's volume in every slot, saying whether it was observed or filled in."""
     log, cameras = read_camera_inputs(spark, input_dir)
     filled = volumes.fill_gaps(volumes.dense_volumes(log, cameras))
@@ -80,7 +86,7 @@ def imputed_volumes(spark: SparkSession, input_dir: str) -> DataFrame:
     return channels.select(*SLOT, "camera_id", "movement", "volume", "source")
 
 
-def slot_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def slot_totals(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Each slot's traffic under the full and the legacy total, and whether each would plan it."""
     filled = volumes.fill_gaps(volumes.dense_volumes(*read_camera_inputs(spark, input_dir)))
     return features.summarise_slots(filled).select(
@@ -94,7 +100,7 @@ def slot_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def intersection_features(spark: SparkSession, input_dir: str) -> DataFrame:
+def intersection_features(spark: SparkSession, input_dir: Input) -> DataFrame:
     """What the plan clusters on: each channel's share of a slot, and the slot's scaled total."""
     log, cameras = read_camera_inputs(spark, input_dir)
     filled = materialize(volumes.fill_gaps(volumes.dense_volumes(log, cameras)))
@@ -105,7 +111,7 @@ def intersection_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def intersection_wide_volumes(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: Input,
     output_dir: str | None = None,
     intersection_ids: Sequence[int] | None = None,
 ) -> DataFrame:
@@ -118,44 +124,44 @@ def intersection_wide_volumes(
 
 
 def intersection_slot_periods(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = DEFAULT_PERIODS
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, k: int = DEFAULT_PERIODS
 ) -> DataFrame:
     """Store the fit behind the plan and the profile: the period of every dated half-hour."""
-    labelled = periods.label_slots(_points(spark, input_dir), k)
+    labelled = periods.label_slots(_slots(spark, input_dir), k)
     store = Store(spark, output_folder(spark, output_dir))
     with store.transaction():
         store.replace(SLOT_PERIODS, labelled)
     return store.read(SLOT_PERIODS)
 
 
-def repeatable_slot_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+def repeatable_slot_periods(spark: SparkSession, input_dir: Input) -> DataFrame:
     """The period of every dated half-hour, from an auditable start without randomness."""
-    return periods.label_slots(_points(spark, input_dir), repeatable=True).drop("distance")
+    return periods.label_slots(_slots(spark, input_dir), repeatable=True).drop("distance")
 
 
-def repeatable_intersection_plan(spark: SparkSession, input_dir: str) -> DataFrame:
+def repeatable_intersection_plan(spark: SparkSession, input_dir: Input) -> DataFrame:
     """The plan from the repeatable fit, with how firmly the dates agree on each half-hour."""
-    return periods.repeatable_plan(features.planning_slots(*read_camera_inputs(spark, input_dir)))
+    return periods.repeatable_plan(_slots(spark, input_dir))
 
 
-def repeatable_period_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def repeatable_period_profile(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Turning rates and mean traffic in each period of the repeatable fit."""
     log, cameras = read_camera_inputs(spark, input_dir)
     slots = features.planning_slots(log, cameras)
-    labelled = periods.label_slots(features.slot_points(slots), repeatable=True)
-    return periods.period_rates(slots, labelled, cameras)
+    labelled = periods.label_slots(slots, repeatable=True, carry=["volumes"])
+    return periods.period_rates(labelled, cameras)
 
 
 def intersection_period_count_sweep(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, k_stop: int = 10
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None, k_stop: int = 10
 ) -> DataFrame:
     """Find how many periods each intersection and day type has, by silhouette.
 
     Writes the plan for each best count to ``plan/``.
     """
     log, cameras = read_camera_inputs(spark, input_dir)
-    points = features.slot_points(features.planning_slots(log, cameras))
-    fitted = materialize(periods.fit_period_counts(points, k_stop).drop("total", "nearest_other"))
+    slots = features.planning_slots(log, cameras)
+    fitted = materialize(periods.fit_period_counts(slots, k_stop).drop("nearest_other"))
     scores = materialize(periods.score_period_counts(fitted))
     plan = periods.vote_plan(label_with_best(fitted, scores, GROUP))
     exports.write_plans(plan, cameras, f"{output_folder(spark, output_dir)}/plan")
@@ -163,83 +169,96 @@ def intersection_period_count_sweep(
     return scores.select(*GROUP, "k", *measures)
 
 
-def approx_plan_silhouette(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_plan_silhouette(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Estimate how clearly the repeatable periods separate, without comparing all pairs."""
-    return periods.estimate_separation(_points(spark, input_dir))
+    return periods.estimate_separation(_slots(spark, input_dir))
 
 
-def intersection_switch_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
+def intersection_switch_schedule(spark: SparkSession, input_dir: Input) -> DataFrame:
     """The repeatable plan as the switching times that a signal controller is programmed with."""
     return periods.switch_schedule(repeatable_intersection_plan(spark, input_dir))
 
 
 def intersection_plan_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Plan again only where new counts arrived, and report what changed in the stored plans.
 
-    New counts are those loaded since the last refresh. The first run plans from everything before
-    the latest load date and then applies that date's counts.
+    New counts are those in files that are not applied yet. The first run plans from everything
+    before the latest load date and then applies that date's counts.
     """
-    log, cameras = read_camera_inputs(spark, input_dir)
+    cameras = volumes.select_cameras(read_table(spark, input_dir, "camera_master"))
     store = Store(spark, output_folder(spark, output_dir))
-    return refresh.apply_new_counts(store, log, cameras)
+    return refresh.apply_new_counts(store, find_table(spark, input_dir, "camera_log"), cameras)
 
 
 def plan_holdout_backtest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: Input, output_dir: str | None = None
 ) -> DataFrame:
     """Check whether a plan made before the latest week would have suited that week's traffic."""
-    slots = features.planning_slots(*read_camera_inputs(spark, input_dir))
+    slots = _slots(spark, input_dir)
     is_test = F.to_date("slot_start") >= latest_week_start(slots, "slot_start")
     store = Store(spark, output_folder(spark, output_dir))
     holdout.train_period_model(store, slots.where(~is_test))
     return holdout.apply_period_model(store, slots.where(is_test))
 
 
-def legacy_total_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+def legacy_repeatable_plan(
+    spark: SparkSession,
+    input_dir: Input,
+    output_dir: str | None = None,
+    intersection_ids: Sequence[int] | None = None,
+    k: int = DEFAULT_PERIODS,
+    day_types: Sequence[int] = DAY_TYPES,
+) -> DataFrame:
+    """The repeatable plan and its profile on the legacy total, in files with the classic headers.
+
+    Both come back in one table, told apart by ``part``.
+    """
+    fit = _fit(spark, input_dir, intersection_ids, day_types, k, legacy_total=True, repeatable=True)
+    plan, rates = exports.write_fit(*fit, output_folder(spark, output_dir), classic_headers=True)
+    plan = plan.withColumnRenamed("dates", "slots").withColumn("part", F.lit("plan"))
+    both = plan.unionByName(rates.withColumn("part", F.lit("profile")), allowMissingColumns=True)
+    measures = ["slots", "votes", "mean_total", "rate"]
+    return both.select("part", *periods.CLOCK_SLOT, "period", "camera_id", "movement", *measures)
+
+
+def legacy_total_impact(spark: SparkSession, input_dir: Input) -> DataFrame:
     """How much each repeatable plan changes on moving from the legacy total to the full one."""
     filled = volumes.fill_gaps(volumes.dense_volumes(*read_camera_inputs(spark, input_dir)))
     return periods.compare_totals(materialize(filled))
 
 
-def intersection_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+def intersection_coverage(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Each intersection's cameras, and how much observed history stands behind its plan."""
     return counts.coverage(*read_camera_inputs(spark, input_dir))
 
 
-def turning_counts_by_class(spark: SparkSession, input_dir: str) -> DataFrame:
+def turning_counts_by_class(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Classified turning counts per camera and day type, with right turns kept apart."""
     return counts.classified_counts(*read_camera_inputs(spark, input_dir))
 
 
-def intersection_peak_hour(spark: SparkSession, input_dir: str) -> DataFrame:
+def intersection_peak_hour(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Each date's peak hour and peak-hour factor, which size the peak period's green times."""
     return counts.peak_hours(*read_camera_inputs(spark, input_dir))
 
 
-def _points(spark: SparkSession, input_dir: str) -> DataFrame:
-    return features.slot_points(features.planning_slots(*read_camera_inputs(spark, input_dir)))
+def _slots(spark: SparkSession, input_dir: Input) -> DataFrame:
+    return features.planning_slots(*read_camera_inputs(spark, input_dir))
 
 
-def _plan_and_profile(
+def _fit(
     spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None,
+    input_dir: Input,
     intersection_ids: Sequence[int] | None,
+    day_types: Sequence[int],
     k: int,
     legacy_total: bool,
+    repeatable: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     periods.check_period_count(k)
     log, cameras = read_camera_inputs(spark, input_dir, intersection_ids)
     slots = features.planning_slots(log, cameras, legacy_total)
-    labelled = materialize(periods.label_slots(features.slot_points(slots), k))
-    plan = periods.vote_plan(labelled)
-    rates = periods.period_rates(slots, labelled, cameras)
-    folder = output_folder(spark, output_dir)
-    run_together(
-        spark,
-        lambda: exports.write_plans(plan, cameras, f"{folder}/plan"),
-        lambda: exports.write_period_profiles(rates, cameras, f"{folder}/period_profile"),
-    )
-    return plan, rates
+    slots = features.select_day_types(slots, day_types)
+    return materialize(periods.label_slots(slots, k, repeatable, carry=["volumes"])), cameras

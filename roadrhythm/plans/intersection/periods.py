@@ -3,6 +3,8 @@
 Clock time is not a feature, so a period need not be one unbroken stretch of the day.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from roadrhythm.functions.clock import SLOT_MINUTES
 from roadrhythm.functions.counts import CHANNEL_MOVEMENTS
 from roadrhythm.functions.numbers import round_rate
 from roadrhythm.operators.clustering import (
+    group_size,
     kmeans_by_group,
     mark_best_model,
     model_scores,
     structure,
 )
 from roadrhythm.operators.labellings import clock_runs, rand_index
+from roadrhythm.operators.series import value_ranges
 from roadrhythm.plans.intersection.features import GROUP, busy_slots, slot_points, summarise_slots
 from roadrhythm.plans.intersection.volumes import SLOT
 from roadrhythm.scratch import materialize
@@ -26,9 +30,6 @@ CLOCK_SLOT = (*GROUP, "hour", "minute")
 # Keeps the standard error of an estimated silhouette near 0.005, however long the history is.
 SILHOUETTE_PROBES = 2_000
 
-# The total rides along with the slot that determines it, which saves joining it back.
-_POINT = ("slot_start", "total")
-
 
 def check_period_count(k: int) -> None:
     """A plan with one period is no plan."""
@@ -36,15 +37,27 @@ def check_period_count(k: int) -> None:
         raise ValueError(f"A plan needs at least 2 periods, not {k}")
 
 
-def label_slots(points: DataFrame, k: int = DEFAULT_PERIODS, repeatable: bool = False) -> DataFrame:
-    """Give every dated slot its ``period`` and its ``distance`` from that period's mean."""
+def fit_slots(slots: DataFrame, ks: Sequence[int], **options) -> DataFrame:
+    """`kmeans_by_group` on the slots' points. One pass measures the groups' ranges and sizes."""
+    groups = materialize(value_ranges(slots, GROUP, "total", *group_size(F.size("volumes") + 1)))
+    points = slot_points(slots, groups.drop("points", "values"))
+    return kmeans_by_group(points, GROUP, ["slot_start"], ks, seed=SEED, sizes=groups, **options)
+
+
+def label_slots(
+    slots: DataFrame, k: int = DEFAULT_PERIODS, repeatable: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Give every dated slot its ``period`` and its ``distance`` from that period's mean.
+
+    ``carry`` may name the slots' ``volumes`` or their ``vector``, to save joining them back.
+    """
     check_period_count(k)
-    fitted = kmeans_by_group(points, GROUP, _POINT, [k], repeatable=repeatable, seed=SEED)
-    return fitted.select(*SLOT, "day_type", "total", "period", "distance")
+    fitted = fit_slots(slots, [k], repeatable=repeatable, carry=["total", *carry])
+    return fitted.select(*SLOT, "day_type", "total", "period", "distance", *carry)
 
 
 def vote_plan(labelled: DataFrame) -> DataFrame:
-    """The plan: each clock half-hour's most frequent period, with its ``dates`` and ``votes``.
+    """Each clock half-hour's commonest period, with its ``dates``, ``votes`` and ``mean_total``.
 
     A tie goes to the period that the half-hour had on the earliest date.
     """
@@ -52,34 +65,39 @@ def vote_plan(labelled: DataFrame) -> DataFrame:
     return (
         labelled.withColumns(clock)
         .groupBy(*CLOCK_SLOT, "period")
-        .agg(F.count("*").alias("ballots"), F.min("slot_start").alias("first_seen"))
+        .agg(
+            F.count("*").alias("ballots"),
+            F.min("slot_start").alias("first_seen"),
+            F.sum("total").alias("total"),
+        )
         .groupBy(*CLOCK_SLOT)
         .agg(
             F.min_by("period", F.struct(-F.col("ballots"), "first_seen")).alias("period"),
             F.sum("ballots").alias("dates"),
             F.max("ballots").alias("votes"),
+            (F.sum("total") / F.sum("ballots")).alias("mean_total"),
         )
     )
 
 
 def repeatable_plan(slots: DataFrame) -> DataFrame:
     """The plan that anyone can reproduce, with each vote's ``agreement``."""
-    plan = vote_plan(label_slots(slot_points(slots), repeatable=True))
+    plan = vote_plan(label_slots(slots, repeatable=True)).drop("mean_total")
     return plan.withColumn("agreement", F.col("votes") / F.col("dates"))
 
 
-def period_rates(slots: DataFrame, labelled: DataFrame, cameras: DataFrame) -> DataFrame:
+def period_rates(labelled: DataFrame, cameras: DataFrame) -> DataFrame:
     """Per period and channel: ``slots``, ``mean_volume``, ``mean_total`` and the turning ``rate``.
 
-    Slots count under their own label, not the voted one, and the rate is a ratio of means.
+    ``labelled`` carries the slots' ``volumes``. Slots count under their own label, not the voted
+    one, and the rate is a ratio of means.
     """
     channels = cameras.select(
         "*", F.posexplode(F.lit(list(CHANNEL_MOVEMENTS))).alias("offset", "movement")
     )
     place = F.col("camera_number") * len(CHANNEL_MOVEMENTS) + F.col("offset")
     return (
-        slots.join(labelled.select(*SLOT, "period"), list(SLOT))
-        .select(*GROUP, "period", "total", F.posexplode("volumes").alias("channel", "volume"))
+        labelled.select("*", F.posexplode("volumes").alias("channel", "volume"))
         .groupBy(*GROUP, "period", "channel")
         .agg(
             F.count("*").alias("slots"),
@@ -92,13 +110,13 @@ def period_rates(slots: DataFrame, labelled: DataFrame, cameras: DataFrame) -> D
     )
 
 
-def fit_period_counts(points: DataFrame, k_stop: int = 10) -> DataFrame:
+def fit_period_counts(slots: DataFrame, k_stop: int = 10) -> DataFrame:
     """Fits with exact silhouettes for every k below ``k_stop``.
 
     The fit with one cluster is no candidate, but its spread is the group's total sum of squares.
     """
     check_period_count(k_stop - 1)
-    return kmeans_by_group(points, GROUP, _POINT, range(1, k_stop), seed=SEED, silhouettes=True)
+    return fit_slots(slots, range(1, k_stop), silhouettes=True, carry=["total"])
 
 
 def score_period_counts(fitted: DataFrame) -> DataFrame:
@@ -110,14 +128,12 @@ def score_period_counts(fitted: DataFrame) -> DataFrame:
     return mark_best_model(candidates, GROUP).withColumn("structure", structure(F.col("score")))
 
 
-def estimate_separation(points: DataFrame, probes: int = SILHOUETTE_PROBES) -> DataFrame:
+def estimate_separation(slots: DataFrame, probes: int = SILHOUETTE_PROBES) -> DataFrame:
     """The repeatable fit's mean silhouette, in time linear in the history.
 
     A group of up to ``probes`` slots gets the exact value.
     """
-    fitted = kmeans_by_group(
-        points, GROUP, _POINT, [DEFAULT_PERIODS], repeatable=True, silhouettes=True, probes=probes
-    )
+    fitted = fit_slots(slots, [DEFAULT_PERIODS], repeatable=True, silhouettes=True, probes=probes)
     scores = model_scores(fitted, GROUP).withColumn("structure", structure(F.col("score")))
     return scores.select(*GROUP, "points", "periods", "score", "structure")
 

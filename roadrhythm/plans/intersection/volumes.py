@@ -14,7 +14,7 @@ from roadrhythm.functions.counts import CHANNEL_MOVEMENTS, go_volume, left_volum
 from roadrhythm.operators.joins import fits_broadcast
 from roadrhythm.operators.series import MovingWindow
 from roadrhythm.scratch import materialize
-from roadrhythm.sources.tables import read_table
+from roadrhythm.sources.tables import Input, read_table
 
 CAMERA = ("intersection_id", "camera_id")
 # The gap-free series name a camera by its number, which is cheaper to shuffle and sort than its id.
@@ -23,7 +23,7 @@ SLOT = ("intersection_id", "slot_start")
 
 
 def read_camera_inputs(
-    spark: SparkSession, input_dir: str, intersection_ids: Collection[int] | None = None
+    spark: SparkSession, input_dir: Input, intersection_ids: Collection[int] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The log and the cameras of the chosen intersections, or of all."""
     log = read_table(spark, input_dir, "camera_log")
@@ -96,7 +96,12 @@ def attach_camera_id(series: DataFrame, cameras: DataFrame) -> DataFrame:
 
 
 def dense_volumes(log: DataFrame, cameras: DataFrame) -> DataFrame:
-    """A row for every listed camera in every slot of its intersection, null where it is silent.
+    """A row for every listed camera in every slot of its intersection, null where it is silent."""
+    return add_silent_cameras(attach_intersection(camera_volumes(log), cameras))
+
+
+def add_silent_cameras(located: DataFrame) -> DataFrame:
+    """`dense_volumes` from half-hour volumes that have their intersection attached.
 
     Each camera that reported also emits the missing numbers before it, and the last one those
     after it. That takes one pass, where a grid of slots and cameras would need a self-join.
@@ -107,8 +112,7 @@ def dense_volumes(log: DataFrame, cameras: DataFrame) -> DataFrame:
     last = F.when(F.lead(own).over(in_slot).isNull(), F.col("last_number")).otherwise(own)
     reported = F.col("number") == own
     return (
-        attach_intersection(camera_volumes(log), cameras)
-        .withColumns({"first": first, "last": last})
+        located.withColumns({"first": first, "last": last})
         .withColumn("number", F.explode(F.sequence("first", "last")))
         .select(
             *SLOT,

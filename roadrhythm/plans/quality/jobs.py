@@ -11,22 +11,22 @@ from roadrhythm.plans.intersection.volumes import (
     read_camera_inputs,
 )
 from roadrhythm.plans.quality import consistency, feeds
-from roadrhythm.sources.tables import read_table
+from roadrhythm.sources.tables import Input, read_table
 
 
-def camera_daily_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+def camera_daily_quality(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Each camera's daily feed health: completeness, repeats, bad counts and lateness."""
     return feeds.daily_quality(read_table(spark, input_dir, "camera_log"))
 
 
-def camera_outages(spark: SparkSession, input_dir: str) -> DataFrame:
+def camera_outages(spark: SparkSession, input_dir: Input) -> DataFrame:
     """When each camera was silent, and for how many slots the gap filling had nothing to go on."""
     log, cameras = read_camera_inputs(spark, input_dir)
     outages = attach_camera_id(feeds.outages(dense_volumes(log, cameras)), cameras)
     return outages.select(*CAMERA, "first_slot", "last_slot", "slots", "zero_filled", "ongoing")
 
 
-def imputation_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+def imputation_backtest(spark: SparkSession, input_dir: Input) -> DataFrame:
     """How wrong the moving-average fill is per channel, beside a fill from similar days."""
     log, cameras = read_camera_inputs(spark, input_dir)
     return attach_camera_id(feeds.backtest_fills(dense_volumes(log, cameras)), cameras).select(
@@ -34,7 +34,7 @@ def imputation_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def lookup_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
+def lookup_mismatches(spark: SparkSession, input_dir: Input) -> DataFrame:
     """The cameras and intersections that planning would drop, fill with zeros or count twice."""
     of_cameras = consistency.mismatches(
         *read_camera_inputs(spark, input_dir),
@@ -50,7 +50,7 @@ def lookup_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
     return of_cameras.unionByName(of_intersections)
 
 
-def camera_approach_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+def camera_approach_reconciliation(spark: SparkSession, input_dir: Input) -> DataFrame:
     """Camera counts against detector volumes at the same place, to find sensors that miscount."""
     camera_hours = intersection_totals(*read_camera_inputs(spark, input_dir), minutes=60)
     readings = read_table(spark, input_dir, "approach_volume")

@@ -1,7 +1,7 @@
 """Area components, candidates and plans against textbook calculations."""
 
 from collections import namedtuple
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import groupby
 from pathlib import Path
 
@@ -10,9 +10,11 @@ import pandas as pd
 import pytest
 
 from roadrhythm.plans.area import jobs
-from roadrhythm.plans.ingest.jobs import typical_profile_incremental
+from roadrhythm.plans.ingest import jobs as ingest
+from roadrhythm.plans.intersection.jobs import repeatable_intersection_plan
+from roadrhythm.sources.tables import Paths
 from tests import brute_force
-from tests.builders import at, read_report, read_rows, write_tables
+from tests.builders import at, count_row, read_report, read_rows, write_tables
 from tests.compare import assert_same_rows, expected_frame, tuples
 
 SLOT = ["day_type", "hour"]
@@ -184,16 +186,16 @@ def test_planted_periods_are_found_and_a_rerun_replaces_the_file(spark, tmp_path
     lines = [f"{area},{day_type},{hour},{hour // 5}" for area in (3, 7) for day_type, hour in SLOTS]
     written = Path(out, "area_plan.csv").read_text(encoding="utf-8").splitlines()
     assert written == ["\ufeffarea_id,day_type,hour,period", *lines]
-    models = pd.read_csv(Path(out, "area_models.csv"))
+    models = pd.concat(map(pd.read_csv, sorted(Path(out).glob("area_models/run=latest/*.csv"))))
     assert models.drop(columns="score").values.tolist() == [[3, "kmeans", 5], [7, "kmeans", 5]]
-    assert {path.name for path in Path(out).glob("[!.]*")} == {"area_plan.csv", "area_models.csv"}
+    assert {path.name for path in Path(out).glob("[!.]*")} == {"area_plan.csv", "area_models"}
 
 
 def test_the_stored_profile_gives_the_same_plan_without_the_readings(spark, awkward, tmp_path, out):
     map_only = write_tables(tmp_path, area_map=read_rows(awkward, "area_map"))
     with pytest.raises(FileNotFoundError, match="no table named monthly_profile"):
         jobs.area_plan(spark, map_only, profile_dir=out)
-    typical_profile_incremental(spark, awkward, out)
+    ingest.typical_profile_incremental(spark, awkward, out)
     from_profile = jobs.area_plan(spark, map_only, profile_dir=out)
     assert_same_rows(from_profile, jobs.area_plan(spark, awkward))
 
@@ -209,3 +211,69 @@ def test_wide_files_have_a_named_column_per_approach(spark, awkward, out):
     assert header == ["day_type", "hour", "2-", "2-N-E", "10-S", "total"]
     expected = [[row.day_type, row.hour, *row.volumes, row.total] for row in wide]
     assert [list(map(float, row)) for row in rows] == expected
+
+
+def test_holidays_count_as_sundays_and_leave_other_places_alone(spark, tmp_path, out):
+    days = {"2024-03-04": 10, "2024-03-05": 50, "2024-03-09": 20, "2024-03-10": 20}
+    moments = [(at(f"{day} 08:00"), volume) for day, volume in days.items()]
+    folder = write_tables(
+        tmp_path,
+        camera_log=[*(count_row("a", *moment) for moment in moments), count_row("b", *moments[0])],
+        camera_master=[("a", 1), ("b", 2)],
+        approach_volume=[(1, "N", *moment) for moment in moments],
+        area_map=[(1, 7)],
+        holiday_calendar=[(date(2024, 3, 5),), (date(2024, 3, 5),), (date(2024, 3, 9),), (None,)],
+    )
+    plans = jobs.holiday_aware_plan(spark, folder, out, classic_headers=True)
+    assert tuples(plans.where("mean_total > 0"), "scope", "plan_id", "day_type", "mean_total") == [
+        ("area", 7, 0, 10),
+        ("area", 7, 2, 30),
+        ("intersection", 1, 0, 10),
+        ("intersection", 1, 2, 30),
+        ("intersection", 2, 0, 10),
+    ]
+    assert read_report(f"{out}/plan/intersection_id=2")[0] == ["DAY", "HOUR", "MINUTE", "TOD"]
+    assert list(pd.read_csv(Path(out, "area_plan.csv"))) == ["DOW", "HOUR", "TOD_PLAN", "SA"]
+
+
+def test_without_holidays_both_plans_are_the_ordinary_ones(spark, awkward, tmp_path):
+    calendar = f"{write_tables(tmp_path, holiday_calendar=[])}/holiday_calendar.parquet"
+    plans = jobs.holiday_aware_plan(spark, Paths({"holiday_calendar": calendar}, awkward))
+    ordinary = {"area": jobs.area_plan, "intersection": repeatable_intersection_plan}
+    for scope, job in ordinary.items():
+        expected = job(spark, awkward).drop("agreement")
+        own = plans.where(plans.scope == scope).withColumnRenamed("plan_id", f"{scope}_id")
+        assert_same_rows(own.select(expected.columns), expected)
+
+
+def test_a_refresh_survives_a_stop_and_equals_planning_afresh(
+    spark, dataset, tmp_path, out, stop_at_commit
+):
+    delivered = ingest.approach_volume_ingest(spark, dataset).where("status = 'ok'").toArrow()
+    members = ingest.area_map_merge(spark, dataset).toPandas()
+    merged = write_tables(
+        tmp_path,
+        approach_volume=read_rows(dataset, "approach_volume") + delivered.to_pylist(),
+        area_map=members.query("action != 'removed'").to_dict("records"),
+    )
+    before, after = (jobs.area_plan(spark, folder) for folder in (dataset, merged))
+    with stop_at_commit(2):
+        jobs.area_plan_refresh(spark, dataset, out)
+    result = jobs.area_plan_refresh(spark, dataset, out)
+    assert_same_rows(result.where("action != 'removed'").select(after.columns), after)
+    previous = result.where("action != 'created'")
+    slot = ["area_id", *SLOT]
+    assert tuples(previous, *slot, "previous_period") == tuples(before, *slot, "period")
+
+    is_recounted = members.intersection_id.isin(delivered["intersection_id"].to_pylist())
+    touched = set(members[is_recounted | (members.action != "kept")].area_id)
+    old, new = ({area for (area,) in tuples(plan, "area_id")} for plan in (before, after))
+    actions = {"created": new - old, "removed": old - new, "replaced": old & new & touched}
+    actions["kept"] = (old & new) - touched
+    assert set(tuples(result, "area_id", "action")) == {(a, n) for n in actions for a in actions[n]}
+
+    for feed in ("approach_volume", "area_map"):
+        (tmp_path / "nothing new" / feed).mkdir(parents=True)
+    for files_dir in (None, f"{tmp_path}/nothing new"):
+        again = jobs.area_plan_refresh(spark, dataset, out, files_dir)
+        assert_same_rows(again.where("action = 'kept'").select(after.columns), after)

@@ -4,6 +4,8 @@ from datetime import date, time
 from pathlib import Path
 
 from roadrhythm import cli
+from roadrhythm.schemas import CSV_HEADERS
+from tests.builders import at, passage, passage_workbook, read_report, write_csv
 
 
 def test_options_are_typed_and_default_to_the_jobs_own_values():
@@ -35,3 +37,35 @@ def test_a_stored_table_can_be_exported_as_plain_parquet(spark, awkward, out, tm
 def test_a_bad_parameter_is_explained_without_a_traceback(spark, awkward, capsys):
     assert cli.main(["area_plan", "--input-dir", awkward, "--k-stop", "3"]) == 2
     assert "must be above 3" in capsys.readouterr().err
+
+
+def test_the_planning_jobs_take_freely_named_files(spark, tmp_path, out):
+    files = {
+        "camera_log": [[f"2024-03-0{day} 08:00:00", "a", *[day] * 18] for day in (4, 9)],
+        "camera_master": [["a", 17]],
+        "approach_volume": [["2024-03-04 08:00:00", 17, "N", 5]],
+        "area_map": [[17, 3]],
+    }
+    for number, (feed, lines) in enumerate(files.items()):
+        write_csv(tmp_path / f"EXPORT [{number}].txt", [list(CSV_HEADERS[feed]), *lines])
+    paths = [f"{feed}={tmp_path}/EXPORT [{number}].txt" for number, feed in enumerate(files)]
+    options = ["--input", *paths, "--output-dir", out, "--classic-headers"]
+    assert cli.main(["intersection_plan", *options, "--day-types", "1"]) == 0
+    assert read_report(f"{out}/plan/intersection_id=17") == [
+        ["DAY", "HOUR", "MINUTE", "TOD"],
+        ["1", "8", "0", "0"],
+    ]
+    profile = read_report(f"{out}/period_profile/intersection_id=17")
+    assert profile[0] == ["TOD", "a_GO_RATE", "a_LEFT_RATE", "TOTAL_TRF", "DAY"]
+    assert cli.main(["area_plan", *options]) == 0
+    lines = Path(out, "area_plan.csv").read_text(encoding="utf-8-sig").splitlines()
+    assert lines[:2] == ["DOW,HOUR,TOD_PLAN,SA", "0,0,0,3"]
+
+
+def test_the_travel_report_needs_only_a_workbook_and_its_sections(spark, tmp_path, out):
+    survey = tmp_path / "survey.xlsx"
+    survey.write_bytes(passage_workbook([passage(1, "v", "A-B", at("2024-03-04 10:00"), 75)]))
+    options = ["--files-dir", str(survey), "--output-dir", out, "--sections", "B:A", "A:B"]
+    assert cli.main(["travel_time_report", *options]) == 0
+    summary = read_report(f"{out}/summary/date=2024-03-04")[1:]
+    assert [(row[1], row[-1]) for row in summary] == [("B", ""), ("A", "75.0")]

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from roadrhythm.plans.intersection import jobs, periods, refresh
+from roadrhythm.plans.intersection import features, jobs, periods, refresh
 from roadrhythm.sinks.store import Store
 from roadrhythm.sql_checks import check_sql
 from tests import brute_force
@@ -267,3 +267,33 @@ def test_the_holdout_week_is_labelled_by_the_earlier_weeks_model(spark, dataset,
             place = slot.intersection_id, slot.slot_start, slot.day_type
             expected.append((*place, slot.total, period, planned, period == planned))
     assert_same_rows(jobs.plan_holdout_backtest(spark, dataset), expected)
+
+
+def test_an_intersection_with_many_cameras_gets_the_same_plan(spark, awkward, monkeypatch):
+    monkeypatch.setattr(features, "MAX_TASK_CAMERAS", 2)
+    profile = jobs.repeatable_period_profile(spark, awkward)
+    assert_same_rows(profile, run_sql(awkward, check_sql("repeatable_period_profile")))
+
+
+def test_the_legacy_plan_and_profile_follow_the_legacy_total(spark, dataset):
+    channels = expected_frame(dataset, "imputed_volumes").sort_values(["camera_id", "movement"])
+    slots = expected_frame(dataset, "slot_totals").query("legacy_kept")
+    slots = slots.join(channels.groupby(SLOT)[["camera_id", "movement", "volume"]].agg(list), SLOT)
+    expected = []
+    for key, own in slots.sort_values(SLOT).groupby(GROUP):
+        totals = own[["legacy_total"]].to_numpy()
+        scaled = (totals - totals.min()) / (np.ptp(totals) or 1)
+        own["period"] = brute_force.renumber(
+            brute_force.farthest_first(np.c_[np.stack(own.volume) / totals, scaled], 4)
+        )
+        for clock, voters in own.groupby([own.slot_start.dt.hour, own.slot_start.dt.minute]):
+            period = statistics.mode(voters.period)
+            tally = len(voters), (voters.period == period).sum(), voters.legacy_total.mean()
+            expected.append(("plan", *key, *clock, period, None, None, *tally, None))
+        for period, members in own.groupby("period"):
+            mean, first = members.legacy_total.mean(), members.iloc[0]
+            rates = np.stack(members.volume).mean(axis=0) / mean
+            for *channel, rate in zip(first.camera_id, first.movement, rates.round(2)):
+                measures = len(members), None, mean, rate
+                expected.append(("profile", *key, None, None, period, *channel, *measures))
+    assert_same_rows(jobs.legacy_repeatable_plan(spark, dataset), expected)
