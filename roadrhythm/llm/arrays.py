@@ -97,13 +97,6 @@ def locate(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ordered[places] == values, places, -1)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly. The constants are those of the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities, without overflow."""
     return 0.5 + 0.5 * np.tanh(log_odds / 2)

@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrhythm.llm.arrays import Ragged, raw_bytes, scramble
+from roadrhythm.llm.arrays import Ragged, raw_bytes
 from roadrhythm.llm.words import STEP
+from roadrhythm.operators.numerics import scramble
 
 # The first digit is wide, so that unrelated sets do not meet by chance in a corpus of any size.
 _ROOT = np.dtype("<u8")
@@ -33,7 +34,7 @@ _DIGIT = np.dtype("<u2")
 
 @dataclass(frozen=True)
 class Forest:
-    """The forest's shape, and the least chance of finding a pair whose similarity is ``threshold``."""
+    """The forest's shape, and the least chance of finding a pair exactly at ``threshold``."""
 
     threshold: float = 0.8
     recall: float = 0.99999
@@ -91,7 +92,7 @@ class Forest:
         return labels.reshape(len(sets), -1)
 
     def candidate_branches(self, signed: DataFrame) -> DataFrame:
-        """For each ``node`` with a ``signature`` that has candidates, the ``branches`` they are under.
+        """The ``branches`` that hold candidates, for each ``node`` whose ``signature`` has any.
 
         A branch is the hash of a trie node. The labels are sorted by range, so a crowded node is
         spread over tasks like any other stretch of the order.

@@ -86,8 +86,8 @@ def drop_near_duplicates(
 
 def _document_key() -> Column:
     """Tells rows apart even if their ids are null or repeated. Equal structs may hold nulls."""
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    return key.alias("doc")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("doc")
 
 
 def _first_document(column: str) -> Column:
@@ -114,7 +114,8 @@ def _classify(
     candidates, found = work.save_and_measure(
         candidates.join(nodes.select("node", "doc", "size", "copies"), "node"), keys=F.count("*")
     )
-    fetched = _join_by_key(texts, candidates.select("doc", "node", "copies"), found["keys"], "inner")
+    wanted = candidates.select("doc", "node", "copies")
+    fetched = _join_by_key(texts, wanted, found["keys"], "inner")
     seated = fetched.dropDuplicates(["node"]).join(_seat_in_tiles(work, candidates, packs), "node")
     verified = work.save(_verify(seated, forest.threshold, shingle_words))
 
@@ -140,8 +141,8 @@ def _sign(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
             for rows in (batch[span] for span in text_spans(batch["text"])):
                 sets = shingle_sets(rows["text"], shingle_words)
                 contents = [
-                    blake2b(shingles if len(shingles) else text.as_buffer(), digest_size=16).digest()
-                    for shingles, text in zip(sets, rows["text"], strict=True)
+                    blake2b(own if len(own) else text.as_buffer(), digest_size=16).digest()
+                    for own, text in zip(sets, rows["text"], strict=True)
                 ]
                 signatures = [row.tobytes() for row in forest.signatures(sets)]
                 columns = [rows["doc"], contents, sets.sizes, signatures]
@@ -185,14 +186,16 @@ def _seat_in_tiles(work: Workspace, candidates: DataFrame, packs: PackSize) -> D
 
 
 def _verify(seated: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """For each ``node`` with ``links`` in a tile, a ``partner`` that stands for all it reaches there."""
+    """Each ``node``'s ``links`` in a tile, and a ``partner`` standing for all it reaches there."""
 
     def verify(tile: pa.Table) -> pa.Table:
         sets = shingle_sets(tile["text"].combine_chunks(), shingle_words)
         nodes, pack, copies = (tile[name].to_numpy() for name in ("node", "pack", "copies"))
         shared = _intersections(sets)
         is_link = shared / (sets.sizes[:, None] + sets.sizes - shared) >= threshold
-        is_link &= nodes[:, None] != nodes if tile["low"][0] == tile["high"][0] else pack[:, None] != pack
+        # Two nodes of one pack meet only in that pack's own tile.
+        side = nodes if tile["low"][0] == tile["high"][0] else pack
+        is_link &= side[:, None] != side
         links = is_link @ copies
         partners = nodes[_least_reachable(is_link)]
         return pa.table({"node": nodes, "partner": partners, "links": links}).filter(links > 0)

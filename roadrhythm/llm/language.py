@@ -64,7 +64,7 @@ class _Landmarks:
         return np.rint(shared * self.scales / _KERNEL_STEP) * _KERNEL_STEP
 
     def gram_weights(self, coefficients: np.ndarray) -> np.ndarray:
-        """Multiply the landmarks into their coefficients, so that scoring needs no kernel matrix."""
+        """Multiply the landmarks into their coefficients, so scoring needs no kernel matrix."""
         scaled = (coefficients * self.scales[:, None]).astype(np.float32)
         return np.vstack([held @ scaled for held in self._presence(np.arange(len(self.holders)))])
 

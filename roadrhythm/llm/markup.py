@@ -61,7 +61,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Part(Enum):
-    """What the markup says that a node is. Of an article's own header, only headings are content."""
+    """What the markup says that a node is. In an article's header, only headings are content."""
 
     CONTENT = "content"
     HEADER = "header"
@@ -215,7 +215,7 @@ def _last_index(tags: list[str], tag: str) -> int:
 
 
 def _spare_wrappers(nodes: list[Node]) -> None:
-    """A form or box around the page's main part and most of its text is layout, whatever its name."""
+    """A form or box around the main part and most of the text is layout, whatever its name."""
     chars = subtree_totals(nodes, [node.chars for node in nodes])
     landmarks = subtree_totals(nodes, [node.tag in ("h1", "main") for node in nodes])
     for node, held, landmark in zip(nodes, chars, landmarks, strict=True):

@@ -34,7 +34,7 @@ _ROW_BITS = 33
 def pack_pieces(
     pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, lane_size: int = LANE_SIZE
 ) -> DataFrame:
-    """``pieces`` (``doc_id``, ``piece``, ``length``) with a ``sequence_id`` and an ``offset`` in it.
+    """``pieces`` (``doc_id``, ``piece``, ``length``) with their ``sequence_id`` and ``offset``.
 
     A sequence is filled from offset 0 without holes, to at most ``capacity``. Every row is placed
     once, repeated rows and null ids included, and keeps its other columns; the two new ones replace

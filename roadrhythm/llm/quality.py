@@ -96,7 +96,8 @@ class QualityNetwork:
         responses = np.tensordot(windows, self.filters, 1)
         pooled = responses.max(axis=0) + self.filter_bias
         hidden = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
-        return _Activations(windows, responses, pooled, hidden, hidden @ self.output + self.output_bias)
+        log_odds = hidden @ self.output + self.output_bias
+        return _Activations(windows, responses, pooled, hidden, log_odds)
 
     def gradients(
         self, chunks: np.ndarray, seen: _Activations, by_log_odds: np.ndarray
@@ -159,8 +160,9 @@ def train(texts: pa.Array, labels: np.ndarray, steps: int, rate: float = 0.01) -
         shares = weights.reshape(len(picked), -1)
         shares = shares / shares.sum(axis=1, keepdims=True)
         seen = network.forward(chunks)
-        errors = sigmoid((seen.log_odds.reshape(shares.shape) * shares).sum(axis=1)) - labels[picked]
-        gradients = network.gradients(chunks, seen, (errors[:, None] * shares).ravel() / len(picked))
+        log_odds = (seen.log_odds.reshape(shares.shape) * shares).sum(axis=1)
+        errors = (sigmoid(log_odds) - labels[picked]) / len(picked)
+        gradients = network.gradients(chunks, seen, (errors[:, None] * shares).ravel())
         size = rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for values, gradient, (mean, square) in zip(
             network.parameters, gradients, moments, strict=True

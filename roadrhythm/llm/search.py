@@ -131,7 +131,8 @@ def index_blocks(doc_ids: np.ndarray, texts: pa.Array) -> Iterator[pa.RecordBatc
     lengths = counts.sums()
     commonest = [row[n.argmax()] if len(n) else 0 for row, n in zip(terms, counts, strict=True)]
     order = np.lexsort((-lengths, commonest))
-    blocks = [order[span] for span in bounded_spans(terms.sizes[order], _BLOCK_POSTINGS, BLOCK_DOCS)]
+    spans = bounded_spans(terms.sizes[order], _BLOCK_POSTINGS, BLOCK_DOCS)
+    blocks = [order[span] for span in spans]
     for members in sorted(blocks, key=lambda members: -lengths[members].max()):
         held = terms.take(members)
         by_term = np.argsort(held.values)
@@ -177,7 +178,8 @@ def read_blocks(batch: pa.RecordBatch) -> Iterator[Block]:
 def _parse_queries(queries: DataFrame) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, counts = ([row.tobytes() for row in rows] for rows in _term_counts(batch["text"]))
+            parsed = _term_counts(batch["text"])
+            terms, counts = ([row.tobytes() for row in rows] for rows in parsed)
             yield pa.record_batch({"query_id": batch["query_id"], "terms": terms, "counts": counts})
 
     schema = "query_id long, terms binary, counts binary"

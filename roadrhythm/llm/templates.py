@@ -1,11 +1,11 @@
 """The main text of web pages, by deducing each host's template (Arasu and Garcia-Molina 2003).
 
 A token's *occurrence vector* says how often each page of its host has it. Tokens that one piece of
-a template emits share their vector, so grouping the frequent ones by it gives *equivalence classes*.
-A class is valid on a page if its tokens come in the same order every time and its stretches nest
-with those of the other classes. The valid classes are the page's template, and the text that
-remains fills its slots. The article is the part of the template whose slots hold most of the host's
-running text.
+a template emits share their vector, so grouping the frequent ones by it gives *equivalence
+classes*. A class is valid on a page if its tokens come in the same order every time and its
+stretches nest with those of the other classes. The valid classes are the page's template, and the
+text that remains fills its slots. The article is the part of the template whose slots hold most of
+the host's running text.
 """
 
 from collections import Counter, defaultdict
@@ -66,11 +66,11 @@ def deduce_templates(
             join_lookup(tokens, totals, ["host"], ["token"])
             .where(F.col("pages") >= min_support * F.col("host_pages"))
             .groupBy("host", "pages", "occurrences", "vector")
-            .agg(F.collect_list(member).alias("members"), F.bool_or("is_element").alias("is_markup"))
-            .where("is_markup")
+            .agg(F.collect_list(member).alias("members"), F.max("is_element").alias("has_element"))
+            .where("has_element")
         )
         # The commonest and least repeated classes are the outermost, and come first.
-        outer_first = F.struct((-F.col("pages")).alias("rarity"), "occurrences", "vector", "members")
+        outer_first = F.struct(-F.col("pages"), "occurrences", "vector", "members")
         listed = F.sort_array(F.collect_list(outer_first))["members"].alias("classes")
         return materialize(classes.groupBy("host").agg(listed))
 
@@ -79,14 +79,15 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """``page_id``, ``url`` and the article's ``text`` for each of ``pages`` (those and ``html``).
 
     The text is the article's blocks in page order, one per line. Slots that the markup shows to be
-    menus, adverts, comments and the like are left out. ``templates`` may come from an earlier crawl.
+    menus, adverts, comments and the like are left out. ``templates`` may be an earlier crawl's.
 
     A null or empty page, or one without an article, gives an empty text. A host with too few pages
     for a template, or whose pages all say the same, is read by its markup alone. Null URLs form one
     host, and repeated rows are each returned. Of two equally heavy parts, the text of both is kept.
     """
     templates = deduce_templates(pages) if templates is None else templates
-    hosted = pages.select("page_id", "url", url_host().alias("host"), whole_text("html").alias("html"))
+    sources = whole_text("html").alias("html")
+    hosted = pages.select("page_id", "url", url_host().alias("host"), sources)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,7 +110,7 @@ def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for rows in (batch[span] for span in text_spans(batch["html"], _SLICE_BYTES)):
             pages, occurrences, vector, chars = measures = [Counter() for _ in _MEASURES]
-            for host, source in zip(rows["host"].to_pylist(), rows["html"].to_pylist(), strict=True):
+            for host, source in zip(*rows.to_pydict().values(), strict=True):
                 # With 24 bits the sums stay exact for half a trillion occurrences.
                 page_hash = xxh32_intdigest(source.encode()) >> 8
                 nodes = parse_page(source)
@@ -141,7 +142,7 @@ class Template:
         )
 
     def match(self, nodes: list[Node]) -> list[bool]:
-        """Which nodes belong to a class that is ordered on this page and nests in the outer ones."""
+        """Which nodes are of a class that is ordered on this page and nests in the outer ones."""
         places = defaultdict(list)
         for index, node in enumerate(nodes):
             if node.token in self.class_of:

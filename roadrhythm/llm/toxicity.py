@@ -60,7 +60,7 @@ class ToxicityModel:
         return screen
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic. A feature counts once, however often it occurs."""
+        """The probability that each text is toxic. A repeated feature counts once."""
         hits = []
         for rows, features in _occurrences(texts):
             likely = np.flatnonzero(self._screen.take(features >> (32 - _SCREEN_BITS)))

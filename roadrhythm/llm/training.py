@@ -41,7 +41,7 @@ def labelled_sample(
     labels = labels.select("doc_id", "label").dropna().withColumn("draw", draw)
     sizes, found = work.save_and_measure(labels.groupBy("label").count(), classes=F.count("*"))
     if found["classes"] > MAX_CLASSES:
-        raise ValueError(f"There are {found['classes']} labels; at most {MAX_CLASSES} can be learnt")
+        raise ValueError(f"At most {MAX_CLASSES} labels can be learnt, not {found['classes']}")
     classes = max(found["classes"], 1)
 
     expected_rank = F.col("draw") / float(1 << 63) * F.col("count")

@@ -62,7 +62,7 @@ class Queries(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A few documents, their sorted ``terms``, and each term's ``postings`` with their ``counts``."""
+    """A few documents, their sorted ``terms``, and each term's ``postings`` and ``counts``."""
 
     doc_ids: np.ndarray
     lengths: np.ndarray

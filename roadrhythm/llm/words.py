@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from roadrhythm.llm.arrays import Ragged, offsets_of, ranges, raw_bytes, scramble
+from roadrhythm.llm.arrays import Ragged, offsets_of, ranges, raw_bytes
+from roadrhythm.operators.numerics import scramble
 
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
 STEP = np.uint64(0x9E3779B97F4A7C15)
