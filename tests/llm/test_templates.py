@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import compress
 
 import pytest
 from hypothesis import given, settings
