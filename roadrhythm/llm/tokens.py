@@ -21,8 +21,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _ID = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# Words are pooled over this much text, and each distinct one is encoded once.
-_POOL_BYTES = 48 << 20
+# Words are pooled over this much text, and each distinct one is looked up once.
+_POOL_BYTES = 4 << 20
+_MAX_KNOWN_WORDS = 500_000
 _WORDS_PER_CALL = 1024
 _LATIN_LETTERS = "".join(chr(code) for code in range(256) if chr(code).isalpha())
 _STOPS = ".,;:!?"
@@ -51,7 +52,7 @@ def tokenize_pieces(
     definition, lean_definition = json.dumps(settings), json.dumps(_without_splitting(settings))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_str(definition), Tokenizer.from_str(lean_definition))
+        encoder = _Encoder(definition, lean_definition)
         for batch in batches:
             for pool in text_spans(batch["text"], _POOL_BYTES):
                 for span, ids in encoder.encode(batch["text"][pool]):
@@ -81,10 +82,11 @@ def _cut(doc_ids: pa.Array, ids: Ragged, max_tokens: int, end_id: int) -> pa.Rec
 
 
 def _without_splitting(settings: dict) -> dict:
-    """A tokenizer's settings less the steps that do nothing to a lone lower-case word."""
+    """A tokenizer's settings less its model and the steps that leave a lower-case word as it is."""
     steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
     kept = {"type": "Sequence", "pretokenizers": [s for s in steps if s["type"] != "Split"]}
-    return settings | {"normalizer": None, "added_tokens": [], "pre_tokenizer": kept}
+    blank = {"type": "BPE", "vocab": {}, "merges": []}
+    return dict(settings, normalizer=None, added_tokens=[], pre_tokenizer=kept, model=blank)
 
 
 class _Encoder:
@@ -95,8 +97,10 @@ class _Encoder:
     the ids of a probe text encodes every text whole instead.
     """
 
-    def __init__(self, tokenizer: Tokenizer, lean: Tokenizer):
-        self._tokenizer, self._lean = tokenizer, lean
+    def __init__(self, definition: str, lean_definition: str):
+        tokenizer, lean = Tokenizer.from_str(definition), Tokenizer.from_str(lean_definition)
+        lean.model = tokenizer.model
+        self._tokenizer, self._stems, self._rests = tokenizer, _Lexicon(lean), _Lexicon(tokenizer)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([" ".join([_PROBE, *added])])
         (_, expected), (_, found) = *self._whole(probe), *self._by_word(probe)
@@ -128,19 +132,33 @@ class _Encoder:
         is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{_STOPS}]*$")
         stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _STOPS)), "")
         rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words)
-        stems, rests = stems.dictionary_encode(), rests.dictionary_encode()
-        parts = Ragged.stack(
-            *_encode_each(self._lean, stems.dictionary),
-            *_encode_each(self._tokenizer, rests.dictionary),
-        )
-        pairs = np.column_stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)])
-        ids = parts.take(pairs.ravel())
+        parts = Ragged.stack(self._stems.look_up(stems), self._rests.look_up(rests))
+        ids = parts.take(np.arange(len(parts)).reshape(2, -1).T.ravel())
         return Ragged(ids.values, ids.offsets[::2])
 
 
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> Iterator[Ragged]:
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        yield Ragged(np.array(encoding.ids, _ID), offsets)
+class _Lexicon:
+    """The ids of the words that a task has met. When it is full, it keeps the earlier half."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.string()), Ragged(np.empty(0, _ID), offsets_of([]))
+
+    def look_up(self, words: pa.Array) -> Ragged:
+        """The ids of each word. Only those not yet known are encoded."""
+        if len(self._words) > _MAX_KNOWN_WORDS:
+            kept = np.arange(_MAX_KNOWN_WORDS // 2)
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        known = len(self._words)
+        # Numbers follow first appearance, so the known words keep theirs.
+        numbered = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._ids = Ragged.stack(self._ids, *self._encode(self._words[known:]))
+        return self._ids.take(numbered.indices[known:].to_numpy())
+
+    def _encode(self, words: pa.Array) -> Iterator[Ragged]:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            yield Ragged(np.array(encoding.ids, _ID), offsets)
