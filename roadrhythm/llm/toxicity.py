@@ -104,7 +104,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Ftrl) -> ToxicityModel:
     # The last coordinate is the bias, which every example has and the L1 penalty spares.
     values = np.append(np.log(_lift(examples, labels, len(vocabulary))), 1.0)
     l1 = np.append(np.full(len(vocabulary), settings.l1), 0.0)
-    rows = [np.append(row[values[row] > 0], len(vocabulary)) for row in examples]
+    rows = [np.append(row[values[row] > 0], np.int32(len(vocabulary))) for row in examples]
     pull, squares = np.zeros(len(values)), np.zeros(len(values))
 
     def weights_at(at: np.ndarray) -> np.ndarray:
@@ -137,7 +137,7 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows[distance:][same_text], pairs[same_text] + np.uint32(distance)
 
 
-def _coordinates(texts: pa.Array, min_texts: int) -> tuple[np.ndarray, Ragged]:
+def _coordinates(texts: pa.Array, min_texts: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The features that enough texts hold, and each text's places in that list."""
     parts = []
     for span in text_spans(texts):
@@ -145,20 +145,22 @@ def _coordinates(texts: pa.Array, min_texts: int) -> tuple[np.ndarray, Ragged]:
         keys = sorted_distinct(np.concatenate(keys))
         offsets = np.searchsorted(keys >> 32, np.arange(span.stop - span.start + 1))
         parts.append(Ragged(keys.astype(np.uint32), offsets))
-    seen = np.concatenate([part.values for part in parts])
-    seen.sort()
-    later = seen[min_texts - 1 :]
-    vocabulary = sorted_distinct(later[later == seen[: len(later)]])
 
-    def placed(part: Ragged) -> Ragged:
+    def frequent(sixteenth: int) -> np.ndarray:
+        seen = np.sort(np.concatenate([p.values[p.values >> 28 == sixteenth] for p in parts]))
+        later = seen[min_texts - 1 :]
+        return sorted_distinct(later[later == seen[: len(later)]])
+
+    vocabulary, examples = np.concatenate([frequent(sixteenth) for sixteenth in range(16)]), []
+    while parts:
+        part = parts.pop(0)
         places = locate(vocabulary, part.values).astype(np.int32)
         known = np.flatnonzero(places >= 0)
-        return Ragged(places[known], np.searchsorted(known, part.offsets))
-
-    return vocabulary, Ragged.stack(*map(placed, parts))
+        examples += Ragged(places[known], np.searchsorted(known, part.offsets))
+    return vocabulary, examples
 
 
-def _lift(examples: Ragged, labels: np.ndarray, features: int) -> np.ndarray:
+def _lift(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
     """How much likelier toxic texts are to hold each feature than clean ones.
 
     With its logarithm as a feature's value (Wang and Manning 2012), the few telling words stand out
