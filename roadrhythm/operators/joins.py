@@ -21,7 +21,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def hot_keys(key_counts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The keys whose ``count`` is too much for one task. They are few enough to broadcast."""
     heaviest = key_counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count"))
-    return key_counts.sparkSession.createDataFrame(heaviest.limit(MAX_HOT_KEYS).toArrow())
+    keys = heaviest.limit(MAX_HOT_KEYS).toArrow()
+    return key_counts.sparkSession.createDataFrame(keys, key_counts.schema)
 
 
 def join_lookup(

@@ -4,6 +4,7 @@ A *delivery* is all rows with the same ``loaded_at`` date. Its rows may be any n
 and may come in any number of files, before or after a run.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable
 from datetime import date
@@ -20,6 +21,8 @@ from roadrhythm.scratch import Workspace
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources.tables import TableFiles
 
+_log = logging.getLogger(__name__)
+
 HALF_HOURS = Table(
     "half_hour_volumes",
     "camera_id string, slot_start timestamp_ntz, go_volume bigint, left_volume bigint, "
@@ -75,8 +78,8 @@ def apply_deliveries(
     """Merge each pending delivery, oldest first, in a commit that also records its files.
 
     Only files with something left to apply are read. ``summarise`` reduces them in one scan to the
-    table's rows per ``input_file`` and ``delivery``. If applied files have been rewritten, the
-    table is built again, provided that every applied delivery is still there.
+    table's rows per ``input_file`` and ``delivery``, with their ``input_rows``. If applied files
+    have been rewritten, the table is built again, provided that no delivery has lost rows.
     """
     with Workspace(store.spark) as work:
         backlog = Backlog.of(store, source, work)
@@ -90,7 +93,7 @@ def apply_deliveries(
             partitions[day].append(partition)
         entries, days = work.save(backlog.entries(changes)), sorted(partitions)
         if backlog.rewritten:
-            _start_over(store, table, days)
+            _start_over(store, table, entries)
         for day in days:
             is_own = F.col("delivery") == date.fromisoformat(day)
             with store.transaction():
@@ -120,15 +123,19 @@ def add_months(rows: DataFrame, *also_by: Column | str) -> DataFrame:
         sum_or_zero("volume_sum").alias("volume_sum"),
         F.bit_or("days_seen").alias("days_seen"),
         F.max("last_loaded_at").alias("last_loaded_at"),
+        F.count("*").alias("input_rows"),
     )
 
 
-def _start_over(store: Store, table: Table, available: list[str]) -> None:
-    if gone := sorted(set(store.notes.get(APPLIED, [])) - set(available)):
+def _start_over(store: Store, table: Table, available: DataFrame) -> None:
+    owed = store.read(APPLIED_FILES).withColumn("input_rows", -F.col("input_rows"))
+    balance = available.unionByName(owed).groupBy("delivery").agg(F.sum("input_rows").alias("rows"))
+    if gone := sorted(str(row.delivery) for row in balance.where("rows < 0").collect()):
         raise ValueError(
             f"Files applied to {store.path} were rewritten, and it cannot be built again without "
             f"the deliveries of {', '.join(gone)}"
         )
+    _log.warning("Files applied to %s were rewritten, so it is built again", store.path)
     with store.transaction():
         store.clear(table)
         store.clear(APPLIED_FILES)
@@ -138,7 +145,7 @@ def _start_over(store: Store, table: Table, available: list[str]) -> None:
 def _half_hours_per_delivery(log: DataFrame) -> DataFrame:
     extra = [F.lit(1).alias("deliveries"), F.max("loaded_at").alias("last_loaded_at")]
     volumes = camera_volumes(log, also_by=[F.col("input_file"), delivery()], extra=extra)
-    return volumes.withColumn("load_dates", F.array("delivery"))
+    return volumes.selectExpr("*", "array(delivery) AS load_dates", "log_rows AS input_rows")
 
 
 def _add_half_hours(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrhythm.scratch import Workspace
@@ -18,7 +18,8 @@ _log = logging.getLogger(__name__)
 LOADED_FILES = Table("loaded_files", "file_name string")
 # One row per file of an input table and delivery in it. With its last delivery, a file is complete.
 APPLIED_FILES = Table(
-    "applied_files", "input_file string, version string, delivery date, is_last boolean"
+    "applied_files",
+    "input_file string, version string, delivery date, input_rows bigint, is_last boolean",
 )
 
 
@@ -84,13 +85,14 @@ class Backlog:
         return cls(files, unapplied.drop("delivery"))
 
     def entries(self, found: DataFrame) -> DataFrame:
-        """Ledger rows for each ``(input_file, delivery)`` found, and for files without any."""
-        per_file = found.groupBy("input_file").agg(F.collect_set("delivery").alias("deliveries"))
-        pairs = self.files.join(per_file, "input_file", "left").withColumn(
-            "delivery", F.explode_outer("deliveries")
-        )
-        is_last = F.col("delivery").eqNullSafe(F.array_max("deliveries"))
-        return pairs.withColumn("is_last", is_last).drop("deliveries")
+        """Ledger rows for the ``input_rows`` found per ``input_file`` and ``delivery``.
+
+        A file without any gets one row with no delivery.
+        """
+        pairs = found.groupBy("input_file", "delivery").agg(F.sum("input_rows").alias("input_rows"))
+        last = F.max("delivery").over(Window.partitionBy("input_file"))
+        entries = self.files.join(pairs, "input_file", "left")
+        return entries.withColumn("is_last", F.col("delivery").eqNullSafe(last))
 
 
 def _damaged(source: TableFiles, changed: DataFrame, work: Workspace) -> DataFrame:

@@ -30,7 +30,7 @@ def apply_new_counts(store: Store, source: TableFiles, cameras: DataFrame) -> Da
         backlog = Backlog.of(store, source, work)
         log, new_rows = source.read(), backlog.rows
         entries, found = work.save_and_measure(
-            backlog.entries(new_rows.select("input_file", delivery())),
+            backlog.entries(new_rows.withColumns({"delivery": delivery(), "input_rows": F.lit(1)})),
             latest=F.max("delivery").cast("string"),
         )
         if not store.has(APPLIED_FILES.name):
@@ -45,7 +45,7 @@ def apply_new_counts(store: Store, source: TableFiles, cameras: DataFrame) -> Da
                 store.clear(PLANS)
                 store.clear(APPLIED_FILES)
             _replan(store, log, cameras, touched)
-            store.append(APPLIED_FILES, entries)
+            store.accumulate(APPLIED_FILES, entries)
     return compare_plans(before, store.read(PLANS), touched)
 
 

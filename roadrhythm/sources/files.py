@@ -21,10 +21,9 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
-def list_files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> DataFrame:
-    """The ``input_file``, ``file_name`` and ``version`` of the files below ``paths``, unopened."""
-    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(list(paths), format="binaryFile").select(
+def list_files(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
+    """The ``input_file``, ``file_name`` and ``version`` of the files at ``paths``, unopened."""
+    return spark.read.load(list(paths), format="binaryFile", **options).select(
         F.col("_metadata.file_path").alias("input_file"),
         source_file_name().alias("file_name"),
         F.concat_ws("@", "length", F.unix_millis("modificationTime")).alias("version"),

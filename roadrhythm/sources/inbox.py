@@ -29,7 +29,7 @@ class Inbox:
         cls, spark: SparkSession, folder: str, pattern: str, read: Callable[[list[str]], DataFrame]
     ) -> "Inbox":
         """The files of a folder that match ``pattern``. Only the chosen paths reach ``read``."""
-        files = list_files(spark, [literal_path(folder)], pattern)
+        files = list_files(spark, [literal_path(folder)], pathGlobFilter=pattern)
 
         def open_paths(names: DataFrame) -> DataFrame:
             return read(paths_of(files.join(names, "file_name", "left_semi")))

@@ -34,17 +34,21 @@ Input = str | Paths
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The files of one input table. Those of a `Store` are ``final``: they never change."""
+    """The files of one input table. Those of a `Store` are ``final``: they never change.
+
+    Folder names below ``root`` may give the values of partition columns.
+    """
 
     spark: SparkSession
     name: str
     paths: Sequence[str]
     is_csv: bool = False
     final: bool = False
+    root: str | None = None
 
     def listing(self) -> DataFrame:
         """Each ``input_file`` and a ``version`` that changes when it does. No file is opened."""
-        files = list_files(self.spark, self.paths).select("input_file", "version")
+        files = list_files(self.spark, self.paths, recursiveFileLookup=True).drop("file_name")
         return files.withColumn("version", F.lit("final")) if self.final else files
 
     def read(self) -> DataFrame:
@@ -58,8 +62,8 @@ class TableFiles:
             return self.spark.createDataFrame([], f"{ddl(kinds)}, input_file string").limit(0)
         if self.is_csv:
             return read_headed_csv(self.spark, paths, self.name)
-        reader = self.spark.read.schema(ddl(kinds)) if self.final else self.spark.read
-        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        reader = self.spark.read.option("basePath", self.root) if self.root else self.spark.read
+        rows = (reader.schema(ddl(kinds)) if self.final else reader).parquet(*paths)
         if missing := [c for c in kinds if c not in (*rows.columns, *OPTIONAL_COLUMNS)]:
             raise MissingColumnError(paths[0], missing)
         typed = (f"CAST({c} AS {kind}) {c}" for c, kind in kinds.items() if c in rows.columns)
@@ -79,7 +83,8 @@ def find_table(spark: SparkSession, source: Input, name: str) -> TableFiles:
         if is_folder and (store := Store(spark, path)).has(name):
             return TableFiles(spark, name, store.paths(store.require(name)), final=True)
         is_parquet = path.endswith(".parquet") or filesystem.first_bytes(spark, path, 4) == b"PAR1"
-        return TableFiles(spark, name, [literal_path(path)], is_csv=not is_parquet)
+        root = path if is_folder else None
+        return TableFiles(spark, name, [literal_path(path)], is_csv=not is_parquet, root=root)
     raise FileNotFoundError(f"{source} has no table named {name}")
 
 
