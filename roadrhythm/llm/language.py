@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadrhythm.llm.arrays import SLICE_BYTES, Ragged, sorted_distinct, text_spans
 from roadrhythm.llm.columns import whole_text
-from roadrhythm.llm.training import SampleBounds, labelled_sample
+from roadrhythm.llm.training import SampleBounds, is_drawn, labelled_sample
 from roadrhythm.scratch import Workspace
 
 UNDETERMINED = "und"
@@ -122,7 +122,7 @@ def fit_languages(
         if not languages:
             return LanguageModel([], np.empty(0, np.int32), np.empty((0, 0), np.float32))
         each = max(landmarks // len(languages), 1)
-        chosen = rows.where(F.col("draw").isin([d for ds in draws.values() for d in ds[:each]]))
+        chosen = rows.where(is_drawn(draw for own in draws.values() for draw in own[:each]))
         texts = chosen.toArrow().sort_by("draw")["text"].combine_chunks()
         basis = _Landmarks.of(texts)
         products = _kernel_products(rows, basis, languages)

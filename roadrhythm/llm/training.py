@@ -1,6 +1,7 @@
 """The held-out split, and the bounded samples that classifiers are fitted on."""
 
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,13 +59,18 @@ def labelled_sample(
     )
     texts = work.save(texts.distinct())
 
-    used, surplus = Counter(), []
-    for row, label, size in sorted(texts.select("draw", "label", F.octet_length("text")).collect()):
+    sized = texts.select("draw", "label", F.octet_length("text")).orderBy("draw").limit(bounds.rows)
+    used, kept = Counter(), []
+    for row, label, size in sized.collect():
         if used[label] + size <= bounds.text_bytes / classes:
             used[label] += size
-        else:
-            surplus.append(row)
-    return texts.where(f"draw NOT IN ({', '.join(map(str, surplus))})") if surplus else texts
+            kept.append(row)
+    return texts.where(is_drawn(kept))
+
+
+def is_drawn(draws: Iterable[int]) -> Column:
+    """Whether ``draw`` is listed. For thousands of values, SQL text is far faster than ``isin``."""
+    return F.expr(f"draw IN ({', '.join(map(str, draws)) or 'NULL'})")
 
 
 def collect_sample(
