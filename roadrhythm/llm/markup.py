@@ -1,11 +1,13 @@
 """A tolerant reader that reduces HTML to its block elements and blocks of text.
 
 Every node gets a *token*: a hash of its place in the tree and of what it is, which is the same on
-all pages where a template puts the same thing.
+all pages where a template puts the same thing. A layout element also gets a *seat*, a finer token
+that tells like siblings apart by their order, such as the cells of a table that lays out a page.
 """
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from enum import Enum
 
@@ -82,6 +84,7 @@ class Node:
     part: Part = Part.CONTENT
     text: str = ""
     chars: int = 0
+    seat: int | None = None
 
 
 def parse_page(source: str) -> list[Node]:
@@ -137,11 +140,12 @@ class _Tree:
     """Builds the nodes from tags and text, mending end tags that are missing or stray."""
 
     def __init__(self):
-        self.nodes = [Node(token=0, parent=0, tag="#root")]
+        self.nodes = [Node(token=0, parent=0, tag="#root", seat=1)]
         self._open, self._open_tags = [0], ["#root"]
         # The open tags of an inline element whose whole content is left out.
         self._skipped: list[str] = []
         self._pieces: list[str] = []
+        self._siblings: Counter[tuple[int, str]] = Counter()
         self._in_link, self._link_chars = False, 0
 
     def add_text(self, text: str) -> None:
@@ -195,7 +199,7 @@ class _Tree:
         while (last := self._open_tags[-1]) == "p" or last in HEADINGS or last in ended:
             self._close(len(self._open) - 1)
         if len(self._open) < _MAX_DEPTH:
-            self._add(name, tag, part=part)
+            self._add(name, tag, part=part, seat=None if tag in PROSE else self._next_seat(name))
             self._open.append(len(self.nodes) - 1)
             self._open_tags.append(tag)
 
@@ -204,6 +208,13 @@ class _Tree:
         del self._open[depth:], self._open_tags[depth:], self._skipped[:]
         self._in_link = False
 
+    def _next_seat(self, name: str) -> int:
+        kind = self._open[-1], name
+        parent = self.nodes[self._open[-1]]
+        self._siblings[kind] += 1
+        place = f"{name} {self._siblings[kind]}"
+        return xxh3_64_intdigest(place.encode(), parent.seat or parent.token) >> 1
+
     def _add(self, name: str, tag: str, **details) -> None:
         parent = self._open[-1]
         token = xxh3_64_intdigest(name.encode(), self.nodes[parent].token) >> 1

@@ -19,7 +19,7 @@ from xxhash import xxh32_intdigest
 
 from roadrhythm.llm.arrays import text_spans
 from roadrhythm.llm.columns import whole_text
-from roadrhythm.llm.markup import PROSE, Node, Part, parse_page, subtree_totals
+from roadrhythm.llm.markup import HEADINGS, PROSE, Node, Part, parse_page, subtree_totals
 from roadrhythm.operators.joins import join_lookup
 from roadrhythm.scratch import Workspace, materialize
 
@@ -27,7 +27,10 @@ MIN_SUPPORT = 0.2
 MIN_PAGES = 3
 # The search for the article goes down into an element that has this share of its parent's weight.
 _DOMINANCE = 0.5
-_RUNNING_TEXT = PROSE | {""}
+# A smaller share is enough for the element that the markup or the headline points to.
+_HINTED_SHARE = 0.25
+# Outside paragraphs, headings and a marked article, a block is a menu if it is this much links.
+_MENU_LINK_SHARE = 0.7
 _SLICE_BYTES = 4 << 20
 _MEASURES = ("pages", "occurrences", "vector", "chars")
 
@@ -114,10 +117,12 @@ def _tally_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 # With 24 bits the sums stay exact for half a trillion occurrences.
                 page_hash = xxh32_intdigest(source.encode()) >> 8
                 nodes = parse_page(source)
+                seated = [node for node in nodes if node.seat]
                 keys = [(host, node.token, bool(node.tag)) for node in nodes]
+                keys += [(host, node.seat, True) for node in seated]
                 pages.update(set(keys))
                 occurrences.update(keys)
-                for key, node in zip(keys, nodes, strict=True):
+                for key, node in zip(keys, nodes + seated, strict=True):
                     vector[key] += page_hash
                     chars[key] += node.chars
             sums = ([measure[key] for key in pages] for measure in measures)
@@ -141,6 +146,10 @@ class Template:
             {member["token"]: member["mean_chars"] for _, member in members},
         )
 
+    def outermost(self) -> "Template":
+        """Only the class of the root, which every page of the host has once."""
+        return Template({token: 0 for token, n in self.class_of.items() if n == 0}, self.mean_chars)
+
     def match(self, nodes: list[Node]) -> list[bool]:
         """Which nodes are of a class that is ordered on this page and nests in the outer ones."""
         places = defaultdict(list)
@@ -165,51 +174,75 @@ def main_text(nodes: list[Node], template: Template) -> str:
     pairs = list(zip(nodes, matched, strict=True))
     fixed = subtree_totals(nodes, [node.chars * (known and not node.tag) for node, known in pairs])
     weights = [
-        max((template.mean_chars[node.token] if known else node.chars) - constant, 0)
-        for (node, known), constant in zip(pairs, fixed, strict=True)
+        max(template.mean_chars.get(node.seat, node.chars) - constant, node.chars > constant)
+        for node, constant in zip(nodes, fixed, strict=True)
     ]
     marked = [index for index, node in enumerate(nodes) if node.tag == "article" and node.chars]
-    if fixed[0] and max(weights[index] for index in marked or [0]) < 1:
-        # Nothing varies, so what looks like a template is one article in many copies.
-        return main_text(nodes, Template({}, {}))
-
-    article = _find_article(nodes, weights, max(marked, key=weights.__getitem__, default=0))
+    if fixed[0] and all(nodes[index].chars == fixed[index] for index in marked or [0]):
+        # No slot has text, so what looks like a template may be one article in many copies.
+        if any(template.class_of.values()):
+            return main_text(nodes, template.outermost())
+        if marked or weights[0] < 1:
+            return main_text(nodes, Template({}, {}))
+
+    article = max(marked, key=weights.__getitem__, default=0)
+    is_slight = weights[article] < _HINTED_SHARE * weights[0]
+    if not marked or is_slight and _headline(nodes, article) <= article:
+        article = _dominant_box(nodes, weights, template)
     inside = [False] * len(nodes)
     inside[article] = inside[_headline(nodes, article)] = True
     blocks = []
     for index, (node, known) in enumerate(pairs):
         inside[index] |= inside[node.parent]
         if inside[index] and node.text and node.part is Part.CONTENT and not known:
-            blocks.append(node.text)
+            if nodes[article].tag == "article" or not _is_menu(node, nodes[node.parent]):
+                blocks.append(node.text)
     return "\n".join(blocks)
 
 
-def _find_article(nodes: list[Node], weights: list[float], marked: int) -> int:
-    """The element ``marked`` as an article, unless it is a mere teaser; else the dominant box.
+def _is_menu(block: Node, parent: Node) -> bool:
+    is_links = block.chars < (1 - _MENU_LINK_SHARE) * len(block.text)
+    return is_links and parent.tag != "p" and parent.tag not in HEADINGS
+
+
+def _dominant_box(nodes: list[Node], weights: list[float], template: Template) -> int:
+    """The article of a page that marks none, or only teasers.
 
     A list of like records, such as comments, weighs as one record. A box is not entered if it is
     one of a series, or stands beside running text.
     """
-    if marked and (weights[marked] >= weights[0] / 4 or _headline(nodes, marked) > marked):
-        return marked
     children, weights = defaultdict(list), list(weights)
+
+    def is_box(index: int) -> bool:
+        return nodes[index].tag not in PROSE and any(nodes[n].tag for n in children[index])
+
+    def is_series(index: int) -> bool:
+        """Like siblings that are all in their parent's class are a fixed layout instead."""
+        parent = nodes[index].parent
+        alike = [n for n in children[parent] if nodes[n].token == nodes[index].token]
+        classes = {template.class_of.get(nodes[n].seat, -n - 1) for n in [parent, *alike]}
+        return len(alike) > 1 and (len(classes) > 1 or nodes[index].tag == "section")
+
+    headlines = subtree_totals(nodes, [w * (n.tag == "h1") for n, w in zip(nodes, weights)])
     for index in range(len(nodes) - 1, 0, -1):
-        kinds = {nodes[child].token for child in children[index]}
-        if len(kinds) == 1 and nodes[children[index][0]].tag not in _RUNNING_TEXT:
-            weights[index] = max(weights[child] for child in children[index])
+        parts = children[index]
+        if len({nodes[part].token for part in parts}) == 1 and all(map(is_box, parts)):
+            if not headlines[index]:
+                weights[index] = max(weights[part] for part in parts)
         if nodes[index].chars and weights[index] >= 1:
             children[nodes[index].parent].append(index)
-    article = 0
-    while children[article]:
-        *others, heaviest = sorted(children[article], key=weights.__getitem__)
-        total = sum(weights[child] for child in children[article])
-        is_series = any(nodes[other].token == nodes[heaviest].token for other in others)
-        has_prose = any(nodes[child].tag in ("", "p") for child in children[article])
-        if is_series or has_prose or nodes[heaviest].tag in PROSE:
+
+    article = next((i for i, node in enumerate(nodes) if node.tag == "main" and node.chars), 0)
+    while (parts := children[article]) and all(nodes[part].tag not in ("", "p") for part in parts):
+        headed = [part for part in parts if 1 <= headlines[part] < weights[part] / 2]
+        best = max(headed or parts, key=weights.__getitem__)
+        share = weights[best] / sum(weights[part] for part in parts)
+        is_hinted = headed and share > _HINTED_SHARE and nodes[best].tag != "section"
+        if not is_box(best) and len(parts) > 1 and any(nodes[n].tag in PROSE for n in parts):
             break
-        if weights[heaviest] <= _DOMINANCE * total:
+        if nodes[best].tag in PROSE or not is_hinted and (is_series(best) or share <= _DOMINANCE):
             break
-        article = heaviest
+        article = best
     return article
 
 

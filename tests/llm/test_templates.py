@@ -1,6 +1,7 @@
 """Main text from HTML. All pages here are made up for the tests."""
 
 import html
+import random
 import re
 from itertools import compress
 
@@ -97,6 +98,37 @@ def test_a_hosts_template_finds_the_article_where_markup_cannot(spark, no_broadc
     assert all(main_text(parse_page(source), NO_TEMPLATE) != article for source, article in made)
 
 
+def test_layouts_of_tables_bare_boxes_and_sections(spark):
+    layouts = [
+        "<div>{notice}</div><div><div>{h1}{p}</div><div><p>{side}{menu}</div></div><div>{talk}",
+        "<table><tr><td>{menu}<p>{side}<td>{h1}{p}<tr><td>{notice}</table>",
+        "<div class=a>{h1}<div class=b>{p}</div><div class=c>{talk}</div></div><p>{notice}",
+        "<div id=top>{menu}</div><div id=text>{h1}{div}</div><div id=right>{side}</div>",
+        "{menu}{h1}{p}<div class=comments>{talk}</div><p>{notice}",
+        "<main>{h1}{section}</main><div>{side}</div>",
+        "<article>{h1}{p}<div>{notice}</div></article><div><article>{side}</article></div>",
+    ]
+    chance, rows = random.Random(1), []
+
+    def words(most: int) -> str:
+        return prose(chance.getrandbits(30), chance.randint(2, most))
+
+    for page_id in range(30 * len(layouts)):
+        title, *blocks = words(8), *(words(90) for _ in range(chance.choice([1, 2, 3, 8])))
+        source = layouts[page_id // 30].format(
+            **{tag: "".join(f"<{tag}>{b}</{tag}>" for b in blocks) for tag in ("p", "div")},
+            section="".join(f"<section><p>{block}</section>" for block in blocks),
+            h1=f"<h1>{title}</h1>",
+            menu=f"<ul><li><a href=/>{words(5)}</a><li><a href=/>{words(5)}</a></ul>",
+            notice="We keep small files on your device.",
+            side=words(50),
+            talk="".join(f"<div>{words(2)}<p>{words(60)}</div>" for _ in range(page_id % 7)),
+        )
+        rows.append((page_id, f"//{page_id // 30}.example", source, "\n".join([title, *blocks])))
+    texts = extract_main_text(pages_of(spark, [row[:3] for row in rows]))
+    assert_same_rows(texts, [(*row[:2], row[3]) for row in rows])
+
+
 def test_odd_pages_and_a_host_of_copies(spark):
     long_text = prose(1, 200_000)
     copied = "<div>visitor {}</div><article><h1>Same</h1><p>story</p></article>"
