@@ -17,7 +17,7 @@ def write_fit(
     labelled: DataFrame, cameras: DataFrame, folder: str, classic_headers: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Write ``plan/`` and ``period_profile/`` from one stored fit, and return the two tables."""
-    plan, rates = vote_plan(labelled), period_rates(labelled, cameras)
+    plan, rates = vote_plan(labelled, "total"), period_rates(labelled, cameras)
     run_together(
         labelled.sparkSession,
         lambda: write_plans(plan, cameras, f"{folder}/plan", classic_headers),

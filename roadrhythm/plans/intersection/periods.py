@@ -56,10 +56,11 @@ def label_slots(
     return fitted.select(*SLOT, "day_type", "total", "period", "distance", *carry)
 
 
-def vote_plan(labelled: DataFrame) -> DataFrame:
-    """Each clock half-hour's commonest period, with its ``dates``, ``votes`` and ``mean_total``.
+def vote_plan(labelled: DataFrame, *averaged: str) -> DataFrame:
+    """The plan: each clock half-hour's most frequent period, with its ``dates`` and ``votes``.
 
-    A tie goes to the period that the half-hour had on the earliest date.
+    A tie goes to the period that the half-hour had on the earliest date. Each column that is to be
+    ``averaged`` over the dates comes back as ``mean_<column>``.
     """
     clock = {"hour": F.hour("slot_start"), "minute": F.minute("slot_start")}
     return (
@@ -68,21 +69,21 @@ def vote_plan(labelled: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("ballots"),
             F.min("slot_start").alias("first_seen"),
-            F.sum("total").alias("total"),
+            *(F.sum(column).alias(column) for column in averaged),
         )
         .groupBy(*CLOCK_SLOT)
         .agg(
             F.min_by("period", F.struct(-F.col("ballots"), "first_seen")).alias("period"),
             F.sum("ballots").alias("dates"),
             F.max("ballots").alias("votes"),
-            (F.sum("total") / F.sum("ballots")).alias("mean_total"),
+            *((F.sum(column) / F.sum("ballots")).alias(f"mean_{column}") for column in averaged),
         )
     )
 
 
 def repeatable_plan(slots: DataFrame) -> DataFrame:
     """The plan that anyone can reproduce, with each vote's ``agreement``."""
-    plan = vote_plan(label_slots(slots, repeatable=True)).drop("mean_total")
+    plan = vote_plan(label_slots(slots, repeatable=True))
     return plan.withColumn("agreement", F.col("votes") / F.col("dates"))
 
 
@@ -116,7 +117,7 @@ def fit_period_counts(slots: DataFrame, k_stop: int = 10) -> DataFrame:
     The fit with one cluster is no candidate, but its spread is the group's total sum of squares.
     """
     check_period_count(k_stop - 1)
-    return fit_slots(slots, range(1, k_stop), silhouettes=True, carry=["total"])
+    return fit_slots(slots, range(1, k_stop), silhouettes=True)
 
 
 def score_period_counts(fitted: DataFrame) -> DataFrame:

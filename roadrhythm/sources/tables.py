@@ -53,10 +53,13 @@ class TableFiles:
 
     def read(self) -> DataFrame:
         """All rows, with the table's declared types."""
-        return self.read_files(self.paths).drop("input_file")
+        return self._read(self.paths).drop("input_file")
 
     def read_files(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some of the files, each with its ``input_file``."""
+        return self._read(paths, "_metadata.file_path AS input_file")
+
+    def _read(self, paths: Sequence[str], *extra: str) -> DataFrame:
         kinds = TABLES[self.name]
         if not paths:
             return self.spark.createDataFrame([], f"{ddl(kinds)}, input_file string").limit(0)
@@ -67,7 +70,7 @@ class TableFiles:
         if missing := [c for c in kinds if c not in (*rows.columns, *OPTIONAL_COLUMNS)]:
             raise MissingColumnError(paths[0], missing)
         typed = (f"CAST({c} AS {kind}) {c}" for c, kind in kinds.items() if c in rows.columns)
-        return rows.selectExpr(*typed, "_metadata.file_path AS input_file")
+        return rows.selectExpr(*typed, *extra)
 
 
 def find_table(spark: SparkSession, source: Input, name: str) -> TableFiles:
