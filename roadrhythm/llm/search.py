@@ -60,9 +60,8 @@ def build_index(docs: DataFrame) -> SearchIndex:
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for span in text_spans(batch["text"], _REORDER_BYTES):
-                yield from index_blocks(batch["doc_id"][span].to_numpy(), batch["text"][span])
+        for rows in _gathered(batches):
+            yield from index_blocks(rows["doc_id"].to_numpy(), rows["text"])
 
     work = Workspace(docs.sparkSession)
     blocks, corpus = work.save_and_measure(
@@ -112,6 +111,18 @@ def _texts(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(F.col(key).cast("long"), whole_text().alias("text")).dropna()
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `_REORDER_BYTES`."""
+    parts, size = [], 0
+    for part in (batch[span] for batch in batches for span in text_spans(batch["text"])):
+        parts.append(part)
+        if (size := size + part.nbytes) >= _REORDER_BYTES:
+            yield pa.concat_batches(parts)
+            parts, size = [], 0
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def _term_counts(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """Each text's distinct words in ascending order, and how often it has them."""
     words = (hash_words(texts[span]) for span in text_spans(texts))

@@ -5,18 +5,31 @@ from pyspark.sql import functions as F
 
 from roadrhythm.llm.training import is_held_out
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return _read_texts(spark, f"{folder}/documents.parquet")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """``page_id``, ``url`` and ``html``."""
-    return spark.read.parquet(f"{folder}/pages.parquet")
+    return _read_texts(spark, f"{folder}/pages.parquet")
 
 
 def read_training_labels(spark: SparkSession, folder: str, mark: str) -> DataFrame:
     """``doc_id`` and the column ``mark`` as ``label``, for the documents that are not held out."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return labels.where(~is_held_out()).select("doc_id", F.col(mark).cast("int").alias("label"))
+
+
+def _read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """Also makes the session send Python small batches, unless it has chosen a size of its own.
+
+    A batch is held several times over outside the JVM's heap, and Spark's default suits short rows.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spark.read.parquet(path)
