@@ -200,7 +200,9 @@ def _verify(seated: DataFrame, threshold: float, shingle_words: int) -> DataFram
         partners = nodes[_least_reachable(is_link)]
         return pa.table({"node": nodes, "partner": partners, "links": links}).filter(links > 0)
 
-    tiles = seated.select("low", "high", "pack", "node", "copies", "text").groupBy("low", "high")
+    seated = seated.select("low", "high", "pack", "node", "copies", "text")
+    # Ranges hold equal numbers of rows, where a hash could put several full tiles in one task.
+    tiles = seated.repartitionByRange("low", "high").groupBy("low", "high")
     return tiles.applyInArrow(verify, "node long, partner long, links long")
 
 
