@@ -11,7 +11,8 @@ is put to blocks of points one by one, and the blocks' answers merge in any orde
 """
 
 from collections.abc import Callable, Generator, Iterator, Sequence
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -30,12 +31,24 @@ _BLOCK_POINTS = 2048
 _PRODUCT_NOISE = 1e-10
 
 
-class Block(NamedTuple):
+@dataclass(frozen=True)
+class Block:
     """Some snapped ``points`` of a group, in the order of the ``places`` that identify them."""
 
     points: np.ndarray
     places: np.ndarray
 
+    @cached_property
+    def counted(self) -> np.ndarray:
+        """Each point followed by a 1, so that a sum of points also counts them."""
+        return np.column_stack([self.points, np.ones(len(self.points))])
+
+    @cached_property
+    def lifted(self) -> np.ndarray:
+        """A column per point: its offset from the first point, a 1, and the offset's square."""
+        offsets = (self.points - self.points[0]).T
+        return np.vstack([offsets, np.ones(len(self.points)), (offsets**2).sum(axis=0)]).copy()
+
 
 class Question(NamedTuple):
     """What to ``measure`` on a block, and how to ``merge`` two blocks' answers."""
@@ -56,9 +69,9 @@ class Method(NamedTuple):
         """The centres for each k; fewer where the group has fewer distinct points."""
         return _fit_repeatable(ks) if self.seed is None else _fit_seeded(ks, self.seed)
 
-    def assign(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    def assign(self, block: Block, centres: np.ndarray) -> np.ndarray:
         """The number of each point's nearest centre."""
-        members = _members(points, centres[None], [len(centres)], rounded=self.seed is None)
+        members = _members(block, centres[None], [len(centres)], rounded=self.seed is None)
         return members[0].argmax(axis=0)
 
 
@@ -87,7 +100,7 @@ def label_points(
             question = fit.send(answer)
             answer = reduce(question.merge, map(question.measure, blocks))
     except StopIteration as finished:
-        return [np.hstack([method.assign(b.points, own) for b in blocks]) for own in finished.value]
+        return [np.hstack([method.assign(b, own) for b in blocks]) for own in finished.value]
 
 
 def _fit_repeatable(ks: Sequence[int]) -> Fit:
@@ -127,14 +140,14 @@ def _plus_plus_starts(k: int, seed: int) -> Generator[Question, Any, np.ndarray]
     races = np.arange(RESTARTS * _TRIES_PER_CENTRE).reshape(RESTARTS, -1, 1) + (seed << 32)
 
     def finish_times(centres: np.ndarray, block: Block) -> np.ndarray:
-        weights = _gaps(block.points, centres).min(axis=1, keepdims=True)
+        weights = _gaps(block, centres).min(axis=1, keepdims=True)
         draws = -np.log(draws_for(block.places, races + races.size * centres.shape[1]))
         with np.errstate(divide="ignore"):
             return (draws / weights).reshape(races.size, -1)
 
     def spreads(centres: np.ndarray, tries: np.ndarray, block: Block) -> np.ndarray:
-        before = _gaps(block.points, centres).min(axis=1, keepdims=True)
-        return np.minimum(before, _gaps(block.points, tries)).sum(axis=2)
+        before = _gaps(block, centres).min(axis=1, keepdims=True)
+        return np.minimum(before, _gaps(block, tries)).sum(axis=2)
 
     _, _, firsts = yield _contest(lambda block: draws_for(block.places, races[:, 0]))
     centres = firsts[:, None]
@@ -192,8 +205,8 @@ def _farthest_from(models: Sequence[np.ndarray], rounded: bool) -> Question:
 
 def _totals(centres: np.ndarray, sizes: np.ndarray, rounded: bool, block: Block) -> np.ndarray:
     """Per model and centre, the sum of its points followed by their number."""
-    counted = np.column_stack([block.points, np.ones(len(block.points))])
-    return np.tensordot(_members(block.points, centres, sizes, rounded).astype(float), counted, 1)
+    members = _members(block, centres, sizes, rounded).reshape(-1, len(block.points))
+    return (members.astype(float) @ block.counted).reshape(*centres.shape[:2], -1)
 
 
 def _means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -206,31 +219,32 @@ def _first_least(values: np.ndarray, tolerance: float) -> np.ndarray:
     return (values <= least + tolerance * np.abs(least)).argmax(axis=1)
 
 
-def _rough_gaps(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _rough_gaps(block: Block, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances shaped (model, centre, point) by one matrix product, and their noise."""
-    points, centres = points - centres[0, 0], centres - centres[0, 0]
-    own, theirs = np.einsum("ij,ij->i", points, points), (centres**2).sum(axis=2, keepdims=True)
-    left = np.concatenate([-2 * centres, theirs, np.ones_like(theirs)], axis=2)
-    right = np.vstack([points.T, np.ones_like(own), own])
-    return np.tensordot(left, right, 1), _PRODUCT_NOISE * (own + theirs.max())
+    offsets = centres - block.points[0]
+    factors = np.ones((*centres.shape[:2], len(block.lifted)))
+    factors[:, :, :-2], factors[:, :, -2] = -2 * offsets, np.vecdot(offsets, offsets)
+    gaps = factors.reshape(-1, len(block.lifted)) @ block.lifted
+    noise = _PRODUCT_NOISE * (block.lifted[-1] + factors[:, :, -2].max())
+    return gaps.reshape(*centres.shape[:2], -1), noise
 
 
-def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _gaps(block: Block, centres: np.ndarray) -> np.ndarray:
     """`_rough_gaps`, with the smallest measured again so that equal points are exactly 0 apart."""
-    gaps, noise = _rough_gaps(points, centres)
+    points, (gaps, noise) = block.points, _rough_gaps(block, centres)
     model, centre, point = np.unravel_index(np.flatnonzero(gaps <= noise), gaps.shape)
     gaps[model, centre, point] = ((centres[model, centre] - points[point]) ** 2).sum(axis=1)
     return gaps
 
 
-def _members(points: np.ndarray, centres: np.ndarray, sizes: Sequence[int], rounded: bool):
+def _members(block: Block, centres: np.ndarray, sizes: Sequence[int], rounded: bool) -> np.ndarray:
     """Whether each point is nearest to each centre. A model uses its first ``size`` centres.
 
     Close calls are measured again directly, at `COMPARE_DECIMALS` if ``rounded``.
     """
     numbers = np.arange(centres.shape[1])
     is_unused = numbers >= np.asarray(sizes)[:, None]
-    gaps, noise = _rough_gaps(points, centres)
+    points, (gaps, noise) = block.points, _rough_gaps(block, centres)
     gaps[is_unused] = np.inf
     margin = noise + rounded * 2 * 10.0**-COMPARE_DECIMALS
     members = gaps <= gaps.min(axis=1, keepdims=True) + margin

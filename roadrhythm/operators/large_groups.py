@@ -184,7 +184,7 @@ class _Groups:
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group, rows, block in _blocks(batches, magnitudes):
                 for k, centres in models[group].items():
-                    nearest = method.assign(block.points, centres)
+                    nearest = method.assign(block, centres)
                     distances = np.linalg.norm(block.points - centres[nearest], axis=1)
                     added = [np.full(len(rows), k, np.int32), nearest, distances]
                     names = [*rows.column_names, "k", "centre", "distance"]
