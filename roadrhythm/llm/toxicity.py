@@ -32,8 +32,8 @@ _SCREEN_BITS = 20
 class Ftrl:
     """The optimiser's settings.
 
-    A feature gets a coordinate if ``min_texts`` texts of the sample hold it, and toxic texts are
-    likelier to hold it than clean ones. No amount of clean text can thus outweigh an insult.
+    A feature gets a coordinate if ``min_texts`` toxic texts of the sample hold it, and toxic texts
+    are likelier to hold it than clean ones.
     """
 
     alpha: float = 0.15
@@ -100,11 +100,13 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Ftrl) -> ToxicityModel:
     """Run FTRL-proximal over the examples, in a new fixed order each epoch."""
     if not labels.any():
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), bias=-10.0)
-    vocabulary, examples = _coordinates(texts, settings.min_texts)
+    vocabulary = _vocabulary(texts, labels, settings.min_texts)
+    rows = list(_coordinates(texts, vocabulary))
     # The last coordinate is the bias, which every example has and the L1 penalty spares.
-    values = np.append(np.log(_lift(examples, labels, len(vocabulary))), 1.0)
+    values = np.append(np.log(_lift(rows, labels, len(vocabulary))), 1.0)
     l1 = np.append(np.full(len(vocabulary), settings.l1), 0.0)
-    rows = [np.append(row[values[row] > 0], np.int32(len(vocabulary))) for row in examples]
+    for example, row in enumerate(rows):
+        rows[example] = np.append(row[values[row] > 0], np.int32(len(vocabulary)))
     pull, squares = np.zeros(len(values)), np.zeros(len(values))
 
     def weights_at(at: np.ndarray) -> np.ndarray:
@@ -137,27 +139,32 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows[distance:][same_text], pairs[same_text] + np.uint32(distance)
 
 
-def _coordinates(texts: pa.Array, min_texts: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The features that enough texts hold, and each text's places in that list."""
-    parts = []
-    for span in text_spans(texts):
-        keys = [rows << 32 | features for rows, features in _occurrences(texts[span])]
-        keys = sorted_distinct(np.concatenate(keys))
-        offsets = np.searchsorted(keys >> 32, np.arange(span.stop - span.start + 1))
-        parts.append(Ragged(keys.astype(np.uint32), offsets))
+def _features(texts: pa.Array) -> Ragged:
+    """Each text's distinct features."""
+    keys = [rows << 32 | features for rows, features in _occurrences(texts)]
+    keys = sorted_distinct(np.concatenate(keys))
+    return Ragged(keys.astype(np.uint32), np.searchsorted(keys >> 32, np.arange(len(texts) + 1)))
+
+
+def _vocabulary(texts: pa.Array, labels: np.ndarray, min_texts: int) -> np.ndarray:
+    """The sorted features that enough toxic texts hold."""
+    parts = [_features(texts[s].filter(labels[s] == 1)).values for s in text_spans(texts)]
 
     def frequent(sixteenth: int) -> np.ndarray:
-        seen = np.sort(np.concatenate([p.values[p.values >> 28 == sixteenth] for p in parts]))
+        seen = np.sort(np.concatenate([part[part >> 28 == sixteenth] for part in parts]))
         later = seen[min_texts - 1 :]
         return sorted_distinct(later[later == seen[: len(later)]])
 
-    vocabulary, examples = np.concatenate([frequent(sixteenth) for sixteenth in range(16)]), []
-    while parts:
-        part = parts.pop(0)
-        places = locate(vocabulary, part.values).astype(np.int32)
+    return np.concatenate([frequent(sixteenth) for sixteenth in range(16)])
+
+
+def _coordinates(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[np.ndarray]:
+    """Each text's places in the vocabulary."""
+    for span in text_spans(texts):
+        features = _features(texts[span])
+        places = locate(vocabulary, features.values).astype(np.int32)
         known = np.flatnonzero(places >= 0)
-        examples += Ragged(places[known], np.searchsorted(known, part.offsets))
-    return vocabulary, examples
+        yield from Ragged(places[known], np.searchsorted(known, features.offsets))
 
 
 def _lift(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
