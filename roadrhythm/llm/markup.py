@@ -58,6 +58,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style)\s*=|\bhidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/\Z""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -117,6 +118,11 @@ def subtree_totals(nodes: list[Node], own: list) -> list:
     return totals
 
 
+def _decode(text: str) -> str:
+    """Python refuses to convert thousands of digits, which could name no character anyway."""
+    return html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, Part]:
     """An element's name and part. The name has no digits, as these tell pages apart, not roles."""
     name, words, is_hidden = tag, set(), False
@@ -151,7 +157,7 @@ class _Tree:
     def add_text(self, text: str) -> None:
         """Continue the current block."""
         if not self._skipped:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(_decode(text) if "&" in text else text)
             self._link_chars += len(text) * self._in_link
 
     def start(self, tag: str, attributes: str) -> None:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from roadrhythm.llm import jobs
+from roadrhythm.llm import jobs, tokens
 from roadrhythm.llm.packing import assemble_sequences, pack_pieces
 from roadrhythm.llm.tokens import DEFAULT_TOKENIZER, tokenize_pieces
 from roadrhythm.scratch import materialize
@@ -64,6 +64,14 @@ def test_pieces_hold_exactly_the_tokenizers_ids(spark, name):
     assert_same_rows(pieces, expected_pieces(rows, name, 64))
 
 
+def test_a_full_lexicon_and_pools_without_words_change_no_id(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 50)
+    monkeypatch.setattr(tokens, "_POOL_BYTES", 1)
+    rows = [*((i, prose(i % 7, 40)) for i in range(60)), *ODD_ROWS]
+    pieces = tokenize_pieces(documents(spark, rows, partitions=1))
+    assert_same_rows(pieces, expected_pieces(rows, DEFAULT_TOKENIZER, 2048))
+
+
 def test_the_sample_is_packed_as_tightly_as_by_one_pass(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample, "documents")]
     expected = [piece[:5] for piece in expected_pieces(rows, DEFAULT_TOKENIZER, 2048)]

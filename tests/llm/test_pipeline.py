@@ -65,6 +65,15 @@ def test_empty_tables_give_empty_results(spark, empty):
         assert not any(pool.map(lambda job: job(spark, empty).collect(), every_job))
 
 
+def test_a_corpus_of_nothing_but_nulls_loses_no_row(spark, tmp_path):
+    marks = [(i, i % 2, i % 2) for i in range(8)]
+    folder = write_corpus(spark, tmp_path, [(i,) for i in range(8)], marks)
+    with ThreadPoolExecutor(4) as pool:
+        counts = pool.map(lambda job: len(job(spark, folder).collect()), jobs_of(jobs).values())
+    expected = dict.fromkeys(jobs_of(jobs), 8) | {"similar_documents": 0}
+    assert dict(zip(jobs_of(jobs), counts)) == expected
+
+
 def test_the_column_operators_run_no_python_and_pair_no_rows(spark, sample, capsys):
     prints = simhash.fingerprint_texts(read_documents(spark, sample))
     prints.explain()

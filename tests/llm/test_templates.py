@@ -60,6 +60,7 @@ def nameless_page(number: int) -> tuple[str, str]:
         ("<form><div class='page sidebar-left'><h1>a</h1><p>b</p></div></form>", "a\nb"),
         ("<h1>a</h1><div><p>the body</p></div><div class=cookieBanner>no</div>", "a\nthe body"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table></article><div>teaser</div>", "a\nb\nc"),
+        pytest.param(f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b", id="endless number"),
         ("<aside>only furniture</aside>", ""),
     ],
 )
