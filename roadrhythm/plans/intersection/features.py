@@ -21,6 +21,7 @@ from roadrhythm.plans.intersection.volumes import (
     fill_gaps,
 )
 from roadrhythm.scratch import Workspace, materialize
+from roadrhythm.session import task_count
 
 # Each day type of an intersection is scaled and clustered on its own.
 GROUP = ("intersection_id", "day_type")
@@ -72,7 +73,7 @@ def planning_slots(log: DataFrame, cameras: DataFrame, legacy_total: bool = Fals
             return busy_slots(fill_gaps(add_silent_cameras(located)), legacy_total)
 
         ordinary = attach_intersection(volumes, cameras.where(~is_wide))
-        slots = slots_of(ordinary.repartition("intersection_id"))
+        slots = slots_of(ordinary.repartition(task_count(log.sparkSession), "intersection_id"))
         if found["wide"]:
             wide = attach_intersection(volumes, cameras.where(is_wide))
             slots = slots.unionByName(slots_of(wide))

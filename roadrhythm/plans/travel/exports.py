@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrhythm.functions.clock import parse_compact_stamp
 from roadrhythm.plans.travel import report, study
 from roadrhythm.plans.travel.study import FILE_ORDER, SECTION, Study
 from roadrhythm.scratch import Workspace
@@ -21,11 +20,14 @@ def study_workbooks(
     """Decode workbooks once and list the unusable ones. Returns the study's passages and dates."""
     is_studied = study.in_time_window(scope) & workbooks.status_code().isin(*scope.status_codes)
     decoded = workbooks.decode_workbooks(files).where(is_studied | (F.col("file_status") != "ok"))
-    arrival = parse_compact_stamp(F.col("arrived_raw"))
-    decoded, found = work.save_and_measure(decoded, dates=F.collect_set(F.to_date(arrival)))
+    decoded = work.save(decoded)
     unusable = workbooks.unusable_workbooks(decoded)
-    write_csv_list(unusable, ["file_name"], f"{folder}/unusable_workbooks")
-    studied = study.study_passages(workbooks.typed_passages(decoded), scope)
+    passages = study.study_passages(workbooks.typed_passages(decoded), scope)
+    (studied, found), _ = run_together(
+        files.sparkSession,
+        lambda: work.save_and_measure(passages, dates=F.collect_set("date")),
+        lambda: write_csv_list(unusable, ["file_name"], f"{folder}/unusable_workbooks"),
+    )
     return studied, scope.dates or found["dates"]
 
 
