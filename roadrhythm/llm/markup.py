@@ -43,8 +43,8 @@ _FURNITURE_WORDS = frozenset(
     promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split()
 )
-# A class that starts like this tells what an element has or is about, not what it is.
-_QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-", "without-")
+# A class like this tells what an element has, allows or is about, not what it is.
+_QUALIFIER = re.compile(r"(?:category|has|no|tag|with|without)-.*|comments-(?:open|closed)")
 # Deeper elements still end a block of text but are not nested, as in browsers.
 _MAX_DEPTH = 256
 
@@ -58,6 +58,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style)\s*=|\bhidden", re.IGNORECASE)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/\Z""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -106,6 +107,7 @@ def parse_page(source: str) -> list[Node]:
             tree.add_text(text)
     tree.end_block()
     _spare_wrappers(tree.nodes)
+    _mark_replies(tree.nodes)
     _inherit_parts(tree.nodes)
     return tree.nodes
 
@@ -123,21 +125,27 @@ def _decode(text: str) -> str:
     return html.unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
+def _name_words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, Part]:
     """An element's name and part. The name has no digits, as these tell pages apart, not roles."""
-    name, words, is_hidden = tag, set(), False
+    name, words, values = tag, set(), {}
     if attributes and _TELLING_ATTRIBUTE.search(attributes):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
         name = ".".join([tag, *_NAME_WORD.findall("".join(labels[:1]))])
-        telling = " ".join(label for label in labels if not label.startswith(_QUALIFIERS))
-        words = {word.lower() for word in _NAME_WORD.findall(telling)}
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+        # A heading's id is an anchor made of its own words, such as "social-history".
+        is_anchor = tag in HEADINGS and _name_words(values.get("id", "")) - _FURNITURE_WORDS
+        anchor = values["id"] if is_anchor else None
+        telling = (label for label in labels if label != anchor and not _QUALIFIER.fullmatch(label))
+        words = _name_words(" ".join(telling))
     if tag in ("html", "body", "main"):
         return tag, Part.CONTENT
-    if is_hidden or tag in _UNSEEN:
+    if tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
         return name, Part.UNSEEN
-    if tag in _FURNITURE or words & _FURNITURE_WORDS:
+    if tag in _FURNITURE or words & _FURNITURE_WORDS or values.get("role") == "search":
         return name, Part.FURNITURE
     return name, Part.HEADER if tag == "header" or "header" in words else Part.CONTENT
 
@@ -232,15 +240,47 @@ def _last_index(tags: list[str], tag: str) -> int:
 
 
 def _spare_wrappers(nodes: list[Node]) -> None:
-    """A form or box around the main part and most of the text is layout, whatever its name."""
+    """A form or box around the main part and most of the text is layout, whatever its name.
+
+    So is one around all the text, if a box inside it has a second-level heading.
+    """
     chars = subtree_totals(nodes, [node.chars for node in nodes])
     landmarks = subtree_totals(nodes, [node.tag in ("h1", "main") for node in nodes])
-    for node, held, landmark in zip(nodes, chars, landmarks, strict=True):
-        if node.part is Part.FURNITURE and landmark and 2 * held > chars[0]:
-            if node.tag == "form" or node.tag not in _FURNITURE:
+    titles = subtree_totals(
+        nodes, [node.tag == "h2" and nodes[node.parent].part is Part.CONTENT for node in nodes]
+    )
+    for node, held, landmark, title in zip(nodes, chars, landmarks, titles, strict=True):
+        if node.part is Part.FURNITURE and (node.tag == "form" or node.tag not in _FURNITURE):
+            if landmark and 2 * held > chars[0] or title and held == chars[0]:
                 node.part = Part.CONTENT
 
 
+def _mark_replies(nodes: list[Node]) -> None:
+    """Articles that follow a paragraph of an article around them are comments on it.
+
+    That is how HTML means them to be marked up. A box of only those and headings goes with them.
+    """
+    if sum(node.tag == "article" for node in nodes) < 2:
+        return
+    headlines = subtree_totals(nodes, [node.tag == "h1" for node in nodes])
+    owner, running, replies = ([0] * len(nodes) for _ in range(3))
+    begun = set()
+    for index, node in enumerate(nodes):
+        around = owner[node.parent]
+        is_reply = node.tag == "article" and around in begun and not headlines[index]
+        if is_reply or replies[node.parent]:
+            replies[index] = 1
+        elif node.part is Part.CONTENT:
+            owner[index] = index if node.tag == "article" else around
+            running[index] = node.chars * (nodes[node.parent].tag not in HEADINGS)
+            if around and node.chars and nodes[node.parent].tag == "p":
+                begun.add(around)
+    totals = subtree_totals(nodes, replies), subtree_totals(nodes, running), headlines
+    for node, reply, text, headline in zip(nodes, *totals, strict=True):
+        if reply and not text and not headline:
+            node.part = Part.FURNITURE
+
+
 def _inherit_parts(nodes: list[Node]) -> None:
     """Pass parts down the tree, and then sum the content up it."""
     in_article = [False] * len(nodes)

@@ -185,7 +185,10 @@ def main_text(nodes: list[Node], template: Template) -> str:
         if marked or weights[0] < 1:
             return main_text(nodes, Template({}, {}))
 
-    article = max(marked, key=weights.__getitem__, default=0)
+    # A comment or teaser may outweigh a short story, but does not carry the headline.
+    headlines = subtree_totals(nodes, [node.chars * (node.tag == "h1") for node in nodes])
+    stories = [n for n in marked if 0 < headlines[n] < nodes[n].chars - fixed[n]]
+    article = max(stories or marked, key=weights.__getitem__, default=0)
     is_slight = weights[article] < _HINTED_SHARE * weights[0]
     if not marked or is_slight and _headline(nodes, article) <= article:
         article = _dominant_box(nodes, weights, template)

@@ -68,6 +68,24 @@ def test_markup_alone(source, text):
     assert main_text(parse_page(source), NO_TEMPLATE) == text
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        "<div class='post comments-open'><h1>a</h1><p>b</div><div id=comments><p>{talk}",
+        "<article><h1>a</h1><p>b<section><h2>Replies</h2><article><p>{talk}</article></section>",
+        "<article><h1>a</h1><p>b</article><section><article><p>{talk}</article></section>",
+        "<article><h1>a</h1><article><p>b</article></article>",
+        "<article><h2 id=social-history>a</h2><p>b</p><h2 id=comments>{talk}</h2></article>",
+        "<article><h1>a</h1><p>b<div style='DISPLAY: NONE'>no</div><div role=search>{talk}",
+        "<article><h1>a</h1><p>b<div style='visibility:hidden'>{talk}",
+        "<div class=content-sidebar-wrap><article><h2>a</h2><p>b</article><aside>{talk}",
+        "<form><nav>{talk}</nav><div class=story><h2>a</h2><p>b</div></form>",
+    ],
+)
+def test_a_short_story_survives_misleading_names_and_long_comments(source):
+    assert main_text(parse_page(source.format(talk=prose(1, 80))), NO_TEMPLATE) == "a\nb"
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_soup_of_tags_gives_trimmed_blocks(parts):
