@@ -16,9 +16,6 @@ MAX_TERM_WEIGHT = 16
 CELL_SIZE = 256
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# One 64-bit sum counts the votes for two bits of the fingerprint, one in each half.
-_HALF = BITS // 2
-_BOTH_HALVES = 1 << _HALF | 1
 
 
 def fingerprint_texts(
@@ -50,28 +47,28 @@ def fingerprint_texts(
         words.select(*names, F.xxhash64("text").alias("version"), terms.alias("terms"))
         # A plain explode would add a filter that computes the terms a second time.
         .select(*names, "version", F.explode_outer("terms").alias("term"))
-        .withColumn("hash", F.xxhash64("term"))
         .withColumn("weight", F.least(F.length("term"), F.lit(MAX_TERM_WEIGHT)))
     )
-    ayes = [
-        F.sum(F.shiftright("hash", bit).bitwiseAND(_BOTH_HALVES) * F.col("weight"))
-        for bit in range(_HALF)
-    ]
-    totals = votes.groupBy(*names, "version").agg(
-        F.array(ayes).alias("ayes"), F.sum("weight").alias("weight")
-    )
     named = (F.col(name).alias(key) for key, name in zip(keys, names, strict=True))
-    return totals.select(*named, _majority_bits().alias("fingerprint"))
+    return fingerprint_terms(votes, [*names, "version"]).select(*named, "fingerprint")
+
 
+def fingerprint_terms(terms: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``keys`` and the ``fingerprint`` of each group of ``terms`` (``term``, a whole ``weight``).
+
+    A bit is set if the terms whose hash has it hold more than half of the weight. Every bit has a
+    64-bit sum of its own, so a key may repeat any number of times. A null weight does not vote.
+    """
+    hashed = terms.withColumn("term", F.xxhash64("term"))
+    ayes = [F.expr(f"sum((shiftright(term, {bit}) & 1) * weight)") for bit in range(BITS)]
+    totals = hashed.groupBy(*keys).agg(F.array(ayes).alias("ayes"), F.sum("weight").alias("weight"))
 
-def _majority_bits() -> Column:
-    def two_bits(ayes: Column, bit: Column) -> Column:
-        low, high = ayes.bitwiseAND((1 << _HALF) - 1), F.shiftright(ayes, _HALF)
-        low_bit, high_bit = ((half * 2 > F.col("weight")).cast("long") for half in (low, high))
-        return F.call_function("shiftleft", F.shiftleft(high_bit, _HALF) + low_bit, bit)
+    def decide(ayes: Column, bit: Column) -> Column:
+        is_set = F.zeroifnull((ayes * 2 > F.col("weight")).cast("long"))
+        return F.call_function("shiftleft", is_set, bit)
 
-    bits = F.transform("ayes", two_bits)
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda whole, part: whole.bitwiseOR(part))
+    bits = F.aggregate(F.transform("ayes", decide), F.lit(0).cast("long"), lambda a, b: a + b)
+    return totals.select(*keys, bits.alias("fingerprint"))
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -35,6 +35,13 @@ def test_fingerprints_are_the_weighted_vote_of_the_whole_text(spark):
     assert vote(None) == vote("") == 0
 
 
+def test_votes_as_heavy_as_a_million_copies_do_not_overflow(spark):
+    rows = [(None, "loud", 3 << 40), (None, "soft", 2 << 40), (1, "mute", None)]
+    terms = spark.createDataFrame(rows, "doc_id long, term string, weight long")
+    loud = signed(xxh64_intdigest(b"loud", SPARK_HASH_SEED))
+    assert_same_rows(simhash.fingerprint_terms(terms), [(None, loud), (1, 0)])
+
+
 def test_likeness_follows_the_share_of_common_text(spark):
     words = prose(1, 900).split()
     texts = [" ".join(words[:kept]) + " " + prose(kept, 900 - kept) for kept in (900, 890, 600, 0)]
