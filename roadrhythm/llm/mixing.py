@@ -63,27 +63,26 @@ def tempered_weights(
     """Weights that follow each source's size up to the mean size, and its ``exponent`` beyond.
 
     Small sources are thus used in full and dominant ones are thinned. The largest
-    `MAX_NAMED_SOURCES` get their own weight and the rest are pooled. Shares are rounded down to
-    steps of 1 / `MAX_PERIOD`, and a source below one step joins the pool as well.
+    `MAX_NAMED_SOURCES` get their own weight. The rest are pooled, with the sum of what each would
+    have had alone. Shares are rounded down to steps of 1 / `MAX_PERIOD`, and a source below one
+    step joins the pool as well.
     """
     with Workspace(docs.sparkSession) as work:
         sizes, corpus = work.save_and_measure(
-            docs.groupBy("source").agg(F.sum(_size()).alias("chars")),
-            chars=F.sum("chars"),
-            sources=F.count("*"),
+            docs.groupBy("source").agg(F.sum(_size()).alias("chars")), mean=F.avg("chars")
         )
-        by_size = sizes.where("source IS NOT NULL").orderBy(F.desc("chars"), "source")
-        chars = dict(by_size.limit(MAX_NAMED_SOURCES).collect())
-    if not corpus["sources"]:
-        return Weights({}, others=1)
-    chars = {name: size for name, size in chars.items() if size * MAX_PERIOD >= corpus["chars"]}
-    chars[None] = corpus["chars"] - sum(chars.values())
-    blocks = {name: -(-size // block_chars) for name, size in chars.items() if size}
-    mean = sum(blocks.values()) / len(blocks)
-    wanted = {name: min(n, round(mean * (n / mean) ** exponent)) for name, n in blocks.items()}
-    total = max(sum(wanted.values()), MAX_PERIOD)
-    weights = {name: count * MAX_PERIOD // total for name, count in wanted.items()}
-    others = weights.pop(None, 0)
+        if corpus["mean"] is None:
+            return Weights({}, others=1)
+        tempered = F.round(corpus["mean"] * (F.col("chars") / corpus["mean"]) ** exponent)
+        wanted = sizes.withColumn("chars", F.least("chars", tempered.cast("long")))
+        total = wanted.agg(F.sum("chars")).first()[0]
+        named = wanted.where(F.isnotnull("source") & (F.col("chars") >= total / MAX_PERIOD))
+        chars = dict(named.orderBy(F.desc("chars"), "source").limit(MAX_NAMED_SOURCES).collect())
+    chars[None] = total - sum(chars.values())
+    blocks = {name: -(-size // block_chars) for name, size in chars.items()}
+    slots = max(sum(blocks.values()), MAX_PERIOD)
+    weights = {name: count * MAX_PERIOD // slots for name, count in blocks.items()}
+    others = weights.pop(None)
     return Weights(weights, others)
 
 

@@ -86,6 +86,12 @@ def test_sources_beyond_the_named_ones_are_pooled_and_none_is_lost(spark):
     assert mixing.mix_sources(docs, weights, block_chars=10).count() == 300
 
 
+def test_a_large_pool_of_small_sources_is_not_thinned_like_one_dominant_source(spark):
+    docs = documents(spark, [(i, "x" * 9, None, f"host {i}") for i in range(2000)])
+    weights = mixing.tempered_weights(docs, block_chars=10)
+    assert (weights.period, weights.others) == (2000, 2000 - mixing.MAX_NAMED_SOURCES)
+
+
 def test_weights_that_cannot_be_met_are_refused(docs):
     for named in ({"a": -1, "b": 2}, {"a": 0.5}, {"a": 0}, {"a": mixing.MAX_PERIOD + 1}):
         with pytest.raises(ValueError, match="Weights must"):
