@@ -20,19 +20,21 @@ def daily_quality(log: DataFrame) -> DataFrame:
     """Per camera and date: how complete the feed is, and how many rows show each kind of fault.
 
     Rows without a camera or a time form groups of their own, so that every row is accounted for.
+    Rows of one camera and time are compared by a 64-bit hash, so the counters are never shuffled.
     """
-    counters = F.col("counters")
-    least, greatest = F.array_min(counters), F.array_max(counters)
+    least, greatest = F.least(*COUNTERS), F.greatest(*COUNTERS)
+    # A hash skips nulls, so their places go into it as well.
+    nulls = " + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(COUNTERS))
     faults = {
-        "null_rows": F.expr(" OR ".join(f"{counter} IS NULL" for counter in COUNTERS)),
+        "null_rows": F.col("nulls") > 0,
         "negative_rows": least < 0,
         "zero_rows": least.isNull() | ((least == 0) & (greatest == 0)),
         "late_rows": F.col("loaded_at") - F.col("ts") > LATE_AFTER,
     }
     intervals = count_distinct_below(F.col("interval"), REPORTS_PER_DAY)
     return (
-        log.withColumn("counters", F.array(*COUNTERS))
-        .groupBy("camera_id", "ts", counters)
+        log.withColumn("nulls", F.expr(nulls))
+        .groupBy("camera_id", "ts", F.xxhash64("nulls", *COUNTERS))
         .agg(
             F.count("*").alias("copies"),
             *(F.count_if(applies).alias(name) for name, applies in faults.items()),

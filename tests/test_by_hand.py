@@ -106,6 +106,12 @@ def test_a_row_loaded_exactly_two_hours_later_is_not_late(run):
     assert run("camera_daily_quality", columns, camera_log=log) == [(2, 1, 1, 1, 1, 1)]
 
 
+def test_a_count_in_another_column_beside_a_null_is_no_repeat(run):
+    counts = [(1, None), (None, 1), (None, 1), (0, 1)]
+    log = [count_row("a", MONDAY, go, left) for go, left in counts]
+    assert run("camera_daily_quality", "repeated_rows null_rows", camera_log=log) == [(1, 3)]
+
+
 def test_hours_without_a_partner_a_week_earlier_are_no_drift(run):
     before = [(1, "N", minutes(0), 10), (1, "N", minutes(60), 30), (1, "S", minutes(0), 999)]
     after = [(1, "N", minutes(m) + WEEK, volume) for m, volume in ((0, 60), (60, 20), (120, 999))]
