@@ -5,8 +5,7 @@ of the mix takes one block. Block j of a source with share w is released at slot
 due before slot ceil((j + 1) / w). Serving the released block with the earliest deadline meets all
 deadlines, so after any t slots a source has had w * t blocks, give or take less than one.
 
-Whole-number weights make the schedule repeat after as many slots as they add up to. One such period
-is worked out, and every block finds its slot from that by arithmetic.
+Every block is a row with its own release and deadline, from which `deadlines` finds its slot.
 """
 
 from collections.abc import Mapping
@@ -16,13 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadrhythm.llm.columns import whole_row
+from roadrhythm.llm.deadlines import serve_by_deadline
 from roadrhythm.scratch import Workspace, materialize
 
-MAX_PERIOD = 10_000
 MAX_NAMED_SOURCES = 255
 BLOCK_CHARS = 8192
 # A stream is measured in 2**12 stretches, so that no task sees a whole source.
 _STRETCH_BITS = 12
+# A stream's blocks are listed in runs of this many, for the same reason.
+_RUN_BLOCKS = 1024
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,8 @@ class Weights:
     def __post_init__(self):
         if any(not isinstance(weight, int) or weight < 0 for weight in self.by_stream):
             raise ValueError("Weights must be whole numbers and not negative")
-        if not 0 < self.period <= MAX_PERIOD:
-            raise ValueError(f"Weights must add up to between 1 and {MAX_PERIOD}")
+        if not self.period:
+            raise ValueError("Weights must add up to at least 1")
         if len(self.named) > MAX_NAMED_SOURCES:
             raise ValueError(f"At most {MAX_NAMED_SOURCES} sources can have a weight of their own")
 
@@ -56,6 +57,12 @@ class Weights:
         place = F.nullifzero(F.array_position(names, F.col("source")))
         return F.coalesce(place - 1, F.lit(len(self.named))).cast("int")
 
+    def streams(self, spark: SparkSession) -> DataFrame:
+        """Each ``stream`` with its ``weight``, and a ``name`` for messages."""
+        names = F.lit([*sorted(self.named), "the pool of other sources"])
+        weights = F.posexplode(F.lit(self.by_stream).cast("array<long>")).alias("stream", "weight")
+        return spark.range(1).select(weights).withColumn("name", names[F.col("stream")])
+
 
 def tempered_weights(
     docs: DataFrame, exponent: float = 0.5, block_chars: int = BLOCK_CHARS
@@ -64,8 +71,7 @@ def tempered_weights(
 
     Small sources are thus used in full and dominant ones are thinned. The largest
     `MAX_NAMED_SOURCES` get their own weight. The rest are pooled, with the sum of what each would
-    have had alone. Shares are rounded down to steps of 1 / `MAX_PERIOD`, and a source below one
-    step joins the pool as well.
+    have had alone. A weight is the exact number of blocks wanted, so the mix reaches them all.
     """
     with Workspace(docs.sparkSession) as work:
         sizes, corpus = work.save_and_measure(
@@ -76,14 +82,12 @@ def tempered_weights(
         tempered = F.round(corpus["mean"] * (F.col("chars") / corpus["mean"]) ** exponent)
         wanted = sizes.withColumn("chars", F.least("chars", tempered.cast("long")))
         total = wanted.agg(F.sum("chars")).first()[0]
-        named = wanted.where(F.isnotnull("source") & (F.col("chars") >= total / MAX_PERIOD))
+        named = wanted.where(F.isnotnull("source"))
         chars = dict(named.orderBy(F.desc("chars"), "source").limit(MAX_NAMED_SOURCES).collect())
     chars[None] = total - sum(chars.values())
     blocks = {name: -(-size // block_chars) for name, size in chars.items()}
-    slots = max(sum(blocks.values()), MAX_PERIOD)
-    weights = {name: count * MAX_PERIOD // slots for name, count in blocks.items()}
-    others = weights.pop(None)
-    return Weights(weights, others)
+    others = blocks.pop(None)
+    return Weights(blocks, others)
 
 
 def schedule_blocks(
@@ -135,39 +139,19 @@ def mix_sources(
 
 def period_schedule(spark: SparkSession, weights: Weights) -> DataFrame:
     """The first period by earliest deadline: the ``step`` of each ``turn`` of each ``stream``."""
-    period, by_stream = weights.period, F.lit(weights.by_stream)
-
-    def serve(state: Column, now: Column) -> Column:
-        def offer(block: Column, stream: Column) -> Column:
-            due = _deadline(block, by_stream[stream], period)
-            is_released = _release(block, by_stream[stream], period) <= now
-            return F.when(is_released, F.struct(due.alias("due"), stream.alias("stream")))
-
-        def advance(winner: Column) -> Column:
-            served = F.transform(state.served, lambda n, stream: n + (stream == winner).cast("int"))
-            order = F.concat(state.order, F.array(winner))
-            return F.struct(served.alias("served"), order.alias("order"))
-
-        # The one-element array lets the winner be found once and used several times.
-        winner = F.array_min(F.transform(state.served, offer)).stream
-        return F.transform(F.array(winner), advance)[0]
-
-    idle = F.struct(
-        F.array_repeat(F.lit(0), len(weights.by_stream)).alias("served"),
-        F.array().cast("array<int>").alias("order"),
-    )
-    order = F.aggregate(F.sequence("id", F.lit(period - 1)), idle, serve).order
-    steps = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("step", "stream"))
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("step")) - 1
-    return steps.withColumn("turn", turn)
+    served = _first_slots(weights.streams(spark), weights.period, weights.period)
+    return served.selectExpr("slot AS step", "stream", "block AS turn")
 
 
 @dataclass(frozen=True)
 class _Streams:
-    """Rows with their ``stream``, ``position`` and ``size``, and the length of each stream."""
+    """Rows with their ``stream``, its ``weight``, and their ``position`` and ``size``.
+
+    ``totals`` has the ``name``, ``weight`` and length in ``chars`` of each ``stream``.
+    """
 
     rows: DataFrame
-    chars: dict[int, int]
+    totals: DataFrame
 
 
 def _size() -> Column:
@@ -178,12 +162,17 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.nullifzero(F.lit(divisor)))
 
 
+def _times(count: Column, factor: int) -> Column:
+    """A product of two block counts, which may not fit in 64 bits."""
+    return count.cast("decimal(19, 0)") * factor
+
+
 def _release(block: Column, weight: Column, period: int) -> Column:
-    return _div(block * period, weight)
+    return _div(_times(block, period), weight)
 
 
 def _deadline(block: Column, weight: Column, period: int) -> Column:
-    return _div((block + 1) * period + weight - 1, weight)
+    return _div(_times(block + 1, period) + weight - 1, weight)
 
 
 def _place(docs: DataFrame, weights: Weights, seed: int) -> _Streams:
@@ -203,38 +192,49 @@ def _place(docs: DataFrame, weights: Weights, seed: int) -> _Streams:
 
     stretches = rows.groupBy("stream", "stretch").agg(F.sum("size").alias("size"))
     base = size_before(Window.partitionBy("stream").orderBy("stretch"))
-    stretches = materialize(stretches.withColumn("base", base))
-    # At most (MAX_NAMED_SOURCES + 1) << _STRETCH_BITS rows, whatever the corpus.
-    based = rows.join(F.broadcast(stretches.drop("size")), ["stream", "stretch"], "left")
+    streams = weights.streams(docs.sparkSession)
+    stretches = stretches.withColumn("base", base).join(streams.drop("name"), "stream", "left")
+    stretches = materialize(stretches.fillna({"weight": 0}))
+    based = rows.join(stretches.drop("size"), ["stream", "stretch"], "left")
     within = size_before(Window.partitionBy("stream", "stretch").orderBy("draw", "doc_id"))
-    chars = dict(stretches.groupBy("stream").sum("size").collect())
-    return _Streams(based.withColumn("position", F.col("base") + within), chars)
+    chars = stretches.groupBy("stream").agg(F.sum("size").alias("chars"))
+    totals = materialize(streams.join(chars, "stream", "full").fillna(0, ["weight", "chars"]))
+    return _Streams(based.withColumn("position", F.col("base") + within), totals)
+
+
+def _first_slots(streams: DataFrame, period: int, slots: int) -> DataFrame:
+    """The ``stream`` and ``block`` that each ``slot`` below ``slots`` takes."""
+    released = _div(_times(F.col("weight"), slots) + period - 1, period)
+    counts = streams.withColumn("last", released - 1).where("last >= 0")
+    runs = counts.withColumn("run", F.explode(F.sequence(F.lit(0), "last", F.lit(_RUN_BLOCKS))))
+    run = F.sequence("run", F.least("last", F.col("run") + _RUN_BLOCKS - 1))
+    blocks = runs.repartition("stream", "run").withColumn("block", F.explode(run))
+    served = serve_by_deadline(
+        _with_windows(blocks, period).select("stream", "block", "release", "deadline")
+    )
+    return served.where(F.col("slot") < slots).select("stream", "block", "slot")
+
+
+def _with_windows(blocks: DataFrame, period: int) -> DataFrame:
+    terms = F.col("block"), F.col("weight"), period
+    return blocks.withColumns({"release": _release(*terms), "deadline": _deadline(*terms)})
 
 
 def _with_slots(streams: _Streams, block: Column, weights: Weights, block_chars: int) -> DataFrame:
-    """Add ``block`` and its ``weight``, ``release``, ``deadline`` and ``slot`` to the rows."""
-    names = [*sorted(weights.named), "the pool of other sources"]
-    supply = [-(-streams.chars.get(stream, 0) // block_chars) for stream in range(len(names))]
-    for name, wanted, blocks in zip(names, weights.by_stream, supply, strict=True):
-        if streams.chars and wanted and not blocks:
-            raise ValueError(f"There is a weight but no document for {name}")
-
-    schedule = materialize(period_schedule(streams.rows.sparkSession, weights))
-    weight = F.lit(weights.by_stream)[F.col("stream")]
-
-    def slotted(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumns({"weight": weight, "turn": F.try_mod("block", weight)})
-        # The schedule has at most MAX_PERIOD rows.
-        stepped = turns.join(F.broadcast(schedule), ["stream", "turn"], "left")
-        periods = _div(F.col("block"), F.col("weight"))
-        return stepped.withColumn("slot", periods * weights.period + F.col("step"))
-
-    lacking = F.posexplode(F.lit(supply).cast("array<long>")).alias("stream", "block")
-    end = slotted(schedule.sparkSession.range(1).select(lacking)).agg(F.min("slot")).first()[0]
-    return slotted(streams.rows.withColumn("block", block)).withColumns(
-        {
-            "release": _release(F.col("block"), F.col("weight"), weights.period),
-            "deadline": _deadline(F.col("block"), F.col("weight"), weights.period),
-            "slot": F.when(F.col("slot") < end, F.col("slot")),
-        }
-    )
+    """Add ``block`` and its ``release``, ``deadline`` and ``slot`` to the rows."""
+    supply = _div(F.col("chars") + block_chars - 1, block_chars)
+    lacking = streams.totals.withColumn("block", supply)
+    blocks, due, absent = lacking.agg(
+        F.sum("block"),
+        F.min(_deadline(F.col("block"), F.col("weight"), weights.period)),
+        F.min(F.when(F.expr("weight > 0 AND block = 0"), F.col("name"))),
+    ).first()
+    if blocks and absent is not None:
+        raise ValueError(f"There is a weight but no document for {absent}")
+
+    # The mix is over when a lacking block falls due, or when every block has had a slot.
+    horizon = min(due or 0, (blocks or 0) + 1)
+    schedule = _first_slots(streams.totals, weights.period, horizon)
+    end = schedule.join(lacking, ["stream", "block"]).agg(F.min("slot")).first()[0]
+    rows = _with_windows(streams.rows.withColumn("block", block), weights.period)
+    return rows.join(schedule.where(F.col("slot") < F.lit(end)), ["stream", "block"], "left")

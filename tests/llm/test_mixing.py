@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from roadrhythm.llm import mixing
+from roadrhythm.llm import deadlines, mixing
 from roadrhythm.llm.mixing import Weights
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, documents, with_clashing_columns
@@ -79,6 +79,38 @@ def test_tempering_thins_only_the_sources_above_the_mean(spark):
     assert weights == Weights({"hot": round(math.sqrt(64 * 18)), "small": 5, "tiny": 1}, others=2)
 
 
+def test_small_sources_keep_every_document_in_a_mix_of_many_blocks(spark):
+    sizes = {"tiny": 1, None: 1, "rare": 5}
+    small = [(i, "x" * 9, None, name) for name, blocks in sizes.items() for i in range(blocks)]
+    large = [(i, "x" * 999, None, "hot" if i % 4 else "plain") for i in range(400)]
+    docs = documents(spark, small + large)
+    weights = mixing.tempered_weights(docs, block_chars=10)
+    kept = Counter(row.source for row in mixing.mix_sources(docs, weights, 10).collect())
+    assert {name: kept[name] for name in sizes} == sizes
+
+    wanted = [math.ceil(math.sqrt(30_000 * 40_007 / 5)), math.ceil(math.sqrt(10_000 * 40_007 / 5))]
+    supply, served = [30_000, 10_000, 5, 1, 1], Counter()
+    for stream in earliest_deadline_first([*wanted, 5, 1, 1], sum(supply)):
+        if served[stream] == supply[stream]:
+            break
+        served[stream] += 1
+    assert [kept["hot"], kept["plain"]] == [math.ceil(served[stream] / 100) for stream in (0, 1)]
+
+
+@pytest.mark.parametrize("short_band", [deadlines.SHORT_BAND, 4])
+def test_a_long_period_equals_serving_slot_by_slot(spark, monkeypatch, short_band):
+    monkeypatch.setattr(deadlines, "SHORT_BAND", short_band)
+    weights = [1, 7001, 2, 2503, 811, 97, 13, 1]
+    named = Weights({f"s{number}": weight for number, weight in enumerate(weights)})
+    order = tuples(mixing.period_schedule(spark, named), "step", "stream")
+    assert order == list(enumerate(earliest_deadline_first(weights, sum(weights))))
+
+
+def test_only_the_ratios_of_the_weights_matter(docs):
+    huge = Weights({name: n * 10**17 for name, n in WEIGHTS.named.items()}, others=10**17)
+    assert_same_rows(*(mixing.schedule_blocks(docs, w, BLOCK) for w in (huge, WEIGHTS)))
+
+
 def test_sources_beyond_the_named_ones_are_pooled_and_none_is_lost(spark):
     docs = documents(spark, [(i, "x" * 9, None, f"host {i}") for i in range(300)])
     weights = mixing.tempered_weights(docs, exponent=1, block_chars=10)
@@ -93,7 +125,7 @@ def test_a_large_pool_of_small_sources_is_not_thinned_like_one_dominant_source(s
 
 
 def test_weights_that_cannot_be_met_are_refused(docs):
-    for named in ({"a": -1, "b": 2}, {"a": 0.5}, {"a": 0}, {"a": mixing.MAX_PERIOD + 1}):
+    for named in ({"a": -1, "b": 2}, {"a": 0.5}, {"a": 0}):
         with pytest.raises(ValueError, match="Weights must"):
             Weights(named)
     with pytest.raises(ValueError, match="no document for papers"):
