@@ -18,7 +18,6 @@ from roadrhythm.llm.columns import whole_row
 from roadrhythm.llm.deadlines import serve_by_deadline
 from roadrhythm.scratch import Workspace, materialize
 
-MAX_NAMED_SOURCES = 255
 BLOCK_CHARS = 8192
 # A stream is measured in 2**12 stretches, so that no task sees a whole source.
 _STRETCH_BITS = 12
@@ -38,8 +37,6 @@ class Weights:
             raise ValueError("Weights must be whole numbers and not negative")
         if not self.period:
             raise ValueError("Weights must add up to at least 1")
-        if len(self.named) > MAX_NAMED_SOURCES:
-            raise ValueError(f"At most {MAX_NAMED_SOURCES} sources can have a weight of their own")
 
     @property
     def by_stream(self) -> list[int]:
@@ -64,34 +61,49 @@ class Weights:
         return spark.range(1).select(weights).withColumn("name", names[F.col("stream")])
 
 
+@dataclass(frozen=True)
+class WeightTable:
+    """A whole ``weight`` for each ``source`` in ``sources``, null too. They add up to ``period``.
+
+    No source is pooled, however many there are. One that is not listed has no weight.
+    """
+
+    sources: DataFrame
+    period: int
+
+    def stream(self) -> Column:
+        """A key for a row's ``source`` that is never null and sorts by name, null last."""
+        return F.coalesce(F.concat(F.lit("+"), "source"), F.lit("null"))
+
+    def streams(self, spark: SparkSession) -> DataFrame:
+        """Each ``stream`` with its ``weight``, and a ``name`` for messages."""
+        name = F.coalesce(F.col("source").cast("string"), F.lit("the null source"))
+        return self.sources.select(self.stream().alias("stream"), "weight", name.alias("name"))
+
+
 def tempered_weights(
     docs: DataFrame, exponent: float = 0.5, block_chars: int = BLOCK_CHARS
-) -> Weights:
+) -> WeightTable:
     """Weights that follow each source's size up to the mean size, and its ``exponent`` beyond.
 
-    Small sources are thus used in full and dominant ones are thinned. The largest
-    `MAX_NAMED_SOURCES` get their own weight. The rest are pooled, with the sum of what each would
-    have had alone. A weight is the exact number of blocks wanted, so the mix reaches them all.
+    Small sources are thus used in full and dominant ones are thinned. Every source, null too, has
+    its own weight: the exact number of blocks wanted from it, so that the mix reaches them all.
     """
     with Workspace(docs.sparkSession) as work:
         sizes, corpus = work.save_and_measure(
             docs.groupBy("source").agg(F.sum(_size()).alias("chars")), mean=F.avg("chars")
         )
-        if corpus["mean"] is None:
-            return Weights({}, others=1)
-        tempered = F.round(corpus["mean"] * (F.col("chars") / corpus["mean"]) ** exponent)
-        wanted = sizes.withColumn("chars", F.least("chars", tempered.cast("long")))
-        total = wanted.agg(F.sum("chars")).first()[0]
-        named = wanted.where(F.isnotnull("source"))
-        chars = dict(named.orderBy(F.desc("chars"), "source").limit(MAX_NAMED_SOURCES).collect())
-    chars[None] = total - sum(chars.values())
-    blocks = {name: -(-size // block_chars) for name, size in chars.items()}
-    others = blocks.pop(None)
-    return Weights(blocks, others)
+        mean = corpus["mean"] or 1.0
+        tempered = F.round(mean * (F.col("chars") / mean) ** exponent)
+        blocks = _div(F.least("chars", tempered.cast("long")) + block_chars - 1, block_chars)
+        sources, found = Workspace(docs.sparkSession).save_and_measure(
+            sizes.select("source", blocks.alias("weight")), period=F.sum("weight")
+        )
+    return WeightTable(sources, found["period"] or 1)
 
 
 def schedule_blocks(
-    docs: DataFrame, weights: Weights, block_chars: int = BLOCK_CHARS, seed: int = 0
+    docs: DataFrame, weights: Weights | WeightTable, block_chars: int = BLOCK_CHARS, seed: int = 0
 ) -> DataFrame:
     """Where each document of ``docs`` (``doc_id``, ``source``, ``text``) stands in the mix.
 
@@ -108,7 +120,7 @@ def schedule_blocks(
     placed = _place(docs.select("doc_id", "source", "text"), weights, seed)
     end = F.col("position") + F.col("size")
     blocks = F.sequence(_div(F.col("position"), block_chars), _div(end - 1, block_chars))
-    spans = _with_slots(placed, F.explode(blocks), weights, block_chars)
+    spans = _with_slots(placed, F.explode(blocks), weights.period, block_chars)
     block_start = F.col("block") * block_chars
     span_start = F.greatest("position", block_start)
     return spans.select(
@@ -126,18 +138,18 @@ def schedule_blocks(
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_chars: int = BLOCK_CHARS, seed: int = 0
+    docs: DataFrame, weights: Weights | WeightTable, block_chars: int = BLOCK_CHARS, seed: int = 0
 ) -> DataFrame:
     """The rows of ``docs`` that begin in a block of the mix, whole and in the mix's order.
 
     `schedule_blocks` describes the mix and the odd cases.
     """
     first_block = _div(F.col("position"), block_chars)
-    slotted = _with_slots(_place(docs, weights, seed), first_block, weights, block_chars)
+    slotted = _with_slots(_place(docs, weights, seed), first_block, weights.period, block_chars)
     return slotted.where("slot IS NOT NULL").orderBy("slot", "position").select("row.*")
 
 
-def period_schedule(spark: SparkSession, weights: Weights) -> DataFrame:
+def period_schedule(spark: SparkSession, weights: Weights | WeightTable) -> DataFrame:
     """The first period by earliest deadline: the ``step`` of each ``turn`` of each ``stream``."""
     served = _first_slots(weights.streams(spark), weights.period, weights.period)
     return served.selectExpr("slot AS step", "stream", "block AS turn")
@@ -175,7 +187,7 @@ def _deadline(block: Column, weight: Column, period: int) -> Column:
     return _div(_times(block + 1, period) + weight - 1, weight)
 
 
-def _place(docs: DataFrame, weights: Weights, seed: int) -> _Streams:
+def _place(docs: DataFrame, weights: Weights | WeightTable, seed: int) -> _Streams:
     """Lay each stream's documents end to end, in an order drawn from ``seed``."""
     rows = docs.select(
         whole_row(),
@@ -220,13 +232,13 @@ def _with_windows(blocks: DataFrame, period: int) -> DataFrame:
     return blocks.withColumns({"release": _release(*terms), "deadline": _deadline(*terms)})
 
 
-def _with_slots(streams: _Streams, block: Column, weights: Weights, block_chars: int) -> DataFrame:
+def _with_slots(streams: _Streams, block: Column, period: int, block_chars: int) -> DataFrame:
     """Add ``block`` and its ``release``, ``deadline`` and ``slot`` to the rows."""
     supply = _div(F.col("chars") + block_chars - 1, block_chars)
     lacking = streams.totals.withColumn("block", supply)
     blocks, due, absent = lacking.agg(
         F.sum("block"),
-        F.min(_deadline(F.col("block"), F.col("weight"), weights.period)),
+        F.min(_deadline(F.col("block"), F.col("weight"), period)),
         F.min(F.when(F.expr("weight > 0 AND block = 0"), F.col("name"))),
     ).first()
     if blocks and absent is not None:
@@ -234,7 +246,7 @@ def _with_slots(streams: _Streams, block: Column, weights: Weights, block_chars:
 
     # The mix is over when a lacking block falls due, or when every block has had a slot.
     horizon = min(due or 0, (blocks or 0) + 1)
-    schedule = _first_slots(streams.totals, weights.period, horizon)
+    schedule = _first_slots(streams.totals, period, horizon)
     end = schedule.join(lacking, ["stream", "block"]).agg(F.min("slot")).first()[0]
-    rows = _with_windows(streams.rows.withColumn("block", block), weights.period)
+    rows = _with_windows(streams.rows.withColumn("block", block), period)
     return rows.join(schedule.where(F.col("slot") < F.lit(end)), ["stream", "block"], "left")

@@ -76,7 +76,8 @@ def test_tempering_thins_only_the_sources_above_the_mean(spark):
     sizes = {"hot": 64, "small": 5, "tiny": 1, None: 2}
     rows = [(0, "x" * (blocks * BLOCK - 1), None, name) for name, blocks in sizes.items()]
     weights = mixing.tempered_weights(documents(spark, rows), block_chars=BLOCK)
-    assert weights == Weights({"hot": round(math.sqrt(64 * 18)), "small": 5, "tiny": 1}, others=2)
+    expected = {"hot": round(math.sqrt(64 * 18)), "small": 5, "tiny": 1, None: 2}
+    assert (dict(weights.sources.collect()), weights.period) == (expected, sum(expected.values()))
 
 
 def test_small_sources_keep_every_document_in_a_mix_of_many_blocks(spark):
@@ -111,17 +112,35 @@ def test_only_the_ratios_of_the_weights_matter(docs):
     assert_same_rows(*(mixing.schedule_blocks(docs, w, BLOCK) for w in (huge, WEIGHTS)))
 
 
-def test_sources_beyond_the_named_ones_are_pooled_and_none_is_lost(spark):
+def test_hundreds_of_sources_have_a_weight_each_and_none_is_lost(spark):
     docs = documents(spark, [(i, "x" * 9, None, f"host {i}") for i in range(300)])
     weights = mixing.tempered_weights(docs, exponent=1, block_chars=10)
-    assert (len(weights.named), weights.others) == (mixing.MAX_NAMED_SOURCES, 45)
+    assert dict(weights.sources.collect()) == {f"host {i}": 1 for i in range(300)}
     assert mixing.mix_sources(docs, weights, block_chars=10).count() == 300
 
 
 def test_a_large_pool_of_small_sources_is_not_thinned_like_one_dominant_source(spark):
     docs = documents(spark, [(i, "x" * 9, None, f"host {i}") for i in range(2000)])
     weights = mixing.tempered_weights(docs, block_chars=10)
-    assert (weights.period, weights.others) == (2000, 2000 - mixing.MAX_NAMED_SOURCES)
+    assert (weights.period, tuples(weights.sources, "weight")) == (2000, [(1,)] * 2000)
+
+
+def test_each_of_many_unequal_sources_is_thinned_and_stays_within_a_block_of_its_share(spark):
+    sizes = {f"host {i:03}": 8 + i % 13 if i < 300 else 1 for i in range(700)} | {None: 18}
+    rows = [(i, "x" * 9, None, name) for name, blocks in sizes.items() for i in range(blocks)]
+    docs, mean = documents(spark, rows), 10 * len(rows) / len(sizes)
+    wanted = [min(n, math.ceil(round(math.sqrt(10 * n * mean)) / 10)) for n in sizes.values()]
+    schedule = mixing.schedule_blocks(docs, mixing.tempered_weights(docs, block_chars=10), 10)
+    mixed = schedule.where("slot IS NOT NULL").orderBy("slot").collect()
+
+    names, period = list(sizes), sum(wanted)
+    expected = [names[stream] for stream in earliest_deadline_first(wanted, len(mixed))]
+    assert [row.source for row in mixed] == expected
+    assert Counter(expected[:period]) == dict(zip(names, wanted))
+    for row in mixed:
+        share = Fraction(wanted[names.index(row.source)], period)
+        assert row.share == pytest.approx(float(share))
+        assert share * row.slot - 1 < row.block < share * (row.slot + 1)
 
 
 def test_weights_that_cannot_be_met_are_refused(docs):
