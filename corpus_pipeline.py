@@ -47,8 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2,048. A null text is one end token."""
-    return packing.pack_pieces(tokens.tokenize_pieces(docs, keep_ids=False))
+    """Place every document's tokens in sequences of 2,048. A null text is one end token.
+
+    The pieces keep their token ``ids``, from which `packing.assemble_sequences` builds sequences.
+    """
+    return packing.pack_with_ids(tokens.tokenize_pieces(docs))
 
 
 STAGES = [

@@ -74,6 +74,13 @@ def pack_pieces(
         return materialize(reduce(DataFrame.unionByName, placed).select(row)).select("row.*")
 
 
+def pack_with_ids(pieces: DataFrame) -> DataFrame:
+    """Like `pack_pieces`, but the bulky ``ids`` stay out of the supersteps and move only once."""
+    keyed = materialize(pieces.withColumn("piece_key", F.monotonically_increasing_id()))
+    placed = pack_pieces(keyed.drop("ids"))
+    return placed.join(keyed.select("piece_key", "ids"), "piece_key").drop("piece_key")
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces with ``ids``: its ``ids``, ``doc_ids`` and ``offsets``.
 

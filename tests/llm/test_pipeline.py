@@ -1,6 +1,7 @@
 """The pipeline's stages in turn, and what holds for every corpus job."""
 
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadrhythm.cli import jobs_of
-from roadrhythm.llm import jobs, simhash
+from roadrhythm.llm import jobs, packing, simhash, tokens
 from roadrhythm.llm.tables import read_documents
 from roadrhythm.scratch import materialize
 from tests.compare import assert_same_rows, tuples
@@ -56,6 +57,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, folder), results[-1])
 
 
+def test_the_training_sequences_can_be_built_from_the_last_stage_alone(spark, empty):
+    docs = documents(spark, [*((i, prose(i, 150 * i), "en", "web") for i in range(20)), *ODD_ROWS])
+    pieces = tokens.tokenize_pieces(docs)
+    packed = corpus_pipeline.pack_sequences(spark, docs, empty)
+    sequences = {row.sequence_id: row.ids for row in packing.assemble_sequences(packed).collect()}
+    found = Counter(
+        (row.doc_id, row.piece, *sequences[row.sequence_id][row.offset : row.offset + row.length])
+        for row in packed.collect()
+    )
+    assert found == Counter((row.doc_id, row.piece, *row.ids) for row in pieces.collect())
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     def fingerprints(spark, folder):
         return simhash.count_neighbours(simhash.fingerprint_texts(read_documents(spark, folder)))
