@@ -12,6 +12,7 @@ from roadrhythm.scratch import materialize
 
 BITS = 64
 RADIUS = 3
+KEY_BLOCKS = 3
 MAX_TERM_WEIGHT = 16
 CELL_SIZE = 256
 
@@ -97,7 +98,10 @@ def table_masks(radius: int, key_blocks: int) -> list[int]:
 
 
 def near_fingerprints(
-    prints: DataFrame, radius: int = RADIUS, key_blocks: int = 3, cell_size: int = CELL_SIZE
+    prints: DataFrame,
+    radius: int = RADIUS,
+    key_blocks: int = KEY_BLOCKS,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """For each distinct ``fingerprint``, all others that differ in at most ``radius`` bits.
 
@@ -105,25 +109,31 @@ def near_fingerprints(
     that are null or have no neighbour get no row. Copies are looked up once. A crowded key of a
     table is cut into cells of about ``cell_size``, and the cells meet in separate tasks.
     """
+    distinct = materialize(prints.select("fingerprint").dropna().distinct())
+    near = _near_rows(distinct, radius, key_blocks, cell_size)
+    return near.selectExpr("fingerprint", "near.fingerprint AS near")
+
+
+def _near_rows(distinct: DataFrame, radius: int, key_blocks: int, cell_size: int) -> DataFrame:
+    """Like `near_fingerprints`, with whole rows of ``distinct`` in the arrays ``near``."""
     masks = F.lit(table_masks(radius, key_blocks)).cast("array<long>")
     bucket = ["table", "key"]
-    entries = (
-        materialize(prints.select("fingerprint").dropna().distinct())
-        .select("fingerprint", F.posexplode(masks).alias("table", "mask"))
-        .selectExpr("fingerprint", "table", "fingerprint & mask AS key")
-    )
+    masked = distinct.select("*", F.posexplode(masks).alias("table", "mask"))
+    entries = masked.selectExpr(*distinct.columns, "table", "fingerprint & mask AS key")
     shared = materialize(entries.groupBy(*bucket).count().where("count > 1"))
     cells = (
         join_lookup(entries, shared, bucket, ["fingerprint"], key_counts=shared)
         .withColumn("cells", F.ceil(F.col("count") / cell_size))
         .groupBy(*bucket, "cells", F.pmod(F.xxhash64("fingerprint"), "cells").alias("cell"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+        .agg(F.collect_list(F.struct(*distinct.columns)).alias("members"))
+    )
+    probes = cells.selectExpr(
+        *bucket, "members.fingerprint AS probes", "explode(sequence(0, cells - 1)) cell"
     )
-    probes = cells.selectExpr(*bucket, "members AS probes", "explode(sequence(0, cells - 1)) cell")
     met = probes.join(cells, [*bucket, "cell"]).withColumn("fingerprint", F.explode("probes"))
 
     def is_new_neighbour(other: Column) -> Column:
-        differing = F.col("fingerprint").bitwiseXOR(other)
+        differing = F.col("fingerprint").bitwiseXOR(other.fingerprint)
         earlier = F.slice(masks, 1, F.col("table"))
         met_before = F.exists(earlier, lambda mask: differing.bitwiseAND(mask) == 0)
         return F.bit_count(differing).between(1, radius) & ~met_before
@@ -135,10 +145,16 @@ def near_fingerprints(
 def count_neighbours(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """``prints`` (``doc_id``, ``fingerprint``) with ``neighbours``, which replaces such a column.
 
-    That is the number of other distinct fingerprints within ``radius`` bits; 0 for a null one.
+    That is the number of other documents within ``radius`` bits, exact copies included; 0 for a
+    null fingerprint. Rows with the same id and fingerprint are one document.
     """
-    near = near_fingerprints(prints, radius)
-    counts = materialize(near.groupBy("fingerprint").agg(F.sum(F.size("near")).alias("found")))
+    docs = prints.select("doc_id", "fingerprint").dropna(subset="fingerprint").distinct()
+    copies = materialize(docs.groupBy("fingerprint").agg(F.count("*").alias("copies")))
+    near = _near_rows(copies, radius, KEY_BLOCKS, CELL_SIZE)
+    close = near.selectExpr("fingerprint", "aggregate(near.copies, 0L, (a, b) -> a + b) AS found")
+    equal = copies.where("copies > 1").selectExpr("fingerprint", "copies - 1 AS found")
+    counts = close.unionByName(equal).groupBy("fingerprint").agg(F.sum("found").alias("found"))
+    counts = materialize(counts)
     rows = prints.select(whole_row(), "doc_id", "fingerprint")
     counted = join_lookup(rows, counts, ["fingerprint"], ["doc_id"], "left")
     row = F.col("row").withField("neighbours", F.zeroifnull("found"))

@@ -69,3 +69,10 @@ def test_copies_are_one_neighbour_and_the_radius_is_included(spark, no_broadcast
     prints = materialize(spark.createDataFrame(rows, "doc_id long, fingerprint long"))
     counts = [(*row, count) for row, count in zip(rows, [1, 1, 2, 1, 0, 0])]
     assert_same_rows(simhash.count_neighbours(prints), counts)
+
+
+def test_every_other_document_within_the_radius_counts_exact_copies_too(spark):
+    rows = [(1, 0), (2, 0), (3, 0), (4, 1), (5, -1), (6, -1), (7, None), (8, None)]
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint long")
+    counts = [(*row, count) for row, count in zip(rows, [3, 3, 3, 3, 1, 1, 0, 0])]
+    assert_same_rows(simhash.count_neighbours(prints), counts)
