@@ -54,18 +54,21 @@ class MovingWindow:
 
 
 def running_sums(
-    rows: DataFrame, key: str, order: Sequence[str], rows_per_task: int, **measures: Column
+    rows: DataFrame, key: str, order: Sequence[str], rows_per_task: int | None, **measures: Column
 ) -> DataFrame:
     """Add the named running sums for each ``key``, in an ``order`` that starts with a timestamp.
 
     A key with more than ``rows_per_task`` rows is summed minute by minute in parallel, and then
     given the totals of the earlier minutes. ``rows`` is read more than once, so keep it cheap.
+    ``rows_per_task=None`` says that all keys are known to be small, and ``rows`` is then read once.
     """
 
     def within(part: DataFrame, *keys: str) -> DataFrame:
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return part.withColumns({name: F.sum(m).over(so_far) for name, m in measures.items()})
 
+    if rows_per_task is None:
+        return within(rows, key)
     crowded = hot_keys(rows.groupBy(key).count(), rows_per_task)
     if crowded.isEmpty():
         return within(rows, key)

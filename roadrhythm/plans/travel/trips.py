@@ -11,6 +11,7 @@ from roadrhythm.operators.quantiles import Histogram
 from roadrhythm.operators.series import running_sums
 from roadrhythm.plans.travel.study import FILE_ORDER, SECTION, with_arrival
 from roadrhythm.scratch import materialize
+from roadrhythm.session import bounded_tasks
 
 MAX_PAUSE = timedelta(seconds=1800)
 ROUTE = ("origin", "destination", "day_type")
@@ -75,41 +76,56 @@ def route_matrix(trips: DataFrame) -> DataFrame:
 def shared_ids(passages: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The ids with two passages under way at once, their ``peak`` and how many are ``overlapping``.
 
-    A sweep over each id's departures and arrivals replaces comparing its passages in pairs.
+    A sweep over each id's departures and arrivals replaces comparing its passages in pairs, and one
+    shuffle serves all of its steps. An id with more than ``rows_per_task`` passages is swept minute
+    by minute in parallel instead, with the same result.
     """
     times = {end: parse_compact_stamp(F.col(f"{end}_raw")) for end in ("departed", "arrived")}
-    instants = materialize(
-        identified(passages)
-        .select("vehicle_id", *SECTION, "departed_raw", "arrived_raw")
-        .distinct()
-        .withColumns(times)
-        .where("departed < arrived")
-        .selectExpr("vehicle_id", "stack(2, departed, 1, 0, arrived, 0, 1) (instant, starts, ends)")
-        .groupBy("vehicle_id", "instant")
-        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-    )
-    so_far = {"ended": F.col("ends"), "under_way": F.col("starts") - F.col("ends")}
-    swept = materialize(running_sums(instants, "vehicle_id", ["instant"], rows_per_task, **so_far))
-    # A passage was alone if the road was empty both after n passages had ended and after n + 1.
-    lone = (
-        swept.where("under_way = starts")
-        .select("vehicle_id", "ended")
-        .distinct()
-        .selectExpr("vehicle_id", "explode(array(ended, ended + 1)) AS mark")
-        .groupBy("vehicle_id", "mark")
-        .count()
-        .groupBy("vehicle_id")
-        .agg(F.count_if(F.col("count") == 2).alias("alone"))
-    )
-    peaks = swept.groupBy("vehicle_id").agg(
-        F.sum("starts").alias("passages"),
-        F.max("under_way").alias("peak"),
-        F.min_by("instant", F.struct(-F.col("under_way"), "instant")).alias("peak_at"),
+    drives = identified(passages).withColumns(times).select("vehicle_id", *SECTION, *times)
+    with bounded_tasks(passages.sparkSession, passages.count()) as tasks:
+        crowded = hot_keys(drives.groupBy("vehicle_id").count(), rows_per_task)
+        ordinary = drives.join(F.broadcast(crowded), "vehicle_id", "left_anti")
+        found = _overlaps(_changes(ordinary.repartition(tasks, "vehicle_id")), None)
+        if not crowded.isEmpty():
+            changes = materialize(
+                _changes(drives.join(F.broadcast(crowded), "vehicle_id", "left_semi"))
+                .groupBy("vehicle_id", "instant", "departs")
+                .agg(F.sum("change").alias("change"))
+            )
+            found = found.unionByName(_overlaps(changes, rows_per_task))
+        return materialize(found)
+
+
+def _changes(drives: DataFrame) -> DataFrame:
+    """Each distinct passage as a ``change`` of 1 when it ``departs``, and of -1 when it arrives."""
+    # Testing the times here, not in a filter, keeps Spark from parsing the stamps a second time.
+    ends = """inline(if(departed < arrived, array(
+        named_struct('instant', departed, 'departs', true, 'change', 1L),
+        named_struct('instant', arrived, 'departs', false, 'change', -1L)
+    ), NULL))"""
+    return drives.distinct().selectExpr("vehicle_id", ends)
+
+
+def _overlaps(changes: DataFrame, rows_per_task: int | None) -> DataFrame:
+    """Sweep each id's changes. Arrivals come before the departures of the same instant."""
+    so_far = {"started": F.greatest("change", F.lit(0)), "under_way": F.col("change")}
+    swept = running_sums(changes, "vehicle_id", ["instant", "departs"], rows_per_task, **so_far)
+    # A stretch runs from one departure up to the next.
+    stretches = swept.groupBy("vehicle_id", "started").agg(
+        F.min("instant").alias("since"),
+        F.max("under_way").alias("most"),
+        F.min("under_way").alias("fewest"),
     )
+    was_alone = (F.col("most") == 1) & (F.col("fewest") == 0)
     return (
-        peaks.where("peak > 1")
-        .join(lone, "vehicle_id")
-        .selectExpr("vehicle_id", "passages", "passages - alone AS overlapping", "peak", "peak_at")
+        stretches.groupBy("vehicle_id")
+        .agg(
+            F.max("started").alias("passages"),
+            (F.max("started") - F.count_if(was_alone)).alias("overlapping"),
+            F.max("most").alias("peak"),
+            F.min_by("since", F.struct(-F.col("most"), "since")).alias("peak_at"),
+        )
+        .where("peak > 1")
     )
 
 

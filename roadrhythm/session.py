@@ -1,7 +1,9 @@
 """The Spark session that the command line uses, and the library's own settings."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,10 @@ RECOMMENDED_SETTINGS = {
 
 MAX_TASK_VALUES = "spark.roadrhythm.maxValuesPerTask"
 DEFAULT_MAX_TASK_VALUES = 8_000_000
+TASK_ROWS = "spark.roadrhythm.targetRowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+# About what a sensor row takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 32
 
 
 def build_session(
@@ -55,6 +61,43 @@ def task_count(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, row_count: int) -> Iterator[int]:
+    """Size the block's scans and shuffles by rows. Yields how many tasks ``row_count`` needs.
+
+    Spark sizes tasks by compressed bytes, but sensor rows take up to fifty times as much in a sort
+    or a hash table. Tasks only get smaller than the session would make them. The settings hold for
+    the whole session until the block ends, so its actions must run inside it.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+    tasks = max(ceil(row_count / task_rows), spark.sparkContext.defaultParallelism)
+    scans = "spark.sql.files.minPartitionNum"
+    shuffles = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    task_bytes = task_rows * _SHUFFLED_ROW_BYTES
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": task_bytes // 5,
+    }
+    explicit = spark.conf.getAll
+    partitions = explicit.get(shuffles, spark.conf.get("spark.sql.shuffle.partitions"))
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        scans: max(tasks, int(explicit.get(scans, 1))),
+        shuffles: max(tasks, int(partitions)),
+        **{name: min(size, as_bytes(spark.conf.get(name))) for name, size in sizes.items()},
+    }
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield tasks
+    finally:
+        for name in settings:
+            if name in explicit:
+                spark.conf.set(name, explicit[name])
+            else:
+                spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:
