@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roadrhythm.functions.counts import go_volume, left_volume
 from roadrhythm.plans.ingest import counts, incremental, lookups, passages
 from roadrhythm.scratch import output_folder
+from roadrhythm.session import bounded_tasks
 from roadrhythm.sinks.store import Store
 from roadrhythm.sources.deliveries import find_deliveries
 from roadrhythm.sources.tables import Input, find_table, read_table
@@ -77,8 +78,9 @@ def probe_passage_validation(
 ) -> DataFrame:
     """Split the passage archive into clean rows and a quarantine. Returns each file's verdicts."""
     store = Store(spark, output_folder(spark, output_dir))
-    verdicts = passages.check_passages(read_table(spark, input_dir, "probe_passage"))
-    passages.split_passages(store, verdicts)
+    archive = read_table(spark, input_dir, "probe_passage")
+    with bounded_tasks(spark, archive.count()):
+        passages.split_passages(store, passages.check_passages(archive))
     return passages.verdicts_by_file(store)
 
 

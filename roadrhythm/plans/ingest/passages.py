@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadrhythm.functions.clock import parse_compact_stamp, seconds_between
 from roadrhythm.operators.joins import join_lookup
+from roadrhythm.operators.repeats import split_repeats
 from roadrhythm.plans.ingest.ledger import load_once
 from roadrhythm.plans.travel.study import FILE_ORDER, SECTION
 from roadrhythm.schemas import TABLES, ddl
@@ -73,7 +74,8 @@ def check_passages(passages: DataFrame) -> DataFrame:
     """Add the parsed times and a ``verdict``: the first fault found, else 'repeat', else 'ok'.
 
     A repeat is a sound row with the vehicle, section and arrival of an earlier sound row. Only the
-    few keys that do repeat are joined back, so a flood of copies never meets in one task.
+    rows that may share those are compared, and only the keys that do repeat are joined back to
+    them. So the bulk of the archive is never shuffled, and a flood of copies never meets in a task.
     """
     arrived, departed, seconds = F.col("arrived_at"), F.col("departed_at"), F.col("travel_seconds")
     fault = (
@@ -88,14 +90,18 @@ def check_passages(passages: DataFrame) -> DataFrame:
         "arrived_at": parse_compact_stamp(F.col("arrived_raw")),
         "departed_at": parse_compact_stamp(F.col("departed_raw")),
     }
-    checked = passages.withColumns(times).withColumn("fault", fault)
     record, place = ["vehicle_id", *SECTION, "arrived_raw"], F.struct(*FILE_ORDER)
+    lone, rivals = (
+        part.withColumns(times).withColumn("fault", fault)
+        for part in split_repeats(passages, record)
+    )
     # Soundness is tested in the aggregate, as a filter would parse the stamps once per check.
     first_place = F.min(F.when(F.col("fault").isNull(), place)).alias("first_place")
-    records = checked.groupBy(*record).agg(first_place, F.count("*").alias("count"))
+    records = rivals.groupBy(*record).agg(first_place, F.count("*").alias("count"))
     repeated = materialize(records.where(F.col("count") > 1))
     verdict = F.coalesce("fault", F.when(place > F.col("first_place"), "repeat"), F.lit("ok"))
-    marked = join_lookup(checked, repeated, record, FILE_ORDER, "left", key_counts=repeated)
+    compared = join_lookup(rivals, repeated, record, FILE_ORDER, "left", key_counts=repeated)
+    marked = lone.unionByName(compared, allowMissingColumns=True)
     return marked.select(*passages.columns, *times, verdict.alias("verdict"))
 
 
