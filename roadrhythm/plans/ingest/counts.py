@@ -11,6 +11,7 @@ from roadrhythm.functions.counts import go_volume, left_volume
 from roadrhythm.functions.text import parse_integer
 from roadrhythm.plans.ingest.ledger import load_once
 from roadrhythm.schemas import COUNTERS, CSV_HEADERS, MISSING_COUNT_MARKS, TABLES, ddl
+from roadrhythm.session import bounded_tasks
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources.deliveries import bind_fields
 from roadrhythm.sources.inbox import Inbox
@@ -80,7 +81,7 @@ def start_current_log(store: Store, log: DataFrame) -> None:
         "delivered_rows": F.lit(0),
     }
     keyed = log.where("camera_id IS NOT NULL AND ts IS NOT NULL").withColumns(origin)
-    with store.transaction():
+    with bounded_tasks(store.spark, log.count()), store.transaction():
         store.replace(CURRENT_LOG, winning_rows(keyed))
 
 
@@ -91,7 +92,10 @@ def merge_into_current_log(store: Store, inbox: Inbox) -> None:
     def load(unseen: DataFrame) -> None:
         lines = store.workspace.save(check_camera_lines(unseen)).withColumns(origin)
         store.append(QUARANTINE, lines.where("status != 'ok'"))
-        store.merge(CURRENT_LOG, winning_rows(lines.where("status = 'ok'")), winning_rows)
+        good = lines.where("status = 'ok'")
+        dates = CURRENT_LOG.partitions_of(good)
+        with bounded_tasks(store.spark, lines.count() + store.read(CURRENT_LOG, dates).count()):
+            store.merge(CURRENT_LOG, winning_rows(good), winning_rows, dates)
 
     load_once(store, inbox, load)
 
