@@ -86,6 +86,19 @@ def publish_file(spark: SparkSession, source: str, target: str) -> None:
     context.rename(source_location, target_location, options)
 
 
+def without_checksum_files(spark: SparkSession) -> dict[str, str]:
+    """Writer options that leave out the hidden ``.crc`` file beside each file on a mounted disk.
+
+    Other file systems are not affected, and neither is a local one that the session chose itself.
+    """
+    if spark._jsparkSession.sessionState().newHadoopConf().get("fs.file.impl"):
+        return {}
+    return {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+
+
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that this library removes.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadrhythm import filesystem
 from roadrhythm.functions.text import csv_line
+from roadrhythm.operators.joins import hot_keys
 from roadrhythm.scratch import Workspace
 from roadrhythm.session import task_count
 
@@ -61,8 +62,15 @@ def write_csv_per_key(rows: DataFrame, groups: DataFrame, order: Sequence[str],
     A large group is written by many tasks, as files that are sorted when read in name order, and
     one without rows gets just a header. ``rows`` is read more than once, so keep it cheap.
     """
+    spark = rows.sparkSession
     (key,) = groups.columns
-    _write_sorted(rows, key, order, path)
+    large = hot_keys(rows.groupBy(key).count())
+    # A small group costs a folder and a file however few its bytes, so these are dealt out by key.
+    small = rows.join(F.broadcast(large), key, "left_anti")
+    dealt = small.repartition(task_count(spark), key).sortWithinPartitions(key, *order)
+    _replacing(dealt, key).options(**_HEADED, **filesystem.without_checksum_files(spark)).csv(path)
+    if not large.isEmpty():
+        _write_sorted(rows.join(F.broadcast(large), key, "left_semi"), key, order, path)
     _retire(groups.join(rows.select(key).distinct(), key, "left_anti"), rows, path)
 
 
