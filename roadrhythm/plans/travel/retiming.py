corridor_through_times: sort passages once, in tasks sized by rows

Symptom: corridor_through_times spills on large archives, because what a task sorts grows with the input.
Evidence: Scan tasks, sized by compressed bytes, sorted all their rows to drop resent records. Two more sorts followed, and collecting each run's arrivals fell back to sorting too. On 6 million passages the scan stage held 101 MB a task and the job shuffled 580 MB.
Fix: Scan tasks now only pass rows on. One shuffle by vehicle and one sort, in tasks sized by rows, drop resends, number the passages and mark pauses, so a run is a plain count, sum and maximum. Crowded ids are still spread over tasks.
Effect: at 1 GB of input CPU 1288 -> 1005 s, shuffle 6.90 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.59 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 738 -> 155 MB; at 6 GB of input CPU 5706 -> 4152 s, shuffle 44.53 -> 22.34 GB, spill 4.95 -> 0.00 GB, read 35.48 -> 15.72 GB, longest task 28 -> 4 s, peak JVM execution memory of a task 738 -> 155 MB; with hot keys, at 1 GB of input CPU 1104 -> 860 s, shuffle 6.32 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.58 GB, longest task 25 -> 4 s, peak JVM execution memory of a task 738 -> 113 MB.

@@ -2,19 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrhythm.functions.clock import day_type
-from roadrhythm.operators.joins import ROWS_PER_TASK, join_lookup
+from roadrhythm.operators.joins import ROWS_PER_TASK, hot_keys, join_lookup
 from roadrhythm.operators.quantiles import Histogram
 from roadrhythm.operators.series import running_sums
 from roadrhythm.plans.travel.study import FILE_ORDER, REPORTED_STATUS, SECTION, with_arrival
 from roadrhythm.plans.travel.trips import MAX_PAUSE, identified
 from roadrhythm.scratch import materialize
+from roadrhythm.session import bounded_tasks
 
 _PLACE = ("corridor_id", *SECTION)
 _ROUTE = ("corridor_id", "route_order", "origin", "destination", "sections")
+_DRIVING_ORDER = ("arrived_at", *SECTION)
 
 
 def compare_before_after(firsts: DataFrame, change_date: date) -> DataFrame:
@@ -83,36 +85,69 @@ def through_times(
 
     A passage's position in its vehicle's history, less the step of the route that it matches, is
     the same for all passages of a run. One grouping thus finds the runs of routes of any length.
+    Pauses are tested passage by passage beforehand, so a run is just a count, a sum and an end.
     """
-    is_timed = (F.col("status_code") == REPORTED_STATUS) & (F.col("travel_seconds") > 0)
-    seconds = F.min_by(F.when(is_timed, F.col("travel_seconds")), F.struct(*FILE_ORDER))
-    order = ["arrived_at", *SECTION]
-    records = with_arrival(identified(passages)).groupBy("vehicle_id", *order)
-    hops = materialize(records.agg(seconds.alias("seconds")))
-    numbered = running_sums(hops, "vehicle_id", order, rows_per_task, position=F.lit(1))
-    timed = materialize(numbered.where(F.col("seconds").isNotNull()))
-
-    def follows_in_time(arrival: Column, index: Column) -> Column:
-        return arrival - F.get("arrivals", index - 1) <= MAX_PAUSE
-
-    last_arrival = F.array_max("arrivals")
-    runs = (
-        join_lookup(timed, route_steps(sections), SECTION, ["vehicle_id", "position"])
-        .groupBy(*_ROUTE, "vehicle_id", F.col("position") - F.col("step"))
-        .agg(
-            F.sort_array(F.collect_list("arrived_at")).alias("arrivals"),
-            F.sum("seconds").alias("seconds"),
+    with bounded_tasks(passages.sparkSession, passages.count()) as tasks:
+        hops = _numbered_hops(identified(passages), tasks, rows_per_task)
+        follows = F.col("arrived_at") - F.col("arrived_before") <= MAX_PAUSE
+        marked = hops.withColumn("follows", follows).drop("arrived_before")
+        timed = materialize(marked.where(F.col("seconds").isNotNull()))
+        runs = (
+            join_lookup(timed, route_steps(sections), SECTION, ["vehicle_id", "position"])
+            .where("step = 0 OR follows")
+            .groupBy(*_ROUTE, "vehicle_id", F.col("position") - F.col("step"))
+            .agg(
+                F.count("*").alias("driven"),
+                F.max("arrived_at").alias("ended"),
+                F.sum("seconds").alias("seconds"),
+            )
+            .where("driven = sections")
+            .withColumns({"day_type": day_type("ended"), "hour": F.hour("ended")})
         )
-        .where(F.size(F.filter("arrivals", follows_in_time)) == F.col("sections") - 1)
-        .withColumns({"day_type": day_type(last_arrival), "hour": F.hour(last_arrival)})
-    )
-    times = Histogram([*_ROUTE[:2], "day_type", "hour", *_ROUTE[2:]], "seconds")
-    return (
-        times.of(runs)
-        .groupBy(*times.keys)
-        .agg(
-            times.count().alias("runs"),
-            times.mean().alias("mean_seconds"),
-            times.median().alias("median_seconds"),
+        times = Histogram([*_ROUTE[:2], "day_type", "hour", *_ROUTE[2:]], "seconds")
+        return materialize(
+            times.of(runs)
+            .groupBy(*times.keys)
+            .agg(
+                times.count().alias("runs"),
+                times.mean().alias("mean_seconds"),
+                times.median().alias("median_seconds"),
+            )
         )
-    )
+
+
+def _numbered_hops(passages: DataFrame, tasks: int, rows_per_task: int) -> DataFrame:
+    """Each vehicle's distinct passages, with their ``position`` and the arrival before them.
+
+    Scan tasks only pass rows on, and one shuffle and one sort serve every step. An id with more
+    than ``rows_per_task`` passages is spread over tasks instead, with the same result.
+    """
+    crowded = hot_keys(passages.groupBy("vehicle_id").count(), rows_per_task)
+    crowded_ids = [row.vehicle_id for row in crowded.collect()]
+    is_crowded = F.col("vehicle_id").isin(crowded_ids)
+
+    def numbered(hops: DataFrame, limit: int | None) -> DataFrame:
+        return running_sums(hops, "vehicle_id", _DRIVING_ORDER, limit, position=F.lit(1))
+
+    whole_vehicles = _records(passages.where(~is_crowded)).repartition(tasks, "vehicle_id")
+    before = F.lag("arrived_at").over(Window.partitionBy("vehicle_id").orderBy(*_DRIVING_ORDER))
+    ordinary = numbered(_first_on_file(whole_vehicles), None).withColumn("arrived_before", before)
+    if not crowded_ids:
+        return ordinary
+    hops = materialize(_first_on_file(_records(passages.where(is_crowded))))
+    shared = materialize(numbered(hops, rows_per_task))
+    earlier = shared.selectExpr("vehicle_id", "position + 1 position", "arrived_at arrived_before")
+    return ordinary.unionByName(shared.join(earlier, ["vehicle_id", "position"], "left"))
+
+
+def _records(passages: DataFrame) -> DataFrame:
+    """Just what a run needs of each passage. ``seconds`` is null if it cannot be part of one."""
+    is_timed = (F.col("status_code") == REPORTED_STATUS) & (F.col("travel_seconds") > 0)
+    seconds = F.when(is_timed, F.col("travel_seconds")).alias("seconds")
+    return with_arrival(passages).select("vehicle_id", *_DRIVING_ORDER, *FILE_ORDER, seconds)
+
+
+def _first_on_file(records: DataFrame) -> DataFrame:
+    """One row for each distinct passage. Of resent records, the first on file counts."""
+    seconds = F.min_by("seconds", F.struct(*FILE_ORDER)).alias("seconds")
+    return records.groupBy("vehicle_id", *_DRIVING_ORDER).agg(seconds)
