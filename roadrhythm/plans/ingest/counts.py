camera_log_upsert: shuffle the log once, in the order it is stored

Symptom: camera_log_upsert shuffles about 18 times the bytes that it reads.
Evidence: Every row crossed the network twice with all 18 counters: by camera and time to pick the winner (210 MB), then by date to lay out the files (177 MB). Delivered rows were also reduced in a shuffle of their own before the merge.
Fix: One range shuffle by day, camera and time now serves the choice of winners and the write, for the first load and for merges. Camera-days with very many rows are found by a count and reduced on the map side first; only that list, at most 10,000 keys, is broadcast.
Effect: at 1 GB of input CPU 876 -> 970 s, shuffle 4.51 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.00 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 3651 -> 3577 s, shuffle 27.54 -> 9.99 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 5.37 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 294 -> 151 MB; with hot keys, at 1 GB of input CPU 1051 -> 1076 s, shuffle 3.82 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from roadrhythm.functions.clock import parse_timestamp
 from roadrhythm.functions.counts import go_volume, left_volume
 from roadrhythm.functions.text import parse_integer
+from roadrhythm.operators.joins import ROWS_PER_TASK, hot_keys
 from roadrhythm.plans.ingest.ledger import load_once
 from roadrhythm.schemas import COUNTERS, CSV_HEADERS, MISSING_COUNT_MARKS, TABLES, ddl
+from roadrhythm.scratch import Workspace
 from roadrhythm.session import bounded_tasks
 from roadrhythm.sinks.store import Store, Table
 from roadrhythm.sources.deliveries import bind_fields
@@ -23,10 +26,15 @@ APPROACH_VOLUME = Table(
     "approach_volume", f"{ddl(TABLES['approach_volume'])}, file_name string", "to_date(ts)"
 )
 QUARANTINE = Table("quarantine", "file_name string, line string, status string")
-# One row per camera and time, with how many logged and delivered rows competed for it.
+# One row per camera and time, with how many logged and delivered rows competed for it. Rows that
+# are written to it carry the `day` of their time.
 CURRENT_LOG = Table(
-    "camera_log", f"{CAMERA_LOG.schema}, logged_rows bigint, delivered_rows bigint", "to_date(ts)"
+    "camera_log",
+    f"{CAMERA_LOG.schema}, logged_rows bigint, delivered_rows bigint",
+    "day",
+    sort_by=("camera_id", "ts"),
 )
+_STORED_ORDER = (CURRENT_LOG.partition_by, *CURRENT_LOG.sort_by)
 
 
 def check_camera_lines(chunks: DataFrame) -> DataFrame:
@@ -81,8 +89,8 @@ def start_current_log(store: Store, log: DataFrame) -> None:
         "delivered_rows": F.lit(0),
     }
     keyed = log.where("camera_id IS NOT NULL AND ts IS NOT NULL").withColumns(origin)
-    with bounded_tasks(store.spark, log.count()), store.transaction():
-        store.replace(CURRENT_LOG, winning_rows(keyed))
+    with bounded_tasks(store.spark, log.count()), store.transaction() as work:
+        store.replace(CURRENT_LOG, current_rows(work, keyed))
 
 
 def merge_into_current_log(store: Store, inbox: Inbox) -> None:
@@ -93,25 +101,50 @@ def merge_into_current_log(store: Store, inbox: Inbox) -> None:
         lines = store.workspace.save(check_camera_lines(unseen)).withColumns(origin)
         store.append(QUARANTINE, lines.where("status != 'ok'"))
         good = lines.where("status = 'ok'")
-        dates = CURRENT_LOG.partitions_of(good)
+        dates = CURRENT_LOG.partitions_of(_with_day(good))
+        combine = partial(current_rows, store.workspace)
         with bounded_tasks(store.spark, lines.count() + store.read(CURRENT_LOG, dates).count()):
-            store.merge(CURRENT_LOG, winning_rows(good), winning_rows, dates)
+            store.merge(CURRENT_LOG, good, combine, dates, reduced=False)
 
     load_once(store, inbox, load)
 
 
+def current_rows(
+    work: Workspace, versions: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """`winning_rows` in the order of `CURRENT_LOG`: one shuffle and one sort serve the write too.
+
+    That shuffle reduces nothing on the map side. So if a camera has more than ``rows_per_task``
+    rows on one day, as when its clock is stuck, those are reduced beforehand.
+    """
+    versions = _with_day(versions).select("day", *CURRENT_LOG.columns().names)
+    camera_day = ["day", "camera_id"]
+    crowded = hot_keys(versions.groupBy(*camera_day).count(), rows_per_task)
+    if not crowded.isEmpty():
+        ordinary = versions.join(F.broadcast(crowded), camera_day, "left_anti")
+        reduced = winning_rows(versions.join(F.broadcast(crowded), camera_day, "left_semi"))
+        versions = ordinary.unionByName(work.save(reduced.select(versions.columns)))
+    # As text, the day is the partition's name, so Spark sees that the rows are in order already.
+    named = versions.withColumn("day", F.col("day").cast("string"))
+    return winning_rows(named.repartitionByRange(*_STORED_ORDER))
+
+
 def winning_rows(versions: DataFrame) -> DataFrame:
     """One row per camera and time: the latest file's, else the latest load's, else the busiest."""
     volumes = (go_volume().alias("go_volume"), left_volume().alias("left_volume"))
     winner = F.max(F.struct("file_name", "loaded_at", *volumes, *COUNTERS)).alias("winner")
     tallies = ("logged_rows", "delivered_rows")
     return (
-        versions.groupBy("camera_id", "ts")
+        versions.groupBy(*_STORED_ORDER)
         .agg(winner, *(F.sum(tally).alias(tally) for tally in tallies))
-        .select("camera_id", "ts", "winner.*", *tallies)
+        .select(*_STORED_ORDER, "winner.*", *tallies)
     )
 
 
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.to_date("ts"))
+
+
 def _has_bad_count(*columns: str) -> Column:
     """One pattern tests all of a line's counts. No field can hold the newline that joins them."""
     count = "|".join([rf"-?\d{{1,{MAX_COUNT_DIGITS}}}", *map(re.escape, MISSING_COUNT_MARKS)])

@@ -1,13 +1,20 @@
-"""The size of the tasks that keep the camera log current."""
+"""The shuffles and tasks that keep the camera log current."""
 
+import re
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from roadrhythm.operators.joins import ROWS_PER_TASK
 from roadrhythm.plans.ingest import counts, jobs
 from roadrhythm.schemas import COUNTERS, CSV_HEADERS
+from roadrhythm.scratch import Workspace
 from roadrhythm.session import TASK_ROWS
+from roadrhythm.sinks.store import Store
 from tests.builders import at, count_row, write_tables
 from tests.compare import tuples
 
@@ -36,3 +43,84 @@ def test_no_task_sorts_more_than_its_share_of_the_log(spark, tmp_path, configure
     assert tuples(current.where("action != 'kept'")) == [("C0", MONDAY, 12, 6, 2, "updated")]
     assert sum(sizes) > 8000
     assert max(sizes) <= 600
+
+
+def delivery(name: str, *rows: tuple) -> tuple[str, str, str]:
+    """A file of ``(camera, time, count)`` lines, with that count in every counter."""
+    lines = (f"{ts},{camera}{f',{count}' * len(COUNTERS)}" for camera, ts, count in rows)
+    return name, "camera_log", "\n".join([",".join(CSV_HEADERS["camera_log"]), *lines])
+
+
+def test_rows_are_shuffled_and_sorted_once_on_their_way_into_the_store(
+    spark, tmp_path, out, monkeypatch, capsys
+):
+    days = [MONDAY + timedelta(days=n) for n in range(12)]
+    log = [count_row(f"C{n}", day) for n in range(20) for day in days]
+    corrections = delivery("1.csv", *(("C0", day, 1) for day in days))
+    folder = write_tables(tmp_path, camera_log=log, csv_delivery=[corrections])
+    write, steps = DataFrameWriter.parquet, []
+
+    def explained(writer, path):
+        if path.startswith(f"{out}/camera_log/"):
+            writer._df.explain()
+            steps.append(re.findall(r"\b(Sort|Exchange) ", capsys.readouterr().out))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    assert jobs.camera_log_upsert(spark, folder, out).count() == len(log)
+    assert steps == [["Sort", "Exchange"]] * 2
+    store = Store(spark, out)
+    assert store.partitions(counts.CURRENT_LOG) == [f"{day:%Y-%m-%d}" for day in days]
+    assert len(store.read(counts.CURRENT_LOG).inputFiles()) == len(days)
+
+
+def test_a_stuck_clock_is_reduced_before_the_shuffle(spark, monkeypatch):
+    stuck = {"camera_id": "'C0'", "ts": f"TIMESTAMP_NTZ '{MONDAY}'", "loaded_at": "NULL"}
+    origin = {"file_name": "NULL", "logged_rows": "1", "delivered_rows": "0"}
+    values = stuck | origin | dict.fromkeys(COUNTERS, "id")
+    versions = spark.range(500).selectExpr(*(f"{v} AS {name}" for name, v in values.items()))
+    choose, sizes = counts.winning_rows, []
+
+    def measured(rows):
+        sizes.append(rows.count())
+        return choose(rows)
+
+    monkeypatch.setattr(counts, "winning_rows", measured)
+    with Workspace(spark) as work:
+        current = counts.current_rows(work, versions.to(counts.CURRENT_LOG.columns()), 100)
+        assert tuples(current, "go_car", "logged_rows") == [(499, 500)]
+    assert sizes == [500, 1]
+
+
+@pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 1])
+def test_odd_rows_have_the_same_winners_on_crowded_days(
+    spark, tmp_path, monkeypatch, rows_per_task
+):
+    current_rows = partial(counts.current_rows, rows_per_task=rows_per_task)
+    monkeypatch.setattr(counts, "current_rows", current_rows)
+    eve = MONDAY - timedelta(microseconds=1)
+    log = [
+        count_row(None, MONDAY),
+        count_row("A", None),
+        count_row("", MONDAY, go=None, left=None),
+        *[count_row("A", eve, go=9)] * 2,
+        count_row("A", eve, go=1, loaded_at=MONDAY + timedelta(days=1)),
+        count_row("A", MONDAY, go=99),
+        count_row("a", MONDAY, go=2, left=1),
+        count_row("a", MONDAY, go=2, left=3),
+    ]
+    first = delivery("1.csv", ("A", MONDAY, 5), ("B", MONDAY, 1), ("B", MONDAY, 2), ("", MONDAY, 1))
+    files = [first, delivery("2.csv", ("A", MONDAY, 1))]
+
+    def merged(log):
+        folder = write_tables(tmp_path, camera_log=log, csv_delivery=files)
+        return tuples(jobs.camera_log_upsert(spark, folder))
+
+    assert merged(log) == [
+        ("", MONDAY, 0, 0, 1, "kept"),
+        ("A", eve, 1, 0, 3, "kept"),
+        ("A", MONDAY, 12, 6, 3, "updated"),
+        ("B", MONDAY, 24, 12, 2, "inserted"),
+        ("a", MONDAY, 2, 3, 2, "kept"),
+    ]
+    assert merged([]) == [("A", MONDAY, 12, 6, 2, "inserted"), ("B", MONDAY, 24, 12, 2, "inserted")]
